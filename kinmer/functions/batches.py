@@ -1,0 +1,169 @@
+"""NumPy views of a batch of sequences, for the Arrow functions that run inside tasks.
+
+Per-sequence values lie end to end in one flat array, beside an array that says how many belong to
+each sequence. Null sequences count as empty.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Bytes of text handled at a time: few enough for the working arrays to stay in the CPU cache.
+SLICE_BYTES = 1 << 17
+
+
+def batch_udf(
+    function: Callable[..., pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES
+) -> Callable[..., Column]:
+    """Turn a function of Arrow string arrays into a column function that feeds it bounded slices."""
+
+    def apply(*texts: pa.Array) -> pa.Array:
+        sizes = sum(pc.binary_length(column).fill_null(0).to_numpy() + 1 for column in texts)
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // slice_bytes)) + 1
+        bounds = zip([0, *cuts], [*cuts, len(sizes)])
+        return pa.concat_arrays([function(*(column[start:end] for column in texts)) for start, end in bounds])
+
+    return F.arrow_udf(apply, result_type)
+
+
+def starts_of(sizes: np.ndarray) -> np.ndarray:
+    """Where each sequence's values begin in the flat array."""
+    return np.cumsum(sizes) - sizes
+
+
+def owners_of(sizes: np.ndarray) -> np.ndarray:
+    """The sequence that each value of the flat array belongs to."""
+    return np.repeat(np.arange(len(sizes)), sizes)
+
+
+def ranges(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
+    """The integers from each start, as many as its size, end to end."""
+    return np.arange(sizes.sum()) + np.repeat(starts - starts_of(sizes), sizes)
+
+
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """Mark the values that differ from their predecessor."""
+    marks = np.ones(len(values), dtype=bool)
+    np.not_equal(values[1:], values[:-1], out=marks[1:])
+    return marks
+
+
+def list_array(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.Array:
+    """One Arrow list per sequence."""
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), values)
+
+
+def code_points(sequences: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of all sequences, and the length of each."""
+    texts = sequences.fill_null("").to_pylist()
+    points = np.frombuffer("".join(texts).encode("utf-32-le"), dtype="<u4")
+    return points, np.array([len(text) for text in texts], dtype=np.int64)
+
+
+def letter_numbers(points: np.ndarray) -> np.ndarray:
+    """Number the distinct code points of a batch from 1, in the narrowest type that holds them."""
+    numbers = np.cumsum(np.bincount(points, minlength=1) > 0)
+    return numbers.astype(np.min_scalar_type(numbers[-1] + 1))[points]
+
+
+def scramble(values: np.ndarray) -> np.ndarray:
+    """Map 64-bit integers to pseudo-random ones, with the SplitMix64 constants."""
+    values = values + 0x9E3779B97F4A7C15
+    values = (values ^ values >> 30) * 0xBF58476D1CE4E5B9
+    values = (values ^ values >> 27) * 0x94D049BB133111EB
+    return values ^ values >> 31
+
+
+def _renumber(values: np.ndarray) -> np.ndarray:
+    return pc.dictionary_encode(pa.array(values)).indices.to_numpy()
+
+
+class Windows:
+    """Every k-mer occurrence of a batch, in order of position."""
+
+    def __init__(self, sequences: pa.Array | pa.ChunkedArray, k: int):
+        points, lengths = code_points(sequences)
+        self.k = k
+        self.points = np.pad(points, (0, k - 1))
+        self.sizes = np.maximum(lengths - k + 1, 0)
+        runs = np.column_stack([self.sizes, lengths - self.sizes]).ravel()
+        self._complete = np.repeat(np.tile([True, False], len(lengths)), runs)
+
+    def _letters(self, values: np.ndarray) -> list[np.ndarray]:
+        return [values[shift : shift + len(self._complete)] for shift in range(self.k)]
+
+    def codes(self) -> np.ndarray:
+        """Small integers that are equal exactly for equal k-mers of this batch."""
+        letters = letter_numbers(self.points)
+        radix = int(letters.max(initial=0)) + 1
+        codes, limit = np.zeros(len(self._complete), dtype=np.int64), 1
+        for letter in self._letters(letters):
+            if limit * radix >= 1 << 63:
+                codes, limit = _renumber(codes).astype(np.int64), len(codes)
+            codes *= radix
+            codes += letter
+            limit *= radix
+        return _renumber(codes[self._complete])
+
+    def hashes(self) -> np.ndarray:
+        """64-bit hashes that depend on the k-mer alone, so they compare across batches."""
+        hashes = np.zeros(len(self._complete), dtype=np.uint64)
+        for letter in self._letters(self.points):
+            hashes = scramble(hashes ^ letter)
+        return hashes[self._complete]
+
+    def totals(self, values: np.ndarray) -> np.ndarray:
+        """Sum over each k-mer a value given for each of `points`."""
+        return sum(self._letters(values))[self._complete]
+
+
+@dataclass(frozen=True)
+class KmerSets:
+    """The k-mer set of each sequence of a batch, as codes that list the rarest k-mer first."""
+
+    codes: np.ndarray
+    sizes: np.ndarray
+
+    @classmethod
+    def of(cls, sequences: pa.Array | pa.ChunkedArray, k: int, count_repeats: bool = False) -> "KmerSets":
+        """Encode a batch. With `count_repeats`, a k-mer's n-th occurrence is an element of its own."""
+        windows = Windows(sequences, k)
+        codes = windows.codes()
+        frequency = np.bincount(codes)
+        bits = len(frequency).bit_length()
+        key_type = np.uint32 if len(sequences) << bits < 1 << 32 else np.int64
+        rarity = np.empty(len(frequency), dtype=key_type)
+        rarity[np.argsort(frequency)] = np.arange(len(frequency))
+
+        floors = np.arange(len(sequences) + 1, dtype=key_type) << bits
+        keys = np.repeat(floors[:-1], windows.sizes) | rarity[codes]
+        keys.sort()
+        first = run_starts(keys)
+        if count_repeats:
+            position = np.arange(len(keys))
+            repeat = position - np.maximum.accumulate(position * first)
+            return cls(_renumber(repeat << bits | keys & (1 << bits) - 1), windows.sizes)
+        keys = keys[first]
+        return cls((keys & (1 << bits) - 1).astype(np.int32), np.diff(np.searchsorted(keys, floors)))
+
+    def take(self, rows: np.ndarray) -> "KmerSets":
+        """The sets at the given positions."""
+        return self._parts(starts_of(self.sizes)[rows], self.sizes[rows])
+
+    def split(self, head_sizes: np.ndarray) -> tuple["KmerSets", "KmerSets"]:
+        """Cut each set into its rarest k-mers and the rest."""
+        starts = starts_of(self.sizes)
+        return self._parts(starts, head_sizes), self._parts(starts + head_sizes, self.sizes - head_sizes)
+
+    def where(self, kept: np.ndarray) -> "KmerSets":
+        """The same sets with only the marked elements."""
+        before = np.append(0, np.cumsum(kept))
+        return KmerSets(self.codes[kept], np.diff(before[np.cumsum(self.sizes)], prepend=0))
+
+    def _parts(self, starts: np.ndarray, sizes: np.ndarray) -> "KmerSets":
+        return KmerSets(self.codes[ranges(starts, sizes)], sizes)

@@ -1,0 +1,44 @@
+"""Repetitive stretches, which make unrelated proteins look alike."""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+
+from kinmer.defaults import KMER_LENGTH
+from kinmer.functions.batches import Windows, batch_udf, list_array, owners_of, ranges, run_starts, starts_of
+
+
+def _distinct_ahead(codes: np.ndarray, span: int) -> np.ndarray:
+    """For each position, the number of distinct values among the `span` that start there."""
+    gaps = np.zeros(len(codes), dtype=np.int64)
+    for gap in range(span - 1, 0, -1):
+        gaps[gap:][codes[gap:] == codes[:-gap]] = gap
+    # A value is a repeat for every span that also holds its nearest equal predecessor.
+    repeats = np.flatnonzero(gaps)
+    entering = np.bincount(np.maximum(repeats - span + 1, 0), minlength=len(codes))
+    leaving = np.bincount(repeats - gaps[repeats] + 1, minlength=len(codes))
+    return span - np.cumsum(entering - leaving)
+
+
+def low_complexity_spans(
+    sequence: Column | str, window: int = 20, max_distinct: int = 8, k: int = KMER_LENGTH
+) -> Column:
+    """The stretches covered by windows with at most `max_distinct` different k-mers.
+
+    Windows that overlap or touch form one stretch. `start_pos` and `end_pos` count from 1.
+    """
+    if not 1 <= k <= window:
+        raise ValueError(f"k must lie between 1 and the window of {window}, got {k}")
+    span = window - k + 1
+
+    def spans(sequences: pa.Array) -> pa.Array:
+        kmers = Windows(sequences, k)
+        counts = np.maximum(kmers.sizes - span + 1, 0)
+        simple = _distinct_ahead(kmers.codes(), span)[ranges(starts_of(kmers.sizes), counts)] <= max_distinct
+        owners, starts = owners_of(counts)[simple], ranges(0, counts)[simple]
+        opens = run_starts(owners) | (np.diff(starts, prepend=0) > window)
+        bounds = [pa.array(ends, pa.int32()) for ends in (starts[opens] + 1, starts[np.roll(opens, -1)] + window)]
+        found = pa.StructArray.from_arrays(bounds, ["start_pos", "end_pos"])
+        return list_array(found, np.bincount(owners[opens], minlength=len(sequences)))
+
+    return batch_udf(spans, "array<struct<start_pos: int, end_pos: int>>")(sequence)

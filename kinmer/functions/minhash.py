@@ -1,0 +1,103 @@
+"""MinHash signatures (Broder, 1997): two sets agree at a position as often as their Jaccard index.
+
+The k-mers themselves are hashed, so signatures need no vocabulary and compare across tables and runs.
+"""
+
+import math
+from dataclasses import dataclass
+from itertools import count
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from kinmer.defaults import HASH_SEED, KMER_LENGTH, NUM_HASHES
+from kinmer.functions.batches import Windows, batch_udf, list_array, scramble, starts_of
+from kinmer.functions.kmers import check_kmer_length
+
+# How often two unrelated proteins agree at one position.
+_CHANCE_AGREEMENT = 0.05
+# Bands may be widened for free while a wanted pair still agrees in this share of them.
+_AMPLE_BAND_AGREEMENT = 0.2
+
+
+def _minima(sequences: pa.Array, k: int, num_hashes: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """One row per hash function with a column per sequence that has k-mers, and which ones those are."""
+    windows = Windows(sequences, k)
+    filled = windows.sizes > 0
+    starts = starts_of(windows.sizes)[filled]
+    # Multiplying by an odd number permutes the odd 32-bit integers.
+    hashes = windows.hashes().astype(np.uint32) | 1
+    origin = scramble(np.array([seed % (1 << 64)], dtype=np.uint64))
+    factors = scramble(origin + np.arange(num_hashes, dtype=np.uint64)).astype(np.uint32) | 1
+    return np.array([np.minimum.reduceat(hashes * factor, starts) for factor in factors]), filled
+
+
+def minhash_signature(
+    sequence: Column | str, num_hashes: int = NUM_HASHES, k: int = KMER_LENGTH, seed: int = HASH_SEED
+) -> Column:
+    """`num_hashes` values below 2**32, or none for a sequence without k-mers.
+
+    A longer signature of the same seed starts with the shorter one.
+    """
+    check_kmer_length(k)
+    if num_hashes < 1:
+        raise ValueError(f"the number of hashes must be at least 1, got {num_hashes}")
+
+    def signatures(sequences: pa.Array) -> pa.Array:
+        minima, filled = _minima(sequences, k, num_hashes, seed)
+        return list_array(minima.T.ravel().astype(np.int64), filled * num_hashes)
+
+    return batch_udf(signatures, "array<bigint>")(sequence)
+
+
+def signature_agreement(left: Column | str, right: Column | str) -> Column:
+    """The share of positions at which two signatures agree; 0 if either is empty."""
+    agreeing = F.array_size(F.filter(F.zip_with(left, right, lambda a, b: a == b), lambda same: same))
+    return agreeing / F.greatest(F.array_size(left), F.lit(1))
+
+
+@dataclass(frozen=True)
+class Banding:
+    """A signature cut into `bands` runs of `width` values; a pair is a candidate if `hits` runs agree."""
+
+    width: int
+    bands: int
+    hits: int = 2
+    k: int = KMER_LENGTH
+    seed: int = HASH_SEED
+
+    @classmethod
+    def for_recall(
+        cls, similarity: float, recall: float, rivals: float, k: int = KMER_LENGTH, seed: int = HASH_SEED
+    ) -> "Banding":
+        """The fewest bands that find a pair of this similarity with probability `recall`.
+
+        Bands widen with `rivals`, the number of rows that each row could be paired with, so that a
+        row keeps about one chance partner per band however large the table is.
+        """
+        if not (0 < similarity < 1 and 0 < recall < 1):
+            raise ValueError(f"similarity and recall must lie between 0 and 1, got {similarity} and {recall}")
+        selective = round(math.log(max(rivals, 1), 1 / _CHANCE_AGREEMENT))
+        width = max(selective, int(math.log(_AMPLE_BAND_AGREEMENT, similarity)), 2)
+        choices = (cls(width, bands, k=k, seed=seed) for bands in count(2))
+        return next(banding for banding in choices if banding.recall(similarity) >= recall)
+
+    def recall(self, similarity: float) -> float:
+        """The probability that a pair of this similarity becomes a candidate."""
+        agree = similarity**self.width
+        too_few = (math.comb(self.bands, n) * agree**n * (1 - agree) ** (self.bands - n) for n in range(self.hits))
+        return 1 - sum(too_few)
+
+    def keys(self, sequence: Column | str) -> Column:
+        """One join key per band, or none for a sequence without k-mers."""
+
+        def band_keys(sequences: pa.Array) -> pa.Array:
+            minima, filled = _minima(sequences, self.k, self.width * self.bands, self.seed)
+            keys = scramble(np.arange(self.bands, dtype=np.uint64))[:, None]
+            for values in np.split(minima, self.width):
+                keys = scramble(keys ^ values)
+            return list_array(keys.T.ravel().view(np.int64), filled * self.bands)
+
+        return batch_udf(band_keys, "array<bigint>")(sequence)

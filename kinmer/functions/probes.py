@@ -1,0 +1,54 @@
+"""Join keys for containment searches: a sequence's k-mers as hashes, the rarest first."""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+
+from kinmer.functions.batches import Windows, batch_udf, list_array, owners_of, ranges, run_starts, starts_of
+from kinmer.functions.kmers import check_kmer_length
+
+# Residues by their rounded share of natural proteins, in percent. Only speed depends on these.
+_RESIDUE_PERCENT = {"CW": 1, "HM": 2, "Y": 3, "FNQ": 4, "DIPT": 5, "KR": 6, "EGSV": 7, "A": 8, "L": 10}
+_HASH_BITS = 40
+_COMMONNESS_BITS = 6
+
+# The share of its probes that a contained sequence is sure to find in its container.
+PROBE_HIT_SHARE = 0.25
+
+
+def _hashes_by_rarity(sequences: pa.Array, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct k-mer hashes of each sequence, those made of rare residues first."""
+    log_percent = np.ones(256, dtype=np.float32)
+    for letters, percent in _RESIDUE_PERCENT.items():
+        log_percent[list(letters.encode())] = np.log10(percent)
+    windows = Windows(sequences, k)
+    mean_log = windows.totals(log_percent.take(windows.points, mode="clip")) / k
+    commonness = (mean_log * ((1 << _COMMONNESS_BITS) - 1)).astype(np.uint64)
+    owners = owners_of(windows.sizes).astype(np.uint64)
+    keys = np.sort((owners << _COMMONNESS_BITS | commonness) << _HASH_BITS | windows.hashes() >> 64 - _HASH_BITS)
+    first = run_starts(keys)
+    sizes = np.bincount(owners[first].view(np.int64), minlength=len(sequences))
+    return (keys[first] & (1 << _HASH_BITS) - 1).view(np.int64), sizes
+
+
+def kmer_keys(sequence: Column | str, k: int) -> Column:
+    """A key for each distinct k-mer."""
+    check_kmer_length(k)
+    return batch_udf(lambda texts: list_array(*_hashes_by_rarity(texts, k)), "array<bigint>")(sequence)
+
+
+def probe_keys(sequence: Column | str, k: int, min_containment: float) -> Column:
+    """The rarest of `kmer_keys`, somewhat more than a container may lack.
+
+    Any sequence that holds `min_containment` of this one's k-mers therefore holds a share of the
+    probes of at least `PROBE_HIT_SHARE` or `min_containment`, whichever is less.
+    """
+    check_kmer_length(k)
+
+    def probes(sequences: pa.Array) -> pa.Array:
+        hashes, sizes = _hashes_by_rarity(sequences, k)
+        lacking = np.ceil(sizes * (1 - min_containment))
+        kept = np.minimum(sizes, (lacking / (1 - PROBE_HIT_SHARE)).astype(np.int64) + 1)
+        return list_array(hashes[ranges(starts_of(sizes), kept)], kept)
+
+    return batch_udf(probes, "array<bigint>")(sequence)

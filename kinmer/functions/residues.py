@@ -1,0 +1,43 @@
+"""Functions that know the amino-acid alphabet and the naming habits of protein databases."""
+
+import string
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+STANDARD_RESIDUES = "ACDEFGHIKLMNPQRSTVWY"
+WHITE_SPACE = " \t\r\n"
+# Dayhoff's six groups of residues that replace each other easily.
+EXCHANGE_GROUPS = ("AGPST", "C", "DENQ", "FWY", "HKR", "ILMV")
+
+
+def without_white_space(text: Column | str) -> Column:
+    """Remove spaces, tabs and line ends."""
+    return F.regexp_replace(text, f"[{WHITE_SPACE}]+", "")
+
+
+def clean_sequence(sequence: Column | str) -> Column:
+    """Remove white space, raise ASCII letters to upper case and drop one final stop sign."""
+    raised = F.translate(without_white_space(sequence), string.ascii_lowercase, string.ascii_uppercase)
+    return F.regexp_replace(raised, r"\*\z", "")
+
+
+def has_other_than(sequence: Column, allowed: str) -> Column:
+    """Whether any character lies outside the regular-expression class `allowed`."""
+    return sequence.rlike(f"[^{allowed}]")
+
+
+def reduce_alphabet(sequence: Column | str, groups: tuple[str, ...] = EXCHANGE_GROUPS) -> Column:
+    """Write every letter of a group as the group's first letter."""
+    return F.translate(sequence, "".join(groups), "".join(group[0] * len(group) for group in groups))
+
+
+def residue_counts(sequence: Column | str) -> Column:
+    """How often each standard residue occurs, in the order of `STANDARD_RESIDUES`."""
+    size = F.octet_length(sequence)
+    return F.array(*(size - F.octet_length(F.replace(sequence, F.lit(letter))) for letter in STANDARD_RESIDUES))
+
+
+def gene_name(description: Column | str) -> Column:
+    """A product name without its ending, such as ` isoform X2` or ` isoform 2`."""
+    return F.regexp_replace(description, r" isoform X?[0-9]+\z", "")

@@ -1,0 +1,67 @@
+"""How alike two sequences are: the Jaccard index of their k-mers, and the length test."""
+
+from fractions import Fraction
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from kinmer.defaults import KMER_LENGTH, LENGTH_TOLERANCE
+from kinmer.functions.batches import KmerSets, batch_udf, owners_of, run_starts
+from kinmer.functions.kmers import check_kmer_length
+
+
+def jaccard_from_counts(shared: Column, left_size: Column, right_size: Column) -> Column:
+    """The Jaccard index of two sets of known sizes; 0 if either is empty, even if both are."""
+    return shared / F.greatest(left_size + right_size - shared, F.lit(1))
+
+
+def jaccard_similarity(left: Column | str, right: Column | str) -> Column:
+    """The Jaccard index of two arrays taken as sets; 0 if either is empty or null."""
+    index = F.try_divide(F.array_size(F.array_intersect(left, right)), F.array_size(F.array_union(left, right)))
+    return F.coalesce(index, F.lit(0.0))
+
+
+def jaccard_distance(left: Column | str, right: Column | str) -> Column:
+    """One minus `jaccard_similarity`."""
+    return 1 - jaccard_similarity(left, right)
+
+
+def quotient(dividend: Column, divisor: Column | int) -> Column:
+    """Integer division, for comparisons that must not depend on floating-point rounding."""
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
+def length_slack(length: Column, tolerance: float = LENGTH_TOLERANCE) -> Column:
+    """The largest length difference strictly below `tolerance` times a positive `length`."""
+    if tolerance <= 0:
+        raise ValueError(f"the length tolerance must be positive, got {tolerance}")
+    ratio = Fraction(tolerance).limit_denominator(10**9)
+    return quotient(length.cast("long") * ratio.numerator - 1, ratio.denominator)
+
+
+def in_length_band(left_length: Column, right_length: Column, tolerance: float = LENGTH_TOLERANCE) -> Column:
+    """Whether the lengths differ by less than `tolerance` of the left one; false if either is null.
+
+    The test is strict and one-sided: at 0.1, lengths (11, 10) pass while (10, 11) and (50, 55) fail.
+    """
+    close = F.abs(left_length - right_length) <= length_slack(left_length, tolerance)
+    return F.coalesce((left_length > 0) & close, F.lit(False))
+
+
+def kmer_overlap(left: Column | str, right: Column | str, k: int = KMER_LENGTH) -> Column:
+    """The sizes of two sequences' k-mer sets and of their intersection, as a struct."""
+    check_kmer_length(k)
+
+    def overlap(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+        pairs = len(lefts)
+        distinct = pc.dictionary_encode(pa.concat_arrays([lefts, rights]).fill_null(""))
+        sets = KmerSets.of(distinct.dictionary, k).take(distinct.indices.to_numpy())
+        merged = np.sort(owners_of(sets.sizes) % pairs << 32 | sets.codes, kind="stable")
+        shared = np.bincount(merged[~run_starts(merged)] >> 32, minlength=pairs)
+        counts = [pa.array(sizes, pa.int32()) for sizes in (sets.sizes[:pairs], sets.sizes[pairs:], shared)]
+        return pa.StructArray.from_arrays(counts, ["left_kmers", "right_kmers", "shared_kmers"])
+
+    return batch_udf(overlap, "struct<left_kmers: int, right_kmers: int, shared_kmers: int>")(left, right)

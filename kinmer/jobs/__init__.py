@@ -1,0 +1 @@
+"""Batch jobs that leave tables, exports and reports in an output folder."""

@@ -1,0 +1 @@
+"""Models that are learned from sequences and from curated labels."""

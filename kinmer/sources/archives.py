@@ -1,0 +1,137 @@
+"""Downloaded FASTA files, gzipped or plain, any of which may be damaged.
+
+An *archive table* has one row per file: `file_name`, `side` and `file_bytes`. A damaged file is
+rejected whole, with a reason, and never fails the job.
+"""
+
+import gzip
+import io
+import zlib
+from collections import deque
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+
+from kinmer.defaults import SIDES
+from kinmer.sources.fasta import RECORD_BREAK, record_fields
+from kinmer.sources.folders import folder_depth, materialize
+
+ARCHIVE_SCHEMA = "file_name string, side string, file_bytes binary"
+CHUNK_CHARACTERS = 1 << 20
+
+_GZIP_MAGIC = b"\x1f\x8b"
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_CHUNK_SCHEMA = "file_name string, side string, rejection string, records_before long, text string"
+_CHUNK_TYPE = pa.struct(
+    {
+        "file_name": pa.string(),
+        "side": pa.string(),
+        "rejection": pa.string(),
+        "records_before": pa.int64(),
+        "text": pa.string(),
+    }
+)
+
+
+def read_downloads(
+    spark: SparkSession, folder: str, reader: DataFrameReader | DataStreamReader | None = None
+) -> DataFrame:
+    """The files below `folder/left` and `folder/right` as an archive table.
+
+    Pass `spark.readStream` as the reader to watch the folder. Spark does not list empty files.
+    """
+    files = (
+        (reader or spark.read)
+        .format("binaryFile")
+        .schema(_FILE_SCHEMA)
+        .option("recursiveFileLookup", True)
+        .load(folder)
+    )
+    path = F.regexp_replace("path", r"^[^/]*:(//[^/]*)?", "")
+    name = F.regexp_replace(path, f"^(/[^/]+){{{folder_depth(spark, folder)}}}/", "")
+    named = files.select(
+        name.alias("file_name"), F.substring_index(name, "/", 1).alias("side"), F.col("content").alias("file_bytes")
+    )
+    return named.where(F.col("side").isin(*SIDES))
+
+
+def _read_text(content: bytes, size: int) -> Iterator[str]:
+    stream = io.BytesIO(content)
+    unpacked = gzip.GzipFile(fileobj=stream) if content.startswith(_GZIP_MAGIC) else stream
+    with io.TextIOWrapper(unpacked, encoding="utf-8", newline="\n") as text:
+        while piece := text.read(size):
+            yield piece
+
+
+def _rejection(content: bytes | None) -> str | None:
+    if content is None:
+        return "no content"
+    try:
+        deque(_read_text(content, CHUNK_CHARACTERS), maxlen=0)
+    except UnicodeDecodeError:
+        return "not UTF-8"
+    except EOFError:
+        return "truncated gzip"
+    except (gzip.BadGzipFile, zlib.error):
+        return "damaged gzip"
+    return None
+
+
+def _whole_records(content: bytes, size: int) -> Iterator[tuple[int, str]]:
+    """Cut a file's text just before record breaks, and count the records that precede each cut."""
+    pending, records = "\n", 0
+    for piece in _read_text(content, size):
+        pending += piece
+        if len(pending) > size and (cut := pending.rfind(RECORD_BREAK, -len(piece) - 1)) > 0:
+            yield records, pending[:cut]
+            records += pending.count(RECORD_BREAK, 0, cut)
+            pending = pending[cut:]
+    yield records, pending
+
+
+def unpack(archives: DataFrame, chunk_characters: int = CHUNK_CHARACTERS) -> DataFrame:
+    """Decompress every file once into stored chunks of whole records; each file gives at least one.
+
+    Only decompression is bound to a file's task. The chunks are spread out before they are parsed,
+    so one huge file does not hold up the rest.
+    """
+
+    def chunks(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for cells in zip(*batch.columns):
+            name, side, content = (cell.as_py() for cell in cells)
+            reason = _rejection(content)
+            for records_before, text in [(0, "")] if reason else _whole_records(content, chunk_characters):
+                yield name, side, reason, records_before, text
+
+    def unpack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, held = [], 0
+        for batch in batches:
+            for row in chunks(batch):
+                rows.append(row)
+                held += len(row[-1]) + len(row[0])
+                if held >= chunk_characters:
+                    yield pa.RecordBatch.from_struct_array(pa.array(rows, _CHUNK_TYPE))
+                    rows, held = [], 0
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, _CHUNK_TYPE))
+
+    files = archives.select("file_name", "side", "file_bytes")
+    return materialize(files.mapInArrow(unpack_partition, _CHUNK_SCHEMA).hint("rebalance"))
+
+
+def parse_records(chunks: DataFrame) -> DataFrame:
+    """One row per record of the unpacked files; `record_no` counts from 1 within a file."""
+    pieces = chunks.select("*", F.posexplode(F.split("text", RECORD_BREAK)).alias("place", "record"))
+    return pieces.where(F.col("place") > 0).select(
+        "side",
+        "file_name",
+        (F.col("records_before") + F.col("place")).alias("record_no"),
+        *record_fields(F.col("record")),
+    )
+
+
+def rejected_files(chunks: DataFrame) -> DataFrame:
+    """`file_name`, `side` and `rejection` of the files that could not be unpacked."""
+    return chunks.where(F.col("rejection").isNotNull()).select("file_name", "side", "rejection")

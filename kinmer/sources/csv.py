@@ -1,0 +1,25 @@
+"""CSV exports that keep every character of a name and every digit of a score."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from kinmer.sources.folders import replacing
+
+# A single file is written by a single task, so larger exports stay in numbered parts.
+SINGLE_FILE_ROWS = 25_000_000
+
+_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def write_csv(rows: DataFrame, folder: str, row_count: int | None = None) -> None:
+    """Replace `folder` with the rows as CSV with a header, keeping their order.
+
+    Given a `row_count` of at most `SINGLE_FILE_ROWS`, the folder gets exactly one file.
+    """
+    single = row_count is not None and row_count <= SINGLE_FILE_ROWS
+    replacing(rows.coalesce(1) if single else rows).options(**_DIALECT).csv(folder)
+
+
+def read_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """Read an export back, failing on a wrong header or a malformed row."""
+    reader = spark.read.options(**_DIALECT, multiLine=True, lineSep="\n", enforceSchema=False, mode="FAILFAST")
+    return reader.schema(schema).csv(folder)

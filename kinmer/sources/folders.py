@@ -1,0 +1,115 @@
+"""The shared working folder, and small files on any file system that Spark can reach."""
+
+import json
+import logging
+import re
+import tempfile
+import uuid
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import functions as F
+
+_FINISHED = "_SUCCESS"
+
+log = logging.getLogger("kinmer")
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by `spark.checkpoint.dir`, which outlives any executor."""
+    context = spark.sparkContext
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="kinmer-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """An unused path inside the shared folder."""
+    return f"{shared_folder(spark)}/kinmer/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into the shared folder and read them from there.
+
+    This cuts the lineage, survives the loss of executors and lets Spark choose later joins by the
+    real size. The table is removed when the application ends.
+    """
+    spark = rows.sparkSession
+    path = new_folder(spark, "step")
+    rows.write.parquet(path)
+    file_system, location = _locate(spark, path)
+    file_system.deleteOnExit(location)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_observing(rows: DataFrame, figure: Column) -> tuple[DataFrame, Any]:
+    """`materialize`, and also return an aggregate of the rows at no further pass."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, figure.alias("figure")))
+    return stored, observation.get["figure"]
+
+
+def materialize_counting(rows: DataFrame) -> tuple[DataFrame, int]:
+    """`materialize`, and also return the number of rows."""
+    return materialize_observing(rows, F.count("*"))
+
+
+def replacing(rows: DataFrame) -> DataFrameWriter:
+    """A writer that replaces an earlier result and marks the new one when it is complete."""
+    return rows.write.mode("overwrite").options(
+        **{"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+    )
+
+
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether a write to this folder ran to its end."""
+    file_system, marker = _locate(spark, f"{folder}/{_FINISHED}")
+    return file_system.exists(marker)
+
+
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the folders directly inside `folder`; none if it does not exist."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return [entry.getPath().getName() for entry in file_system.listStatus(location) if entry.isDirectory()]
+
+
+def folder_depth(spark: SparkSession, folder: str) -> int:
+    """How many names the absolute path of `folder` consists of."""
+    file_system, location = _locate(spark, folder)
+    return file_system.makeQualified(location).depth()
+
+
+def write_json(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
+    """Write a small JSON document."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location)
+    try:
+        stream.write(json.dumps(content, indent=2).encode())
+    finally:
+        stream.close()
+
+
+def read_json(spark: SparkSession, path: str) -> dict[str, Any]:
+    """Read a document written by `write_json`."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return json.loads(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def report(spark: SparkSession, result: str, **figures: Any) -> None:
+    """Log the key figures of a result and keep them beside it, in `<result>.report.json`."""
+    log.info("%s\n%s", result, json.dumps(figures, indent=2, ensure_ascii=False))
+    write_json(spark, f"{result}.report.json", figures)

@@ -1,0 +1,76 @@
+"""Parquet inputs: single sequence tables, and a data folder that holds all tables of a study."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kinmer.defaults import SIDES
+
+
+def read_table(spark: SparkSession, path: str, *required: str) -> DataFrame:
+    """Load a Parquet table, and fail at once if it lacks a required column."""
+    table = spark.read.parquet(path)
+    if missing := [name for name in required if name not in table.columns]:
+        raise ValueError(f"{path} has no column {', '.join(missing)}; it has {', '.join(table.columns)}")
+    return table
+
+
+def as_sequences(table: DataFrame, id_column: str = "reference_name", *others: str) -> DataFrame:
+    """Narrow a table to `id`, `sequence` and the `others`, with repeated rows counted once."""
+    return table.select(F.col(id_column).alias("id"), "sequence", *others).distinct()
+
+
+def read_sequences(spark: SparkSession, path: str, id_column: str = "reference_name") -> DataFrame:
+    """Load a Parquet table as a sequence table."""
+    return as_sequences(read_table(spark, path, id_column, "sequence"), id_column)
+
+
+def stack_sides(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The rows of both tables, told apart by a leading `side` column."""
+    left, right = (rows.select(F.lit(side).alias("side"), "*") for side, rows in zip(SIDES, (left, right)))
+    return left.unionByName(right)
+
+
+@dataclass(frozen=True)
+class Tables:
+    """A data folder with one `<name>.parquet` file or folder per table."""
+
+    spark: SparkSession
+    folder: str
+
+    def path(self, name: str) -> str:
+        """Where a table lies."""
+        return f"{self.folder}/{name}.parquet"
+
+    def read(self, name: str) -> DataFrame:
+        """A table as stored, repeated rows included."""
+        return read_table(self.spark, self.path(name))
+
+    def proteins(self, side: str) -> DataFrame:
+        """One species' proteins as a sequence table."""
+        return read_sequences(self.spark, self.path(f"{side}_proteins"))
+
+    def sides(self) -> tuple[DataFrame, DataFrame]:
+        """The left and the right proteins."""
+        return self.proteins("left"), self.proteins("right")
+
+    def all_proteins(self) -> DataFrame:
+        """The proteins of both species: `side`, `id`, `sequence`."""
+        return stack_sides(*self.sides())
+
+    def stored_proteins(self, *columns: str) -> DataFrame:
+        """`side` and some columns of both protein tables as stored, repeated rows included."""
+        return stack_sides(*(self.read(f"{side}_proteins").select(*columns) for side in SIDES))
+
+    def submissions(self, *others: str) -> DataFrame:
+        """The submitted proteins as a sequence table with further columns."""
+        return as_sequences(self.read("protein_submissions"), "submission_id", *others)
+
+    def functions(self, side: str) -> DataFrame:
+        """`id` and `function_class` of the proteins whose curated labels all agree."""
+        labels = self.read("protein_labels").where(F.col("side") == side)
+        classes = labels.groupBy(F.col("reference_name").alias("id")).agg(
+            F.min("function_class").alias("function_class"), F.max("function_class").alias("last_class")
+        )
+        return classes.where(F.col("function_class") == F.col("last_class")).drop("last_class")

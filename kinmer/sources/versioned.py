@@ -1,0 +1,83 @@
+"""Parquet tables that are updated in numbered steps, each of which happens once or not at all."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from kinmer.sources.folders import is_finished, replacing, subfolders
+
+
+@dataclass(frozen=True)
+class VersionedTable:
+    """A folder with one Parquet subfolder per version, holding only that version's rows.
+
+    Readers ignore a version until its write has finished, so a stopped job leaves the table as it
+    was. Without a `key`, versions append. With one, a row replaces earlier rows of the same key, and
+    a snapshot after every `snapshot_every` versions keeps reads short.
+    """
+
+    spark: SparkSession
+    folder: str
+    schema: str
+    key: Sequence[str] = ()
+    partition_by: Sequence[str] = ()
+    snapshot_every: int = 16
+
+    def latest(self) -> int:
+        """The newest finished version, or -1 if there is none."""
+        return max(self._finished("changes"), default=-1)
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table as it stood after `version`; by default, as it stands now."""
+        version = self.latest() if version is None else version
+        base = max((number for number in self._finished("snapshots") if number <= version), default=-1)
+        return self._combine(snapshot=base, after=base, until=version)
+
+    def changes(self, after: int) -> DataFrame:
+        """The current form of the rows written since version `after`."""
+        return self._combine(snapshot=-1, after=after, until=self.latest())
+
+    def commit(self, version: int, rows: DataFrame) -> None:
+        """Write the next version. One that is already finished stays, so a replayed step is harmless."""
+        if version <= self.latest():
+            return
+        self._write("changes", version, rows)
+        if self.key and version - max(self._finished("snapshots"), default=0) >= self.snapshot_every:
+            self._write("snapshots", version, self.read(version))
+
+    def _path(self, kind: str, version: int) -> str:
+        return f"{self.folder}/{kind}/version={version}"
+
+    def _finished(self, kind: str) -> list[int]:
+        names = subfolders(self.spark, f"{self.folder}/{kind}")
+        versions = sorted(int(name.removeprefix("version=")) for name in names if name.startswith("version="))
+        return [version for version in versions if is_finished(self.spark, self._path(kind, version))]
+
+    def _write(self, kind: str, version: int, rows: DataFrame) -> None:
+        columns = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)]
+        replacing(rows.select(columns)).partitionBy(*self.partition_by).parquet(self._path(kind, version))
+
+    def _load(self, kind: str, versions: list[int]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, version long").option("basePath", f"{self.folder}/{kind}")
+        return reader.parquet(*(self._path(kind, version) for version in versions))
+
+    def _combine(self, snapshot: int, after: int, until: int) -> DataFrame:
+        fields = StructType.fromDDL(self.schema)
+        blank = self.spark.range(1).where(F.lit(False))
+        rows = blank.select(
+            *(F.lit(None).cast(field.dataType).alias(field.name) for field in fields), F.col("id").alias("version")
+        )
+        parts = {
+            "snapshots": [snapshot] if snapshot >= 0 else [],
+            "changes": [version for version in self._finished("changes") if after < version <= until],
+        }
+        for kind, versions in parts.items():
+            if versions:
+                rows = rows.unionByName(self._load(kind, versions))
+        if self.key and sum(map(len, parts.values())) > 1:
+            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("version")))
+            rows = rows.withColumn("age", age).where(F.col("age") == 1)
+        return rows.select(fields.names)
