@@ -1,4 +1,4 @@
-"""Parameters of the standard two-species study. Every job accepts other values."""
+"""Parameters of the standard two-species study. The jobs accept other values."""
 
 KMER_LENGTH = 3
 LENGTH_TOLERANCE = 0.1
@@ -17,3 +17,8 @@ FAMILY_SIMILARITY = 0.5
 VARIANT_SIMILARITY = 0.8
 
 SIDES = ("left", "right")
+STANDARD_RESIDUES = "ACDEFGHIKLMNPQRSTVWY"
+WHITE_SPACE = " \t\r\n"
+
+# A narrow lookup table is broadcast only after it has been counted and has at most this many rows.
+BROADCAST_ROWS = 1_000_000

@@ -1,11 +1,14 @@
-"""Overlapping substrings of a sequence. No alphabet is assumed and no character is changed."""
+"""K-mers, their Jaccard similarity and the length test, as built-in Spark expressions.
+
+No alphabet is assumed and no character is changed: text is counted and compared by code point.
+"""
+
+from decimal import Decimal
 
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kinmer.defaults import KMER_LENGTH
-from kinmer.functions.batches import KmerSets, batch_udf
+from kinmer.defaults import KMER_LENGTH, LENGTH_TOLERANCE
 
 
 def check_kmer_length(k: int) -> None:
@@ -15,19 +18,26 @@ def check_kmer_length(k: int) -> None:
 
 
 def kmers(sequence: Column | str, k: int = KMER_LENGTH) -> Column:
-    """All k-mers in order of position, repeats kept; empty for a null or too short sequence."""
+    """All overlapping substrings of length `k` in order of position; empty for a null or short sequence."""
     check_kmer_length(k)
     # A look-ahead reads the text once, whereas `substring` would rescan it for every position.
     found = F.regexp_extract_all(sequence, F.lit(f"(?s)(?=(.{{{k}}}))."), 1)
     return F.coalesce(found, F.array().cast("array<string>"))
 
 
-def kmer_set(sequence: Column | str, k: int = KMER_LENGTH) -> Column:
-    """The distinct k-mers in order of first appearance."""
-    return F.array_distinct(kmers(sequence, k))
+def jaccard_similarity(left: Column | str, right: Column | str) -> Column:
+    """The Jaccard index of two arrays taken as sets; 0 if either is empty or null, even if both are."""
+    index = F.try_divide(F.array_size(F.array_intersect(left, right)), F.array_size(F.array_union(left, right)))
+    return F.coalesce(index, F.lit(0.0))
 
 
-def kmer_set_size(sequence: Column | str, k: int = KMER_LENGTH) -> Column:
-    """The number of distinct k-mers, counted without building a string for each of them."""
-    check_kmer_length(k)
-    return batch_udf(lambda texts: pa.array(KmerSets.of(texts, k).sizes, pa.int32()), "int")(sequence)
+def length_band(length: Column, tolerance: float = LENGTH_TOLERANCE) -> tuple[Column, Column]:
+    """The least and the greatest length that differ from `length` by less than `tolerance` times it.
+
+    The test is strict and one-sided: at 0.1, a length of 11 admits 10, but 10 does not admit 11, nor
+    50 admit 55. Decimal arithmetic keeps such borderline cases exact. Length 0 admits nothing.
+    """
+    if tolerance <= 0:
+        raise ValueError(f"the length tolerance must be positive, got {tolerance}")
+    slack = F.ceil(length * F.lit(Decimal(str(tolerance)))).cast("long") - 1
+    return length - slack, length + slack

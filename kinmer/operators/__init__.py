@@ -1,5 +1,5 @@
-"""Transformations from DataFrames to DataFrames.
+"""The searches and graph steps that several jobs share. They take and return DataFrames.
 
-A *sequence table* has the columns `id` (a string or an integer, never null) and `sequence`.
-Searches take a left and a right sequence table and return `left_id`, `right_id` and `similarity`.
+A *sequence table* has the columns `id` (a string or an integer, never null) and `sequence`. A search
+looks up the rows of one such table, the *queries*, among the rows of another, the *targets*.
 """

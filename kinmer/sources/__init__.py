@@ -1 +1 @@
-"""Reading and writing: Parquet tables, FASTA, CSV and the shared working folder."""
+"""FASTA files: conversion to Parquet, assembly from lines, validation and export."""

@@ -1,91 +1,216 @@
-"""FASTA text: a header line `>name description`, then the sequence on any number of lines.
+"""FASTA in and out: a header line `>name description`, then the sequence on any number of lines.
 
 White space means space, tab, CR and LF. Text before the first header is ignored. Names may be empty
 or repeated, and a sequence keeps every character but white space.
 """
 
+import gzip
+import io
+import logging
+import zlib
+from collections import deque
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kinmer.functions.residues import WHITE_SPACE, has_other_than, without_white_space
-from kinmer.sources.folders import replacing
+from kinmer.defaults import WHITE_SPACE
+from kinmer.workspace import ensure_checkpoint_dir, new_run_folder, qualified_path
+
+log = logging.getLogger(__name__)
 
 RECORD_BREAK = "\n>"
 LINE_WIDTH = 80
+GZIP_MAGIC = b"\x1f\x8b"
 
+# Files are unpacked into pieces of about this many characters, which are parsed wherever there is room.
+CHUNK_CHARACTERS = 1 << 20
 # Lines are put in order in pages of 2**16 line numbers, so that no task sorts a whole file.
-_PAGE_BITS = 16
-_FAULTS = ("stray_lines", "nameless_records", "empty_records", "repeated_names", "nonstandard_records")
+PAGE_BITS = 16
+
+RECORD_SCHEMA = "side string, file_name string, record_no long, reference_name string, description string, sequence string"
 
 
 def _header_fields(header: Column) -> list[Column]:
+    """`reference_name` and `description` of a header line without its `>`."""
     name = F.regexp_extract(header, f"^[^{WHITE_SPACE}]*", 0)
     rest = F.btrim(F.substr(header, F.length(name) + 1), F.lit(WHITE_SPACE))
     return [name.alias("reference_name"), F.nullif(rest, F.lit("")).alias("description")]
 
 
-def record_fields(record: Column) -> list[Column]:
-    """`reference_name`, `description` and `sequence` of a record's text after its `>`."""
+def _record_fields(record: Column) -> list[Column]:
+    """`reference_name`, `description` and `sequence` of a record's text without its `>`."""
     header = F.substring_index(record, "\n", 1)
-    return [*_header_fields(header), without_white_space(F.substr(record, F.length(header) + 1)).alias("sequence")]
+    sequence = F.regexp_replace(F.substr(record, F.length(header) + 1), f"[{WHITE_SPACE}]+", "")
+    return [*_header_fields(header), sequence.alias("sequence")]
+
+
+def _read_text(content: bytes) -> Iterator[str]:
+    stream = io.BytesIO(content)
+    unpacked = gzip.GzipFile(fileobj=stream) if content.startswith(GZIP_MAGIC) else stream
+    with io.TextIOWrapper(unpacked, encoding="utf-8", newline="\n") as text:
+        while piece := text.read(CHUNK_CHARACTERS):
+            yield piece
+
+
+def _rejection(content: bytes | None) -> str | None:
+    """Why a file cannot be used, if so. A wrong checksum shows only at the end, so this reads it all."""
+    if content is None:
+        return "no content"
+    try:
+        deque(_read_text(content), maxlen=0)
+    except UnicodeDecodeError:
+        return "not UTF-8"
+    except EOFError:
+        return "truncated gzip"
+    except (gzip.BadGzipFile, zlib.error):
+        return "damaged gzip"
+    return None
+
+
+def _whole_records(content: bytes) -> Iterator[tuple[int, str]]:
+    """Cut a file's text just before record breaks, and count the records that precede each piece."""
+    pending, records = "\n", 0
+    for piece in _read_text(content):
+        pending += piece
+        if len(pending) > CHUNK_CHARACTERS and (cut := pending.rfind(RECORD_BREAK, -len(piece) - 1)) > 0:
+            yield records, pending[:cut]
+            records += pending.count(RECORD_BREAK, 0, cut)
+            pending = pending[cut:]
+    yield records, pending
+
+
+def unpack_downloads(files: DataFrame, download_dir: str) -> DataFrame:
+    """Decompress the `path` and `content` rows of a download folder into checkpointed chunks of whole records.
+
+    A file's name is its path inside the folder, and its `side` is the first folder of that path. Every
+    file gives at least one chunk. A damaged file gives just one, with its `rejection` and no text.
+    Only decompression is bound to a file's task, so one huge file does not hold up the parsing.
+    """
+    ensure_checkpoint_dir(files.sparkSession)
+    columns = {"file_name": pa.string(), "rejection": pa.string(), "records_before": pa.int64(), "text": pa.string()}
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, content in zip(batch["file_name"].to_pylist(), batch["content"].to_pylist()):
+                rejection = _rejection(content)
+                for records_before, text in [(0, "")] if rejection else _whole_records(content):
+                    yield pa.record_batch([[name], [rejection], [records_before], [text]], schema=pa.schema(columns))
+
+    prefix = qualified_path(files.sparkSession, download_dir) + "/"
+    return (
+        files.select(F.substr("path", F.lit(len(prefix) + 1)).alias("file_name"), "content")
+        .mapInArrow(unpack, "file_name string, rejection string, records_before long, text string")
+        .withColumn("side", F.substring_index("file_name", "/", 1))
+        .hint("rebalance")
+        .checkpoint()
+    )
 
 
-def read_record_texts(spark: SparkSession, path: str, partition_schema: str = "") -> DataFrame:
-    """The text of each `record` after its `>`, beside any columns that the folder names define.
+def parse_records(chunks: DataFrame) -> DataFrame:
+    """One row per record of unpacked files, as in `RECORD_SCHEMA`; `record_no` counts from 1 in each file."""
+    pieces = chunks.select("*", F.posexplode(F.split("text", RECORD_BREAK)).alias("place", "record"))
+    return pieces.where(F.col("place") > 0).select(
+        "side",
+        "file_name",
+        (F.col("records_before") + F.col("place")).alias("record_no"),
+        *_record_fields(F.col("record")),
+    )
+
+
+def fasta_to_parquet(spark: SparkSession, download_dir: str, output_dir: str) -> DataFrame:
+    """Convert downloaded FASTA files, gzipped or plain, into one compressed Parquet table per side.
 
-    Plain files are split across tasks at record boundaries; `.gz` files are unpacked on the way.
+    The files lie below `left/` and `right/` of the download folder, and the tables go to
+    `sequences/side=left` and `sequences/side=right` of the output folder. A damaged file is left out
+    whole and listed with its reason in `rejected`. A rerun replaces everything. Returns all records.
     """
-    schema = ", ".join(filter(None, ["value string", partition_schema]))
-    pieces = spark.read.schema(schema).text(path, lineSep=RECORD_BREAK)
-    return pieces.withColumn("record", F.regexp_replace("value", r"\A>|\n\z", "")).drop("value")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(download_dir)
+    chunks = unpack_downloads(files, download_dir)
+
+    rejected = chunks.where(F.col("rejection").isNotNull()).select("side", "file_name", "rejection")
+    rejected.write.parquet(f"{output_dir}/rejected", mode="overwrite")
+    log.info("%d rejected files are listed in %s/rejected", rejected.count(), output_dir)
+
+    parse_records(chunks).write.option("partitionOverwriteMode", "static").parquet(
+        f"{output_dir}/sequences", mode="overwrite", partitionBy="side", compression="gzip"
+    )
+    records = spark.read.schema(RECORD_SCHEMA).parquet(f"{output_dir}/sequences")
+    return records.select("side", "file_name", "record_no", "reference_name", "description", "sequence")
 
 
 def read_fasta(spark: SparkSession, path: str) -> DataFrame:
-    """One row per record of sound FASTA files that start with a header, however large they are.
+    """Read sound FASTA files of any size as `reference_name`, `description` and `sequence`.
 
-    For downloads that may be damaged or hold other text, see `kinmer.sources.archives`.
+    Plain files are split across tasks at record boundaries, and `.gz` files are unpacked on the way.
+    Each file must start with a header. For downloads that may be damaged, use `fasta_to_parquet`.
     """
-    return read_record_texts(spark, path).select(*record_fields(F.col("record")))
+    pieces = spark.read.text(path, lineSep=RECORD_BREAK, recursiveFileLookup=True)
+    return pieces.select(*_record_fields(F.regexp_replace("value", r"\A>", "")))
 
 
-def write_fasta(sequences: DataFrame, path: str, partition_by: str) -> None:
-    """Replace `path` with gzipped FASTA, in one folder per value of `partition_by`.
+def fasta_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the submitted proteins as gzipped FASTA, one folder per organism, for other sequence tools.
 
-    Characters that would break the format are removed, and sequences left empty are skipped.
+    Characters that would break the format are removed, and sequences left empty are skipped. A rerun
+    replaces the export. Returns each record's text as read back from the files.
     """
-    residues = F.regexp_replace("sequence", f"[{WHITE_SPACE}>]+", "")
-    lines = F.regexp_extract_all(residues, F.lit(f"(?s).{{1,{LINE_WIDTH}}}"), 0)
-    record = F.concat_ws("\n", F.concat(F.lit(">"), F.col("id").cast("string")), lines)
-    records = sequences.where(has_other_than(F.col("sequence"), f"{WHITE_SPACE}>")).select(record, partition_by)
-    # Rebalancing gives small folders one file each and splits large ones across tasks.
-    replacing(records.hint("rebalance", partition_by)).partitionBy(partition_by).text(path, compression="gzip")
+    output_dir = output_dir or new_run_folder(spark, "fasta_export")
+    submissions = (
+        spark.read.parquet(f"{data_dir}/protein_submissions.parquet")
+        .select(
+            "submission_id",
+            F.coalesce(F.col("organism_id").cast("string"), F.lit("unknown")).alias("organism"),
+            F.regexp_replace("sequence", f"[{WHITE_SPACE}>]+", "").alias("residues"),
+        )
+        .where(F.col("residues") != "")
+        .distinct()
+    )
+    lines = F.regexp_extract_all("residues", F.lit(f"(?s).{{1,{LINE_WIDTH}}}"), 0)
+    records = submissions.select(F.concat_ws("\n", F.concat(F.lit(">"), "submission_id"), lines), "organism")
+    # Rebalancing gives a small organism one file and splits a large one across tasks.
+    records.hint("rebalance", "organism").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+        "organism"
+    ).text(output_dir, compression="gzip")
+
+    pieces = spark.read.schema("value string, organism string").text(output_dir, lineSep=RECORD_BREAK)
+    record = F.regexp_replace("value", r"\A>|\n\z", "")
+    return pieces.where(record != "").select(
+        F.substring_index(record, "\n", 1).cast("long").alias("submission_id"),
+        F.col("organism").alias("folder"),
+        F.concat(F.lit(">"), record, F.lit("\n")).alias("record_text"),
+    )
 
 
-def _sections(lines: DataFrame) -> DataFrame:
+def _assemble_sections(lines: DataFrame) -> DataFrame:
     """One row per record, and one with a null `line_no` for the lines before a file's first header."""
-    text = F.coalesce("line_text", F.lit(""))
-    paged = (
-        lines.select("file_name", "line_no", text.alias("text"))
-        .distinct()
-        .withColumn("page", F.shiftright("line_no", _PAGE_BITS))
+    paged = lines.select(
+        "file_name",
+        F.shiftright("line_no", PAGE_BITS).alias("page"),
+        "line_no",
+        F.coalesce("line_text", F.lit("")).alias("text"),
     )
     is_header = F.col("text").startswith(">")
-    body = F.when(~is_header, F.nullif(without_white_space("text"), F.lit("")))
+    header_no = F.when(is_header, F.col("line_no"))
+    body = F.when(~is_header, F.nullif(F.regexp_replace("text", f"[{WHITE_SPACE}]+", ""), F.lit("")))
     in_page = Window.partitionBy("file_name", "page").orderBy("line_no")
     parts = (
-        paged.withColumns({"opened_at": F.max(F.when(is_header, F.col("line_no"))).over(in_page), "body": body})
+        paged.distinct()
+        .withColumns({"opened_at": F.max(header_no).over(in_page), "body": body})
         .groupBy("file_name", "page", "opened_at")
         .agg(
             F.max(F.when(is_header, F.substr("text", F.lit(2)))).alias("header"),
-            _joined_in_order("line_no").alias("body"),
+            F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "body")))["body"], "").alias("body"),
             F.count("body").alias("body_lines"),
         )
     )
+
     # A page's first lines continue the last record that an earlier page opened.
     earlier_pages = Window.partitionBy("file_name").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
     continued = (
-        lines.groupBy("file_name", F.shiftright("line_no", _PAGE_BITS).alias("page"))
-        .agg(F.max(F.when(text.startswith(">"), F.col("line_no"))).alias("last_header"))
+        paged.groupBy("file_name", "page")
+        .agg(F.max(header_no).alias("last_header"))
         .select("file_name", "page", F.max("last_header").over(earlier_pages).alias("continues"))
     )
     return (
@@ -93,38 +218,42 @@ def _sections(lines: DataFrame) -> DataFrame:
         .groupBy("file_name", F.coalesce("opened_at", "continues").alias("line_no"))
         .agg(
             F.max("header").alias("header"),
-            _joined_in_order("page").alias("sequence"),
+            F.array_join(F.sort_array(F.collect_list(F.struct("page", "body")))["body"], "").alias("sequence"),
             F.sum("body_lines").alias("body_lines"),
         )
         .select("file_name", "line_no", *_header_fields(F.col("header")), "sequence", "body_lines")
     )
 
 
-def _joined_in_order(position: str) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(position, "body")))["body"], "")
+def fasta_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assemble the lines of unpacked FASTA files, stored in any order, into one row per record."""
+    lines = spark.read.parquet(f"{data_dir}/fasta_lines.parquet")
+    return _assemble_sections(lines).where(F.col("line_no").isNotNull()).drop("body_lines")
 
 
-def assemble_records(lines: DataFrame) -> DataFrame:
-    """Turn rows of `file_name`, `line_no` and `line_text`, in any order, into one row per record."""
-    return _sections(lines).where(F.col("line_no").isNotNull()).drop("body_lines")
-
-
-def validate_files(lines: DataFrame) -> DataFrame:
-    """Count each file's records and faults; a valid file has a record and no fault."""
+def fasta_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the faults of each uploaded FASTA file. A valid file has a record and no fault."""
+    lines = spark.read.parquet(f"{data_dir}/fasta_lines.parquet")
     is_record = F.col("line_no").isNotNull()
-    names = _sections(lines).groupBy("file_name", "reference_name").agg(
-        F.count("line_no").alias("records"),
-        F.sum(F.when(is_record, 0).otherwise(F.col("body_lines"))).alias("stray"),
-        F.count_if(is_record & (F.col("sequence") == "")).alias("empty"),
-        F.count_if(is_record & has_other_than(F.col("sequence"), "A-Z*")).alias("nonstandard"),
+    names = (
+        _assemble_sections(lines)
+        .groupBy("file_name", "reference_name")
+        .agg(
+            F.count("line_no").alias("records"),
+            F.sum(F.when(is_record, 0).otherwise(F.col("body_lines"))).alias("stray"),
+            F.count_if(is_record & (F.col("sequence") == "")).alias("empty"),
+            F.count_if(is_record & F.col("sequence").rlike("[^A-Z*]")).alias("nonstandard"),
+        )
     )
     nameless = F.col("reference_name") == ""
+    faults = {
+        "stray_lines": F.sum("stray"),
+        "nameless_records": F.sum(F.when(nameless, F.col("records")).otherwise(0)),
+        "empty_records": F.sum("empty"),
+        "repeated_names": F.count_if(~nameless & (F.col("records") > 1)),
+        "nonstandard_records": F.sum("nonstandard"),
+    }
     files = names.groupBy("file_name").agg(
-        F.sum("records").alias("record_count"),
-        F.sum("stray").alias("stray_lines"),
-        F.sum(F.when(nameless, F.col("records")).otherwise(0)).alias("nameless_records"),
-        F.sum("empty").alias("empty_records"),
-        F.count_if(~nameless & (F.col("records") > 1)).alias("repeated_names"),
-        F.sum("nonstandard").alias("nonstandard_records"),
+        F.sum("records").alias("record_count"), *(total.alias(name) for name, total in faults.items())
     )
-    return files.withColumn("is_valid", (F.col("record_count") > 0) & (F.greatest(*_FAULTS) == 0))
+    return files.withColumn("is_valid", (F.col("record_count") > 0) & (F.greatest(*faults) == 0))

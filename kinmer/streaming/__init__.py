@@ -1 +1,12 @@
-"""Structured Streaming jobs that keep result tables current as files arrive."""
+"""Jobs that follow a feed with Structured Streaming.
+
+A call processes the files that have arrived since the last call with the same `output_dir`, stops, and
+returns the current result. Spark's progress and state live in `output_dir/checkpoint`.
+
+Each micro-batch writes the rows that it inserts or replaces into its own `batch=N` folder of a result
+table. A batch that is replayed after a stop overwrites that folder, so no row is lost or doubled, and
+an update costs as much as the batch rather than the table. Of a key's rows, the newest one counts.
+
+No watermark is set, because no row may be dropped as late. State therefore grows with the feed, and a
+cluster should keep it in RocksDB, as the command line does.
+"""
