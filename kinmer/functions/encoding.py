@@ -71,24 +71,39 @@ def kmer_sets(texts: list[str | None], k: int, count_repeats: bool = False) -> t
     return keys & 0xFFFFFFFF, np.diff(np.searchsorted(keys, floors))
 
 
-def sequence_similarity(left: Column | str, right: Column | str, k: int = KMER_LENGTH) -> Column:
-    """`jaccard_similarity` of two sequences' k-mers, several times faster when there are many pairs."""
+def kmer_count(sequence: Column | str, k: int = KMER_LENGTH) -> Column:
+    """The number of distinct k-mers in a sequence."""
     check_kmer_length(k)
 
-    @F.arrow_udf("double")
-    def similarity(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        scores = np.zeros(len(lefts))
+    @F.arrow_udf("int")
+    def count(sequences: pa.Array) -> pa.Array:
+        texts = sequences.to_pylist()
+        sizes = [kmer_sets(texts[start : start + SLICE_ROWS], k)[1] for start in range(0, len(texts), SLICE_ROWS)]
+        return pa.array(np.concatenate(sizes), pa.int32())
+
+    return count(sequence)
+
+
+def kmer_overlap(left: Column | str, right: Column | str, k: int = KMER_LENGTH) -> Column:
+    """Compare two sequences' k-mer sets: a struct of both sizes, the shared count and the Jaccard index."""
+    check_kmer_length(k)
+
+    @F.arrow_udf("left_kmers int, right_kmers int, shared_kmers int, jaccard_similarity double")
+    def overlap(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+        left_sizes, right_sizes, shared = np.zeros((3, len(lefts)), dtype=np.int32)
         for start in range(0, len(lefts), SLICE_ROWS):
             rows = slice(start, start + SLICE_ROWS)
             codes, sizes = kmer_sets(lefts[rows].to_pylist() + rights[rows].to_pylist(), k)
             pairs = len(sizes) // 2
             merged = np.sort(np.repeat(np.arange(2 * pairs) % pairs << 32, sizes) | codes, kind="stable")
-            shared = np.bincount(merged[1:][merged[1:] == merged[:-1]] >> 32, minlength=pairs)
-            scores[rows] = shared / np.maximum(sizes[:pairs] + sizes[pairs:] - shared, 1)
-        return pa.array(scores)
+            shared[rows] = np.bincount(merged[1:][merged[1:] == merged[:-1]] >> 32, minlength=pairs)
+            left_sizes[rows], right_sizes[rows] = np.split(sizes, 2)
+        similarity = shared / np.maximum(left_sizes + right_sizes - shared, 1)
+        names = ["left_kmers", "right_kmers", "shared_kmers", "jaccard_similarity"]
+        return pa.StructArray.from_arrays([left_sizes, right_sizes, shared, similarity], names)
 
-    # Marked so that a filter on the score does not make Spark compute it a second time.
-    return similarity.asNondeterministic()(left, right)
+    # Marked so that a filter on the result does not make Spark compute it a second time.
+    return overlap.asNondeterministic()(left, right)
 
 
 def _scramble(values: np.ndarray) -> np.ndarray:
@@ -99,6 +114,30 @@ def _scramble(values: np.ndarray) -> np.ndarray:
     return values ^ values >> 31
 
 
+def _hash_kmers(texts: list[str | None], k: int) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes in order of position that depend on the k-mer alone, and each text's k-mer count."""
+    points, starts_kmer, counts = _windows(texts, k)
+    letters, hashes = _scramble(points.astype(np.uint64)), np.zeros(len(starts_kmer), dtype=np.uint64)
+    for shift in range(k):
+        hashes *= 0x9E3779B97F4A7C15
+        hashes += letters[shift : shift + len(hashes)]
+    return _scramble(hashes[starts_kmer]).view(np.int64), counts
+
+
+def kmer_hashes(sequence: Column | str, k: int = KMER_LENGTH) -> Column:
+    """A 64-bit hash of every k-mer, for sketches, which would only hash the strings anyway."""
+    check_kmer_length(k)
+
+    @F.arrow_udf("array<bigint>")
+    def hashes(sequences: pa.Array) -> pa.Array:
+        texts = sequences.to_pylist()
+        parts = [_hash_kmers(texts[start : start + SLICE_ROWS], k) for start in range(0, len(texts), SLICE_ROWS)]
+        values, counts = map(np.concatenate, zip(*parts))
+        return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), values)
+
+    return hashes(sequence)
+
+
 def minhash_signature(
     sequence: Column | str, num_hashes: int = NUM_HASHES, k: int = KMER_LENGTH, seed: int = HASH_SEED, width: int = 1
 ) -> Column:
@@ -117,11 +156,7 @@ def minhash_signature(
     factors = _scramble(origin + np.arange(num_hashes * width, dtype=np.uint64)).view(np.int64) | 1
 
     def sign(texts: list[str | None]) -> pa.Array:
-        points, starts_kmer, counts = _windows(texts, k)
-        hashes = np.zeros(len(starts_kmer), dtype=np.uint64)
-        for shift in range(k):
-            hashes = _scramble(hashes ^ points[shift : shift + len(hashes)])
-        hashes = hashes[starts_kmer].view(np.int64)
+        hashes, counts = _hash_kmers(texts, k)
         starts = (np.cumsum(counts) - counts)[counts > 0]
         minima = np.column_stack([np.minimum.reduceat(hashes * factor, starts) for factor in factors])
         offsets = pa.array(np.append(0, np.cumsum(counts > 0)) * num_hashes, pa.int32())

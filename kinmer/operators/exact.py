@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinmer.defaults import KMER_LENGTH, LENGTH_TOLERANCE
-from kinmer.functions.kmers import check_kmer_length, kmers, length_band
+from kinmer.functions.encoding import kmer_count
+from kinmer.functions.kmers import check_kmer_length, length_band
 from kinmer.operators.tiles import Tile, pick_pairs, range_tiles
 from kinmer.workspace import ensure_checkpoint_dir
 
@@ -74,11 +75,11 @@ def threshold_tiles(
     at least as large: a pair then meets once if its sizes differ, and both ways if they are equal.
     """
     ensure_checkpoint_dir(queries.sparkSession)
-    kmer_count = F.size(F.array_distinct(kmers("sequence", k)))
-    sized_queries = queries.where(F.length("sequence") >= k).withColumn("kmer_count", kmer_count).checkpoint()
+    has_kmers, set_size = F.length("sequence") >= k, kmer_count("sequence", k)
+    sized_queries = queries.where(has_kmers).withColumn("kmer_count", set_size).checkpoint()
     sized_targets = sized_queries
     if targets is not None:
-        sized_targets = targets.where(F.length("sequence") >= k).withColumn("kmer_count", kmer_count).checkpoint()
+        sized_targets = targets.where(has_kmers).withColumn("kmer_count", set_size).checkpoint()
 
     size, threshold = F.col("kmer_count"), F.lit(min_similarity).cast("double")
     reach = {

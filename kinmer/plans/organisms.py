@@ -2,6 +2,7 @@
 
 An organism's k-mer set holds the k-mers of all its sequences. One organism may own a large share of the
 rows, so no job groups raw rows by organism: they group by k-mer or by length, or merge small sketches.
+A sequence explodes into hundreds of k-mers, so the number of partitions is fixed before that step.
 """
 
 import numpy as np
@@ -9,12 +10,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kinmer.functions.encoding import kmer_hashes
 from kinmer.functions.kmers import kmers
 from kinmer.workspace import ensure_checkpoint_dir, new_run_folder
 
 # Long enough that unrelated proteins hardly ever share a k-mer.
 ORGANISM_KMER_LENGTH = 9
-# A sketch has 2**14 registers or hashes, which keeps the standard error below 1%.
+# A sketch has 2**14 hashes, which keeps the standard error below 1%.
 SKETCH_BITS = 14
 # The merges of a tree depend on each other and run in one task, on a distance matrix of at most this order.
 MAX_TREE_ORGANISMS = 5_000
@@ -58,9 +60,9 @@ def organism_length_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approximate_vocabulary_sizes(spark: SparkSession, data_dir: str, lengths: tuple[int, ...] = (3, 5, 9)) -> DataFrame:
-    """Estimate each organism's number of distinct k-mers by HyperLogLog, to size vocabularies and indexes."""
-    side_by_side = F.arrays_zip(*(kmers("sequence", k).alias(str(k)) for k in lengths))
-    estimates = [F.hll_sketch_estimate(F.hll_sketch_agg(str(k), SKETCH_BITS)).alias(str(k)) for k in lengths]
+    """Estimate each organism's number of distinct k-mers by sketching, to size vocabularies and indexes."""
+    side_by_side = F.arrays_zip(*(kmer_hashes("sequence", k).alias(str(k)) for k in lengths))
+    estimates = [F.theta_sketch_estimate(F.theta_sketch_agg(str(k), SKETCH_BITS)).alias(str(k)) for k in lengths]
     return (
         spark.read.parquet(f"{data_dir}/protein_submissions.parquet")
         .where(F.col("organism_id").isNotNull())
@@ -77,12 +79,14 @@ def clade_marker_kmers(
     spark: SparkSession, data_dir: str, k: int = ORGANISM_KMER_LENGTH, min_organisms: int = 3
 ) -> DataFrame:
     """Find k-mers that identify a clade: seen in several of its organisms and in no other clade."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     clades = spark.read.parquet(f"{data_dir}/organisms.parquet").where(F.col("clade").isNotNull())
     return (
         spark.read.parquet(f"{data_dir}/protein_submissions.parquet")
         .join(clades, "organism_id")
         .select("organism_id", "clade", "sequence")
         .distinct()
+        .repartition(partitions, "sequence")
         .select("organism_id", "clade", F.explode(kmers("sequence", k)).alias("kmer"))
         .groupBy("kmer")
         .agg(
@@ -102,11 +106,13 @@ def organism_distances(spark: SparkSession, data_dir: str, k: int = ORGANISM_KME
     combinations, which are far fewer than the k-mers, are spelled out as pairs of organisms.
     """
     ensure_checkpoint_dir(spark)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     combinations = (
         spark.read.parquet(f"{data_dir}/protein_submissions.parquet")
         .where(F.col("organism_id").isNotNull())
         .select("organism_id", "sequence")
         .distinct()
+        .repartition(partitions, "sequence")
         .select("organism_id", F.explode(kmers("sequence", k)).alias("kmer"))
         .groupBy("kmer")
         .agg(F.sort_array(F.collect_set("organism_id")).alias("holders"))
@@ -151,7 +157,7 @@ def sketched_organism_distances(
     sketched = (
         spark.read.parquet(f"{data_dir}/protein_submissions.parquet")
         .where(F.col("organism_id").isNotNull())
-        .select("organism_id", F.explode(kmers("sequence", k)).alias("kmer"))
+        .select("organism_id", F.explode(kmer_hashes("sequence", k)).alias("kmer"))
         .groupBy("organism_id")
         .agg(F.theta_sketch_agg("kmer", SKETCH_BITS).alias("sketch"))
     )

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinmer.defaults import CHANCE_SIMILARITY, KMER_LENGTH, LENGTH_TOLERANCE
-from kinmer.functions.encoding import minhash_signature
-from kinmer.functions.kmers import kmers, length_band
+from kinmer.functions.encoding import kmer_overlap, minhash_signature
+from kinmer.functions.kmers import length_band
 from kinmer.workspace import ensure_checkpoint_dir
 
 log = logging.getLogger(__name__)
@@ -45,32 +45,16 @@ def _read_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _compare_kmer_sets(pairs: DataFrame, k: int = KMER_LENGTH) -> DataFrame:
-    """Add the sizes of both k-mer sets, of their intersection and of their union, and `jaccard_similarity`."""
-    sets = {f"{side}_set": F.array_distinct(kmers(f"{side}_sequence", k)) for side in ("left", "right")}
-    sizes = {
-        "left_kmers": F.size("left_set"),
-        "right_kmers": F.size("right_set"),
-        "shared_kmers": F.size(F.array_intersect("left_set", "right_set")),
-    }
-    return (
-        pairs.withColumns(sets)
-        .withColumns(sizes)
-        .withColumn("union_kmers", F.col("left_kmers") + F.col("right_kmers") - F.col("shared_kmers"))
-        .withColumn("jaccard_similarity", F.col("shared_kmers") / F.greatest("union_kmers", F.lit(1)))
-        .drop(*sets)
-    )
-
-
 def pair_scores(
     spark: SparkSession, data_dir: str, k: int = KMER_LENGTH, tolerance: float = LENGTH_TOLERANCE
 ) -> DataFrame:
     """Score every candidate pair by exact Jaccard similarity and distance, and apply the length test."""
     low, high = length_band(F.length("left_sequence"), tolerance)
-    scores = _compare_kmer_sets(_read_pairs(spark, data_dir), k).select(
+    pairs = _read_pairs(spark, data_dir).withColumn("overlap", kmer_overlap("left_sequence", "right_sequence", k))
+    scores = pairs.select("*", "overlap.*").select(
         "pair_id",
         "shared_kmers",
-        "union_kmers",
+        (F.col("left_kmers") + F.col("right_kmers") - F.col("shared_kmers")).alias("union_kmers"),
         "jaccard_similarity",
         (1 - F.col("jaccard_similarity")).alias("jaccard_distance"),
         F.coalesce(F.length("right_sequence").between(low, high), F.lit(False)).alias("in_band"),
@@ -186,9 +170,16 @@ def similarity_cutoff_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     For each whole percentage from 0 to 99, the pairs strictly above it are called related and the calls
     are scored by F1. The best cutoff is marked, ties to the smallest.
     """
-    judged = _compare_kmer_sets(_read_pairs(spark, data_dir).where(F.col("is_homolog").isNotNull()))
+    judged = (
+        _read_pairs(spark, data_dir)
+        .where(F.col("is_homolog").isNotNull())
+        .select("is_homolog", kmer_overlap("left_sequence", "right_sequence").alias("overlap"))
+        .select("is_homolog", "overlap.*")
+    )
+    shared = F.col("shared_kmers").cast("long")
+    union = F.greatest(F.col("left_kmers") + F.col("right_kmers") - shared, F.lit(1))
     # The highest cutoff that a pair still exceeds; -1 for a pair that shares nothing.
-    highest_cutoff = F.ceil(100 * F.col("shared_kmers").cast("long") / F.greatest("union_kmers", F.lit(1))) - 1
+    highest_cutoff = F.ceil(100 * shared / union) - 1
     every_cutoff = spark.range(100).select(F.col("id").alias("cutoff"))
     histogram = (
         judged.select(highest_cutoff.alias("cutoff"), "is_homolog")
@@ -223,10 +214,13 @@ def chance_similarity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     ensure_checkpoint_dir(spark)
     have_kmers = (F.length("left_sequence") >= KMER_LENGTH) & (F.length("right_sequence") >= KMER_LENGTH)
-    left_kmers, right_kmers = F.col("left_kmers").cast("long"), F.col("right_kmers")
+    left_kmers, right_kmers = F.col("overlap.left_kmers").cast("long"), F.col("overlap.right_kmers")
     pairs = (
-        _compare_kmer_sets(_read_pairs(spark, data_dir).where(have_kmers))
-        .select("pair_id", "is_homolog", "jaccard_similarity", (left_kmers * right_kmers / (left_kmers + right_kmers)).alias("size"))
+        _read_pairs(spark, data_dir)
+        .where(have_kmers)
+        .withColumn("overlap", kmer_overlap("left_sequence", "right_sequence"))
+        .withColumn("size", left_kmers * right_kmers / (left_kmers + right_kmers))
+        .select("pair_id", "is_homolog", "overlap.jaccard_similarity", "size")
         .checkpoint()
     )
     sizes_differ = F.min("size") < F.max("size")
@@ -253,12 +247,18 @@ def homolog_pair_classifier(spark: SparkSession, data_dir: str, folds: int = 3)
     ensure_checkpoint_dir(spark)
     features = {
         "shared_3mers": F.log1p("shared_kmers"),
-        "shared_5mers": F.log1p(F.size(F.array_intersect(kmers("left_sequence", 5), kmers("right_sequence", 5)))),
+        "shared_5mers": F.log1p("long_overlap.shared_kmers"),
         "smaller_set": F.log1p(F.least("left_kmers", "right_kmers")),
         "larger_set": F.log1p(F.greatest("left_kmers", "right_kmers")),
         "has_empty_set": (F.least("left_kmers", "right_kmers") == 0).cast("double"),
     }
-    described = _compare_kmer_sets(_read_pairs(spark, data_dir)).withColumns(features)
+    described = (
+        _read_pairs(spark, data_dir)
+        .withColumn("overlap", kmer_overlap("left_sequence", "right_sequence"))
+        .withColumn("long_overlap", kmer_overlap("left_sequence", "right_sequence", k=5))
+        .select("*", "overlap.*")
+        .withColumns(features)
+    )
     pairs = (
         VectorAssembler(inputCols=list(features), outputCol="features")
         .transform(described)

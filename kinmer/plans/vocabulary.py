@@ -2,6 +2,9 @@
 
 A k-mer is any overlapping substring of length k, taken as written. A vocabulary is a table of `kmer`
 and `kmer_index`; it is never collected, so k may be large.
+
+A sequence explodes into hundreds of k-mers. Spark would coalesce a shuffle of sequences by its small
+size in bytes, so the jobs fix the number of partitions before they explode.
 """
 
 import logging
@@ -65,10 +68,12 @@ def encode_as_vectors(proteins: DataFrame, keys: list[str], vocabulary: DataFram
     Returns the `keys`, the vector's `dimension`, the ascending `indices` of its ones, and the
     `unknown_count` of distinct k-mers that the vocabulary lacks.
     """
+    partitions = int(proteins.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     kmer = F.explode_outer(F.array_distinct(kmers("sequence", k))).alias("kmer")
     return (
         proteins.select(*keys, "sequence")
         .distinct()
+        .repartition(partitions, *keys)
         .select(*keys, kmer)
         .join(vocabulary.hint("broadcast" if size <= BROADCAST_ROWS else "merge"), "kmer", "left")
         .groupBy(*keys)
@@ -144,9 +149,11 @@ def vocabulary_overlap(spark: SparkSession, data_dir: str, max_k: int = 7) -> Da
         .groupBy("sequence")
         .agg(F.bool_or("is_left").alias("in_left"), F.bool_or(~F.col("is_left")).alias("in_right"))
     )
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     every_length = F.concat(*(kmers("sequence", k) for k in range(1, max_k + 1)))
     sizes = (
-        sequences.select(F.explode(every_length).alias("kmer"), "in_left", "in_right")
+        sequences.repartition(partitions)
+        .select(F.explode(every_length).alias("kmer"), "in_left", "in_right")
         .groupBy("kmer")
         .agg(F.bool_or("in_left").alias("in_left"), F.bool_or("in_right").alias("in_right"))
         .groupBy(F.length("kmer").alias("k"))
@@ -173,11 +180,13 @@ def kmer_enrichment(spark: SparkSession, data_dir: str, k: int = KMER_LENGTH) ->
     counts = [F.count_if("is_left").alias("left_count"), F.count_if(~F.col("is_left")).alias("right_count")]
     left_total, right_total = proteins.select("is_left", "reference_name").distinct().agg(*counts).first()
 
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     left_share = (F.col("left_count") + 1) / (left_total + 2)
     right_share = (F.col("right_count") + 1) / (right_total + 2)
     return (
         proteins.select("is_left", "reference_name", "sequence")
         .distinct()
+        .repartition(partitions, "reference_name")
         .select("is_left", F.explode(F.array_distinct(kmers("sequence", k))).alias("kmer"))
         .groupBy("kmer")
         .agg(*counts)
@@ -187,10 +196,12 @@ def kmer_enrichment(spark: SparkSession, data_dir: str, k: int = KMER_LENGTH) ->
 
 def kmer_spectrum(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Count how many k-mers occur once, twice and so on in the submissions, which shows their redundancy."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return (
         spark.read.parquet(f"{data_dir}/protein_submissions.parquet")
         .select("submission_id", "sequence")
         .distinct()
+        .repartition(partitions, "submission_id")
         .select(F.explode(kmers("sequence", k)).alias("kmer"))
         .groupBy("kmer")
         .agg(F.count("*").alias("occurrences"))
@@ -216,9 +227,11 @@ def frequent_kmers(spark: SparkSession, data_dir: str, k: int = 5, one_in: int =
             counted = pa.record_batch(pc.value_counts(occurrences).flatten(), ["kmer", "occurrences"])
             yield counted.filter(counted["occurrences"].to_numpy() * 2 * one_in >= len(occurrences))
 
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return (
         submissions.select("submission_id", "sequence")
         .distinct()
+        .repartition(partitions, "submission_id")
         .select(kmers("sequence", k).alias("kmers"))
         .mapInArrow(count_batches, "kmer string, occurrences long")
         .groupBy("kmer")
@@ -237,8 +250,10 @@ def kmer_inverted_index(spark: SparkSession, data_dir: str, output_dir: str | No
     index_dir = output_dir or new_run_folder(spark, "kmer_index")
     proteins = spark.read.parquet(f"{data_dir}/right_proteins.parquet").select("reference_name", "sequence")
     segments = proteins.count() // PROTEINS_PER_SEGMENT + 1
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     postings = (
         proteins.distinct()
+        .repartition(partitions, "reference_name")
         .select("reference_name", F.explode(kmers("sequence", k)).alias("kmer"))
         .groupBy("kmer", F.pmod(F.hash("reference_name"), segments).alias("segment"))
         .agg(
