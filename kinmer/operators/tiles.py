@@ -25,10 +25,10 @@ from kinmer.functions.encoding import kmer_sets
 from kinmer.workspace import ensure_checkpoint_dir
 
 # Blocks are measured by weight: one unit per residue plus a fixed amount per row.
-ROW_WEIGHT = 32
+ROW_WEIGHT = 150
 BLOCK_WEIGHT = 3_000_000
-MIN_BLOCK_WEIGHT = 250_000
-SMALL_BUCKET_WEIGHT = 100_000
+MIN_BLOCK_WEIGHT = 300_000
+SMALL_BUCKET_WEIGHT = 200_000
 MAX_TASKS = 100_000
 
 # Keys within 1% of each other form a class, so all 64-bit keys fall into fewer than 4,400 classes.
@@ -169,7 +169,7 @@ class _KmerIndex:
     A rare k-mer keeps the list of its holders. A common one keeps a byte per target, which adds up faster.
     """
 
-    COMMON_SHARE = 0.1
+    COMMON_SHARE = 0.07
     SPARE_MISSES = 6
 
     def __init__(self, codes: np.ndarray, sizes: np.ndarray, asked: np.ndarray):
@@ -203,6 +203,8 @@ class _KmerIndex:
         return shared
 
     def _count_in(self, codes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        if len(rows) > self.COMMON_SHARE * len(self.sizes):
+            return self._count_everywhere(codes)[rows]
         self.marked[codes] = True
         held = self.marked[np.concatenate([self.sets[row] for row in rows.tolist()])]
         self.marked[codes] = False

@@ -5,6 +5,8 @@ rows, so no job groups raw rows by organism: they group by k-mer or by length, o
 A sequence explodes into hundreds of k-mers, so the number of partitions is fixed before that step.
 """
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,8 +20,8 @@ from kinmer.workspace import ensure_checkpoint_dir, new_run_folder
 ORGANISM_KMER_LENGTH = 9
 # A sketch has 2**14 hashes, which keeps the standard error below 1%.
 SKETCH_BITS = 14
-# The merges of a tree depend on each other and run in one task, on a distance matrix of at most this order.
-MAX_TREE_ORGANISMS = 5_000
+# A tree is finished inside one task once this few distances between its clusters are left.
+DISTANCES_PER_TASK = 1_000_000
 
 
 def organism_length_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +101,32 @@ def clade_marker_kmers(
     )
 
 
+def clade_assignment(
+    spark: SparkSession, data_dir: str, k: int = ORGANISM_KMER_LENGTH, min_organisms: int = 3
+) -> DataFrame:
+    """Suggest a clade for the submissions of a missing or unlisted organism, from the marker k-mers they hold.
+
+    The clade with the most `votes`, one per distinct marker, wins, ties to the first by name. The
+    `marker_count` is over all clades. A submission that holds no marker gives no row.
+    """
+    unplaced = (
+        spark.read.parquet(f"{data_dir}/protein_submissions.parquet")
+        .join(spark.read.parquet(f"{data_dir}/organisms.parquet"), "organism_id", "left_anti")
+        .select("submission_id", "sequence")
+        .distinct()
+        .select("submission_id", F.explode(F.array_distinct(kmers("sequence", k))).alias("kmer"))
+    )
+    ensure_checkpoint_dir(spark)
+    markers = clade_marker_kmers(spark, data_dir, k, min_organisms).checkpoint()
+    # Spark underestimates exploded k-mers, and would broadcast them without the hint.
+    votes = unplaced.join(markers.hint("merge"), "kmer").groupBy("submission_id", "clade").count()
+    return votes.groupBy("submission_id").agg(
+        F.min_by("clade", F.struct(-F.col("count"), "clade")).alias("clade"),
+        F.max("count").alias("votes"),
+        F.sum("count").alias("marker_count"),
+    )
+
+
 def organism_distances(spark: SparkSession, data_dir: str, k: int = ORGANISM_KMER_LENGTH) -> DataFrame:
     """Compare whole protein sets: the exact Jaccard distance between every two organisms' k-mer sets.
 
@@ -153,7 +181,7 @@ def sketched_organism_distances(
     A theta sketch keeps the set's 2**14 smallest hashes, so it takes at most 128 KB and does not depend
     on the order of the rows. No k-mer is shuffled.
     """
-    sketch_dir = output_dir or new_run_folder(spark, "organism_sketches")
+    output_dir = output_dir or new_run_folder(spark, "organism_sketches")
     sketched = (
         spark.read.parquet(f"{data_dir}/protein_submissions.parquet")
         .where(F.col("organism_id").isNotNull())
@@ -161,9 +189,9 @@ def sketched_organism_distances(
         .groupBy("organism_id")
         .agg(F.theta_sketch_agg("kmer", SKETCH_BITS).alias("sketch"))
     )
-    sketched.write.parquet(sketch_dir, mode="overwrite")
+    sketched.write.parquet(f"{output_dir}/sketches", mode="overwrite")
 
-    sketches = spark.read.parquet(sketch_dir)
+    sketches = spark.read.parquet(f"{output_dir}/sketches")
     pairs = (
         sketches.agg(F.sort_array(F.collect_list("organism_id")).alias("organisms"))
         .select("organisms", F.posexplode("organisms").alias("place", "organism_a"))
@@ -180,34 +208,74 @@ def sketched_organism_distances(
     )
 
 
-def _average_linkage(distances: pd.DataFrame) -> pd.DataFrame:
+def _merge_in_task(between: pd.DataFrame) -> pd.DataFrame:
     """Merge the two closest clusters until one remains. A cluster lives in the row of its smallest organism."""
-    organisms = np.union1d(distances.organism_a, distances.organism_b)
-    first, second = organisms.searchsorted(distances.organism_a), organisms.searchsorted(distances.organism_b)
-    totals = np.full((len(organisms), len(organisms)), np.inf)
-    totals[first, second] = totals[second, first] = distances.jaccard_distance
-    sizes, means = np.ones(len(organisms), dtype=np.int64), totals.copy()
+    names = np.union1d(between.name_a, between.name_b)
+    first, second = names.searchsorted(between.name_a), names.searchsorted(between.name_b)
+    means, sizes = np.full((len(names), len(names)), np.inf), np.zeros(len(names), dtype=np.int64)
+    means[first, second] = means[second, first] = between.mean_distance
+    sizes[first], sizes[second] = between.size_a, between.size_b
 
     merges = []
-    for merge_no in range(1, len(organisms)):
+    for _ in names[1:]:
         kept, absorbed = np.unravel_index(means.argmin(), means.shape)
-        sizes[kept] += sizes[absorbed]
-        merges.append((merge_no, organisms[kept], organisms[absorbed], means[kept, absorbed], sizes[kept]))
-        totals[kept] = totals[:, kept] = totals[kept] + totals[absorbed]
-        totals[absorbed] = totals[:, absorbed] = means[absorbed] = means[:, absorbed] = np.inf
-        means[kept] = means[:, kept] = totals[kept] / (sizes[kept] * sizes)
-    return pd.DataFrame(merges, columns=["merge_no", "cluster_a", "cluster_b", "mean_distance", "organism_count"])
+        parts, weights = means[[kept, absorbed]], sizes[[kept, absorbed]]
+        sizes[kept] = weights.sum()
+        merges.append((names[kept], names[absorbed], means[kept, absorbed], sizes[kept]))
+        # Clipping keeps the mean of equal distances exact, so that ties stay ties.
+        means[kept] = means[:, kept] = np.average(parts, 0, weights).clip(parts.min(axis=0), parts.max(axis=0))
+        means[absorbed] = means[:, absorbed] = np.inf
+    return pd.DataFrame(merges, columns=["cluster_a", "cluster_b", "mean_distance", "organism_count"])
 
 
 def organism_tree(spark: SparkSession, data_dir: str, k: int = ORGANISM_KMER_LENGTH) -> DataFrame:
     """Build an alignment-free tree of the organisms by average linkage (UPGMA) over their exact distances.
 
-    Returns one row per merge. A cluster is named by its smallest organism id, and ties go to the
-    smallest names. All work that grows with the proteins happens in `organism_distances`.
+    Returns one row per merge. A cluster is named by its smallest organism id, and ties go to the smallest
+    names. Two clusters that are each other's nearest will merge whatever happens elsewhere, so while the
+    distances are too many for one task, all such pairs merge at once.
     """
-    distances = organism_distances(spark, data_dir, k).select("organism_a", "organism_b", "jaccard_distance").checkpoint()
-    if distances.count() > MAX_TREE_ORGANISMS * (MAX_TREE_ORGANISMS - 1) // 2:
-        raise ValueError(f"cannot build a tree of more than {MAX_TREE_ORGANISMS} organisms")
-    return distances.groupBy().applyInPandas(
-        _average_linkage, "merge_no int, cluster_a long, cluster_b long, mean_distance double, organism_count int"
+    folder = new_run_folder(spark, "organism_tree")
+    between = organism_distances(spark, data_dir, k).select(
+        F.struct(F.col("organism_a").alias("name"), F.lit(1).alias("size")).alias("a"),
+        F.struct(F.col("organism_b").alias("name"), F.lit(1).alias("size")).alias("b"),
+        F.col("jaccard_distance").alias("mean_distance"),
+    )
+    between, merges = between.checkpoint(), []
+
+    each_end, merged_size = F.explode(F.array("a", "b")).alias("cluster"), F.col("a.size") + F.col("b.size")
+    distance, weight = F.col("mean_distance"), F.col("a.size").cast("long") * F.col("b.size")
+    clipped_mean = F.least(F.greatest(F.sum(distance * weight) / F.sum(weight), F.min(distance)), F.max(distance))
+    while between.count() > DISTANCES_PER_TASK:
+        mutual = (
+            between.select("*", each_end)
+            .groupBy("cluster")
+            .agg(F.min(F.struct(distance, "a", "b")).alias("nearest"))
+            .groupBy("nearest")
+            .count()
+            .where(F.col("count") == 2)
+            .select("nearest.*")
+            .checkpoint()
+        )
+        merges.append(mutual.select("a.name", "b.name", distance, merged_size))
+        renamed = mutual.select(each_end, F.struct("a.name", merged_size.alias("size")))
+        new_ends = F.coalesce("new_a", "a"), F.coalesce("new_b", "b")
+        (
+            between.join(renamed.toDF("a", "new_a"), "a", "left")
+            .join(renamed.toDF("b", "new_b"), "b", "left")
+            .where(new_ends[0] != new_ends[1])
+            .groupBy(F.least(*new_ends).alias("a"), F.greatest(*new_ends).alias("b"))
+            .agg(clipped_mean.alias("mean_distance"))
+            .write.parquet(f"{folder}/{len(merges)}")
+        )
+        between = spark.read.parquet(f"{folder}/{len(merges)}")
+
+    last_merges = (
+        between.select("a.*", "b.*", distance)
+        .toDF("name_a", "size_a", "name_b", "size_b", "mean_distance")
+        .groupBy()
+        .applyInPandas(_merge_in_task, "cluster_a long, cluster_b long, mean_distance double, organism_count int")
     )
+    # The window spans one row per organism.
+    merge_no = F.row_number().over(Window.orderBy(distance, "cluster_a", "cluster_b"))
+    return reduce(DataFrame.union, merges, last_merges).select(merge_no.alias("merge_no"), "*")

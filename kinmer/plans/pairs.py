@@ -6,15 +6,14 @@ null or unknown name are left out, except by `pair_scores`, which lists them wit
 
 import logging
 from bisect import bisect_left
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,28 +28,34 @@ log = logging.getLogger(__name__)
 MATCH, MISMATCH, GAP = 2, -1, -2
 
 
-def _read_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The candidate pairs of two known proteins, with `left_sequence` and `right_sequence`.
+def _attach_sequences(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
+    """Give the pairs of two known proteins their `left_sequence` and `right_sequence`, without a hot key.
 
-    One protein may be in a large share of the pairs. Adaptive execution splits it in the joins, and the
-    result is dealt out by `pair_id` so that the costly comparisons that follow are spread evenly.
+    One protein, or the null name, may be in a large share of the pairs. So the pairs are salted, and a
+    protein is copied once for each salt that its own pairs have: many times if it is hot, and not at all
+    if no pair names it. The result is dealt out evenly for the costly comparisons that follow.
     """
-    pairs = spark.read.parquet(f"{data_dir}/candidate_pairs.parquet")
-    left = spark.read.parquet(f"{data_dir}/left_proteins.parquet").select("reference_name", "sequence").distinct()
-    right = spark.read.parquet(f"{data_dir}/right_proteins.parquet").select("reference_name", "sequence").distinct()
-    return (
-        pairs.join(left.toDF("left_name", "left_sequence"), "left_name")
-        .join(right.toDF("right_name", "right_sequence"), "right_name")
-        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "pair_id")
-    )
+    partitions = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = pairs.withColumn("salt", F.pmod(F.xxhash64("pair_id"), partitions))
+    attached = salted
+    for side, proteins in (("left", left), ("right", right)):
+        name, sequence = f"{side}_name", f"{side}_sequence"
+        sequences = proteins.select(F.col("reference_name").alias(name), F.col("sequence").alias(sequence)).distinct()
+        copies = salted.select(name, "salt").distinct().join(sequences, name)
+        attached = attached.join(copies, [name, "salt"])
+    return attached.drop("salt").repartition(partitions, "pair_id")
 
 
 def pair_scores(
     spark: SparkSession, data_dir: str, k: int = KMER_LENGTH, tolerance: float = LENGTH_TOLERANCE
 ) -> DataFrame:
     """Score every candidate pair by exact Jaccard similarity and distance, and apply the length test."""
+    candidates = spark.read.parquet(f"{data_dir}/candidate_pairs.parquet")
+    left = spark.read.parquet(f"{data_dir}/left_proteins.parquet")
+    right = spark.read.parquet(f"{data_dir}/right_proteins.parquet")
+    overlap = kmer_overlap("left_sequence", "right_sequence", k)
+    pairs = _attach_sequences(candidates, left, right).withColumn("overlap", overlap)
     low, high = length_band(F.length("left_sequence"), tolerance)
-    pairs = _read_pairs(spark, data_dir).withColumn("overlap", kmer_overlap("left_sequence", "right_sequence", k))
     scores = pairs.select("*", "overlap.*").select(
         "pair_id",
         "shared_kmers",
@@ -59,7 +64,7 @@ def pair_scores(
         (1 - F.col("jaccard_similarity")).alias("jaccard_distance"),
         F.coalesce(F.length("right_sequence").between(low, high), F.lit(False)).alias("in_band"),
     )
-    return spark.read.parquet(f"{data_dir}/candidate_pairs.parquet").select("pair_id").join(scores, "pair_id", "left")
+    return candidates.select("pair_id").join(scores, "pair_id", "left")
 
 
 def estimated_pair_similarity(spark: SparkSession, data_dir: str, num_hashes: int = 128) -> DataFrame:
@@ -126,7 +131,10 @@ def pair_local_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
                 scores.update(zip(together, _smith_waterman(together).tolist()))
         return pa.array([scores[pair] for pair in pairs], pa.int32())
 
-    pairs = _read_pairs(spark, data_dir).dropna(subset=["left_sequence", "right_sequence"])
+    candidates = spark.read.parquet(f"{data_dir}/candidate_pairs.parquet")
+    left = spark.read.parquet(f"{data_dir}/left_proteins.parquet").dropna(subset="sequence")
+    right = spark.read.parquet(f"{data_dir}/right_proteins.parquet").dropna(subset="sequence")
+    pairs = _attach_sequences(candidates, left, right)
     return pairs.select("pair_id", alignment_score("left_sequence", "right_sequence").alias("alignment_score"))
 
 
@@ -160,7 +168,10 @@ def pair_shared_segments(spark: SparkSession, data_dir: str, min_length: int = 1
         pairs = zip(lefts.to_pylist(), rights.to_pylist())
         return pa.array([list(_maximal_segments(left, right, min_length)) for left, right in pairs], pa.list_(segment))
 
-    pairs = _read_pairs(spark, data_dir).dropna(subset=["left_sequence", "right_sequence"])
+    candidates = spark.read.parquet(f"{data_dir}/candidate_pairs.parquet")
+    left = spark.read.parquet(f"{data_dir}/left_proteins.parquet").dropna(subset="sequence")
+    right = spark.read.parquet(f"{data_dir}/right_proteins.parquet").dropna(subset="sequence")
+    pairs = _attach_sequences(candidates, left, right)
     return pairs.select("pair_id", F.inline(segments("left_sequence", "right_sequence")))
 
 
@@ -170,9 +181,11 @@ def similarity_cutoff_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     For each whole percentage from 0 to 99, the pairs strictly above it are called related and the calls
     are scored by F1. The best cutoff is marked, ties to the smallest.
     """
+    candidates = spark.read.parquet(f"{data_dir}/candidate_pairs.parquet")
+    left = spark.read.parquet(f"{data_dir}/left_proteins.parquet")
+    right = spark.read.parquet(f"{data_dir}/right_proteins.parquet")
     judged = (
-        _read_pairs(spark, data_dir)
-        .where(F.col("is_homolog").isNotNull())
+        _attach_sequences(candidates.dropna(subset="is_homolog"), left, right)
         .select("is_homolog", kmer_overlap("left_sequence", "right_sequence").alias("overlap"))
         .select("is_homolog", "overlap.*")
     )
@@ -213,11 +226,12 @@ def chance_similarity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     That is null if the judged pairs do not determine a line.
     """
     ensure_checkpoint_dir(spark)
-    have_kmers = (F.length("left_sequence") >= KMER_LENGTH) & (F.length("right_sequence") >= KMER_LENGTH)
+    candidates = spark.read.parquet(f"{data_dir}/candidate_pairs.parquet")
+    left = spark.read.parquet(f"{data_dir}/left_proteins.parquet").where(F.length("sequence") >= KMER_LENGTH)
+    right = spark.read.parquet(f"{data_dir}/right_proteins.parquet").where(F.length("sequence") >= KMER_LENGTH)
     left_kmers, right_kmers = F.col("overlap.left_kmers").cast("long"), F.col("overlap.right_kmers")
     pairs = (
-        _read_pairs(spark, data_dir)
-        .where(have_kmers)
+        _attach_sequences(candidates, left, right)
         .withColumn("overlap", kmer_overlap("left_sequence", "right_sequence"))
         .withColumn("size", left_kmers * right_kmers / (left_kmers + right_kmers))
         .select("pair_id", "is_homolog", "overlap.jaccard_similarity", "size")
@@ -245,6 +259,9 @@ def homolog_pair_classifier(spark: SparkSession, data_dir: str, folds: int = 3)
     only the others, so every probability is a held-out one.
     """
     ensure_checkpoint_dir(spark)
+    candidates = spark.read.parquet(f"{data_dir}/candidate_pairs.parquet")
+    left = spark.read.parquet(f"{data_dir}/left_proteins.parquet")
+    right = spark.read.parquet(f"{data_dir}/right_proteins.parquet")
     features = {
         "shared_3mers": F.log1p("shared_kmers"),
         "shared_5mers": F.log1p("long_overlap.shared_kmers"),
@@ -253,7 +270,7 @@ def homolog_pair_classifier(spark: SparkSession, data_dir: str, folds: int = 3)
         "has_empty_set": (F.least("left_kmers", "right_kmers") == 0).cast("double"),
     }
     described = (
-        _read_pairs(spark, data_dir)
+        _attach_sequences(candidates, left, right)
         .withColumn("overlap", kmer_overlap("left_sequence", "right_sequence"))
         .withColumn("long_overlap", kmer_overlap("left_sequence", "right_sequence", k=5))
         .select("*", "overlap.*")
@@ -272,22 +289,28 @@ def homolog_pair_classifier(spark: SparkSession, data_dir: str, folds: int = 3)
         .checkpoint()
     )
     judged = pairs.where(F.col("label").isNotNull())
-    verdicts = judged.groupBy("fold", "label").count().collect()
+    verdicts = Counter({(fold, label): count for fold, label, count in judged.groupBy("fold", "label").count().collect()})
 
     scored = []
     for fold in range(folds):
         held_out = pairs.where(F.col("fold") == fold)
-        related, unrelated = (sum(n for other, label, n in verdicts if other != fold and label == kind) for kind in (1, 0))
+        related = sum(verdicts[other, 1] for other in range(folds) if other != fold)
+        unrelated = sum(verdicts[other, 0] for other in range(folds) if other != fold)
         if related and unrelated:
-            model = LogisticRegression(regParam=1e-4, maxIter=30, tol=1e-4).fit(judged.where(F.col("fold") != fold))
-            held_out, probability = model.transform(held_out), vector_to_array(F.col("probability"))[1]
+            regression = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-3, maxIter=15)
+            scored.append(regression.fit(judged.where(F.col("fold") != fold)).transform(held_out))
         else:
-            probability = F.lit((related + 1) / (related + unrelated + 2))
-        # Rounding removes the last digits, which depend on the order in which tasks finish.
-        probability = F.round(probability, 6).alias("homolog_probability")
-        scored.append(held_out.select("pair_id", "jaccard_similarity", probability, "label"))
-    predictions = reduce(DataFrame.unionByName, scored).withColumn("predicted_homolog", F.col("homolog_probability") >= 0.5)
+            scored.append(held_out.withColumn("prediction", F.lit((related + 1) / (related + unrelated + 2))))
 
+    # Rounding removes the last digits, which depend on the order in which tasks finish.
+    probability = F.round("prediction", 6)
+    predictions = reduce(DataFrame.unionByName, scored).select(
+        "pair_id",
+        "jaccard_similarity",
+        probability.alias("homolog_probability"),
+        (probability >= 0.5).alias("predicted_homolog"),
+        "label",
+    )
     is_related = F.col("label") == 1
     model_accuracy, threshold_accuracy = predictions.agg(
         F.avg((F.col("predicted_homolog") == is_related).cast("double")),

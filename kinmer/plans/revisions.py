@@ -126,7 +126,7 @@ def revision_history(spark: SparkSession, data_dir: str, output_dir: str | None
     within a stretch. What they need from neighbouring stretches comes from one summary row per stretch.
     """
     ensure_checkpoint_dir(spark)
-    history_dir = output_dir or new_run_folder(spark, "revision_history")
+    output_dir = output_dir or new_run_folder(spark, "revision_history")
     release = spark.read.parquet(f"{data_dir}/right_proteins.parquet").select(
         "reference_name", "sequence", F.lit(True).alias("is_version")
     )
@@ -185,5 +185,5 @@ def revision_history(spark: SparkSession, data_dir: str, output_dir: str | None
             F.when(F.col("version_no") > 1, similarity).alias("previous_similarity"),
         )
     )
-    history.write.parquet(history_dir, mode="overwrite")
-    return spark.read.parquet(history_dir)
+    history.write.parquet(f"{output_dir}/history", mode="overwrite")
+    return spark.read.parquet(f"{output_dir}/history")

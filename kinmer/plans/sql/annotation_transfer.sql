@@ -9,12 +9,14 @@ rights AS (
 ),
 left_kmers AS (
     SELECT id, len(kmers) AS size, unnest(kmers) AS kmer
-    FROM (SELECT id, list_distinct([substring(sequence, i, 3) FOR i IN range(1, length(sequence) - 1)]) AS kmers
+    FROM (SELECT id,
+                 list_distinct(flatten([regexp_extract_all(sequence[i:], '(?s).{3}') FOR i IN range(1, 4)])) AS kmers
           FROM lefts)
 ),
 right_kmers AS (
     SELECT id, len(kmers) AS size, unnest(kmers) AS kmer
-    FROM (SELECT id, list_distinct([substring(sequence, i, 3) FOR i IN range(1, length(sequence) - 1)]) AS kmers
+    FROM (SELECT id,
+                 list_distinct(flatten([regexp_extract_all(sequence[i:], '(?s).{3}') FOR i IN range(1, 4)])) AS kmers
           FROM rights)
 ),
 scores AS (

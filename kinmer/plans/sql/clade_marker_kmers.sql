@@ -1,6 +1,7 @@
 -- 9-mers seen in three or more organisms of one clade and in no other clade.
 WITH held AS (
-    SELECT DISTINCT organism_id, unnest([substring(sequence, i, 9) FOR i IN range(1, length(sequence) - 7)]) AS kmer
+    SELECT DISTINCT organism_id,
+           unnest(flatten([regexp_extract_all(sequence[i:], '(?s).{9}') FOR i IN range(1, 10)])) AS kmer
     FROM protein_submissions
     WHERE organism_id IS NOT NULL
 )

@@ -2,13 +2,14 @@
 WITH proteins AS (SELECT 'left' AS side, * FROM left_proteins UNION SELECT 'right', * FROM right_proteins),
 held AS (
     SELECT DISTINCT side, reference_name,
-           unnest([substring(sequence, i, 3) FOR i IN range(1, length(sequence) - 1)]) AS kmer
+           unnest(flatten([regexp_extract_all(sequence[i:], '(?s).{3}') FOR i IN range(1, 4)])) AS kmer
     FROM proteins
 ),
 vocabulary AS (SELECT kmer, (row_number() OVER (ORDER BY kmer) - 1)::INT AS kmer_index FROM held GROUP BY kmer),
 submissions AS (SELECT DISTINCT submission_id AS id, * EXCLUDE (submission_id) FROM protein_submissions),
 submitted AS (
-    SELECT DISTINCT id, unnest([substring(sequence, i, 3) FOR i IN range(1, length(sequence) - 1)]) AS kmer
+    SELECT DISTINCT id,
+           unnest(flatten([regexp_extract_all(sequence[i:], '(?s).{3}') FOR i IN range(1, 4)])) AS kmer
     FROM submissions
 ),
 unseen AS (

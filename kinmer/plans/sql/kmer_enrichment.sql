@@ -2,7 +2,7 @@
 WITH proteins AS (SELECT 'left' AS side, * FROM left_proteins UNION SELECT 'right', * FROM right_proteins),
 held AS (
     SELECT DISTINCT side, reference_name,
-           unnest([substring(sequence, i, 3) FOR i IN range(1, length(sequence) - 1)]) AS kmer
+           unnest(flatten([regexp_extract_all(sequence[i:], '(?s).{3}') FOR i IN range(1, 4)])) AS kmer
     FROM proteins
 ),
 totals AS (

@@ -3,7 +3,8 @@ WITH RECURSIVE proteins AS (SELECT 'left' AS side, * FROM left_proteins UNION SE
 nodes AS (SELECT *, row_number() OVER (ORDER BY side, reference_name) AS id FROM proteins),
 held AS (
     SELECT id, len(kmers) AS size, unnest(kmers) AS kmer
-    FROM (SELECT id, list_distinct([substring(sequence, i, 3) FOR i IN range(1, length(sequence) - 1)]) AS kmers
+    FROM (SELECT id,
+                 list_distinct(flatten([regexp_extract_all(sequence[i:], '(?s).{3}') FOR i IN range(1, 4)])) AS kmers
           FROM nodes)
 ),
 scores AS (

@@ -1,8 +1,8 @@
 -- Each document's most similar document of similar length from another source.
 WITH texts AS (
-    SELECT doc_id, source, len(letters) AS size,
-           list_distinct([letters[i] || letters[i + 1] || letters[i + 2] FOR i IN range(1, size - 1)]) AS kmers
-    FROM (SELECT doc_id, source, regexp_extract_all(text, '(?s).') AS letters FROM documents)
+    SELECT doc_id, source, length(text) AS size,
+           list_distinct(flatten([regexp_extract_all(text[i:], '(?s).{3}') FOR i IN range(1, 4)])) AS kmers
+    FROM documents
 ),
 band AS (
     SELECT a.doc_id, b.doc_id AS match_id, len(list_intersect(a.kmers, b.kmers)) AS shared,

@@ -3,12 +3,14 @@ WITH lefts AS (SELECT DISTINCT reference_name AS id, sequence FROM left_proteins
 rights AS (SELECT DISTINCT reference_name AS id, sequence FROM right_proteins),
 left_kmers AS (
     SELECT id, len(kmers) AS size, unnest(kmers) AS kmer
-    FROM (SELECT id, list_distinct([substring(sequence, i, 3) FOR i IN range(1, length(sequence) - 1)]) AS kmers
+    FROM (SELECT id,
+                 list_distinct(flatten([regexp_extract_all(sequence[i:], '(?s).{3}') FOR i IN range(1, 4)])) AS kmers
           FROM lefts)
 ),
 right_kmers AS (
     SELECT id, len(kmers) AS size, unnest(kmers) AS kmer
-    FROM (SELECT id, list_distinct([substring(sequence, i, 3) FOR i IN range(1, length(sequence) - 1)]) AS kmers
+    FROM (SELECT id,
+                 list_distinct(flatten([regexp_extract_all(sequence[i:], '(?s).{3}') FOR i IN range(1, 4)])) AS kmers
           FROM rights)
 ),
 scores AS (
@@ -22,5 +24,5 @@ unmatched AS (
     SELECT 'right', * FROM rights WHERE id NOT IN (SELECT b FROM scores WHERE 10 * shared > total)
 )
 SELECT side, id AS reference_name, length(sequence)::INT AS sequence_length,
-       coalesce(list_unique([substring(sequence, i, 3) FOR i IN range(1, length(sequence) - 1)]), 0)::INT AS kmer_count
+       coalesce(list_unique(flatten([regexp_extract_all(sequence[i:], '(?s).{3}') FOR i IN range(1, 4)])), 0)::INT AS kmer_count
 FROM unmatched

@@ -4,14 +4,14 @@ rights AS (SELECT DISTINCT reference_name AS id, sequence FROM right_proteins),
 left_counts AS (
     SELECT id, size, kmer, count(*) AS n
     FROM (SELECT id, length(sequence) - 2 AS size,
-                 unnest([substring(sequence, i, 3) FOR i IN range(1, length(sequence) - 1)]) AS kmer
+                 unnest(flatten([regexp_extract_all(sequence[i:], '(?s).{3}') FOR i IN range(1, 4)])) AS kmer
           FROM lefts)
     GROUP BY ALL
 ),
 right_counts AS (
     SELECT id, size, kmer, count(*) AS n
     FROM (SELECT id, length(sequence) - 2 AS size,
-                 unnest([substring(sequence, i, 3) FOR i IN range(1, length(sequence) - 1)]) AS kmer
+                 unnest(flatten([regexp_extract_all(sequence[i:], '(?s).{3}') FOR i IN range(1, 4)])) AS kmer
           FROM rights)
     GROUP BY ALL
 ),

@@ -247,7 +247,7 @@ def kmer_inverted_index(spark: SparkSession, data_dir: str, output_dir: str | No
     holds is written by many tasks. Files are sorted by k-mer, which lets lookups skip most of them.
     Returns the index read back, with each k-mer's segments put together.
     """
-    index_dir = output_dir or new_run_folder(spark, "kmer_index")
+    output_dir = output_dir or new_run_folder(spark, "kmer_index")
     proteins = spark.read.parquet(f"{data_dir}/right_proteins.parquet").select("reference_name", "sequence")
     segments = proteins.count() // PROTEINS_PER_SEGMENT + 1
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -261,9 +261,9 @@ def kmer_inverted_index(spark: SparkSession, data_dir: str, output_dir: str | No
             F.count("*").alias("occurrence_count"),
         )
     )
-    postings.sortWithinPartitions("kmer").write.parquet(index_dir, mode="overwrite")
+    postings.sortWithinPartitions("kmer").write.parquet(f"{output_dir}/postings", mode="overwrite")
 
-    index = spark.read.parquet(index_dir)
+    index = spark.read.parquet(f"{output_dir}/postings")
     if segments > 1:
         index = index.groupBy("kmer").agg(
             F.sort_array(F.flatten(F.collect_list("reference_names"))).alias("reference_names"),

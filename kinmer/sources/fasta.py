@@ -153,8 +153,8 @@ def read_fasta(spark: SparkSession, path: str) -> DataFrame:
 def fasta_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the submitted proteins as gzipped FASTA, one folder per organism, for other sequence tools.
 
-    Characters that would break the format are removed, and sequences left empty are skipped. A rerun
-    replaces the export. Returns each record's text as read back from the files.
+    Characters that would break the format are removed, and sequences left empty are skipped. The export
+    replaces `fasta` in the output folder. Returns each record's text as read back from the files.
     """
     output_dir = output_dir or new_run_folder(spark, "fasta_export")
     submissions = (
@@ -170,15 +170,14 @@ def fasta_export(spark: SparkSession, data_dir: str, output_dir: str | None = No
     lines = F.regexp_extract_all("residues", F.lit(f"(?s).{{1,{LINE_WIDTH}}}"), 0)
     records = submissions.select(F.concat_ws("\n", F.concat(F.lit(">"), "submission_id"), lines), "organism")
     # Rebalancing gives a small organism one file and splits a large one across tasks.
-    records.hint("rebalance", "organism").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
-        "organism"
-    ).text(output_dir, compression="gzip")
+    writer = records.hint("rebalance", "organism").write.mode("overwrite").partitionBy("organism")
+    writer.option("partitionOverwriteMode", "static").text(f"{output_dir}/fasta", compression="gzip")
 
-    pieces = spark.read.schema("value string, organism string").text(output_dir, lineSep=RECORD_BREAK)
+    pieces = spark.read.text(f"{output_dir}/fasta", lineSep=RECORD_BREAK, recursiveFileLookup=True)
     record = F.regexp_replace("value", r"\A>|\n\z", "")
-    return pieces.where(record != "").select(
+    return pieces.select(
         F.substring_index(record, "\n", 1).cast("long").alias("submission_id"),
-        F.col("organism").alias("folder"),
+        F.regexp_extract("_metadata.file_path", "/organism=([^/]*)/[^/]*$", 1).alias("folder"),
         F.concat(F.lit(">"), record, F.lit("\n")).alias("record_text"),
     )
 

@@ -2,7 +2,7 @@
 WITH submissions AS (SELECT DISTINCT submission_id AS id, * EXCLUDE (submission_id) FROM protein_submissions),
 sets AS (
     SELECT id, organism_id, epoch_us(submitted_at) AS sent,
-           list_distinct([substring(sequence, i, 3) FOR i IN range(1, length(sequence) - 1)]) AS kmers
+           list_distinct(flatten([regexp_extract_all(sequence[i:], '(?s).{3}') FOR i IN range(1, 4)])) AS kmers
     FROM submissions
     WHERE organism_id IS NOT NULL AND submitted_at IS NOT NULL
 ),

@@ -61,6 +61,7 @@ def realistic_dir() -> str:
 @pytest.fixture
 def tiny_blocks(monkeypatch) -> None:
     """Cut even the small tables into many tiles."""
+    monkeypatch.setattr(tiles, "ROW_WEIGHT", 32)
     monkeypatch.setattr(tiles, "BLOCK_WEIGHT", 2_500)
     monkeypatch.setattr(tiles, "MIN_BLOCK_WEIGHT", 2_500)
     monkeypatch.setattr(tiles, "SMALL_BUCKET_WEIGHT", 600)

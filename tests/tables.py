@@ -108,7 +108,7 @@ def _submissions(rng: random.Random, sequences: list[str | None]) -> list[tuple]
         organism = rng.choice([1, 1, 1, 1, 2, 3, 4, 5, 6, 99, None])
         rows.append((submission_id, organism, rng.choice([None, "", "mine"]), sequence, rng.choice([sent] * 15 + [None]), sent + delay))
     marker = random_protein(rng, 15)
-    rows += [(1000 + organism, organism, None, marker, START, START) for organism in (1, 2, 3)]
+    rows += [(1000 + organism, organism, None, marker, START, START) for organism in (1, 2, 3, 99)]
     rows.append((2000, 8, None, "HCHCWHWCCHWW", datetime(1969, 12, 31, 23, tzinfo=timezone.utc), START))
     return rng.sample(rows, len(rows)) + rng.sample(rows, 12)
 

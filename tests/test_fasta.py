@@ -90,7 +90,7 @@ def test_the_export_is_gzipped_fasta_that_a_rerun_replaces(spark, data_dir, tmp_
     exported = rows_of(fasta.fasta_export(spark, data_dir, str(tmp_path)))
     on_disk = [
         (path.parent.name.removeprefix("organism="), f">{record}")
-        for path in tmp_path.glob("*/*.gz")
+        for path in tmp_path.glob("fasta/*/*.gz")
         for record in gzip.decompress(path.read_bytes()).decode().split(">")[1:]
     ]
     assert_same_rows(on_disk, [(folder, text) for _, folder, text in exported])
