@@ -89,7 +89,7 @@ def build_parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
                     default=parameter.default,
                     help="default: %(default)s",
                 )
-        command.add_argument("--save", metavar="PATH", help="write the result as Parquet instead of showing its first rows")
+        command.add_argument("--save", metavar="PATH", help="write the result as Parquet instead of showing it")
     return parser
 
 

@@ -152,15 +152,18 @@ def minhash_signature(
     if num_hashes < 1:
         raise ValueError(f"the number of hashes must be at least 1, got {num_hashes}")
     origin = _scramble(np.array([seed % (1 << 64)], dtype=np.uint64))
-    # Multiplying by an odd number permutes the 64-bit integers.
-    factors = _scramble(origin + np.arange(num_hashes * width, dtype=np.uint64)).view(np.int64) | 1
+    keys = _scramble(origin + np.arange(num_hashes * width, dtype=np.uint64)).view(np.int64) | 1
+    # Each hash function multiplies by its own odd number, which permutes the odd 32-bit integers.
+    factors = keys.astype(np.int32)
+    band_weights = np.append(1, keys[1:width])
 
     def sign(texts: list[str | None]) -> pa.Array:
         hashes, counts = _hash_kmers(texts, k)
+        hashes = hashes.astype(np.int32) | 1
         starts = (np.cumsum(counts) - counts)[counts > 0]
         minima = np.column_stack([np.minimum.reduceat(hashes * factor, starts) for factor in factors])
         offsets = pa.array(np.append(0, np.cumsum(counts > 0)) * num_hashes, pa.int32())
-        return pa.ListArray.from_arrays(offsets, minima.reshape(-1, width).sum(axis=1))
+        return pa.ListArray.from_arrays(offsets, minima.reshape(-1, width) @ band_weights)
 
     @F.arrow_udf("array<bigint>")
     def signature(sequences: pa.Array) -> pa.Array:

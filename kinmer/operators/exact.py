@@ -22,7 +22,8 @@ COPY_SALTS = 1024
 
 
 def _copy_key() -> tuple[Column, Column]:
-    return F.unhex(F.sha2("sequence", 256)).alias("digest"), F.pmod(F.hash("id"), COPY_SALTS).cast("short")
+    """The digest and the salt on which a row of a sequence table finds its sequence's results."""
+    return F.unhex(F.sha2("sequence", 256)), F.pmod(F.hash("id"), COPY_SALTS).cast("short")
 
 
 def collapse_copies(sequences: DataFrame) -> DataFrame:
@@ -32,18 +33,18 @@ def collapse_copies(sequences: DataFrame) -> DataFrame:
     sequence with millions of copies, and lets `expand_copies` join them back without a hot key.
     """
     digest, salt = _copy_key()
-    copies = F.struct(digest, F.sort_array(F.collect_set(salt)).alias("salts"))
+    copies = F.struct(digest.alias("digest"), F.sort_array(F.collect_set(salt)).alias("salts"))
     present = sequences.where(F.col("sequence").isNotNull())
     return present.groupBy("sequence").agg(F.min("id").alias("id"), copies.alias("copies"))
 
 
-def expand_copies(pairs: DataFrame, side: str, sequences: DataFrame) -> DataFrame:
-    """Repeat each pair for all ids in `sequences` that share the sequence of its `side`, as `<side>_id`."""
+def expand_copies(results: DataFrame, handle: str, sequences: DataFrame, id_name: str) -> DataFrame:
+    """Repeat each result for every id in `sequences` that its `handle` column stands for, as `id_name`."""
     digest, salt = _copy_key()
-    members = sequences.select(F.col("id").alias(f"{side}_id"), digest, salt.alias("salt")).distinct()
-    salted = pairs.select("*", f"{side}.copies.digest", F.explode(f"{side}.copies.salts").alias("salt"))
+    members = sequences.select(F.col("id").alias(id_name), digest.alias("digest"), salt.alias("salt")).distinct()
+    salted = results.select("*", f"{handle}.digest", F.explode(f"{handle}.salts").alias("salt"))
     # The count is fixed because few rows may expand into many, and Spark would coalesce them by size.
-    partitions = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(results.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return salted.repartition(partitions, "digest", "salt").join(members, ["digest", "salt"]).drop("digest", "salt")
 
 
@@ -134,24 +135,14 @@ def best_matches(
     winners = pick_pairs(tiles, partial(most_similar, k=k, top=top, count_repeats=count_repeats))
     ranking = Window.partitionBy("query.copies.digest").orderBy(F.desc("similarity"), "target.id")
     best = winners.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= top)
-    return expand_copies(best, "query", queries).select(
-        "query_id", "place", F.col("target.id").alias("target_id"), "similarity"
-    )
+    matches = expand_copies(best, "query.copies", queries, "query_id")
+    return matches.select("query_id", "place", F.col("target.id").alias("target_id"), "similarity")
 
 
 def similar_pairs(queries: DataFrame, targets: DataFrame, min_similarity: float, k: int = KMER_LENGTH) -> DataFrame:
     """`query_id`, `target_id` and `similarity` of all pairs that reach a positive threshold, of any lengths."""
     tiles = threshold_tiles(collapse_copies(queries), collapse_copies(targets), min_similarity, k)
     pairs = pick_pairs(tiles, partial(similar_enough, k=k))
-    named = expand_copies(expand_copies(pairs, "query", queries), "target", targets)
-    return named.select("query_id", "target_id", "similarity")
-
-
-def similarity_links(sequences: DataFrame, min_similarity: float, k: int = KMER_LENGTH) -> DataFrame:
-    """Every two rows of one table of distinct sequences that reach the threshold, once and in either order.
-
-    Returns the rows as the structs `query` and `target`, without their sequences, and their `similarity`.
-    """
-    pairs = pick_pairs(threshold_tiles(sequences, None, min_similarity, k), partial(similar_enough, k=k))
-    sizes_differ = F.col("query.kmer_count") < F.col("target.kmer_count")
-    return pairs.where(sizes_differ | (F.col("query.id") < F.col("target.id")))
+    pairs = expand_copies(pairs, "query.copies", queries, "query_id")
+    pairs = expand_copies(pairs, "target.copies", targets, "target_id")
+    return pairs.select("query_id", "target_id", "similarity")

@@ -11,6 +11,7 @@ Queries carry `sequence`, `low` and `high`; targets carry `id`, `sequence` and `
 *partner* of a query if `low <= key <= high`. None of these may be null. Other columns travel along.
 """
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -29,7 +30,10 @@ ROW_WEIGHT = 150
 BLOCK_WEIGHT = 3_000_000
 MIN_BLOCK_WEIGHT = 300_000
 SMALL_BUCKET_WEIGHT = 200_000
+
+# With more tiles than tasks, a task works through several, one at a time.
 MAX_TASKS = 100_000
+PAIRS_PER_BATCH = 20_000
 
 # Keys within 1% of each other form a class, so all 64-bit keys fall into fewer than 4,400 classes.
 CLASSES_PER_LOG_UNIT = 100
@@ -43,7 +47,12 @@ def _key_class(key: str) -> Column:
 
 
 def _lay_out_classes(classes: pd.DataFrame, query_block: int) -> pd.DataFrame:
-    """Line up each side's classes by key, and find the blocks of the other side that a class must meet."""
+    """Line up each side's classes by key, and find the blocks of the other side that a class must meet.
+
+    A class takes up the stretch from `start` to `end` of a line as long as its side's total weight, and
+    blocks are equal pieces of that line. So light classes share a block and a heavy one spans many.
+    A query class has partners in the target classes from its own up to its `reach`.
+    """
     query_end, target_end = classes.query_weight.cumsum().to_numpy(), classes.target_weight.cumsum().to_numpy()
     query_start, target_start = np.append(0, query_end), np.append(0, target_end)
     after_last_target = classes.key_class.searchsorted(classes.reach, side="right")
@@ -101,6 +110,7 @@ def range_tiles(queries: DataFrame, targets: DataFrame) -> DataFrame:
     tasks = min(query_blocks * (target_weight // BLOCK_WEIGHT + 1), MAX_TASKS)
     layout = spark.createDataFrame(pa.Table.from_pandas(_lay_out_classes(classes, query_block), preserve_index=False))
 
+    # A row falls somewhere in its class's stretch, and is copied to every tile that its class takes part in.
     position = F.col("start") + F.pmod(F.xxhash64("query", "target"), F.col("end") - F.col("start"))
     placed = rows.join(F.broadcast(layout), ["is_query", "key_class"]).select(
         "is_query",
@@ -131,34 +141,38 @@ def bucket_tiles(queries: DataFrame, targets: DataFrame) -> DataFrame:
     )
     buckets = (
         rows.groupBy("bucket")
-        .agg(
-            F.ceil(F.sum("query_weight") / BLOCK_WEIGHT).alias("query_blocks"),
-            F.ceil(F.sum("target_weight") / BLOCK_WEIGHT).alias("target_blocks"),
-            (F.sum("query_weight") + F.sum("target_weight")).alias("weight"),
-        )
+        .agg(F.sum("query_weight").alias("queries"), F.sum("target_weight").alias("targets"))
         .dropna()
         .checkpoint()
     )
-    is_small = F.col("weight") < SMALL_BUCKET_WEIGHT
-    bucket_count, small_weight, shipped_weight = buckets.agg(
-        F.count("*"),
-        F.sum(F.when(is_small, F.col("weight"))),
-        F.sum(F.col("weight") * F.least("query_blocks", "target_blocks").cast("double")),
-    ).first()
-    shared_tiles = (small_weight or 0) // SMALL_BUCKET_WEIGHT + 1
-    tasks = min(int(shipped_weight or 0) // BLOCK_WEIGHT + spark.sparkContext.defaultParallelism, MAX_TASKS)
+    bucket_weight = F.col("queries") + F.col("targets")
+    is_small = bucket_weight < SMALL_BUCKET_WEIGHT
+    totals = buckets.agg(
+        F.count("*").alias("buckets"),
+        F.sum(bucket_weight).alias("weight"),
+        F.sum(F.when(is_small, bucket_weight)).alias("small_weight"),
+        F.sum(F.col("queries").cast("double") * F.col("targets")).alias("work"),
+    )
+    totals = totals.fillna(0).first()
+
+    # Scoring costs the product of a tile's two weights. Blocks shrink until every core has several tiles.
+    cores = spark.sparkContext.defaultParallelism
+    block = min(max(math.sqrt(totals.work / (4 * cores)), MIN_BLOCK_WEIGHT), BLOCK_WEIGHT)
+    tasks = min(int(max(totals.work / block**2, totals.weight / BLOCK_WEIGHT, cores)), MAX_TASKS)
+    shared_tiles = totals.small_weight // SMALL_BUCKET_WEIGHT + 1
 
     is_query = F.col("query").isNotNull()
-    own_blocks = F.when(is_query, F.col("query_blocks")).otherwise(F.col("target_blocks"))
-    other_blocks = F.when(is_query, F.col("target_blocks")).otherwise(F.col("query_blocks"))
-    placed = rows.join(buckets.hint("broadcast" if bucket_count <= BROADCAST_ROWS else "merge"), "bucket").select(
+    own_blocks = F.ceil(F.when(is_query, F.col("queries")).otherwise(F.col("targets")) / block)
+    other_blocks = F.ceil(F.when(is_query, F.col("targets")).otherwise(F.col("queries")) / block)
+    placed = rows.join(buckets.hint("broadcast" if totals.buckets <= BROADCAST_ROWS else "merge"), "bucket").select(
         "query",
         "target",
         F.when(is_small, F.pmod(F.xxhash64("bucket"), shared_tiles)).otherwise(F.col("bucket")).alias("home"),
         F.pmod(F.xxhash64("query", "target"), own_blocks).alias("own"),
         F.explode(F.sequence(F.lit(0), other_blocks - 1)).alias("other"),
     )
-    tile = F.when(is_query, F.concat_ws("/", "home", "own", "other")).otherwise(F.concat_ws("/", "home", "other", "own"))
+    blocks = F.when(is_query, F.concat_ws("x", "own", "other")).otherwise(F.concat_ws("x", "other", "own"))
+    tile = F.concat_ws("/", "home", blocks)
     tiles = placed.select(F.pmod(F.hash(tile), tasks).alias("task"), tile.alias("tile"), "query", "target")
     return tiles.repartitionById(tasks, "task")
 
@@ -169,35 +183,42 @@ class _KmerIndex:
     A rare k-mer keeps the list of its holders. A common one keeps a byte per target, which adds up faster.
     """
 
+    # A k-mer is common if more than this share of the targets hold it.
     COMMON_SHARE = 0.07
+    # The prefix filter probes until an unrelated target should have this many misses too many.
     SPARE_MISSES = 6
 
     def __init__(self, codes: np.ndarray, sizes: np.ndarray, asked: np.ndarray):
+        """Index the targets' `codes` and set `sizes` for queries that together hold the codes `asked`."""
         self.sizes = sizes
         self.sets = np.split(codes, np.cumsum(sizes)[:-1])
-        self.row_type = np.min_scalar_type(len(sizes))
         holders = np.bincount(codes, minlength=asked.max(initial=0) + 1)
-        self.first_common = len(holders) - np.count_nonzero(holders > self.COMMON_SHARE * len(sizes))
+        self.marked = np.zeros(len(holders), dtype=bool)
         # A cautious guess at the chance that an unrelated target lacks the k-mer.
         self.miss_chance = np.maximum(1 - 2 * holders / len(sizes), 0)
-        self.marked = np.zeros(len(holders), dtype=bool)
 
+        # Codes ascend with frequency. An entry has the code in its high half and the target in its low half.
+        self.first_common = len(holders) - np.count_nonzero(holders > self.COMMON_SHARE * len(sizes))
         entries = np.sort(codes << 32 | np.repeat(np.arange(len(sizes)), sizes))
         rare, common = np.split(entries, [holders[: self.first_common].sum()])
         self.matrix = np.zeros((len(holders) - self.first_common, len(sizes)), dtype=np.uint8)
         self.matrix[(common >> 32) - self.first_common, common & 0xFFFFFFFF] = 1
 
-        packed, ends = rare.astype(self.row_type).tobytes(), np.append(0, np.cumsum(holders)) * self.row_type.itemsize
+        # The lists are kept as bytes, which Python joins much faster than NumPy concatenates small arrays.
+        self.row_type = np.min_scalar_type(len(sizes))
+        packed = rare.astype(self.row_type).tobytes()
+        offsets = np.append(0, np.cumsum(holders)) * self.row_type.itemsize
         wanted = np.flatnonzero((np.bincount(asked, minlength=len(holders)) * holders)[: self.first_common])
+        spans = zip(offsets[wanted].tolist(), offsets[wanted + 1].tolist())
         self.lists = np.empty(self.first_common, dtype=object)
         self.lists.fill(b"")
-        spans = zip(ends[wanted].tolist(), ends[wanted + 1].tolist())
         self.lists[wanted] = np.fromiter((packed[start:end] for start, end in spans), dtype=object)
 
     def _count_everywhere(self, codes: np.ndarray) -> np.ndarray:
         rare = codes.searchsorted(self.first_common)
         holders = np.frombuffer(b"".join(self.lists[codes[:rare]].tolist()), dtype=self.row_type)
         shared = np.bincount(holders, minlength=len(self.sizes))
+        # A byte counts up to 255.
         for start in range(rare, len(codes), 255):
             shared += self.matrix[codes[start : start + 255] - self.first_common].sum(axis=0, dtype=np.uint8)
         return shared
@@ -261,8 +282,6 @@ class Tile:
 
 Pick = Callable[[Tile], Iterator[tuple]]
 
-_PAIRS_PER_BATCH = 20_000
-
 
 def pick_pairs(tiles: DataFrame, pick: Pick, values: str = "similarity double") -> DataFrame:
     """Run `pick` on every tile and return the pairs that it keeps: `query`, `target` and the `values`.
@@ -285,7 +304,7 @@ def pick_pairs(tiles: DataFrame, pick: Pick, values: str = "similarity double")
         for found in pick(tile):
             picked.append(found)
             pairs += len(found[1])
-            if pairs >= _PAIRS_PER_BATCH:
+            if pairs >= PAIRS_PER_BATCH:
                 yield as_batch(tile, picked)
                 picked, pairs = [], 0
         if pairs:

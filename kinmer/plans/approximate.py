@@ -37,8 +37,8 @@ def minhash_signatures(
     right = spark.read.parquet(f"{data_dir}/right_proteins.parquet").withColumn("side", F.lit("right"))
     proteins = left.unionByName(right).where(F.length("sequence") >= k)
     # Signing first means that only the short signatures are shuffled to remove repeated rows.
-    signed = proteins.select("side", "reference_name", minhash_signature("sequence", num_hashes, k, seed).alias("hashes"))
-    return signed.distinct()
+    signature = minhash_signature("sequence", num_hashes, k, seed)
+    return proteins.select("side", "reference_name", signature.alias("hashes")).distinct()
 
 
 def high_similarity_join(
@@ -68,7 +68,9 @@ def high_similarity_join(
     queries = signed.withColumns({"low": F.try_add("id", F.lit(1)), "high": F.lit(2**63 - 1)}).dropna(subset="low")
     pairs = banded_pairs(queries, signed.withColumn("key", F.col("id")), close_variants)
     return pairs.where(F.col("similarity") >= min_similarity).select(
-        F.col("query.id").alias("id_a"), F.col("target.id").alias("id_b"), F.col("similarity").alias("jaccard_similarity")
+        F.col("query.id").alias("id_a"),
+        F.col("target.id").alias("id_b"),
+        F.col("similarity").alias("jaccard_similarity"),
     )
 
 
@@ -99,7 +101,7 @@ def approximate_best_matches(
             F.max("similarity").alias("jaccard_similarity"),
         )
     )
-    return expand_copies(best, "query", left).select(F.col("query_id").alias("left_id"), "right_id", "jaccard_similarity")
+    return expand_copies(best, "query.copies", left, "left_id").select("left_id", "right_id", "jaccard_similarity")
 
 
 def build_neighbour_index(
@@ -118,7 +120,7 @@ def build_neighbour_index(
     bands, width = choose_bands(min_similarity, recall, rivals=entries.count())
     signed = entries.withColumn("bands", minhash_signature("sequence", bands, k, seed, width))
     signed.write.parquet(f"{index_dir}/entries", mode="overwrite")
-    parameters = spark.createDataFrame([(k, seed, bands, width, top)], INDEX_PARAMETERS)
+    parameters = spark.createDataFrame([(k, seed, bands, width, top)], INDEX_PARAMETERS).repartition(1)
     parameters.write.json(f"{index_dir}/parameters", mode="overwrite")
 
 
@@ -138,8 +140,8 @@ def look_up_neighbours(spark: SparkSession, submissions_path: str, index_dir: st
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= top)
     )
-    return expand_copies(nearest, "query", submissions).select(
-        F.col("query_id").alias("submission_id"),
+    return expand_copies(nearest, "query.copies", submissions, "submission_id").select(
+        "submission_id",
         "place",
         F.col("target.id").alias("right_id"),
         F.col("similarity").alias("jaccard_similarity"),

@@ -92,7 +92,8 @@ def band_similarity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.sum("pairs").alias("pair_count"))
     )
     # The window spans at most 101 rows.
-    return histogram.withColumn("pairs_at_least", F.sum("pair_count").over(Window.orderBy(F.desc("similarity_percent"))))
+    highest_first = Window.orderBy(F.desc("similarity_percent"))
+    return histogram.withColumn("pairs_at_least", F.sum("pair_count").over(highest_first))
 
 
 def best_match_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +118,8 @@ def best_match_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
             mean = similarity @ weights / count
             spread = (similarity - mean) ** 2 @ weights
             second = similarity.max(where=~is_top, initial=-1)
-            yield row, [partners[best]], [similarity[best]], [weights[is_top].sum()], [second], [count], [mean], [spread]
+            summary = (partners[best], similarity[best], weights[is_top].sum(), second, count, mean, spread)
+            yield row, *([value] for value in summary)
 
     summaries = pick_pairs(
         band_tiles(collapse_copies(left), right),
@@ -142,8 +144,8 @@ def best_match_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     has_others = F.col("tied_count") < F.col("partners")
     z_score = (F.col("best") - F.col("overall_mean")) / F.sqrt(F.col("spread") / F.col("partners"))
-    return expand_copies(combined, "query", left).select(
-        F.col("query_id").alias("left_id"),
+    return expand_copies(combined, "query.copies", left, "left_id").select(
+        "left_id",
         "right_id",
         F.col("best").alias("jaccard_similarity"),
         F.when(F.col("tied_count") > 1, F.col("best")).when(has_others, F.col("second")).alias("runner_up_similarity"),
@@ -178,12 +180,8 @@ def length_band_loss(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("similarity").alias("free_similarity"),
         )
     )
-    return expand_copies(losses, "query", left).select(
-        F.col("query_id").alias("left_id"),
-        "query.band_right_id",
-        "query.band_similarity",
-        "free_right_id",
-        "free_similarity",
+    return expand_copies(losses, "query.copies", left, "left_id").select(
+        "left_id", "query.band_right_id", "query.band_similarity", "free_right_id", "free_similarity"
     )
 
 
@@ -201,7 +199,8 @@ def kmer_size_sweep(spark: SparkSession, data_dir: str, lengths: tuple[int, ...]
             for row, partner, similarity in most_similar(tile, k):
                 yield row, partner, similarity, [np.int32(k)]
 
-    winners = pick_pairs(band_tiles(collapse_copies(left), first_copies(right)), best_per_length, "similarity double, k int")
+    tiles = band_tiles(collapse_copies(left), first_copies(right))
+    winners = pick_pairs(tiles, best_per_length, "similarity double, k int")
     default_choice = F.max(F.when(F.col("k") == KMER_LENGTH, F.col("right_id"))).over(Window.partitionBy("query"))
     best = (
         winners.groupBy("query", "k")
@@ -212,8 +211,8 @@ def kmer_size_sweep(spark: SparkSession, data_dir: str, lengths: tuple[int, ...]
         .withColumn("same_as_default", F.col("right_id") == default_choice)
         .where(F.col("k").isin(*lengths))
     )
-    return expand_copies(best, "query", left).select(
-        "k", F.col("query_id").alias("left_id"), "right_id", "jaccard_similarity", "same_as_default"
+    return expand_copies(best, "query.copies", left, "left_id").select(
+        "k", "left_id", "right_id", "jaccard_similarity", "same_as_default"
     )
 
 

@@ -167,9 +167,8 @@ def organism_distances(spark: SparkSession, data_dir: str, k: int = ORGANISM_KME
         .agg(F.sum("kmers").alias("shared_kmers"))
         .join(set_sizes.toDF("organism_a", "size_a"), "organism_a")
         .join(set_sizes.toDF("organism_b", "size_b"), "organism_b")
-        .select(
-            "organism_a", "organism_b", shared, union.alias("union_kmers"), (1 - shared / union).alias("jaccard_distance")
-        )
+        .select("organism_a", "organism_b", shared, union.alias("union_kmers"))
+        .withColumn("jaccard_distance", 1 - shared / F.col("union_kmers"))
     )
 
 
@@ -192,10 +191,11 @@ def sketched_organism_distances(
     sketched.write.parquet(f"{output_dir}/sketches", mode="overwrite")
 
     sketches = spark.read.parquet(f"{output_dir}/sketches")
+    later_organisms = F.slice("organisms", F.col("place") + 2, F.size("organisms"))
     pairs = (
         sketches.agg(F.sort_array(F.collect_list("organism_id")).alias("organisms"))
         .select("organisms", F.posexplode("organisms").alias("place", "organism_a"))
-        .select("organism_a", F.explode(F.slice("organisms", F.col("place") + 2, F.size("organisms"))).alias("organism_b"))
+        .select("organism_a", F.explode(later_organisms).alias("organism_b"))
         .repartition(spark.sparkContext.defaultParallelism, "organism_a")
     )
     # With room for both sketches the union trims nothing, so both estimates rest on the same hashes.

@@ -6,7 +6,7 @@ null or unknown name are left out, except by `pair_scores`, which lists them wit
 
 import logging
 from bisect import bisect_left
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
 
@@ -289,17 +289,20 @@ def homolog_pair_classifier(spark: SparkSession, data_dir: str, folds: int = 3)
         .checkpoint()
     )
     judged = pairs.where(F.col("label").isNotNull())
-    verdicts = Counter({(fold, label): count for fold, label, count in judged.groupBy("fold", "label").count().collect()})
+    is_related = F.col("label") == 1
+    tallies = judged.groupBy("fold").agg(F.count_if(is_related).alias("yes"), F.count_if(~is_related).alias("no"))
+    tallies = tallies.collect()
 
     scored = []
     for fold in range(folds):
         held_out = pairs.where(F.col("fold") == fold)
-        related = sum(verdicts[other, 1] for other in range(folds) if other != fold)
-        unrelated = sum(verdicts[other, 0] for other in range(folds) if other != fold)
+        related = sum(tally.yes for tally in tallies if tally.fold != fold)
+        unrelated = sum(tally.no for tally in tallies if tally.fold != fold)
         if related and unrelated:
             regression = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-3, maxIter=15)
             scored.append(regression.fit(judged.where(F.col("fold") != fold)).transform(held_out))
         else:
+            # Without verdicts of both kinds there is nothing to learn but a smoothed base rate.
             scored.append(held_out.withColumn("prediction", F.lit((related + 1) / (related + unrelated + 2))))
 
     # Rounding removes the last digits, which depend on the order in which tasks finish.
@@ -311,7 +314,6 @@ def homolog_pair_classifier(spark: SparkSession, data_dir: str, folds: int = 3)
         (probability >= 0.5).alias("predicted_homolog"),
         "label",
     )
-    is_related = F.col("label") == 1
     model_accuracy, threshold_accuracy = predictions.agg(
         F.avg((F.col("predicted_homolog") == is_related).cast("double")),
         F.avg(((F.col("jaccard_similarity") > CHANCE_SIMILARITY) == is_related).cast("double")),

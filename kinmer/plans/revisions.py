@@ -133,7 +133,8 @@ def revision_history(spark: SparkSession, data_dir: str, output_dir: str | None
     revisions = (
         spark.read.parquet(f"{data_dir}/protein_revisions.parquet")
         .where(F.col("change_kind").isin(*CHANGE_KINDS))
-        .select("reference_name", "sequence", (F.col("change_kind") == "put").alias("is_version"), "issued_at", "revision_id")
+        .withColumn("is_version", F.col("change_kind") == "put")
+        .select("reference_name", "sequence", "is_version", "issued_at", "revision_id")
     )
     # The release has no `issued_at`, and nulls sort first.
     events = (

@@ -6,7 +6,8 @@ pairs AS (
     FROM candidate_pairs JOIN lefts l ON l.id = left_name JOIN rights r ON r.id = right_name
 ),
 scores AS (
-    SELECT *, coalesce(list_distinct(flatten([regexp_extract_all(a[i:], '(?s).{3}') FOR i IN range(1, 4)])), []) AS a_set,
+    SELECT *, coalesce(list_distinct(flatten([regexp_extract_all(a[i:], '(?s).{3}')
+                                              FOR i IN range(1, 4)])), []) AS a_set,
            coalesce(list_distinct(flatten([regexp_extract_all(b[i:], '(?s).{3}') FOR i IN range(1, 4)])), []) AS b_set,
            len(list_intersect(a_set, b_set)) AS shared, len(a_set) + len(b_set) - shared AS total,
            shared / greatest(total, 1) AS similarity

@@ -3,12 +3,14 @@ WITH lefts AS (SELECT DISTINCT reference_name AS id, sequence FROM left_proteins
 rights AS (SELECT DISTINCT reference_name AS id, sequence FROM right_proteins),
 left_sets AS (
     SELECT id, k, length(sequence) AS size,
-           list_distinct(flatten([regexp_extract_all(sequence[i:], '(?s)' || repeat('.', k)) FOR i IN range(1, k + 1)])) AS kmers
+           list_distinct(flatten([regexp_extract_all(sequence[i:], '(?s)' || repeat('.', k))
+                                  FOR i IN range(1, k + 1)])) AS kmers
     FROM lefts, range(2, 6) lengths(k)
 ),
 right_sets AS (
     SELECT id, k, length(sequence) AS size,
-           list_distinct(flatten([regexp_extract_all(sequence[i:], '(?s)' || repeat('.', k)) FOR i IN range(1, k + 1)])) AS kmers
+           list_distinct(flatten([regexp_extract_all(sequence[i:], '(?s)' || repeat('.', k))
+                                  FOR i IN range(1, k + 1)])) AS kmers
     FROM rights, range(2, 6) lengths(k)
 ),
 band AS (

@@ -12,7 +12,8 @@ periods AS (
     WINDOW in_order AS (PARTITION BY reference_name ORDER BY issued_at NULLS FIRST, revision_id)
 ),
 sets AS (
-    SELECT *, coalesce(list_distinct(flatten([regexp_extract_all(sequence[i:], '(?s).{3}') FOR i IN range(1, 4)])), []) AS kmers
+    SELECT *, coalesce(list_distinct(flatten([regexp_extract_all(sequence[i:], '(?s).{3}')
+                                              FOR i IN range(1, 4)])), []) AS kmers
     FROM periods
     WHERE change_kind = 'put'
 ),

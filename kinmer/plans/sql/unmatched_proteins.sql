@@ -24,5 +24,6 @@ unmatched AS (
     SELECT 'right', * FROM rights WHERE id NOT IN (SELECT b FROM scores WHERE 10 * shared > total)
 )
 SELECT side, id AS reference_name, length(sequence)::INT AS sequence_length,
-       coalesce(list_unique(flatten([regexp_extract_all(sequence[i:], '(?s).{3}') FOR i IN range(1, 4)])), 0)::INT AS kmer_count
+       coalesce(list_unique(flatten([regexp_extract_all(sequence[i:], '(?s).{3}')
+                                     FOR i IN range(1, 4)])), 0)::INT AS kmer_count
 FROM unmatched

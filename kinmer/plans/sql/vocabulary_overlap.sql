@@ -2,7 +2,8 @@
 WITH proteins AS (SELECT 'left' AS side, * FROM left_proteins UNION SELECT 'right', * FROM right_proteins),
 held AS (
     SELECT DISTINCT side, k,
-           unnest(flatten([regexp_extract_all(sequence[i:], '(?s)' || repeat('.', k)) FOR i IN range(1, k + 1)])) AS kmer
+           unnest(flatten([regexp_extract_all(sequence[i:], '(?s)' || repeat('.', k))
+                           FOR i IN range(1, k + 1)])) AS kmer
     FROM proteins, range(1, 8) lengths(k)
 )
 SELECT k::INT AS k, count(*) FILTER (side = 'left') AS left_kmers, count(*) FILTER (side = 'right') AS right_kmers,

@@ -29,7 +29,9 @@ CHUNK_CHARACTERS = 1 << 20
 # Lines are put in order in pages of 2**16 line numbers, so that no task sorts a whole file.
 PAGE_BITS = 16
 
-RECORD_SCHEMA = "side string, file_name string, record_no long, reference_name string, description string, sequence string"
+RECORD_SCHEMA = (
+    "side string, file_name string, record_no long, reference_name string, description string, sequence string"
+)
 
 
 def _header_fields(header: Column) -> list[Column]:

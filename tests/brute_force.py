@@ -49,4 +49,5 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tup
     for found, wanted in zip(actual, expected):
         for a, b in zip(found, wanted, strict=True):
             both_floats = isinstance(a, float) and isinstance(b, float)
-            assert math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12) if both_floats else a == b, f"{found} is not {wanted}"
+            same = math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12) if both_floats else a == b
+            assert same, f"{found} is not {wanted}"

@@ -88,7 +88,8 @@ def mutate(rng: random.Random, sequence: str, changes: int) -> str:
 
 def _relatives(rng: random.Random, ancestors: list[str], count: int) -> list[str]:
     """Copies, near copies, distant relatives and slightly shortened isoforms."""
-    return [mutate(rng, rng.choice(ancestors), rng.choice([0, 0, 1, 2, 5, 12]))[rng.choice([0, 0, 4]) :] for _ in range(count)]
+    mutated = (mutate(rng, rng.choice(ancestors), rng.choice([0, 0, 1, 2, 5, 12])) for _ in range(count))
+    return [sequence[rng.choice([0, 0, 4]) :] for sequence in mutated]
 
 
 def _proteins(rng: random.Random, prefix: str, sequences: list[str | None]) -> list[tuple]:
@@ -106,7 +107,8 @@ def _submissions(rng: random.Random, sequences: list[str | None]) -> list[tuple]
         sent = START + rng.randrange(9) * 12 * HOUR + rng.choice([0, 0, 1]) * MICROSECOND
         delay = rng.choice([HOUR, -HOUR, 24 * HOUR, 24 * HOUR + MICROSECOND])
         organism = rng.choice([1, 1, 1, 1, 2, 3, 4, 5, 6, 99, None])
-        rows.append((submission_id, organism, rng.choice([None, "", "mine"]), sequence, rng.choice([sent] * 15 + [None]), sent + delay))
+        name, stated_time = rng.choice([None, "", "mine"]), rng.choice([sent] * 15 + [None])
+        rows.append((submission_id, organism, name, sequence, stated_time, sent + delay))
     marker = random_protein(rng, 15)
     rows += [(1000 + organism, organism, None, marker, START, START) for organism in (1, 2, 3, 99)]
     rows.append((2000, 8, None, "HCHCWHWCCHWW", datetime(1969, 12, 31, 23, tzinfo=timezone.utc), START))
@@ -125,7 +127,8 @@ def _revisions(rng: random.Random, names: list[str], sequences: list[str | None]
 
 
 def _fasta_lines(rng: random.Random) -> list[tuple]:
-    texts = [">a first > one\r", ">a", ">A\tb ", "> no name", ">", ">b\nc", "MKV", "LA*\r", "mk v", " >x", "", " \t", None]
+    texts = [">a first > one\r", ">a", ">A\tb ", "> no name", ">", ">b\nc"]
+    texts += ["MKV", "LA*\r", "mk v", " >x", "", " \t", None]
     files = {
         "sound": [">p1 one", "MKV", "LA*", "", ">p2", "WW"],
         "headless": ["MKV", None],
@@ -152,16 +155,15 @@ def odd_tables() -> dict[str, list[tuple]]:
     right = _proteins(rng, "R", [*_relatives(rng, ancestors, 50), *chain[:1], *borderline[1:], *DIRTY_SEQUENCES])
     fragments = [ancestor[5:25] + tail for ancestor in ancestors for tail in ("", "WWCC", "WWCCH")]
     left_names, right_names = ([row[0] for row in rows] for rows in (left, right))
-    pairs = [
-        (pair_id, rng.choice([*left_names, None, "unknown"]), rng.choice([*right_names, None, "unknown"]), rng.choice([True, False, None]))
-        for pair_id in range(400)
-    ]
+    choices = [*left_names, None, "unknown"], [*right_names, None, "unknown"], [True, False, None]
+    pairs = [(pair_id, *map(rng.choice, choices)) for pair_id in range(400)]
     labels = [
         (rng.choice([*names, "unknown"]), side, rng.choice(["motor", "motor", "signal", None]))
         for side, names in (("left", left_names), ("right", right_names))
         for _ in range(90)
     ]
     texts = [*_relatives(rng, ancestors, 50), *DIRTY_SEQUENCES, *DIRTY_SEQUENCES]
+    sources, clades = ["web", "web", "web", "news", None], [*"aaabb", None, "c", "c"]
     return {
         "left_proteins": left,
         "right_proteins": right,
@@ -170,6 +172,6 @@ def odd_tables() -> dict[str, list[tuple]]:
         "fasta_lines": _fasta_lines(rng),
         "candidate_pairs": pairs,
         "protein_labels": labels,
-        "organisms": [(number + 1, f"organism {number}", clade) for number, clade in enumerate([*"aaabb", None, "c", "c"])],
-        "documents": [(doc_id, text, rng.choice(["web", "web", "web", "news", None])) for doc_id, text in enumerate(texts)],
+        "organisms": [(number + 1, f"organism {number}", clade) for number, clade in enumerate(clades)],
+        "documents": [(doc_id, text, rng.choice(sources)) for doc_id, text in enumerate(texts)],
     }

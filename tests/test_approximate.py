@@ -46,7 +46,8 @@ def either_path(request, monkeypatch, tiny_blocks) -> None:
 def test_high_similarity_join_finds_nearly_all_variants_and_nothing_else(spark, families, family_dir, either_path):
     smallest_ids = {sequence: number for number, sequence in reversed(families[0].items())}
     distinct = {number: sequence for sequence, number in smallest_ids.items()}
-    expected = {(a, b, score) for (a, b), score in brute_force.all_pairs(distinct, distinct).items() if a < b and score >= 0.8}
+    scores = brute_force.all_pairs(distinct, distinct)
+    expected = {(a, b, score) for (a, b), score in scores.items() if a < b and score >= 0.8}
     found = rows_of(approximate.high_similarity_join(spark, family_dir))
     assert len(found) == len(set(found)) >= 0.97 * len(expected)
     assert set(found) <= expected
@@ -59,7 +60,8 @@ def test_approximate_best_matches_give_up_only_weak_matches(spark, families, fam
         assert brute_force.in_band(queries[int(left_id)], targets[right_id])
         assert score == brute_force.similarity(queries[int(left_id)], targets[right_id])
     found = {int(left_id): score for left_id, _, score in rows}
-    reached = [found.get(number) == score for number, _, score in brute_force.best_matches(queries, targets) if score >= 0.3]
+    best = brute_force.best_matches(queries, targets)
+    reached = [found.get(number) == score for number, _, score in best if score >= 0.3]
     assert len(found) == len(rows)
     assert sum(reached) >= 0.97 * len(reached)
 
@@ -88,7 +90,8 @@ def test_the_recall_curve_counts_what_the_signatures_find(spark, data_dir, left,
     for (a, b), score in brute_force.all_pairs(left, right).items():
         for hashes in (5, 10, 20) if score > 0.1 else ():
             agrees = any(x == y for x, y in zip(signatures["left", a][:hashes], signatures["right", b]))
-            bins[hashes, math.ceil(10 * Fraction(score).limit_denominator())].append((1 - (1 - score) ** hashes, agrees))
+            tenth = math.ceil(10 * Fraction(score).limit_denominator())
+            bins[hashes, tenth].append((1 - (1 - score) ** hashes, agrees))
     expected = [
         (*key, len(pairs), sum(chance for chance, _ in pairs) / len(pairs), sum(agrees for _, agrees in pairs))
         for key, pairs in bins.items()

@@ -11,7 +11,13 @@ from tests.tables import random_protein
 
 # The text is made up, and the files under DAMAGED are corrupted on purpose.
 TEXT = "stray\r\n>P1.1 first, A>G \r\nMK V\r\n\r\nLA\r\n>P1.1\tsecond\nmké😀*\n> nameless\n>\n\n>P4\nAA\r>AA".encode()
-RECORDS = [("P1.1", "first, A>G", "MKVLA"), ("P1.1", "second", "mké😀*"), ("", "nameless", ""), ("", None, ""), ("P4", None, "AA>AA")]
+RECORDS = [
+    ("P1.1", "first, A>G", "MKVLA"),
+    ("P1.1", "second", "mké😀*"),
+    ("", "nameless", ""),
+    ("", None, ""),
+    ("P4", None, "AA>AA"),
+]
 PACKED = gzip.compress(TEXT)
 MID_CHARACTER = TEXT.index("😀".encode()) + 2
 SOUND = {
@@ -20,13 +26,19 @@ SOUND = {
     "right/misnamed.faa": PACKED,
     "right/members.gz": gzip.compress(TEXT[:MID_CHARACTER]) + gzip.compress(TEXT[MID_CHARACTER:]),
 }
-WITHOUT_RECORDS = {"left/empty 1%+é.faa": b"", "right/empty.gz": gzip.compress(b""), "right/page.gz": b"<html>404</html>"}
+WITHOUT_RECORDS = {
+    "left/empty 1%+é.faa": b"",
+    "right/empty.gz": gzip.compress(b""),
+    "right/page.gz": b"<html>404</html>",
+}
 DAMAGED = {
     "left/cut.gz": (PACKED[:-9], "truncated gzip"),
     "left/checksum.gz": (PACKED[:-8] + bytes(4) + PACKED[-4:], "damaged gzip"),
     "right/latin.faa": (">P é\nMKV\n".encode("latin-1"), "not UTF-8"),
 }
-ALL_RECORDS = [(name.split("/")[0], name, number, *record) for name in SOUND for number, record in enumerate(RECORDS, 1)]
+ALL_RECORDS = [
+    (name.split("/")[0], name, number, *record) for name in SOUND for number, record in enumerate(RECORDS, 1)
+]
 
 
 def download(folder: Path, files: dict[str, bytes]) -> str:
@@ -69,7 +81,8 @@ def test_streamed_downloads_are_ingested_once_across_restarts(spark, tmp_path):
     expected += [(name, name in WITHOUT_RECORDS, 0, 0) for name in [*WITHOUT_RECORDS, *DAMAGED]]
     assert_same_rows(ledger, [(name, name.split("/")[0], *counts) for name, *counts in expected])
     records = spark.read.parquet(f"{output}/sequences")
-    assert_same_rows(records.select("side", "file_name", "record_no", "reference_name", "description", "sequence"), ALL_RECORDS)
+    columns = ["side", "file_name", "record_no", "reference_name", "description", "sequence"]
+    assert_same_rows(records.select(columns), ALL_RECORDS)
 
 
 def test_a_large_plain_file_is_split_between_records(spark, tmp_path):

@@ -29,7 +29,8 @@ def test_kmer_columns_follow_the_definition(spark, k):
 
 def test_both_similarity_columns_follow_the_definition(spark):
     pairs = spark.createDataFrame([(a, b) for a in DIRTY_SEQUENCES for b in DIRTY_SEQUENCES], "a string, b string")
-    for a, b, built_in, overlap in pairs.select("*", jaccard_similarity(kmers("a"), kmers("b")), kmer_overlap("a", "b")).collect():
+    scored = pairs.select("*", jaccard_similarity(kmers("a"), kmers("b")), kmer_overlap("a", "b"))
+    for a, b, built_in, overlap in scored.collect():
         first, second = set(kmer_list(a)), set(kmer_list(b))
         assert built_in == similarity(a, b)
         assert tuple(overlap) == (len(first), len(second), len(first & second), similarity(a, b))

@@ -34,7 +34,7 @@ def test_tile_finds_every_partner_that_holds_enough_kmers(seed, k, min_share, ta
     targets = [mutate(rng, rng.choice(ancestors), 2) for _ in range(target_count)]
     queries = [mutate(rng, ancestor, rng.randrange(len(ancestor) // 8 + 1)) for ancestor in ancestors]
     rows = [{"query": {"sequence": query, "low": 0, "high": 250}, "target": None} for query in queries]
-    rows += [{"query": None, "target": {"id": key, "sequence": target, "key": key}} for key, target in enumerate(targets)]
+    rows += [{"query": None, "target": {"id": key, "sequence": text, "key": key}} for key, text in enumerate(targets)]
 
     found = {
         (row, partner): (common, total)
@@ -58,7 +58,8 @@ def test_a_crowded_length_is_cut_into_bounded_tiles_in_which_partners_meet_once(
     )
     tiled = exact.band_tiles(sequence_table(spark, queries), sequence_table(spark, targets))
     met = [(query.id, target.id) for query, target in meetings(tiled) if query.low <= target.key <= query.high]
-    assert sorted(met) == sorted((a, b) for a in queries for b in targets if brute_force.in_band(queries[a], targets[b]))
+    partners = [(a, b) for a in queries for b in targets if brute_force.in_band(queries[a], targets[b])]
+    assert sorted(met) == sorted(partners)
     assert max(tile_weights(tiled)) < 3 * tiles.BLOCK_WEIGHT
 
 
@@ -96,7 +97,8 @@ def test_a_hot_sequence_is_searched_once_and_its_copies_are_spread(spark):
     (collapsed,) = exact.collapse_copies(copies).collect()
     assert len(collapsed.copies.salts) == exact.COPY_SALTS
     matches = exact.best_matches(copies, copies, top=2)
-    assert_same_rows(matches.groupBy("place", "target_id").agg(F.count_distinct("query_id")), [(1, 0, 50_000), (2, 1, 50_000)])
+    winners = matches.groupBy("place", "target_id").agg(F.count_distinct("query_id"))
+    assert_same_rows(winners, [(1, 0, 50_000), (2, 1, 50_000)])
 
 
 def test_searches_plan_no_nested_loop_and_no_row_by_row_python(spark, left, right, capsys):
@@ -122,7 +124,8 @@ def test_bands_widen_with_the_table_and_keep_their_recall():
 def test_components_of_a_long_chain_and_a_hub_across_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(components, "LINKS_PER_TASK", 300)
     chain = random.Random(5).sample(range(700), 700)
-    links = [*zip(chain, chain[1:]), *((1999, spoke) for spoke in range(1000, 1300)), (3000, 3001), (3001, 3000), (4000, 4000)]
+    links = [*zip(chain, chain[1:]), *((1999, spoke) for spoke in range(1000, 1300))]
+    links += [(3000, 3001), (3001, 3000), (4000, 4000)]
     labels = components.connected_components(spark.createDataFrame(links, "a long, b long"), "a", "b")
     expected = {**dict.fromkeys(chain, 0), **dict.fromkeys([*range(1000, 1300), 1999], 1000), 3000: 3000, 3001: 3000}
     assert_same_rows(labels, expected.items())

@@ -24,7 +24,8 @@ def known_pairs(tables, left, right) -> list[tuple]:
 
 
 def test_alignment_scores_equal_the_textbook_recurrence(spark, data_dir, tables, left, right):
-    expected = [(pair_id, alignment_score(a, b)) for pair_id, a, b in known_pairs(tables, left, right) if None not in (a, b)]
+    known = known_pairs(tables, left, right)
+    expected = [(pair_id, alignment_score(a, b)) for pair_id, a, b in known if None not in (a, b)]
     assert_same_rows(pairs.pair_local_alignment(spark, data_dir), expected)
 
 
@@ -64,8 +65,8 @@ def test_the_pair_classifier_beats_the_fixed_threshold_on_held_out_pairs(spark,
     verdicts = dict(zip(listed["pair_id"], listed["is_homolog"]))
     with caplog.at_level(logging.INFO, "kinmer"):
         rows = rows_of(pairs.homolog_pair_classifier(spark, realistic_dir))
-    judged = [(verdicts[pair_id], called, score > 0.1) for pair_id, score, _, called in rows if verdicts[pair_id] is not None]
-    verdict, model, threshold = np.array(judged).T
+    judged = [(verdicts[pair_id], called, score > 0.1) for pair_id, score, _, called in rows]
+    verdict, model, threshold = np.array([calls for calls in judged if calls[0] is not None]).T
     assert np.mean(model == verdict) >= np.mean(threshold == verdict)
     assert all(0 <= probability <= 1 and called == (probability >= 0.5) for *_, probability, called in rows)
     assert caplog.records[-1].args == (np.mean(model == verdict), np.mean(threshold == verdict))

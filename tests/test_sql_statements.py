@@ -24,14 +24,23 @@ def test_job_agrees_with_its_statement_on_odd_rows(spark, data_dir, run_sql, tin
     assert_same_rows(result, expected)
 
 
-@pytest.mark.parametrize("job", ["exact_best_matches", "exact_threshold_join", "near_identical_pairs", "containment_search"])
+@pytest.mark.parametrize(
+    "job", ["exact_best_matches", "exact_threshold_join", "near_identical_pairs", "containment_search"]
+)
 def test_search_agrees_with_its_statement_on_realistic_proteins(spark, realistic_dir, run_sql, job):
     assert_same_rows(JOBS[job](spark, realistic_dir), run_sql(job, realistic_dir)[1])
 
 
 @pytest.mark.parametrize(
     "job",
-    ["exact_best_matches", "protein_families", "sequence_table_audit", "similarity_cutoff_fit", "vocabulary_overlap"],
+    [
+        "exact_best_matches",
+        "fasta_export",
+        "protein_families",
+        "sequence_table_audit",
+        "similarity_cutoff_fit",
+        "vocabulary_overlap",
+    ],
 )
 def test_job_agrees_with_its_statement_on_empty_tables(spark, tmp_path, run_sql, job):
     folder = write_tables(tmp_path, **dict.fromkeys(COLUMNS, []))

@@ -23,6 +23,12 @@ def two_loads(tables, tmp_path) -> list[str]:
     ]
 
 
+@pytest.fixture
+def earlier(tables, tmp_path) -> str:
+    """The data folder as it was when only a part of the submissions had arrived."""
+    return write_tables(tmp_path / "earlier", **{**tables, "protein_submissions": tables["protein_submissions"][:60]})
+
+
 def test_merging_in_two_loads_and_again_gives_the_same_table(spark, data_dir, two_loads, run_sql, tmp_path):
     table = tmp_path / "table"
     after_first = rows_of(revisions.merge_revisions(spark, two_loads[0], str(table)))
@@ -42,7 +48,8 @@ def test_refreshing_in_two_loads_and_again_equals_a_full_search(spark, data_dir,
     for load in two_loads:
         revisions.refresh_best_matches(spark, load, str(output))
     stored = files_in(output)
-    assert_same_rows(revisions.refresh_best_matches(spark, data_dir, str(output)), run_sql("refresh_best_matches", data_dir)[1])
+    refreshed = revisions.refresh_best_matches(spark, data_dir, str(output))
+    assert_same_rows(refreshed, run_sql("refresh_best_matches", data_dir)[1])
     assert files_in(output) == stored
 
 
@@ -54,9 +61,8 @@ def test_a_history_that_spans_several_partitions_stays_whole(spark, tables, run_
     assert_same_rows(revisions.revision_history(spark, folder), run_sql("revision_history", folder)[1])
 
 
-def test_extending_the_vocabulary_never_moves_an_index(spark, data_dir, tables, tmp_path):
+def test_extending_the_vocabulary_never_moves_an_index(spark, data_dir, earlier, tmp_path):
     table = tmp_path / "table"
-    earlier = write_tables(tmp_path / "earlier", **{**tables, "protein_submissions": tables["protein_submissions"][:60]})
     before = rows_of(vocabulary.extend_vocabulary(spark, earlier, str(table)))
     after = rows_of(vocabulary.extend_vocabulary(spark, data_dir, str(table)))
     assert set(before) < set(after)
@@ -67,8 +73,7 @@ def test_extending_the_vocabulary_never_moves_an_index(spark, data_dir, tables,
     assert files_in(table) == stored
 
 
-def test_loading_overlapping_feeds_doubles_nothing(spark, data_dir, tables, run_sql, tmp_path):
-    earlier = write_tables(tmp_path / "earlier", **{**tables, "protein_submissions": tables["protein_submissions"][:60]})
+def test_loading_overlapping_feeds_doubles_nothing(spark, data_dir, tables, earlier, run_sql, tmp_path):
     for feed in (earlier, data_dir, data_dir):
         statuses = curation.load_submissions(spark, feed, f"{tmp_path}/output")
     expected = run_sql("load_submissions", data_dir)[1]
