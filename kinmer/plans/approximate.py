@@ -7,6 +7,7 @@ of 3-mer sets; a search may only overlook a pair, and does so alike in every run
 from collections.abc import Iterator
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -120,8 +121,8 @@ def build_neighbour_index(
     bands, width = choose_bands(min_similarity, recall, rivals=entries.count())
     signed = entries.withColumn("bands", minhash_signature("sequence", bands, k, seed, width))
     signed.write.parquet(f"{index_dir}/entries", mode="overwrite")
-    parameters = spark.createDataFrame([(k, seed, bands, width, top)], INDEX_PARAMETERS).repartition(1)
-    parameters.write.json(f"{index_dir}/parameters", mode="overwrite")
+    parameters = pa.table({"k": [k], "seed": [seed], "bands": [bands], "width": [width], "top": [top]})
+    spark.createDataFrame(parameters).write.json(f"{index_dir}/parameters", mode="overwrite")
 
 
 def look_up_neighbours(spark: SparkSession, submissions_path: str, index_dir: str) -> DataFrame:

@@ -7,11 +7,14 @@ or repeated, and a sequence keeps every character but white space.
 import gzip
 import io
 import logging
+import re
 import zlib
 from collections import deque
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +27,8 @@ RECORD_BREAK = "\n>"
 LINE_WIDTH = 80
 GZIP_MAGIC = b"\x1f\x8b"
 
+# Spark hands over a file up to this size as one value. A task reads a larger one from storage piece by piece.
+IN_MEMORY_BYTES = 1 << 28
 # Files are unpacked into pieces of about this many characters, which are parsed wherever there is room.
 CHUNK_CHARACTERS = 1 << 20
 # Lines are put in order in pages of 2**16 line numbers, so that no task sorts a whole file.
@@ -48,20 +53,24 @@ def _record_fields(record: Column) -> list[Column]:
     return [*_header_fields(header), sequence.alias("sequence")]
 
 
-def _read_text(content: bytes) -> Iterator[str]:
-    stream = io.BytesIO(content)
-    unpacked = gzip.GzipFile(fileobj=stream) if content.startswith(GZIP_MAGIC) else stream
-    with io.TextIOWrapper(unpacked, encoding="utf-8", newline="\n") as text:
+def _read_text(path: str, content: bytes | None) -> Iterator[str]:
+    """A file's text in pieces, from its `content` or else from storage."""
+    if content is None:
+        file_system, location = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe="/:@"))
+        stream = file_system.open_input_file(location)
+    else:
+        stream = io.BytesIO(content)
+    with io.BufferedReader(stream, 1 << 22) as packed:
+        unpacked = gzip.GzipFile(fileobj=packed) if packed.peek().startswith(GZIP_MAGIC) else packed
+        text = io.TextIOWrapper(unpacked, encoding="utf-8", newline="\n")
         while piece := text.read(CHUNK_CHARACTERS):
             yield piece
 
 
-def _rejection(content: bytes | None) -> str | None:
+def _rejection(pieces: Iterator[str]) -> str | None:
     """Why a file cannot be used, if so. A wrong checksum shows only at the end, so this reads it all."""
-    if content is None:
-        return "no content"
     try:
-        deque(_read_text(content), maxlen=0)
+        deque(pieces, maxlen=0)
     except UnicodeDecodeError:
         return "not UTF-8"
     except EOFError:
@@ -71,10 +80,10 @@ def _rejection(content: bytes | None) -> str | None:
     return None
 
 
-def _whole_records(content: bytes) -> Iterator[tuple[int, str]]:
-    """Cut a file's text just before record breaks, and count the records that precede each piece."""
+def _whole_records(pieces: Iterator[str]) -> Iterator[tuple[int, str]]:
+    """Cut a file's text anew, just before record breaks, and count the records that precede each chunk."""
     pending, records = "\n", 0
-    for piece in _read_text(content):
+    for piece in pieces:
         pending += piece
         if len(pending) > CHUNK_CHARACTERS and (cut := pending.rfind(RECORD_BREAK, -len(piece) - 1)) > 0:
             yield records, pending[:cut]
@@ -83,29 +92,39 @@ def _whole_records(content: bytes) -> Iterator[tuple[int, str]]:
     yield records, pending
 
 
-def unpack_downloads(files: DataFrame, download_dir: str) -> DataFrame:
-    """Decompress the `path` and `content` rows of a download folder into checkpointed chunks of whole records.
+def describe_downloads(files: DataFrame, download_dir: str) -> DataFrame:
+    """Turn a `binaryFile` table or stream of a download folder into `file_name`, `path` and `content`.
+
+    A file's name is its path inside the folder. The content of a large file is left null, and is not read.
+    """
+    small = files.where(F.col("length") <= IN_MEMORY_BYTES).select("path", "content")
+    large = files.where(F.col("length") > IN_MEMORY_BYTES).select("path")
+    prefix = qualified_path(files.sparkSession, download_dir) + "/"
+    file_name = F.substr("path", F.lit(len(prefix) + 1)).alias("file_name")
+    return small.unionByName(large, allowMissingColumns=True).select(file_name, "path", "content")
+
 
-    A file's name is its path inside the folder, and its `side` is the first folder of that path. Every
-    file gives at least one chunk. A damaged file gives just one, with its `rejection` and no text.
-    Only decompression is bound to a file's task, so one huge file does not hold up the parsing.
+def unpack_downloads(downloads: DataFrame) -> DataFrame:
+    """Decompress the files of `describe_downloads` into checkpointed chunks of whole records.
+
+    A file's `side` is the first folder of its name. Every file gives at least one chunk. A damaged file
+    gives just one, with its `rejection` and no text. Only decompression is bound to a file's task, and
+    needs little memory, so one huge file does not hold up the parsing.
     """
-    ensure_checkpoint_dir(files.sparkSession)
+    ensure_checkpoint_dir(downloads.sparkSession)
     columns = {"file_name": pa.string(), "rejection": pa.string(), "records_before": pa.int64(), "text": pa.string()}
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, content in zip(batch["file_name"].to_pylist(), batch["content"].to_pylist()):
-                rejection = _rejection(content)
-                for records_before, text in [(0, "")] if rejection else _whole_records(content):
+            for name, path, content in zip(*batch.to_pydict().values()):
+                rejection = _rejection(_read_text(path, content))
+                for records_before, text in [(0, "")] if rejection else _whole_records(_read_text(path, content)):
                     yield pa.record_batch([[name], [rejection], [records_before], [text]], schema=pa.schema(columns))
 
-    prefix = qualified_path(files.sparkSession, download_dir) + "/"
     return (
-        files.select(F.substr("path", F.lit(len(prefix) + 1)).alias("file_name"), "content")
-        .mapInArrow(unpack, "file_name string, rejection string, records_before long, text string")
+        downloads.mapInArrow(unpack, "file_name string, rejection string, records_before long, text string")
         .withColumn("side", F.substring_index("file_name", "/", 1))
-        .hint("rebalance")
+        .hint("rebalance", "file_name", "records_before")
         .checkpoint()
     )
 
@@ -129,11 +148,12 @@ def fasta_to_parquet(spark: SparkSession, download_dir: str, output_dir: str) ->
     whole and listed with its reason in `rejected`. A rerun replaces everything. Returns all records.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(download_dir)
-    chunks = unpack_downloads(files, download_dir)
+    chunks = unpack_downloads(describe_downloads(files, download_dir))
 
     rejected = chunks.where(F.col("rejection").isNotNull()).select("side", "file_name", "rejection")
     rejected.write.parquet(f"{output_dir}/rejected", mode="overwrite")
-    log.info("%d rejected files are listed in %s/rejected", rejected.count(), output_dir)
+    rejected_count = spark.read.schema(rejected.schema).parquet(f"{output_dir}/rejected").count()
+    log.info("%d rejected files are listed in %s/rejected", rejected_count, output_dir)
 
     parse_records(chunks).write.option("partitionOverwriteMode", "static").parquet(
         f"{output_dir}/sequences", mode="overwrite", partitionBy="side", compression="gzip"

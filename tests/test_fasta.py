@@ -48,9 +48,10 @@ def download(folder: Path, files: dict[str, bytes]) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize("chunk_characters", [1, 16, fasta.CHUNK_CHARACTERS])
-def test_conversion_keeps_sound_files_and_lists_damaged_ones(spark, tmp_path, monkeypatch, chunk_characters):
-    monkeypatch.setattr(fasta, "CHUNK_CHARACTERS", chunk_characters)
+@pytest.mark.parametrize("limits", [{}, {"CHUNK_CHARACTERS": 1}, {"CHUNK_CHARACTERS": 16, "IN_MEMORY_BYTES": 15}])
+def test_conversion_keeps_sound_files_and_lists_damaged_ones(spark, tmp_path, monkeypatch, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(fasta, name, value)
     damaged = {name: content for name, (content, _) in DAMAGED.items()}
     downloads = download(tmp_path / "my downloads", {**SOUND, **WITHOUT_RECORDS, **damaged})
     assert_same_rows(fasta.fasta_to_parquet(spark, f"{downloads}/", f"{tmp_path}/output"), ALL_RECORDS)
