@@ -75,6 +75,8 @@ def threshold_tiles(
     a `kmer_count`. Without `targets`, the queries are searched against themselves and only look at sets
     at least as large: a pair then meets once if its sizes differ, and both ways if they are equal.
     """
+    if not isinstance(min_similarity, Column) and not 0 <= min_similarity <= 1:
+        raise ValueError(f"a similarity threshold must lie between 0 and 1, got {min_similarity}")
     ensure_checkpoint_dir(queries.sparkSession)
     has_kmers, set_size = F.length("sequence") >= k, kmer_count("sequence", k)
     sized_queries = queries.where(has_kmers).withColumn("kmer_count", set_size).checkpoint()
@@ -131,6 +133,8 @@ def best_matches(
     they occur.
     """
     check_kmer_length(k)
+    if top < 1:
+        raise ValueError(f"top must be at least 1, got {top}")
     tiles = band_tiles(collapse_copies(queries), first_copies(targets, top), tolerance)
     winners = pick_pairs(tiles, partial(most_similar, k=k, top=top, count_repeats=count_repeats))
     ranking = Window.partitionBy("query.copies.digest").orderBy(F.desc("similarity"), "target.id")

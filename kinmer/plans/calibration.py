@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kinmer.defaults import CHANCE_SIMILARITY, KMER_LENGTH, LENGTH_TOLERANCE
+from kinmer.defaults import BROADCAST_ROWS, CHANCE_SIMILARITY, KMER_LENGTH, LENGTH_TOLERANCE
 from kinmer.functions.encoding import minhash_signature
 from kinmer.functions.kmers import check_kmer_length, length_band
 from kinmer.operators.exact import (
@@ -27,6 +27,7 @@ from kinmer.operators.exact import (
 )
 from kinmer.operators.lsh import first_agreement
 from kinmer.operators.tiles import TILE_KEY, Tile, pick_pairs
+from kinmer.workspace import ensure_checkpoint_dir
 
 # Dayhoff's six groups of residues that replace each other easily.
 EXCHANGE_GROUPS = ("AGPST", "C", "DENQ", "FWY", "HKR", "ILMV")
@@ -38,6 +39,7 @@ def length_band_counts(spark: SparkSession, data_dir: str, tolerance: float = LE
     No proteins are paired. The counting is done between the two tables' distinct lengths, which meet on
     pages of 64 consecutive lengths.
     """
+    ensure_checkpoint_dir(spark)
     left = (
         spark.read.parquet(f"{data_dir}/left_proteins.parquet")
         .select(F.col("reference_name").alias("left_id"), F.length("sequence").alias("sequence_length"))
@@ -58,8 +60,10 @@ def length_band_counts(spark: SparkSession, data_dir: str, tolerance: float = LE
         .where(F.col("right_length").between(low, high))
         .groupBy("sequence_length")
         .agg(F.sum("proteins").alias("partner_count"))
+        .checkpoint()
     )
-    counted = left.join(partners, "sequence_length", "left").fillna(0, "partner_count")
+    lookup = partners.hint("broadcast" if partners.count() <= BROADCAST_ROWS else "merge")
+    counted = left.join(lookup, "sequence_length", "left").fillna(0, "partner_count")
     return counted.select("left_id", "sequence_length", "partner_count")
 
 

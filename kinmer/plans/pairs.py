@@ -28,8 +28,8 @@ log = logging.getLogger(__name__)
 MATCH, MISMATCH, GAP = 2, -1, -2
 
 
-def _attach_sequences(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
-    """Give the pairs of two known proteins their `left_sequence` and `right_sequence`, without a hot key.
+def _attach_proteins(pairs: DataFrame, left: DataFrame, right: DataFrame, column: str = "sequence") -> DataFrame:
+    """Give the pairs of two known proteins a column of each, as `left_<column>` and `right_<column>`.
 
     One protein, or the null name, may be in a large share of the pairs. So the pairs are salted, and a
     protein is copied once for each salt that its own pairs have: many times if it is hot, and not at all
@@ -39,9 +39,9 @@ def _attach_sequences(pairs: DataFrame, left: DataFrame, right: DataFrame) -> Da
     salted = pairs.withColumn("salt", F.pmod(F.xxhash64("pair_id"), partitions))
     attached = salted
     for side, proteins in (("left", left), ("right", right)):
-        name, sequence = f"{side}_name", f"{side}_sequence"
-        sequences = proteins.select(F.col("reference_name").alias(name), F.col("sequence").alias(sequence)).distinct()
-        copies = salted.select(name, "salt").distinct().join(sequences, name)
+        name = f"{side}_name"
+        values = proteins.select("reference_name", column).distinct().toDF(name, f"{side}_{column}")
+        copies = salted.select(name, "salt").distinct().join(values, name)
         attached = attached.join(copies, [name, "salt"])
     return attached.drop("salt").repartition(partitions, "pair_id")
 
@@ -54,7 +54,7 @@ def pair_scores(
     left = spark.read.parquet(f"{data_dir}/left_proteins.parquet")
     right = spark.read.parquet(f"{data_dir}/right_proteins.parquet")
     overlap = kmer_overlap("left_sequence", "right_sequence", k)
-    pairs = _attach_sequences(candidates, left, right).withColumn("overlap", overlap)
+    pairs = _attach_proteins(candidates, left, right).withColumn("overlap", overlap)
     low, high = length_band(F.length("left_sequence"), tolerance)
     scores = pairs.select("*", "overlap.*").select(
         "pair_id",
@@ -69,15 +69,11 @@ def pair_scores(
 
 def estimated_pair_similarity(spark: SparkSession, data_dir: str, num_hashes: int = 128) -> DataFrame:
     """Estimate each pair's similarity from MinHash signatures alone, as the share of agreeing positions."""
-    pairs = spark.read.parquet(f"{data_dir}/candidate_pairs.parquet")
-    for side in ("left", "right"):
-        signatures = (
-            spark.read.parquet(f"{data_dir}/{side}_proteins.parquet")
-            .select(F.col("reference_name").alias(f"{side}_name"), "sequence")
-            .distinct()
-            .select(f"{side}_name", minhash_signature("sequence", num_hashes).alias(f"{side}_signature"))
-        )
-        pairs = pairs.join(signatures, f"{side}_name")
+    signature = minhash_signature("sequence", num_hashes)
+    candidates = spark.read.parquet(f"{data_dir}/candidate_pairs.parquet")
+    left = spark.read.parquet(f"{data_dir}/left_proteins.parquet").withColumn("signature", signature)
+    right = spark.read.parquet(f"{data_dir}/right_proteins.parquet").withColumn("signature", signature)
+    pairs = _attach_proteins(candidates, left, right, "signature")
     agreeing = F.filter(F.zip_with("left_signature", "right_signature", lambda a, b: a == b), lambda agrees: agrees)
     return pairs.select("pair_id", (F.size(agreeing) / num_hashes).alias("estimated_similarity"))
 
@@ -134,7 +130,7 @@ def pair_local_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     candidates = spark.read.parquet(f"{data_dir}/candidate_pairs.parquet")
     left = spark.read.parquet(f"{data_dir}/left_proteins.parquet").dropna(subset="sequence")
     right = spark.read.parquet(f"{data_dir}/right_proteins.parquet").dropna(subset="sequence")
-    pairs = _attach_sequences(candidates, left, right)
+    pairs = _attach_proteins(candidates, left, right)
     return pairs.select("pair_id", alignment_score("left_sequence", "right_sequence").alias("alignment_score"))
 
 
@@ -171,7 +167,7 @@ def pair_shared_segments(spark: SparkSession, data_dir: str, min_length: int = 1
     candidates = spark.read.parquet(f"{data_dir}/candidate_pairs.parquet")
     left = spark.read.parquet(f"{data_dir}/left_proteins.parquet").dropna(subset="sequence")
     right = spark.read.parquet(f"{data_dir}/right_proteins.parquet").dropna(subset="sequence")
-    pairs = _attach_sequences(candidates, left, right)
+    pairs = _attach_proteins(candidates, left, right)
     return pairs.select("pair_id", F.inline(segments("left_sequence", "right_sequence")))
 
 
@@ -185,7 +181,7 @@ def similarity_cutoff_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     left = spark.read.parquet(f"{data_dir}/left_proteins.parquet")
     right = spark.read.parquet(f"{data_dir}/right_proteins.parquet")
     judged = (
-        _attach_sequences(candidates.dropna(subset="is_homolog"), left, right)
+        _attach_proteins(candidates.dropna(subset="is_homolog"), left, right)
         .select("is_homolog", kmer_overlap("left_sequence", "right_sequence").alias("overlap"))
         .select("is_homolog", "overlap.*")
     )
@@ -231,7 +227,7 @@ def chance_similarity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     right = spark.read.parquet(f"{data_dir}/right_proteins.parquet").where(F.length("sequence") >= KMER_LENGTH)
     left_kmers, right_kmers = F.col("overlap.left_kmers").cast("long"), F.col("overlap.right_kmers")
     pairs = (
-        _attach_sequences(candidates, left, right)
+        _attach_proteins(candidates, left, right)
         .withColumn("overlap", kmer_overlap("left_sequence", "right_sequence"))
         .withColumn("size", left_kmers * right_kmers / (left_kmers + right_kmers))
         .select("pair_id", "is_homolog", "overlap.jaccard_similarity", "size")
@@ -270,7 +266,7 @@ def homolog_pair_classifier(spark: SparkSession, data_dir: str, folds: int = 3)
         "has_empty_set": (F.least("left_kmers", "right_kmers") == 0).cast("double"),
     }
     described = (
-        _attach_sequences(candidates, left, right)
+        _attach_proteins(candidates, left, right)
         .withColumn("overlap", kmer_overlap("left_sequence", "right_sequence"))
         .withColumn("long_overlap", kmer_overlap("left_sequence", "right_sequence", k=5))
         .select("*", "overlap.*")

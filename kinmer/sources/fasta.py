@@ -31,8 +31,8 @@ GZIP_MAGIC = b"\x1f\x8b"
 IN_MEMORY_BYTES = 1 << 28
 # Files are unpacked into pieces of about this many characters, which are parsed wherever there is room.
 CHUNK_CHARACTERS = 1 << 20
-# Lines are put in order in pages of 2**16 line numbers, so that no task sorts a whole file.
-PAGE_BITS = 16
+# Lines are put in order in pages of 2**12 line numbers, so that no task sorts a whole file.
+PAGE_BITS = 12
 
 RECORD_SCHEMA = (
     "side string, file_name string, record_no long, reference_name string, description string, sequence string"

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from kinmer.defaults import STANDARD_RESIDUES
+from kinmer.sources.fasta import PAGE_BITS
 
 START = datetime(2024, 3, 9, 20, tzinfo=timezone.utc)
 HOUR = timedelta(hours=1)
@@ -138,7 +139,7 @@ def _fasta_lines(rng: random.Random) -> list[tuple]:
     rows = [
         (name, line_no, text)
         for name, lines in files.items()
-        for line_no, text in zip(sorted(rng.sample(range(-70_000, 400_000), len(lines))), lines)
+        for line_no, text in zip(sorted(rng.sample(range(-1 << PAGE_BITS, 6 << PAGE_BITS), len(lines))), lines)
     ]
     return rng.sample(rows, len(rows)) + rng.sample(rows, 15)
 

@@ -1,5 +1,7 @@
 import gzip
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -86,6 +88,25 @@ def test_streamed_downloads_are_ingested_once_across_restarts(spark, tmp_path):
     assert_same_rows(records.select(columns), ALL_RECORDS)
 
 
+def test_a_watched_folder_is_ingested_as_files_land(spark, tmp_path):
+    downloads, output = tmp_path / "downloads", tmp_path / "output"
+    download(downloads, {"left/first": TEXT})
+    download(tmp_path / "staging", {"right/second": PACKED, "right/empty": b""})
+    with ThreadPoolExecutor() as pool:
+        watching = pool.submit(stream_fasta_ingest, spark, str(downloads), str(output), poll_interval="1 second")
+        while not (spark.streams.active or watching.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            (tmp_path / "staging" / "right").rename(downloads / "right")
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    ledger = watching.result().select("file_name", "record_count")
+    assert_same_rows(ledger, [("left/first", 5), ("right/second", 5), ("right/empty", 0)])
+
+
 def test_a_large_plain_file_is_split_between_records(spark, tmp_path):
     rng = random.Random(6)
     records = [(f"P{number}", "a > b", random_protein(rng, rng.randrange(200))) for number in range(300)]

@@ -101,6 +101,14 @@ def test_a_hot_sequence_is_searched_once_and_its_copies_are_spread(spark):
     assert_same_rows(winners, [(1, 0, 50_000), (2, 1, 50_000)])
 
 
+def test_searches_reject_senseless_parameters(spark, left):
+    proteins = sequence_table(spark, left)
+    with pytest.raises(ValueError, match="top must be"):
+        exact.best_matches(proteins, proteins, top=0)
+    with pytest.raises(ValueError, match="threshold must"):
+        exact.similar_pairs(proteins, proteins, -0.5)
+
+
 def test_searches_plan_no_nested_loop_and_no_row_by_row_python(spark, left, right, capsys):
     queries, targets = sequence_table(spark, left), sequence_table(spark, right)
     exact.best_matches(queries, targets).explain()

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow.parquet as pq
 
 from kinmer.plans import pairs
-from tests.brute_force import assert_same_rows, rows_of, similarity
+from tests.brute_force import all_pairs, assert_same_rows, rows_of, similarity
 from tests.tables import random_protein, write_tables
 
 
@@ -72,6 +72,21 @@ def test_the_pair_classifier_beats_the_fixed_threshold_on_held_out_pairs(spark,
     assert caplog.records[-1].args == (np.mean(model == verdict), np.mean(threshold == verdict))
 
 
+def test_the_pair_classifier_learns_a_stricter_rule_and_repeats_itself(spark, tables, left, right, tmp_path):
+    scores = all_pairs(left, right)
+    chosen = [pair for number, (pair, score) in enumerate(scores.items()) if score > 0.1 or number % 20 == 0]
+    verdicts = [scores[pair] > 0.6 for pair in chosen]
+    listed = [(pair_id, *pair, verdicts[pair_id] if pair_id % 4 else None) for pair_id, pair in enumerate(chosen)]
+    folder = write_tables(tmp_path, **{**tables, "candidate_pairs": listed})
+
+    rows = sorted(rows_of(pairs.homolog_pair_classifier(spark, folder)))
+    model_accuracy = np.mean([called == verdicts[pair_id] for pair_id, _, _, called in rows])
+    threshold_accuracy = np.mean([(score > 0.1) == verdicts[pair_id] for pair_id, score, _, _ in rows])
+    assert len(rows) == len(chosen)
+    assert model_accuracy > 0.9 > threshold_accuracy
+    assert sorted(rows_of(pairs.homolog_pair_classifier(spark, folder))) == rows
+
+
 def test_the_pair_classifier_never_sees_a_verdict_on_the_same_left_protein(spark, tmp_path):
     folder = write_tables(
         tmp_path,
