@@ -36,6 +36,7 @@ def kmer_codes(texts: list[str | None], k: int) -> tuple[np.ndarray, np.ndarray]
     alphabet = np.cumsum(np.bincount(points, minlength=1) > 0)
     radix = max(int(alphabet[-1]), 1)
     letters = (alphabet - 1).astype(np.min_scalar_type(radix)).take(points)
+    # A k-mer is read as a number whose digits are the batch's letters, and is renumbered before it overflows.
     codes, limit = np.zeros(len(starts_kmer), dtype=np.int32 if radix**k < 1 << 31 else np.int64), 1
     for shift in range(k):
         if limit * radix >= 1 << 63:
@@ -54,6 +55,7 @@ def kmer_sets(texts: list[str | None], k: int, count_repeats: bool = False) -> t
     index of two sets becomes the sum of the smaller counts over the sum of the larger ones.
     """
     codes, counts = kmer_codes(texts, k)
+    # A key has the text's number in its high half and the code in its low half, so one sort orders all sets.
     floors = np.arange(len(texts) + 1) << 32
     owners = np.repeat(floors[:-1], counts)
     if count_repeats:
@@ -95,6 +97,7 @@ def kmer_overlap(left: Column | str, right: Column | str, k: int = KMER_LENGTH)
             rows = slice(start, start + SLICE_ROWS)
             codes, sizes = kmer_sets(lefts[rows].to_pylist() + rights[rows].to_pylist(), k)
             pairs = len(sizes) // 2
+            # Sorted by pair and code, a k-mer that both sequences of a pair hold stands twice in a row.
             merged = np.sort(np.repeat(np.arange(2 * pairs) % pairs << 32, sizes) | codes, kind="stable")
             shared[rows] = np.bincount(merged[1:][merged[1:] == merged[:-1]] >> 32, minlength=pairs)
             left_sizes[rows], right_sizes[rows] = np.split(sizes, 2)
@@ -102,7 +105,7 @@ def kmer_overlap(left: Column | str, right: Column | str, k: int = KMER_LENGTH)
         names = ["left_kmers", "right_kmers", "shared_kmers", "jaccard_similarity"]
         return pa.StructArray.from_arrays([left_sizes, right_sizes, shared, similarity], names)
 
-    # Marked so that a filter on the result does not make Spark compute it a second time.
+    # The result never varies. The mark only keeps Spark from computing it a second time for a filter.
     return overlap.asNondeterministic()(left, right)
 
 
@@ -170,5 +173,4 @@ def minhash_signature(
         texts = sequences.to_pylist()
         return pa.concat_arrays([sign(texts[at : at + SLICE_ROWS]) for at in range(0, len(texts), SLICE_ROWS)])
 
-    # Marked so that exploding the signature does not make Spark compute it a second time in a filter.
-    return signature.asNondeterministic()(sequence)
+    return signature(sequence)

@@ -13,11 +13,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     The folder must outlive any executor, so only a local session may fall back on a temporary one.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and not re.fullmatch(r"local(\[.*\])?", context.master):
+    shared, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if shared:
+        if not current or not current.startswith(qualified_path(spark, shared) + "/"):
+            context.setCheckpointDir(shared)
+    elif not current:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="kinmer-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="kinmer-"))
     return context.getCheckpointDir()
 
 

@@ -28,6 +28,10 @@ def test_a_search_runs_from_the_command_line(data_dir, left, right, tmp_path):
     brute_force.assert_same_rows(saved, brute_force.best_matches(left, right, k=2))
 
 
+def test_the_shared_folder_stays_the_same_within_an_application(spark):
+    assert ensure_checkpoint_dir(spark) == ensure_checkpoint_dir(spark)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock(**{"sparkContext.master": "yarn", "sparkContext.getCheckpointDir.return_value": None})
     cluster.conf = {}

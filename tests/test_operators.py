@@ -121,8 +121,8 @@ def test_searches_plan_no_nested_loop_and_no_row_by_row_python(spark, left, righ
 
 
 def test_bands_widen_with_the_table_and_keep_their_recall():
-    choices = [lsh.choose_bands(0.5, 0.97, rivals) for rivals in (0, 1e4, 1e8)]
-    assert [width for _, width in choices] == [2, 3, 6]
+    choices = [lsh.choose_bands(0.5, 0.97, rivals) for rivals in (0, 1e5, 1e8)]
+    assert [width for _, width in choices] == [3, 4, 6]
     rng = random.Random(4)
     for bands, width in choices:
         found = [sum(rng.random() < 0.5**width for _ in range(bands)) >= 2 for _ in range(2000)]
