@@ -146,6 +146,7 @@ def fasta_to_parquet(spark: SparkSession, download_dir: str, output_dir: str) ->
     The files lie below `left/` and `right/` of the download folder, and the tables go to
     `sequences/side=left` and `sequences/side=right` of the output folder. A damaged file is left out
     whole and listed with its reason in `rejected`. A rerun replaces everything. Returns all records.
+    As always in Spark, files whose names start with `_` or `.` count as hidden and are not read.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(download_dir)
     chunks = unpack_downloads(describe_downloads(files, download_dir))
