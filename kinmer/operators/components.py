@@ -9,12 +9,28 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinmer.workspace import new_run_folder
+from kinmer.operators.skew import salted_join
+from kinmer.workspace import scratch_folder
 
 # A task holds about this many links in memory at a time.
 LINKS_PER_TASK = 500_000
 
 
+def merge_roots(root: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Union-find inside a task: the smallest position that each position reaches once these links are added.
+
+    `root` is the result of an earlier call, or `np.arange(n)` for positions without links.
+    """
+    root, first, second = root.copy(), root[first], root[second]
+    while (apart := first != second).any():
+        first, second = first[apart], second[apart]
+        np.minimum.at(root, np.maximum(first, second), np.minimum(first, second))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+        first, second = root[first], root[second]
+    return root
+
+
 def _link_to_smallest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace a partition's links by one from each node to the smallest node that they connect it to."""
     batches = list(batches)
@@ -22,14 +38,7 @@ def _link_to_smallest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         return
     ends = pa.chunked_array([batch[column] for column in ("node", "parent") for batch in batches])
     nodes = pc.unique(ends).sort()
-    first, second = np.split(pc.index_in(ends, nodes).to_numpy(), 2)
-    root = np.arange(len(nodes))
-    while (apart := first != second).any():
-        first, second = first[apart], second[apart]
-        np.minimum.at(root, np.maximum(first, second), np.minimum(first, second))
-        while not np.array_equal(root, root[root]):
-            root = root[root]
-        first, second = root[first], root[second]
+    root = merge_roots(np.arange(len(nodes)), *np.split(pc.index_in(ends, nodes).to_numpy(), 2))
     children = np.flatnonzero(root != np.arange(len(nodes)))
     yield pa.record_batch({"node": nodes.take(children), "parent": nodes.take(root[children])})
 
@@ -42,30 +51,32 @@ def connected_components(links: DataFrame, first: str, second: str) -> DataFrame
     take few rounds, and no node keeps more parents than there are tasks.
     """
     spark = links.sparkSession
-    folder = new_run_folder(spark, "components")
-    links = links.select(F.greatest(first, second).alias("node"), F.least(first, second).alias("parent")).checkpoint()
-    node_type = links.schema["node"].dataType.simpleString()
-    schema = f"node {node_type}, parent {node_type}"
-    tasks = links.count() // LINKS_PER_TASK + 1
-    links = links.repartition(tasks, "node", "parent")
+    with scratch_folder(spark, "components") as folder:
+        links = links.select(F.greatest(first, second).alias("node"), F.least(first, second).alias("parent"))
+        links = links.checkpoint()
+        node_type = links.schema["node"].dataType.simpleString()
+        schema = f"node {node_type}, parent {node_type}"
+        tasks = links.count() // LINKS_PER_TASK + 1
+        links = links.repartition(tasks, "node", "parent")
 
-    for round_no in count():
-        # A written table restarts Spark's size estimates, which would be squared in every round.
-        links.mapInArrow(_link_to_smallest, schema).write.parquet(f"{folder}/{round_no}")
-        links = spark.read.schema(schema).parquet(f"{folder}/{round_no}")
-        nodes = (
-            links.unionByName(links.select(F.col("parent").alias("node")), allowMissingColumns=True)
-            .groupBy("node")
-            .agg(
-                F.coalesce(F.min("parent"), "node").alias("component"),
-                ((F.count("parent") > 0) & (F.count("*") > 1)).alias("unsettled"),
+        for round_no in count():
+            # A written table restarts Spark's size estimates, which would be squared in every round.
+            table = f"{folder}/{round_no % 2}"
+            links.mapInArrow(_link_to_smallest, schema).write.parquet(table, mode="overwrite")
+            links = spark.read.schema(schema).parquet(table)
+            nodes = (
+                links.unionByName(links.select(F.col("parent").alias("node")), allowMissingColumns=True)
+                .groupBy("node")
+                .agg(
+                    F.coalesce(F.min("parent"), "node").alias("component"),
+                    ((F.count("parent") > 0) & (F.count("*") > 1)).alias("unsettled"),
+                )
+                .checkpoint()
+            )
+            if tasks == 1 or nodes.where(F.col("unsettled")).isEmpty():
+                return nodes.drop("unsettled")
+            links = (
+                salted_join(links, nodes.withColumnRenamed("node", "parent"), ["parent"], spread_by="node")
+                .select("node", F.col("component").alias("parent"))
+                .repartition(tasks, "node")
             )
-            .checkpoint()
-        )
-        if tasks == 1 or nodes.where(F.col("unsettled")).isEmpty():
-            return nodes.drop("unsettled")
-        links = (
-            links.join(nodes.withColumnRenamed("node", "parent"), "parent")
-            .select("node", F.col("component").alias("parent"))
-            .repartition(tasks, "node")
-        )

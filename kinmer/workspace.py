@@ -1,16 +1,42 @@
-"""The shared folder that holds checkpoints and default outputs, and the state of written folders."""
+"""The shared folders that hold checkpoints, scratch tables and default outputs, and the state of written folders."""
 
+import os
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def _warehouse(spark: SparkSession) -> str:
+    """This library's folder in the warehouse.
+
+    Spark's default warehouse lies in the driver's working directory. On a cluster, a `file:` path is
+    therefore trusted to be a shared mount only if the checkpoint folder is such a path too.
+    """
+    warehouse = qualified_path(spark, spark.conf.get("spark.sql.warehouse.dir"))
+    if not warehouse.startswith("file:"):
+        return f"{warehouse}/kinmer"
+    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        path = Path(warehouse.removeprefix("file:"))
+        writable = os.access(next(folder for folder in (path, *path.parents) if folder.exists()), os.W_OK)
+        return f"{warehouse if writable else qualified_path(spark, tempfile.gettempdir())}/kinmer"
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    shared = qualified_path(spark, shared)
+    return f"{warehouse if shared.startswith('file:') else shared}/kinmer"
+
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make `checkpoint()` write below `spark.checkpoint.dir`, and return this application's folder there.
 
-    The folder must outlive any executor, so only a local session may fall back on a temporary one.
+    Where no checkpoint folder is set, one in the warehouse is taken.
     """
     context = spark.sparkContext
     shared, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
@@ -18,15 +44,40 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         if not current or not current.startswith(qualified_path(spark, shared) + "/"):
             context.setCheckpointDir(shared)
     elif not current:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="kinmer-"))
+        context.setCheckpointDir(f"{_warehouse(spark)}/checkpoints")
     return context.getCheckpointDir()
 
 
 def new_run_folder(spark: SparkSession, job: str) -> str:
-    """An unused path in the shared folder, for a job that was given no output folder."""
-    return f"{ensure_checkpoint_dir(spark)}/{job}-{uuid.uuid4().hex}"
+    """An unused path in the warehouse, for the results of a job that was given no output folder."""
+    return f"{_warehouse(spark)}/{job}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, job: str) -> Iterator[str]:
+    """A new folder beside the checkpoints for intermediate tables, which is removed when the block ends."""
+    folder = f"{ensure_checkpoint_dir(spark)}/{job}-{uuid.uuid4().hex}"
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    storage = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    storage.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        storage.delete(path, True)
+
+
+@contextmanager
+def released_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Free the shuffle files of each action in the block as soon as it ends, not at some later garbage collection.
+
+    A job that works in waves then needs the disk of one wave. Each action must checkpoint or write its result.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
 def qualified_path(spark: SparkSession, folder: str) -> str:
