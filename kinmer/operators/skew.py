@@ -21,8 +21,9 @@ def salted_join(
     """
     salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn("join_salt", F.pmod(F.xxhash64(spread_by), salts))
-    repeated = salted.select(*keys, "join_salt").distinct().join(lookup, keys)
-    return salted.join(repeated, [*keys, "join_salt"], how).drop("join_salt")
+    # Spark underestimates exploded rows, and might broadcast them without the hints.
+    repeated = salted.select(*keys, "join_salt").distinct().join(lookup.hint("merge"), keys)
+    return salted.join(repeated.hint("merge"), [*keys, "join_salt"], how).drop("join_salt")
 
 
 def broadcast_or_salted_join(

@@ -7,7 +7,9 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -86,6 +88,14 @@ def qualified_path(spark: SparkSession, folder: str) -> str:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString().rstrip("/")
 
 
+def arrow_storage(path: str) -> tuple[FileSystem, str]:
+    """PyArrow's file system and location for a qualified path, by which tasks reach files without Spark's readers.
+
+    Spark leaves special characters unescaped, and has a scheme of its own for S3.
+    """
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe="/:@"))
+
+
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to this folder ran to its end."""
     marker = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")

@@ -12,13 +12,14 @@ from tests.tables import odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory) -> SparkSession:
     """A local session. Its time zone has daylight saving time, on which no result may depend."""
     settings = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
         "spark.driver.memory": "4g",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -55,6 +56,8 @@ def submissions(tables) -> dict[int, str | None]:
 @pytest.fixture(scope="session")
 def realistic_dir() -> str:
     """A data folder with some hundred proteins per table, of natural lengths and in natural families."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
