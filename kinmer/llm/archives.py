@@ -20,14 +20,14 @@ from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileSelector
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinmer.llm.text import bounded_slices
 from kinmer.operators.skew import salted_join
-from kinmer.workspace import ensure_checkpoint_dir, new_run_folder, qualified_path
+from kinmer.workspace import arrow_storage, ensure_checkpoint_dir, new_run_folder, qualified_path
 
 MIN_REVISIT_BYTES = 100
 PACKAGE_BYTES = 1 << 30
@@ -85,11 +85,6 @@ class Member(NamedTuple):
     header_position: int
 
 
-def _storage(uri: str) -> tuple[FileSystem, str]:
-    """PyArrow's file system and path for a path as Spark spells it."""
-    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe="/:@"))
-
-
 def read_directory(package: pa.NativeFile) -> list[Member]:
     """List a ZIP file's members from its last bytes and its central directory, following ZIP64 records if any."""
     tail_start = max(package.size() - MAX_COMMENT_BYTES - END_RECORD.size - ZIP64_LOCATOR.size, 0)
@@ -158,7 +153,7 @@ def _index_lines(package: pa.NativeFile, member: Member) -> Iterator[list[bytes]
 
 def _locate_records(path: str) -> Iterator[pa.RecordBatch]:
     """Turn the index entries of one package, which count from a member's start, into positions in the package."""
-    storage, location = _storage(path)
+    storage, location = arrow_storage(path)
     schema = pa.schema({"member": pa.string(), "member_start": pa.int64(), "line": pa.string()})
     with storage.open_input_file(location) as package:
         members = read_directory(package)
@@ -235,7 +230,7 @@ def read_records(index: DataFrame) -> DataFrame:
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entries = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
         for path, in_package in groupby(entries, itemgetter(0)):
-            storage, location = _storage(path)
+            storage, location = arrow_storage(path)
             with storage.open_input_file(location) as package:
                 for _, nearby in groupby(in_package, lambda entry: entry[1] // READ_BYTES):
                     ranges = [(position, position + length) for _, position, length in nearby]
@@ -326,7 +321,7 @@ def write_packages(pages: DataFrame, package_dir: str, captured_at: datetime | N
     id ranks after all others, and a repeated row revisits its first occurrence. Other columns are ignored.
     """
     package_dir = qualified_path(pages.sparkSession, package_dir)
-    storage, folder = _storage(package_dir)
+    storage, folder = arrow_storage(package_dir)
     storage.create_dir(folder)
     if storage.get_file_info(FileSelector(folder)):
         raise FileExistsError(f"{package_dir} is not empty")
@@ -347,7 +342,7 @@ def write_packages(pages: DataFrame, package_dir: str, captured_at: datetime | N
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (batch[part] for batch in batches for part in bounded_slices(batch["payload"]))
         rows = chain.from_iterable(part.to_pylist() for part in parts)
-        records, (storage, folder) = _build_records(rows, date), _storage(package_dir)
+        records, (storage, folder) = _build_records(rows, date), arrow_storage(package_dir)
         for number, first in enumerate(records):
             draft = f"{folder}/.{uuid.uuid4().hex}.draft"
             with storage.open_output_stream(draft, compression=None, buffer_size=READ_BYTES) as stream:
