@@ -5,9 +5,7 @@ null or unknown name are left out, except by `pair_scores`, which lists them wit
 """
 
 import logging
-from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -18,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinmer.defaults import CHANCE_SIMILARITY, KMER_LENGTH, LENGTH_TOLERANCE
-from kinmer.functions.encoding import kmer_overlap, minhash_signature
+from kinmer.functions.encoding import SLICE_ROWS, kmer_codes, kmer_overlap, minhash_signature
 from kinmer.functions.kmers import length_band
 from kinmer.workspace import ensure_checkpoint_dir
 
@@ -26,7 +24,9 @@ log = logging.getLogger(__name__)
 
 # Alignment scores of two equal residues, two unequal ones, and a residue facing a gap.
 MATCH, MISMATCH, GAP = 2, -1, -2
-
+# Enough bits to number every letter of Unicode.
+FLANK_BITS = 21
+MAX_FITTING_ROUNDS = 100
 
 def _attach_proteins(pairs: DataFrame, left: DataFrame, right: DataFrame, column: str = "sequence") -> DataFrame:
     """Give the pairs of two known proteins a column of each, as `left_<column>` and `right_<column>`.
@@ -134,22 +134,47 @@ def pair_local_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.select("pair_id", alignment_score("left_sequence", "right_sequence").alias("alignment_score"))
 
 
-def _maximal_segments(left: str, right: str, min_length: int) -> Iterator[tuple[int, int, int]]:
-    """The starts and the length of every identical stretch that is long enough and extends neither way."""
-    seeds = [left[start : start + min_length] for start in range(len(left) - min_length + 1)]
-    known = set(seeds)
-    # Filing the places under their preceding letter skips the insides of repeats without visiting them.
-    places = defaultdict(lambda: defaultdict(list))
-    for start in range(len(right) - min_length + 1):
-        if (seed := right[start : start + min_length]) in known:
-            places[seed][right[start - 1] if start else None].append(start)
-    for start, seed in enumerate(seeds):
-        for before, others in places[seed].items() if seed in places else ():
-            if start == 0 or before != left[start - 1]:
-                for other in others:
-                    ends = range(start + 1, len(left) + 1)
-                    length = bisect_left(ends, True, key=lambda end: not right.startswith(left[start:end], other))
-                    yield start + 1, other + 1, length
+def _segment_edges(keys: np.ndarray, is_right: np.ndarray, flanks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All combinations of a left and a right seed that have equal `keys` but different flanking letters.
+
+    Sorted by key and flank, a left seed's partners lie before and after the run with its own flank. The seeds
+    inside a repeat, which all have the same flank, are thus skipped without being visited.
+    """
+    filed = keys << FLANK_BITS | flanks
+    lefts, rights = np.flatnonzero(~is_right), np.flatnonzero(is_right)
+    rights = rights[np.argsort(filed[rights])]
+    bounds = [keys[lefts] << FLANK_BITS, filed[lefts] + 1, filed[lefts], (keys[lefts] + 1) << FLANK_BITS]
+    starts, stops = np.searchsorted(filed[rights], bounds).reshape(2, -1)
+    counts = stops - starts
+    places = np.arange(counts.sum()) + np.repeat(starts - np.cumsum(counts) + counts, counts)
+    return np.repeat(np.tile(lefts, 2), counts), rights[places]
+
+
+def _maximal_segments(lefts: list[str], rights: list[str], min_length: int) -> pa.ListArray:
+    """For each pair, the starts and the length of every identical stretch that is long enough and cannot be extended.
+
+    A segment begins with equal seeds of `min_length` that different letters precede, and ends with equal seeds
+    that different letters follow. Along a diagonal, beginnings and ends alternate, so sorting pairs them up.
+    """
+    codes, counts = kmer_codes(lefts + rights, min_length)
+    letters, lengths = kmer_codes(lefts + rights, 1)
+    text = np.repeat(np.arange(len(counts)), counts)
+    position = np.arange(len(codes)) - (np.cumsum(counts) - counts)[text]
+    is_right, pair = text >= len(lefts), text % len(lefts)
+    # The ends of a left and a right sequence count as the letters 0 and 1, which match nothing.
+    padded, first_letter = np.pad(letters + 2, 1), (np.cumsum(lengths) - lengths)[text] + position + 1
+    before = np.where(position == 0, is_right, padded[first_letter - 1])
+    after = np.where(position == counts[text] - 1, is_right, padded[first_letter + min_length])
+
+    edges = []
+    for flanks in (before, after):
+        left, right = _segment_edges(pair << 32 | codes, is_right, flanks)
+        order = np.lexsort((left, position[right] - position[left], pair[left]))
+        edges.append((left[order], right[order]))
+    (left, right), (last, _) = edges
+    columns = np.array([position[left] + 1, position[right] + 1, last - left + min_length], np.int32)
+    segments = pa.StructArray.from_arrays(list(columns), ["left_start", "right_start", "segment_length"])
+    return pa.ListArray.from_arrays(np.searchsorted(pair[left], np.arange(len(lefts) + 1)).astype(np.int32), segments)
 
 
 def pair_shared_segments(spark: SparkSession, data_dir: str, min_length: int = 12) -> DataFrame:
@@ -157,12 +182,13 @@ def pair_shared_segments(spark: SparkSession, data_dir: str, min_length: int = 1
 
     Positions count from 1. A stretch that occurs several times gives a row for each combination.
     """
-    segment = pa.struct([(name, pa.int32()) for name in ("left_start", "right_start", "segment_length")])
 
     @F.arrow_udf("array<struct<left_start: int, right_start: int, segment_length: int>>")
     def segments(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        pairs = zip(lefts.to_pylist(), rights.to_pylist())
-        return pa.array([list(_maximal_segments(left, right, min_length)) for left, right in pairs], pa.list_(segment))
+        slices = [slice(start, start + SLICE_ROWS) for start in range(0, len(lefts), SLICE_ROWS)]
+        return pa.concat_arrays(
+            [_maximal_segments(lefts[rows].to_pylist(), rights[rows].to_pylist(), min_length) for rows in slices]
+        )
 
     candidates = spark.read.parquet(f"{data_dir}/candidate_pairs.parquet")
     left = spark.read.parquet(f"{data_dir}/left_proteins.parquet").dropna(subset="sequence")
@@ -295,8 +321,11 @@ def homolog_pair_classifier(spark: SparkSession, data_dir: str, folds: int = 3)
         related = sum(tally.yes for tally in tallies if tally.fold != fold)
         unrelated = sum(tally.no for tally in tallies if tally.fold != fold)
         if related and unrelated:
-            regression = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-3, maxIter=15)
-            scored.append(regression.fit(judged.where(F.col("fold") != fold)).transform(held_out))
+            regression = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-3)
+            model = regression.setMaxIter(MAX_FITTING_ROUNDS).fit(judged.where(F.col("fold") != fold))
+            if model.summary.numIterations == MAX_FITTING_ROUNDS:
+                log.warning("the model of fold %d has not converged in %d rounds", fold, MAX_FITTING_ROUNDS)
+            scored.append(model.transform(held_out))
         else:
             # Without verdicts of both kinds there is nothing to learn but a smoothed base rate.
             scored.append(held_out.withColumn("prediction", F.lit((related + 1) / (related + unrelated + 2))))
