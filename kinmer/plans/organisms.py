@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from kinmer.functions.encoding import kmer_hashes
 from kinmer.functions.kmers import kmers
-from kinmer.workspace import ensure_checkpoint_dir, new_run_folder
+from kinmer.operators.skew import salted_join
+from kinmer.workspace import ensure_checkpoint_dir, new_run_folder, scratch_folder
 
 # Long enough that unrelated proteins hardly ever share a k-mer.
 ORGANISM_KMER_LENGTH = 9
@@ -118,8 +119,7 @@ def clade_assignment(
     )
     ensure_checkpoint_dir(spark)
     markers = clade_marker_kmers(spark, data_dir, k, min_organisms).checkpoint()
-    # Spark underestimates exploded k-mers, and would broadcast them without the hint.
-    votes = unplaced.join(markers.hint("merge"), "kmer").groupBy("submission_id", "clade").count()
+    votes = salted_join(unplaced, markers, ["kmer"], "submission_id").groupBy("submission_id", "clade").count()
     return votes.groupBy("submission_id").agg(
         F.min_by("clade", F.struct(-F.col("count"), "clade")).alias("clade"),
         F.max("count").alias("votes"),
@@ -235,7 +235,7 @@ def organism_tree(spark: SparkSession, data_dir: str, k: int = ORGANISM_KMER_LEN
     names. Two clusters that are each other's nearest will merge whatever happens elsewhere, so while the
     distances are too many for one task, all such pairs merge at once.
     """
-    folder = new_run_folder(spark, "organism_tree")
+    ensure_checkpoint_dir(spark)
     between = organism_distances(spark, data_dir, k).select(
         F.struct(F.col("organism_a").alias("name"), F.lit(1).alias("size")).alias("a"),
         F.struct(F.col("organism_b").alias("name"), F.lit(1).alias("size")).alias("b"),
@@ -260,15 +260,17 @@ def organism_tree(spark: SparkSession, data_dir: str, k: int = ORGANISM_KMER_LEN
         merges.append(mutual.select("a.name", "b.name", distance, merged_size))
         renamed = mutual.select(each_end, F.struct("a.name", merged_size.alias("size")))
         new_ends = F.coalesce("new_a", "a"), F.coalesce("new_b", "b")
-        (
+        merged = (
             between.join(renamed.toDF("a", "new_a"), "a", "left")
             .join(renamed.toDF("b", "new_b"), "b", "left")
             .where(new_ends[0] != new_ends[1])
             .groupBy(F.least(*new_ends).alias("a"), F.greatest(*new_ends).alias("b"))
             .agg(clipped_mean.alias("mean_distance"))
-            .write.parquet(f"{folder}/{len(merges)}")
         )
-        between = spark.read.parquet(f"{folder}/{len(merges)}")
+        # A written table restarts Spark's size estimates, which would be multiplied in every round.
+        with scratch_folder(spark, "organism_tree") as folder:
+            merged.write.parquet(f"{folder}/distances")
+            between = spark.read.parquet(f"{folder}/distances").checkpoint()
 
     last_merges = (
         between.select("a.*", "b.*", distance)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kinmer.functions.kmers import jaccard_similarity, kmers
 from kinmer.operators.exact import best_matches
+from kinmer.operators.skew import salted_join
 from kinmer.workspace import ensure_checkpoint_dir, finished_versions, new_run_folder
 
 log = logging.getLogger(__name__)
@@ -99,9 +100,11 @@ def refresh_best_matches(spark: SparkSession, data_dir: str, output_dir: str | N
         after = spark.read.parquet(f"{proteins_dir}/version={current}").withColumnRenamed("reference_name", "id")
         changed = after.where(F.col("revision_id").isNotNull()).join(before, "revision_id", "left_anti")
 
-        partner_changed = stored["right_id"] == changed["id"]
-        standing = stored.join(changed, partner_changed, "left_anti")
-        orphaned = stored.join(changed, partner_changed, "left_semi").select(F.col("left_id").alias("id"))
+        # One right protein may be the partner of all copies of a very common sequence.
+        partners = changed.select(F.col("id").alias("right_id"), F.lit(True).alias("has_changed"))
+        stored = salted_join(stored, partners, ["right_id"], spread_by="left_id", how="left").checkpoint()
+        standing = stored.where(F.col("has_changed").isNull()).select(*columns)
+        orphaned = stored.where(F.col("has_changed")).select(F.col("left_id").alias("id"))
         challenged = best_matches(left, changed.where(F.col("is_live")).checkpoint())
         renewed = best_matches(left.join(orphaned, "id", "left_semi").checkpoint(), after.where(F.col("is_live")))
         refreshed = (
