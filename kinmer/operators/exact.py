@@ -118,6 +118,24 @@ def similar_enough(tile: Tile, k: int = KMER_LENGTH) -> Iterator[tuple]:
             yield row, partners[close], similarity[close]
 
 
+def best_per_sequence(
+    queries: DataFrame,
+    targets: DataFrame,
+    k: int = KMER_LENGTH,
+    tolerance: float = LENGTH_TOLERANCE,
+    top: int = 1,
+    count_repeats: bool = False,
+) -> DataFrame:
+    """The search within `best_matches`, on the stored results of `collapse_copies` and `first_copies`.
+
+    Returns `query`, `place`, `target` and `similarity`. A job that searches one table repeatedly collapses it once.
+    """
+    pick = partial(most_similar, k=k, top=top, count_repeats=count_repeats)
+    winners = pick_pairs(band_tiles(queries, targets, tolerance), pick)
+    ranking = Window.partitionBy("query.copies.digest").orderBy(F.desc("similarity"), "target.id")
+    return winners.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= top)
+
+
 def best_matches(
     queries: DataFrame,
     targets: DataFrame,
@@ -135,10 +153,9 @@ def best_matches(
     check_kmer_length(k)
     if top < 1:
         raise ValueError(f"top must be at least 1, got {top}")
-    tiles = band_tiles(collapse_copies(queries), first_copies(targets, top), tolerance)
-    winners = pick_pairs(tiles, partial(most_similar, k=k, top=top, count_repeats=count_repeats))
-    ranking = Window.partitionBy("query.copies.digest").orderBy(F.desc("similarity"), "target.id")
-    best = winners.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= top)
+    ensure_checkpoint_dir(queries.sparkSession)
+    distinct_queries, contenders = collapse_copies(queries).checkpoint(), first_copies(targets, top).checkpoint()
+    best = best_per_sequence(distinct_queries, contenders, k, tolerance, top, count_repeats)
     matches = expand_copies(best, "query.copies", queries, "query_id")
     return matches.select("query_id", "place", F.col("target.id").alias("target_id"), "similarity")
 

@@ -27,11 +27,21 @@ def salted_join(
 
 
 def broadcast_or_salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: list[str], spread_by: Column | str, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: list[str],
+    spread_by: Column | str,
+    how: str = "inner",
+    lookup_rows: int | None = None,
 ) -> DataFrame:
-    """Like `salted_join`, but `rows` are not shuffled at all if the narrow `lookup` is counted and found small."""
-    ensure_checkpoint_dir(rows.sparkSession)
-    lookup = lookup.checkpoint()
-    if lookup.count() <= BROADCAST_ROWS:
+    """Like `salted_join`, but `rows` are not shuffled at all if the narrow `lookup` has few enough rows.
+
+    Unless the caller knows `lookup_rows`, the lookup table is checkpointed and counted first.
+    """
+    if lookup_rows is None:
+        ensure_checkpoint_dir(rows.sparkSession)
+        lookup = lookup.checkpoint()
+        lookup_rows = lookup.count()
+    if lookup_rows <= BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), keys, how)
     return salted_join(rows, lookup, keys, spread_by, how)

@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kinmer.defaults import BROADCAST_ROWS
 from kinmer.functions.encoding import kmer_sets
+from kinmer.operators.skew import broadcast_or_salted_join
 from kinmer.workspace import ensure_checkpoint_dir
 
 # Blocks are measured by weight: one unit per residue plus a fixed amount per row.
@@ -39,7 +39,7 @@ PAIRS_PER_BATCH = 20_000
 CLASSES_PER_LOG_UNIT = 100
 
 TILE_KEY = ("task", "tile")
-SEARCH_COLUMNS = ("sequence", "low", "high", "key", "bucket")
+SEARCH_COLUMNS = ("sequence", "low", "high", "key", "bucket", "signature")
 
 
 def _key_class(key: str) -> Column:
@@ -164,7 +164,8 @@ def bucket_tiles(queries: DataFrame, targets: DataFrame) -> DataFrame:
     is_query = F.col("query").isNotNull()
     own_blocks = F.ceil(F.when(is_query, F.col("queries")).otherwise(F.col("targets")) / block)
     other_blocks = F.ceil(F.when(is_query, F.col("targets")).otherwise(F.col("queries")) / block)
-    placed = rows.join(buckets.hint("broadcast" if totals.buckets <= BROADCAST_ROWS else "merge"), "bucket").select(
+    weighed = broadcast_or_salted_join(rows, buckets, ["bucket"], F.struct("query", "target"), "inner", totals.buckets)
+    placed = weighed.select(
         "query",
         "target",
         F.when(is_small, F.pmod(F.xxhash64("bucket"), shared_tiles)).otherwise(F.col("bucket")).alias("home"),

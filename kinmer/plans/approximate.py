@@ -1,7 +1,8 @@
 """Searches for sets that are too large for the exact ones, built on banded MinHash signatures.
 
-The bands are chosen from the table sizes and the wanted recall. Scores are exact Jaccard similarities
-of 3-mer sets; a search may only overlook a pair, and does so alike in every run.
+Scores are exact Jaccard similarities of 3-mer sets. A search may only overlook a pair, and whether it
+does depends on the two sequences and the parameters alone. For tables beyond some millions of proteins,
+`kinmer.operators.lsh.choose_bands` suggests wider bands, which keep chance candidates rare.
 """
 
 from collections.abc import Iterator
@@ -11,23 +12,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kinmer.defaults import (
-    FAMILY_SIMILARITY,
-    HASH_SEED,
-    KMER_LENGTH,
-    LENGTH_TOLERANCE,
-    NUM_HASHES,
-    RELATED_SIMILARITY,
-    VARIANT_SIMILARITY,
-)
+from kinmer.defaults import HASH_SEED, KMER_LENGTH, NUM_HASHES, VARIANT_SIMILARITY
 from kinmer.functions.encoding import minhash_signature
 from kinmer.functions.kmers import length_band
 from kinmer.operators.exact import collapse_copies, expand_copies, first_copies, most_similar
-from kinmer.operators.lsh import banded_pairs, choose_bands
+from kinmer.operators.lsh import band_index, banded_pairs
 from kinmer.operators.tiles import Tile
 from kinmer.workspace import ensure_checkpoint_dir, new_run_folder
 
 INDEX_PARAMETERS = "k int, seed long, bands int, width int, top int"
+# Outside these lengths a pair can share 30% of its 3-mers but no seed: a short one by luck, a long one by chance.
+SEEDED_LENGTHS = (30, 2000)
 
 
 def minhash_signatures(
@@ -43,12 +38,12 @@ def minhash_signatures(
 
 
 def high_similarity_join(
-    spark: SparkSession, data_dir: str, min_similarity: float = VARIANT_SIMILARITY, recall: float = 0.99
+    spark: SparkSession, data_dir: str, min_similarity: float = VARIANT_SIMILARITY, bands: int = 30, width: int = 7
 ) -> DataFrame:
     """Find nearly all pairs of close variants among the distinct submitted sequences.
 
-    A sequence is known by its smallest submission id. A pair right at the threshold is found with
-    probability `recall`, and closer pairs more often.
+    A sequence is known by its smallest submission id. A pair is scored if two of its `bands` of `width`
+    MinHash values agree. By default, that is so for 99% of the pairs at 0.8, and more often for closer ones.
     """
     ensure_checkpoint_dir(spark)
     sequences = (
@@ -57,8 +52,7 @@ def high_similarity_join(
         .groupBy("sequence")
         .agg(F.min("submission_id").alias("id"))
     )
-    bands, width = choose_bands(min_similarity, recall, rivals=sequences.count())
-    signed = sequences.withColumn("bands", minhash_signature("sequence", bands, width=width)).checkpoint()
+    signed = sequences.withColumn("signature", minhash_signature("sequence", bands, width=width)).checkpoint()
 
     def close_variants(tile: Tile) -> Iterator[tuple]:
         for row, partners, shared, union in tile.overlaps(KMER_LENGTH, min_similarity):
@@ -66,8 +60,9 @@ def high_similarity_join(
             yield row, partners[close], shared[close] / union[close]
 
     # A sequence's partners are those with a larger id, so that each pair is looked at once.
-    queries = signed.withColumns({"low": F.try_add("id", F.lit(1)), "high": F.lit(2**63 - 1)}).dropna(subset="low")
-    pairs = banded_pairs(queries, signed.withColumn("key", F.col("id")), close_variants)
+    queries = signed.withColumns({"low": F.try_add("id", F.lit(1)), "high": F.lit(2**63 - 1), "zones": F.lit([0])})
+    targets = signed.withColumns({"key": F.col("id"), "zone": F.lit(0)})
+    pairs = banded_pairs(queries.dropna(subset="low"), targets, close_variants, min_agreements=2)
     return pairs.where(F.col("similarity") >= min_similarity).select(
         F.col("query.id").alias("id_a"),
         F.col("target.id").alias("id_b"),
@@ -75,27 +70,37 @@ def high_similarity_join(
     )
 
 
-def approximate_best_matches(
-    spark: SparkSession, data_dir: str, min_similarity: float = RELATED_SIMILARITY, recall: float = 0.98
-) -> DataFrame:
+def approximate_best_matches(spark: SparkSession, data_dir: str, seeds: int = 32, seed_length: int = 6) -> DataFrame:
     """Find best matches of similar length without comparing all such pairs, giving up only weak matches.
 
-    A best match at `min_similarity` is found with probability `recall`, and a closer one more often. A
-    protein whose best match is weaker may get another partner, or no row.
+    Relatives share stretches that are longer than 3-mers, and strangers hardly ever do. So each protein is filed
+    under `seeds` MinHash values of its `seed_length`-mers, within its octave of lengths, and only pairs that share
+    one are scored. By default, a relative at similarity 0.3 is found about 97% of the time, and a closer one more
+    often. A protein whose best match is weaker may get another partner, or no row. The few proteins outside
+    `SEEDED_LENGTHS` all share one more seed, and so are searched exactly.
     """
     ensure_checkpoint_dir(spark)
     left = spark.read.parquet(f"{data_dir}/left_proteins.parquet").withColumnRenamed("reference_name", "id")
     right = spark.read.parquet(f"{data_dir}/right_proteins.parquet").withColumnRenamed("reference_name", "id")
-    targets = first_copies(right.where(F.length("sequence") >= KMER_LENGTH))
-    # About a tenth of all proteins lie in any one protein's length band.
-    bands, width = choose_bands(min_similarity, recall, rivals=targets.count() * LENGTH_TOLERANCE)
-    signature = minhash_signature("sequence", bands, width=width)
-    low, high = length_band(F.length("sequence"))
-    queries = collapse_copies(left).withColumns({"bands": signature, "low": low, "high": high}).checkpoint()
-    targets = targets.withColumns({"bands": signature, "key": F.length("sequence")}).checkpoint()
+    length = F.length("sequence")
+    padded = F.rpad("sequence", F.greatest(length, F.lit(seed_length)), " ")
+    extra_seed = F.when(length.between(*SEEDED_LENGTHS), F.xxhash64("sequence")).otherwise(0)
+    signature = F.array_append(minhash_signature(padded, seeds, seed_length), extra_seed)
+    low, high = length_band(length)
+    zones = F.sequence(F.floor(F.log2(low)), F.floor(F.log2(high)))
+    queries = (
+        collapse_copies(left.where(length >= KMER_LENGTH))
+        .withColumns({"signature": signature, "low": low, "high": high, "zones": zones})
+        .checkpoint()
+    )
+    targets = (
+        first_copies(right.where(length >= KMER_LENGTH))
+        .withColumns({"signature": signature, "key": length, "zone": F.floor(F.log2(length))})
+        .checkpoint()
+    )
 
     best = (
-        banded_pairs(queries, targets, most_similar)
+        banded_pairs(queries, targets, most_similar, min_agreements=1)
         .groupBy("query")
         .agg(
             F.min_by("target.id", F.struct(-F.col("similarity"), "target.id")).alias("right_id"),
@@ -110,17 +115,26 @@ def build_neighbour_index(
     proteins_path: str,
     index_dir: str,
     top: int = 5,
-    min_similarity: float = FAMILY_SIMILARITY,
-    recall: float = 0.97,
+    bands: int = 42,
+    width: int = 3,
     k: int = KMER_LENGTH,
     seed: int = HASH_SEED,
 ) -> None:
-    """Store a protein table's banded signatures, together with the parameters that a lookup must repeat."""
+    """Index a protein table by banded MinHash, and store the parameters that a lookup must repeat.
+
+    The index holds the sequences as `entries`, their `postings` in order of bucket, and the sizes of the `buckets`.
+    A neighbour is found if two bands agree, which by default is so for 97% of those at similarity 0.5.
+    """
     proteins = spark.read.parquet(proteins_path).withColumnRenamed("reference_name", "id")
-    entries = first_copies(proteins.where(F.length("sequence") >= k), top)
-    bands, width = choose_bands(min_similarity, recall, rivals=entries.count())
-    signed = entries.withColumn("bands", minhash_signature("sequence", bands, k, seed, width))
-    signed.write.parquet(f"{index_dir}/entries", mode="overwrite")
+    signature = minhash_signature("sequence", bands, k, seed, width)
+    entries = first_copies(proteins.where(F.length("sequence") >= k), top).withColumns(
+        {"signature": signature, "key": F.length("sequence"), "zone": F.lit(0)}
+    )
+    entries.write.parquet(f"{index_dir}/entries", mode="overwrite")
+    postings, buckets = band_index(spark.read.parquet(f"{index_dir}/entries"))
+    postings.orderBy("bucket", "target_id").write.parquet(f"{index_dir}/postings", mode="overwrite")
+    # Sorted by size, the few crowded buckets can be read without the others.
+    buckets.sortWithinPartitions("count").write.parquet(f"{index_dir}/buckets", mode="overwrite")
     parameters = pa.table({"k": [k], "seed": [seed], "bands": [bands], "width": [width], "top": [top]})
     spark.createDataFrame(parameters).write.json(f"{index_dir}/parameters", mode="overwrite")
 
@@ -129,14 +143,19 @@ def look_up_neighbours(spark: SparkSession, submissions_path: str, index_dir: st
     """Look up each submission's nearest proteins, of any length, in a stored index."""
     ensure_checkpoint_dir(spark)
     k, seed, bands, width, top = spark.read.json(f"{index_dir}/parameters", INDEX_PARAMETERS).first()
-    entries = spark.read.parquet(f"{index_dir}/entries").withColumn("key", F.length("sequence"))
+    entries = spark.read.parquet(f"{index_dir}/entries")
+    index = spark.read.parquet(f"{index_dir}/postings"), spark.read.parquet(f"{index_dir}/buckets")
     submissions = spark.read.parquet(submissions_path).withColumnRenamed("submission_id", "id")
     signature = minhash_signature("sequence", bands, k, seed, width)
-    queries = collapse_copies(submissions).withColumns({"bands": signature, "low": F.lit(0), "high": F.lit(2**31 - 1)})
+    queries = (
+        collapse_copies(submissions)
+        .withColumns({"signature": signature, "low": F.lit(0), "high": F.lit(2**31 - 1), "zones": F.lit([0])})
+        .checkpoint()
+    )
 
     ranking = Window.partitionBy("query.id").orderBy(F.desc("similarity"), "target.id")
     nearest = (
-        banded_pairs(queries.checkpoint(), entries, partial(most_similar, k=k, top=top), k)
+        banded_pairs(queries, entries, partial(most_similar, k=k, top=top), min_agreements=2, k=k, index=index)
         .where(F.col("similarity") > 0)
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= top)

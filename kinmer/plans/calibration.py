@@ -25,7 +25,6 @@ from kinmer.operators.exact import (
     similar_enough,
     threshold_tiles,
 )
-from kinmer.operators.lsh import first_agreement
 from kinmer.operators.tiles import TILE_KEY, Tile, pick_pairs
 from kinmer.workspace import ensure_checkpoint_dir
 
@@ -254,15 +253,16 @@ def lsh_recall_curve(spark: SparkSession, data_dir: str, hash_counts: tuple[int,
     left = spark.read.parquet(f"{data_dir}/left_proteins.parquet").groupBy("sequence").agg(*names)
     right = spark.read.parquet(f"{data_dir}/right_proteins.parquet").groupBy("sequence").agg(*names)
     tiles = threshold_tiles(
-        left.withColumn("signature", signature),
-        right.withColumn("signature", signature),
+        left.withColumn("hashes", signature),
+        right.withColumn("hashes", signature),
         math.nextafter(CHANCE_SIMILARITY, 1),
     )
 
     # Pairs with the same similarity and the same first agreeing position count alike.
+    agreements = F.zip_with("query.hashes", "target.hashes", lambda own, other: own == other)
     kinds = (
         pick_pairs(tiles, similar_enough)
-        .groupBy("similarity", first_agreement("query.signature", "target.signature").alias("found_at"))
+        .groupBy("similarity", F.array_position(agreements, True).alias("found_at"))
         .agg(F.sum(F.col("query.names") * F.col("target.names")).alias("pairs"))
         .withColumn("num_hashes", F.explode(F.lit(list(hash_counts))))
     )

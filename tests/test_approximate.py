@@ -1,11 +1,12 @@
 import math
 import random
 from collections import defaultdict
+from collections.abc import Callable
 from fractions import Fraction
 
 import pytest
 
-from kinmer.operators import lsh
+from kinmer.operators import lsh, skew
 from kinmer.plans import approximate, calibration
 from tests import brute_force
 from tests.brute_force import assert_same_rows, rows_of
@@ -36,26 +37,34 @@ def family_dir(families, tmp_path_factory) -> str:
     )
 
 
-@pytest.fixture(params=["joined", "crowded"])
-def either_path(request, monkeypatch, tiny_blocks) -> None:
-    """Run once with the large family joined pair by pair, and once with it searched in tiles."""
-    if request.param == "crowded":
-        monkeypatch.setattr(lsh, "CROWDED_BUCKET", 10)
+@pytest.fixture
+def on_both_paths(spark, family_dir, monkeypatch, tiny_blocks) -> Callable:
+    """Run a job with the large family joined pair by pair and with it searched in tiles. The rows must be equal."""
 
+    def run(job: Callable, broadcast_rows: int = 10**6) -> list[tuple]:
+        joined = rows_of(job(spark, family_dir))
+        monkeypatch.setattr(lsh, "CROWDED_BUCKET", 4)
+        monkeypatch.setattr(lsh, "BROADCAST_ROWS", broadcast_rows)
+        monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
+        assert_same_rows(job(spark, family_dir), joined)
+        return joined
 
-def test_high_similarity_join_finds_nearly_all_variants_and_nothing_else(spark, families, family_dir, either_path):
+    return run
+
+
+def test_high_similarity_join_finds_nearly_all_variants_and_nothing_else(families, on_both_paths):
     smallest_ids = {sequence: number for number, sequence in reversed(families[0].items())}
     distinct = {number: sequence for sequence, number in smallest_ids.items()}
     scores = brute_force.all_pairs(distinct, distinct)
     expected = {(a, b, score) for (a, b), score in scores.items() if a < b and score >= 0.8}
-    found = rows_of(approximate.high_similarity_join(spark, family_dir))
+    found = on_both_paths(approximate.high_similarity_join)
     assert len(found) == len(set(found)) >= 0.97 * len(expected)
     assert set(found) <= expected
 
 
-def test_approximate_best_matches_give_up_only_weak_matches(spark, families, family_dir, either_path):
+def test_approximate_best_matches_give_up_only_weak_matches(families, on_both_paths):
     queries, targets = families
-    rows = rows_of(approximate.approximate_best_matches(spark, family_dir))
+    rows = on_both_paths(approximate.approximate_best_matches, broadcast_rows=0)
     for left_id, right_id, score in rows:
         assert brute_force.in_band(queries[int(left_id)], targets[right_id])
         assert score == brute_force.similarity(queries[int(left_id)], targets[right_id])
@@ -66,11 +75,11 @@ def test_approximate_best_matches_give_up_only_weak_matches(spark, families, fam
     assert sum(reached) >= 0.97 * len(reached)
 
 
-def test_the_stored_index_returns_the_close_neighbours_in_order(spark, families, family_dir, either_path):
+def test_the_stored_index_returns_the_close_neighbours_in_order(families, on_both_paths):
     queries, targets = families
     scores = brute_force.all_pairs(queries, targets)
     found = defaultdict(list)
-    for number, place, right_id, score in sorted(rows_of(approximate.indexed_nearest_neighbours(spark, family_dir))):
+    for number, place, right_id, score in sorted(on_both_paths(approximate.indexed_nearest_neighbours)):
         found[number].append((-score, right_id))
         assert place == len(found[number]) <= 5
         assert score == scores[number, right_id] > 0

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -6,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from kinmer.operators import components, exact, lsh, tiles
+from kinmer.operators import components, exact, lsh, skew, tiles
 from tests import brute_force
 from tests.brute_force import assert_same_rows, kmer_list
 from tests.tables import mutate, random_protein
@@ -63,7 +64,11 @@ def test_a_crowded_length_is_cut_into_bounded_tiles_in_which_partners_meet_once(
     assert max(tile_weights(tiled)) < 3 * tiles.BLOCK_WEIGHT
 
 
-def test_a_crowded_bucket_is_cut_into_bounded_tiles_in_which_its_members_meet_once(spark, tiny_blocks):
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_a_crowded_bucket_is_cut_into_bounded_tiles_in_which_its_members_meet_once(
+    spark, tiny_blocks, monkeypatch, broadcast_rows
+):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
     rng = random.Random(3)
     queries, targets = ([(n, random_protein(rng, 60), n % 3 and rng.randrange(150)) for n in range(300)] for _ in "qt")
     schema = "id int, sequence string, bucket long"
@@ -101,6 +106,16 @@ def test_a_hot_sequence_is_searched_once_and_its_copies_are_spread(spark):
     assert_same_rows(winners, [(1, 0, 50_000), (2, 1, 50_000)])
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_equals_a_plain_one_and_spreads_hot_keys(spark, no_coalescing, how):
+    key = F.when(F.col("id") % 10 < 5, 1).when(F.col("id") % 10 == 9, F.col("id") % 100)
+    rows = spark.range(4000).withColumn("key", key)
+    lookup = spark.createDataFrame([(1, "a"), (1, "b"), (19, "c"), (None, "d"), (5, "e")], "key long, value string")
+    joined = skew.salted_join(rows, lookup, ["key"], "id", how).withColumn("part", F.spark_partition_id()).collect()
+    assert_same_rows([row[:-1] for row in joined], map(tuple, rows.join(lookup, "key", how).collect()))
+    assert max(Counter(row.part for row in joined).values()) < 0.5 * len(joined)
+
+
 def test_searches_reject_senseless_parameters(spark, left):
     proteins = sequence_table(spark, left)
     with pytest.raises(ValueError, match="top must be"):
