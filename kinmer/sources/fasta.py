@@ -7,19 +7,19 @@ or repeated, and a sequence keeps every character but white space.
 import gzip
 import io
 import logging
-import re
 import zlib
 from collections import deque
 from collections.abc import Iterator
-from urllib.parse import quote
+from functools import reduce
 
+import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kinmer.defaults import WHITE_SPACE
-from kinmer.workspace import ensure_checkpoint_dir, new_run_folder, qualified_path
+from kinmer.defaults import SIDES, WHITE_SPACE
+from kinmer.workspace import arrow_storage, ensure_checkpoint_dir, new_run_folder, qualified_path
 
 log = logging.getLogger(__name__)
 
@@ -27,8 +27,6 @@ RECORD_BREAK = "\n>"
 LINE_WIDTH = 80
 GZIP_MAGIC = b"\x1f\x8b"
 
-# Spark hands over a file up to this size as one value. A task reads a larger one from storage piece by piece.
-IN_MEMORY_BYTES = 1 << 28
 # Files are unpacked into pieces of about this many characters, which are parsed wherever there is room.
 CHUNK_CHARACTERS = 1 << 20
 # Lines are put in order in pages of 2**12 line numbers, so that no task sorts a whole file.
@@ -53,14 +51,10 @@ def _record_fields(record: Column) -> list[Column]:
     return [*_header_fields(header), sequence.alias("sequence")]
 
 
-def _read_text(path: str, content: bytes | None) -> Iterator[str]:
-    """A file's text in pieces, from its `content` or else from storage."""
-    if content is None:
-        file_system, location = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe="/:@"))
-        stream = file_system.open_input_file(location)
-    else:
-        stream = io.BytesIO(content)
-    with io.BufferedReader(stream, 1 << 22) as packed:
+def _read_text(path: str) -> Iterator[str]:
+    """A file's text in pieces, unpacked if it starts like gzip."""
+    storage, location = arrow_storage(path)
+    with io.BufferedReader(storage.open_input_file(location), 1 << 22) as packed:
         unpacked = gzip.GzipFile(fileobj=packed) if packed.peek().startswith(GZIP_MAGIC) else packed
         text = io.TextIOWrapper(unpacked, encoding="utf-8", newline="\n")
         while piece := text.read(CHUNK_CHARACTERS):
@@ -92,38 +86,54 @@ def _whole_records(pieces: Iterator[str]) -> Iterator[tuple[int, str]]:
     yield records, pending
 
 
-def describe_downloads(files: DataFrame, download_dir: str) -> DataFrame:
-    """Turn a `binaryFile` table or stream of a download folder into `file_name`, `path` and `content`.
+def list_downloads(spark: SparkSession, download_dir: str) -> DataFrame:
+    """List every file below a folder as `file_name` (its path inside the folder), `path` and `size`.
 
-    A file's name is its path inside the folder. The content of a large file is left null, and is not read.
+    Spark's own listing passes over empty files and names that start with `_` or `.`, and gathers the rest on the
+    driver. Here tasks list the folders, one level at a time.
     """
-    small = files.where(F.col("length") <= IN_MEMORY_BYTES).select("path", "content")
-    large = files.where(F.col("length") > IN_MEMORY_BYTES).select("path")
-    prefix = qualified_path(files.sparkSession, download_dir) + "/"
-    file_name = F.substr("path", F.lit(len(prefix) + 1)).alias("file_name")
-    return small.unionByName(large, allowMissingColumns=True).select(file_name, "path", "content")
-
-
-def unpack_downloads(downloads: DataFrame) -> DataFrame:
-    """Decompress the files of `describe_downloads` into checkpointed chunks of whole records.
-
-    A file's `side` is the first folder of its name. Every file gives at least one chunk. A damaged file
-    gives just one, with its `rejection` and no text. Only decompression is bound to a file's task, and
-    needs little memory, so one huge file does not hold up the parsing.
+    ensure_checkpoint_dir(spark)
+    root = qualified_path(spark, download_dir) + "/"
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for folder in (name for batch in batches for name in batch["file_name"].to_pylist()):
+            storage, location = arrow_storage(root + folder)
+            if found := storage.get_file_info(FileSelector(location)):
+                names = [folder + entry.base_name + "/" * (entry.type == FileType.Directory) for entry in found]
+                yield pa.record_batch({"file_name": names, "size": [entry.size or 0 for entry in found]})
+
+    is_folder, levels = F.col("file_name").endswith("/"), []
+    folders = spark.range(0, 1, numPartitions=1).select(F.lit("").alias("file_name"))
+    while not levels or not levels[-1].where(is_folder).isEmpty():
+        levels.append(folders.mapInArrow(list_folders, "file_name string, size long").checkpoint())
+        folders = levels[-1].where(is_folder).repartition(spark.sparkContext.defaultParallelism, "file_name")
+    files = reduce(DataFrame.unionByName, levels).where(~is_folder)
+    return files.select("file_name", F.concat(F.lit(root), "file_name").alias("path"), "size")
+
+
+def unpack_downloads(downloads: DataFrame, sides: tuple[str, ...] = ()) -> DataFrame:
+    """Decompress files, given by `file_name` and `path`, into checkpointed chunks of whole records.
+
+    A file's `side` is the first folder of its name. Every file gives at least one chunk. One that is damaged, lies
+    in no folder or in none of the given `sides` gives just one, with its `rejection` and no text. Only decompression
+    is bound to a file's task, and needs little memory, so one huge file does not hold up the parsing.
     """
     ensure_checkpoint_dir(downloads.sparkSession)
     columns = {"file_name": pa.string(), "rejection": pa.string(), "records_before": pa.int64(), "text": pa.string()}
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, path, content in zip(*batch.to_pydict().values()):
-                rejection = _rejection(_read_text(path, content))
-                for records_before, text in [(0, "")] if rejection else _whole_records(_read_text(path, content)):
+            for name, path, has_side in zip(*batch.to_pydict().values()):
+                rejection = _rejection(_read_text(path)) if has_side else "not in the folder of a side"
+                for records_before, text in [(0, "")] if rejection else _whole_records(_read_text(path)):
                     yield pa.record_batch([[name], [rejection], [records_before], [text]], schema=pa.schema(columns))
 
+    side = F.when(F.col("file_name").contains("/"), F.substring_index("file_name", "/", 1))
     return (
-        downloads.mapInArrow(unpack, "file_name string, rejection string, records_before long, text string")
-        .withColumn("side", F.substring_index("file_name", "/", 1))
+        downloads.select("file_name", "path", (side.isin(*sides) if sides else side.isNotNull()).alias("has_side"))
+        .repartition(int(downloads.sparkSession.conf.get("spark.sql.shuffle.partitions")), "file_name")
+        .mapInArrow(unpack, "file_name string, rejection string, records_before long, text string")
+        .withColumn("side", side)
         .hint("rebalance", "file_name", "records_before")
         .checkpoint()
     )
@@ -140,16 +150,16 @@ def parse_records(chunks: DataFrame) -> DataFrame:
     )
 
 
-def fasta_to_parquet(spark: SparkSession, download_dir: str, output_dir: str) -> DataFrame:
+def fasta_to_parquet(spark: SparkSession, download_dir: str, output_dir: str, sides: tuple[str, ...] = ()) -> DataFrame:
     """Convert downloaded FASTA files, gzipped or plain, into one compressed Parquet table per side.
 
     The files lie below `left/` and `right/` of the download folder, and the tables go to
-    `sequences/side=left` and `sequences/side=right` of the output folder. A damaged file is left out
-    whole and listed with its reason in `rejected`. A rerun replaces everything. Returns all records.
-    As always in Spark, files whose names start with `_` or `.` count as hidden and are not read.
+    `sequences/side=left` and `sequences/side=right` of the output folder. Any other folder is a side
+    of its own, unless `sides` names the wanted ones. Every file is either read or, if it is damaged or belongs
+    to no side, left out whole and listed with its reason in `rejected`. A rerun replaces everything.
+    Returns all records.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(download_dir)
-    chunks = unpack_downloads(describe_downloads(files, download_dir))
+    chunks = unpack_downloads(list_downloads(spark, download_dir), sides)
 
     rejected = chunks.where(F.col("rejection").isNotNull()).select("side", "file_name", "rejection")
     rejected.write.parquet(f"{output_dir}/rejected", mode="overwrite")
@@ -167,10 +177,29 @@ def read_fasta(spark: SparkSession, path: str) -> DataFrame:
     """Read sound FASTA files of any size as `reference_name`, `description` and `sequence`.
 
     Plain files are split across tasks at record boundaries, and `.gz` files are unpacked on the way.
-    Each file must start with a header. For downloads that may be damaged, use `fasta_to_parquet`.
+    For downloads that may be damaged, use `fasta_to_parquet`.
     """
-    pieces = spark.read.text(path, lineSep=RECORD_BREAK, recursiveFileLookup=True)
-    return pieces.select(*_record_fields(F.regexp_replace("value", r"\A>", "")))
+
+    @F.arrow_udf("boolean")
+    def opens_split(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        previous = None
+        for splits in map(np.asarray, batches):
+            yield pa.array(np.append(splits[0] != previous, splits[1:] != splits[:-1]))
+            previous = splits[-1]
+
+    split = F.xxhash64("_metadata.file_path", "_metadata.file_block_start")
+    opens_file = opens_split.asNondeterministic()(split) & (F.col("_metadata.file_block_start") == 0)
+    pieces = spark.read.text(path, lineSep=RECORD_BREAK, recursiveFileLookup=True).withColumn("opens_file", opens_file)
+    # The line break takes the `>` off every piece but a file's first, which is a record only if it has one.
+    records = pieces.where(~F.col("opens_file") | F.col("value").startswith(">"))
+    return records.select(*_record_fields(F.substr("value", F.col("opens_file").cast("int") + 1)))
+
+
+def convert_fasta_files(spark: SparkSession, left_path: str, right_path: str, data_dir: str) -> None:
+    """Make a data folder for the other jobs from two FASTA files, as `left_proteins` and `right_proteins`."""
+    for side, path in zip(SIDES, (left_path, right_path)):
+        proteins = read_fasta(spark, path).hint("rebalance")
+        proteins.write.parquet(f"{data_dir}/{side}_proteins.parquet", mode="overwrite", compression="gzip")
 
 
 def fasta_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -235,12 +264,15 @@ def _assemble_sections(lines: DataFrame) -> DataFrame:
         .agg(F.max(header_no).alias("last_header"))
         .select("file_name", "page", F.max("last_header").over(earlier_pages).alias("continues"))
     )
+    # Lines before the first header are only counted: they may be all of a huge file.
+    record_no = F.coalesce("opened_at", "continues")
+    record_part = F.when(record_no.isNotNull(), F.struct("page", "body"))
     return (
         parts.join(continued, ["file_name", "page"])
-        .groupBy("file_name", F.coalesce("opened_at", "continues").alias("line_no"))
+        .groupBy("file_name", record_no.alias("line_no"))
         .agg(
             F.max("header").alias("header"),
-            F.array_join(F.sort_array(F.collect_list(F.struct("page", "body")))["body"], "").alias("sequence"),
+            F.array_join(F.sort_array(F.collect_list(record_part))["body"], "").alias("sequence"),
             F.sum("body_lines").alias("body_lines"),
         )
         .select("file_name", "line_no", *_header_fields(F.col("header")), "sequence", "body_lines")

@@ -26,6 +26,10 @@ SOUND = {
     "left/plain.faa": TEXT,
     "left/deep er/100% a+b.faa.gz": PACKED,
     "right/misnamed.faa": PACKED,
+    "left/_b.faa": TEXT,
+    "left/_old/c.faa": TEXT,
+    "left/_release=1/c.faa": TEXT,
+    "right/.d.faa": PACKED,
     "right/members.gz": gzip.compress(TEXT[:MID_CHARACTER]) + gzip.compress(TEXT[MID_CHARACTER:]),
 }
 WITHOUT_RECORDS = {
@@ -37,6 +41,7 @@ DAMAGED = {
     "left/cut.gz": (PACKED[:-9], "truncated gzip"),
     "left/checksum.gz": (PACKED[:-8] + bytes(4) + PACKED[-4:], "damaged gzip"),
     "right/latin.faa": (">P é\nMKV\n".encode("latin-1"), "not UTF-8"),
+    "loose.faa": (TEXT, "not in the folder of a side"),
 }
 ALL_RECORDS = [
     (name.split("/")[0], name, number, *record) for name in SOUND for number, record in enumerate(RECORDS, 1)
@@ -50,7 +55,7 @@ def download(folder: Path, files: dict[str, bytes]) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize("limits", [{}, {"CHUNK_CHARACTERS": 1}, {"CHUNK_CHARACTERS": 16, "IN_MEMORY_BYTES": 15}])
+@pytest.mark.parametrize("limits", [{}, {"CHUNK_CHARACTERS": 1}, {"CHUNK_CHARACTERS": 16}])
 def test_conversion_keeps_sound_files_and_lists_damaged_ones(spark, tmp_path, monkeypatch, limits):
     for name, value in limits.items():
         monkeypatch.setattr(fasta, name, value)
@@ -71,6 +76,8 @@ def test_a_second_conversion_replaces_the_first(spark, tmp_path):
 
 def test_streamed_downloads_are_ingested_once_across_restarts(spark, tmp_path):
     downloads, output = tmp_path / "my downloads", tmp_path / "output"
+    downloads.mkdir()
+    assert stream_fasta_ingest(spark, str(downloads), str(output)).collect() == []
     first, *later = SOUND.items()
     download(downloads, {**dict([first]), **{name: content for name, (content, _) in DAMAGED.items()}})
     stream_fasta_ingest(spark, str(downloads), str(output))
@@ -82,7 +89,9 @@ def test_streamed_downloads_are_ingested_once_across_restarts(spark, tmp_path):
 
     expected = [(name, True, 5, 15) for name in SOUND]
     expected += [(name, name in WITHOUT_RECORDS, 0, 0) for name in [*WITHOUT_RECORDS, *DAMAGED]]
-    assert_same_rows(ledger, [(name, name.split("/")[0], *counts) for name, *counts in expected])
+    expected = [(name, name.split("/")[0] if "/" in name else None, *counts) for name, *counts in expected]
+    assert_same_rows(ledger, expected)
+    assert_same_rows(stream_fasta_ingest(spark, str(downloads), str(output)), expected)
     records = spark.read.parquet(f"{output}/sequences")
     columns = ["side", "file_name", "record_no", "reference_name", "description", "sequence"]
     assert_same_rows(records.select(columns), ALL_RECORDS)
@@ -113,13 +122,20 @@ def test_a_large_plain_file_is_split_between_records(spark, tmp_path):
     text = "".join(f">{name} {note}\r\n{sequence[:60]}\r\n{sequence[60:]}\r\n" for name, note, sequence in records)
     spark.conf.set("spark.sql.files.maxPartitionBytes", 3000)
     try:
-        found = fasta.read_fasta(spark, download(tmp_path, {"large.faa": text.encode()}))
+        found = fasta.read_fasta(spark, download(tmp_path, {"large.faa": f"stray line\n{text}".encode()}))
         assert found.rdd.getNumPartitions() > 10
         assert_same_rows(found, records)
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+def test_two_named_files_become_a_data_folder(spark, tmp_path):
+    download(tmp_path, {"fish.faa.gz": PACKED, "mouse/1.faa": b">>M1\nMKV\n", "mouse/2.faa": b"no header"})
+    fasta.convert_fasta_files(spark, f"{tmp_path}/fish.faa.gz", f"{tmp_path}/mouse", f"{tmp_path}/data")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/data/left_proteins.parquet"), RECORDS)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/data/right_proteins.parquet"), [(">M1", None, "MKV")])
+
+
 def test_the_export_is_gzipped_fasta_that_a_rerun_replaces(spark, data_dir, tmp_path):
     fasta.fasta_export(spark, data_dir, str(tmp_path))
     exported = rows_of(fasta.fasta_export(spark, data_dir, str(tmp_path)))
