@@ -12,11 +12,17 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from kinmer.defaults import BROADCAST_ROWS, KMER_LENGTH
+from kinmer.defaults import HASH_SEED, KMER_LENGTH, NUM_HASHES
+from kinmer.functions.encoding import minhash_signature
 from kinmer.functions.kmers import kmers
+from kinmer.operators.exact import collapse_copies, expand_copies
+from kinmer.operators.skew import broadcast_or_salted_join
+from kinmer.plans.study import read_proteins
 from kinmer.workspace import ensure_checkpoint_dir, finished_versions, new_run_folder
 
 log = logging.getLogger(__name__)
@@ -56,7 +62,9 @@ def _number_entries(entries: DataFrame, order: list[str], first_index: int = 0)
 
 def build_vocabulary(proteins: DataFrame, k: int = KMER_LENGTH) -> tuple[DataFrame, int]:
     """The distinct k-mers of a `sequence` column, numbered from 0 in ascending order, and their number."""
-    distinct_kmers = proteins.select(F.explode(kmers("sequence", k)).alias("kmer")).distinct()
+    partitions = int(proteins.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sequences = proteins.select("sequence").distinct().repartition(partitions)
+    distinct_kmers = sequences.select(F.explode(kmers("sequence", k)).alias("kmer")).distinct()
     vocabulary, size = _number_entries(distinct_kmers, ["kmer"])
     log.info("the vocabulary holds %d distinct %d-mers", size, k)
     return vocabulary, size
@@ -66,23 +74,22 @@ def encode_as_vectors(proteins: DataFrame, keys: list[str], vocabulary: DataFram
     """Encode each protein as a sparse binary vector over a vocabulary of the given size.
 
     Returns the `keys`, the vector's `dimension`, the ascending `indices` of its ones, and the
-    `unknown_count` of distinct k-mers that the vocabulary lacks.
+    `unknown_count` of distinct k-mers that the vocabulary lacks. Each distinct sequence is encoded once.
     """
+    ensure_checkpoint_dir(proteins.sparkSession)
     partitions = int(proteins.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    kmer = F.explode_outer(F.array_distinct(kmers("sequence", k))).alias("kmer")
-    return (
-        proteins.select(*keys, "sequence")
-        .distinct()
-        .repartition(partitions, *keys)
-        .select(*keys, kmer)
-        .join(vocabulary.hint("broadcast" if size <= BROADCAST_ROWS else "merge"), "kmer", "left")
-        .groupBy(*keys)
-        .agg(
-            F.lit(size).alias("dimension"),
-            F.sort_array(F.collect_list("kmer_index")).alias("indices"),
-            (F.count("kmer") - F.count("kmer_index")).cast("int").alias("unknown_count"),
-        )
+    members = proteins.select(F.struct(*keys).alias("id"), F.coalesce("sequence", F.lit("")).alias("sequence"))
+    sequences = collapse_copies(members).repartition(partitions)
+    sequences = sequences.withColumn("sequence_no", F.monotonically_increasing_id()).checkpoint()
+    held = sequences.select("sequence_no", F.explode_outer(F.array_distinct(kmers("sequence", k))).alias("kmer"))
+    indexed = broadcast_or_salted_join(held, vocabulary, ["kmer"], "sequence_no", how="left", lookup_rows=size)
+    vectors = indexed.groupBy("sequence_no").agg(
+        F.sort_array(F.collect_list("kmer_index")).alias("indices"),
+        (F.count("kmer") - F.count("kmer_index")).cast("int").alias("unknown_count"),
     )
+    vectors = vectors.join(sequences.select("sequence_no", "copies").hint("shuffle_hash"), "sequence_no")
+    encoded = expand_copies(vectors.hint("merge"), "copies", members, "member")
+    return encoded.select("member.*", F.lit(size).alias("dimension"), "indices", "unknown_count")
 
 
 def kmer_vocabulary(spark: SparkSession, data_dir: str, k: int = KMER_LENGTH) -> DataFrame:
@@ -102,6 +109,38 @@ def kmer_vectors(spark: SparkSession, data_dir: str, k: int = KMER_LENGTH) -> Da
     return encode_as_vectors(proteins, ["side", "reference_name"], vocabulary, size, k).drop("unknown_count")
 
 
+def export_features(
+    spark: SparkSession,
+    left_path: str,
+    right_path: str,
+    output_dir: str,
+    k: int = KMER_LENGTH,
+    num_hashes: int = NUM_HASHES,
+    seed: int = HASH_SEED,
+    id_column: str = "reference_name",
+) -> DataFrame:
+    """Store the shared `vocabulary` of any two Parquet tables, and their proteins' `vectors` and `signatures`.
+
+    Returns the vectors: `side`, `id` and the sparse binary `features` in the form that MLlib's estimators take.
+    """
+    left = read_proteins(spark, left_path, id_column).withColumn("side", F.lit("left"))
+    right = read_proteins(spark, right_path, id_column).withColumn("side", F.lit("right"))
+    proteins = left.unionByName(right)
+    signatures = proteins.select("side", "id", minhash_signature("sequence", num_hashes, k, seed).alias("hashes"))
+    signatures.distinct().write.parquet(f"{output_dir}/signatures", mode="overwrite")
+    vocabulary, size = build_vocabulary(proteins, k)
+    vocabulary.write.parquet(f"{output_dir}/vocabulary", mode="overwrite")
+
+    # No built-in function makes a sparse vector, but the JSON reader builds one from its stored form.
+    ones = F.array_repeat(F.lit(1.0), F.size("indices"))
+    stored_form = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), "indices", ones.alias("values"))
+    parsed = F.from_json(F.to_json(F.struct(stored_form.alias("features"))), StructType().add("features", VectorUDT()))
+    vectors = encode_as_vectors(proteins, ["side", "id"], vocabulary, size, k)
+    vectors = vectors.select("side", "id", parsed["features"].alias("features"))
+    vectors.write.parquet(f"{output_dir}/vectors", mode="overwrite")
+    return spark.read.parquet(f"{output_dir}/vectors")
+
+
 def frozen_vocabulary_vectors(spark: SparkSession, data_dir: str, k: int = KMER_LENGTH) -> DataFrame:
     """Encode the submissions with the two sets' vocabulary, dropping and counting the k-mers that it lacks."""
     left = spark.read.parquet(f"{data_dir}/left_proteins.parquet").select("sequence")
