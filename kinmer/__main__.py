@@ -55,11 +55,11 @@ SPARK_SETTINGS = {
 }
 
 
-def find_jobs() -> dict[str, Callable]:
+def find_jobs(modules: Sequence[types.ModuleType] = JOB_MODULES) -> dict[str, Callable]:
     """The public functions of the job modules whose first parameter is the session."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -70,7 +70,7 @@ def find_jobs() -> dict[str, Callable]:
 
 def build_parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
     """One subcommand per job. Parameters without a default are positional, the others become options."""
-    parser = argparse.ArgumentParser(prog="kinmer", description="Alignment-free protein similarity search on Spark.")
+    parser = argparse.ArgumentParser(prog="kinmer", description="Run one of these jobs on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():
         description = inspect.getdoc(job)
@@ -93,9 +93,9 @@ def build_parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[types.ModuleType] = JOB_MODULES) -> None:
     """Run one job, then save its result or show the first rows."""
-    jobs = find_jobs()
+    jobs = find_jobs(modules)
     arguments = vars(build_parser(jobs).parse_args(argv))
     name, save_path = arguments.pop("job"), arguments.pop("save")
 
