@@ -1,26 +1,33 @@
 """Laying a corpus out for training: token sequences with a controlled mixture of sources, and stable shards."""
 
 import os
+import re
+import uuid
 from array import array
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 from itertools import groupby, product
+from string import ascii_letters
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from kinmer.llm.text import bounded_slices
-from kinmer.workspace import new_run_folder
+from kinmer.workspace import ensure_checkpoint_dir
 
 SEQUENCE_LENGTH = 2048
 END_OF_DOCUMENT = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
-# A worker remembers the ids of this many words, which takes about 100 MB.
-REMEMBERED_WORDS = 690_000
+# A worker remembers the ids of the words that it meets first, up to this many bytes: about two million words.
+MEMORY_BYTES = 32 << 20
+LATIN_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+LETTERS_AND_REST = re.compile(rf"([{LATIN_LETTERS}]+(?=[!-/:-@]|\Z))?(.*)", re.DOTALL)
 # Credits are integers in units of 2 ** -16 tokens, so that every task computes the same schedule.
 CREDIT_BITS = 16
 # A queue or shard is numbered in 2 ** 12 independent runs.
@@ -45,30 +52,52 @@ def _shuffled_offsets(rows: DataFrame, group: str, size: Column, key: Column, ti
     return runs.join(run_starts, [group, "run"]).withColumn("before", F.col("before") + so_far - size).drop("run")
 
 
-class _WordMemo:
-    """Tokenises a text word by word and remembers the result for the words that it meets first."""
+def _encode_whole(texts: pa.Array, tokenizer: Tokenizer, id_type: str) -> pa.Array:
+    """Each text's ids as packed integers, straight from the tokenizer."""
+    encodings = (tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
+    return pa.array([array(id_type, encoding.ids).tobytes() for encoding in encodings], pa.binary())
 
-    def __init__(self, tokenizer: Tokenizer, known: dict[bytes, bytes], id_type: str):
-        self.tokenizer, self.known, self.id_type = tokenizer, known, id_type
 
-    def encode_whole(self, text: bytes) -> bytes:
-        encoding = self.tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-        return array(self.id_type, encoding.ids).tobytes()
+def _encode_words(words: pa.Array, tokenizer: Tokenizer, id_type: str) -> pa.Array:
+    """Each word's ids as packed integers.
 
-    def encode_by_word(self, text: bytes) -> bytes:
-        recall = self.known.get
-        return b"".join([recall(word) or self._learn(word) for word in text.split()])
-
-    def _learn(self, word: bytes) -> bytes:
-        ids = self.encode_whole(word)
-        if len(self.known) < REMEMBERED_WORDS and len(word) <= 32:
-            self.known[word] = ids
-        return ids
-
-    def ignores_white_space(self) -> bool:
-        """Whether the tokenizer ends tokens at white space and drops it, so that both ways give the same ids."""
-        probe = " Of  the\tsame\r\nof the, it 's 12 3 é .\x0b\x0c(a\n".encode()
-        return self.encode_whole(probe) == self.encode_by_word(probe)
+    Normalising and splitting take most of a tokenizer's time, but to a run of Latin letters they do no more than
+    to each letter alone. So such a run is respelled letter by letter and handed directly to the tokenizer's model.
+    """
+    normalise, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+    spelling = {ord(letter): split(normalise(letter))[0][0] for letter in LATIN_LETTERS}
+    model, encode_rest = tokenizer.model, cache(lambda rest: tokenizer.encode(rest, add_special_tokens=False).ids)
+    encoded = []
+    for letters, rest in (LETTERS_AND_REST.match(word).groups("") for word in words.to_numpy(zero_copy_only=False)):
+        ids = [token.id for token in model.tokenize(letters.translate(spelling))] + encode_rest(rest)
+        encoded.append(array(id_type, ids).tobytes())
+    return pa.array(encoded, pa.binary())
+
+
+def _encode_by_word(texts: pa.Array, tokenizer: Tokenizer, id_type: str, memory: dict[str, pa.Array]) -> pa.Array:
+    """Like `_encode_whole`, but only the distinct words whose ids are not yet in `memory` are encoded."""
+    known_words, known_ids = memory.get("words", pa.array([""])), memory.get("ids", pa.array([b""]))
+    lists = pc.ascii_split_whitespace(texts)
+    coded = lists.flatten().dictionary_encode()
+    recalled = pc.index_in(known_words, coded.dictionary)
+    entries = np.full(len(coded.dictionary), -1)
+    entries[recalled.drop_null().to_numpy()] = np.flatnonzero(recalled.is_valid())
+    new_words = coded.dictionary.filter(entries < 0)
+    entries[entries < 0] = len(known_words) + np.arange(len(new_words))
+
+    ids = pa.concat_arrays([known_ids, _encode_words(new_words, tokenizer, id_type)])
+    if known_words.nbytes + new_words.nbytes <= MEMORY_BYTES:
+        memory.update(words=pa.concat_arrays([known_words, new_words]), ids=ids)
+    return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, ids.take(entries).take(coded.indices)), b"")
+
+
+def _can_encode_by_word(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer drops white space and ends tokens there and at punctuation, so that both ways agree."""
+    added = tokenizer.get_added_tokens_decoder().values()
+    if not (tokenizer.normalizer and tokenizer.pre_tokenizer and all(re.fullmatch(r"<\S+", t.content) for t in added)):
+        return False
+    probe = pa.array([f" Of  the\tsame,\r\nof the. It's 's a1 12 3 é .\x0b\x0c(a camelCase {LATIN_LETTERS}?!\n"])
+    return _encode_whole(probe, tokenizer, "I") == _encode_by_word(probe, tokenizer, "I", {})
 
 
 @dataclass(frozen=True)
@@ -107,33 +136,47 @@ class DeficitRoundRobin:
         credit = self.credits[phase, queue] + (rounds - self.first_rounds[phase]) * self.quanta[phase, queue]
         return np.minimum(credit >> CREDIT_BITS, self.tokens[queue])
 
-    def positions(self, queue: int, places: np.ndarray) -> np.ndarray:
-        """Where the tokens at these places of a queue stand in the stream that all queues send together."""
+    def round_of(self, queue: int, places: np.ndarray) -> np.ndarray:
+        """The round in which the queue's credit first covers the token at each of these places."""
         price = (places + 1) << CREDIT_BITS
         phase = np.searchsorted(self.credits[:, queue], price) - 1
-        rounds = self.first_rounds[phase] + (price - 1 - self.credits[:, queue][phase]) // self.quanta[:, queue][phase]
-        starts_turn = np.diff(rounds, prepend=-1) != 0
-        turns = rounds[starts_turn]
-        from_others = np.zeros_like(turns)
-        for other in range(len(self.tokens)):
-            if other != queue:
-                from_others += self.sent_before(turns + (other < queue), other)
-        return places + from_others[np.cumsum(starts_turn) - 1]
+        return self.first_rounds[phase] + (price - 1 - self.credits[phase, queue]) // self.quanta[phase, queue]
+
+    def positions(self, queue: int, places: np.ndarray) -> np.ndarray:
+        """Where the tokens at these places of a queue stand in the stream that all queues send together."""
+        rounds = self.round_of(queue, places)
+        others = (other for other in range(len(self.tokens)) if other != queue)
+        return places + sum(self.sent_before(rounds + (other < queue), other) for other in others)
+
+
+def _enumerate_runs(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For runs of these lengths laid end to end: the run of each element, and its number within that run."""
+    run = np.repeat(np.arange(len(counts)), counts)
+    return run, np.arange(len(run)) - (np.cumsum(counts) - counts)[run]
 
 
 def _cut_into_pieces(
     docs: pa.RecordBatch, schedule: DeficitRoundRobin, sequence_length: int, id_type: str
 ) -> pa.RecordBatch:
     """Cut documents of one queue wherever another queue takes its turn or a sequence is full."""
-    sizes, before = docs["doc_tokens"].to_numpy(), docs["before"].to_numpy()
+    queue, sizes, before = docs["queue"][0].as_py(), docs["doc_tokens"].to_numpy(), docs["before"].to_numpy()
     doc_starts = np.cumsum(sizes) - sizes
-    places = np.arange(sizes.sum()) + np.repeat(before - doc_starts, sizes)
-    positions = schedule.positions(docs["queue"][0].as_py(), places)
-    starts_piece = (np.diff(positions, prepend=0) != 1) | (positions % sequence_length == 0)
-    starts_piece[doc_starts] = True
-    starts = np.flatnonzero(starts_piece)
-    bounds = np.append(starts, len(places))
-    doc = np.searchsorted(doc_starts, starts, side="right") - 1
+
+    # A document may be interrupted once per round or, if its queue sends less than a token per round, per token.
+    first_round = schedule.round_of(queue, before)
+    turns = np.minimum(schedule.round_of(queue, before + sizes - 1) - first_round + 1, sizes)
+    doc, turn = _enumerate_runs(turns)
+    sent = np.maximum(schedule.sent_before(first_round[doc] + turn, queue) - before[doc], 0)
+    sent = np.where((turns == sizes)[doc], turn, sent)
+    starts, positions = doc_starts[doc] + sent, schedule.positions(queue, before[doc] + sent)
+    resumes = (turn == 0) | (np.diff(positions - starts, prepend=0) != 0)
+    doc, starts, positions = doc[resumes], starts[resumes], positions[resumes]
+
+    ends = positions + np.diff(starts, append=sizes.sum())
+    stretch, crossed = _enumerate_runs((ends - 1) // sequence_length - positions // sequence_length + 1)
+    skipped = np.maximum(crossed * sequence_length - positions[stretch] % sequence_length, 0)
+    doc, starts, positions = doc[stretch], starts[stretch] + skipped, positions[stretch] + skipped
+    bounds = np.append(starts, sizes.sum())
 
     ids = np.frombuffer(b"".join(docs["ids"].to_pylist()), id_type).astype("<u4")
     buffers = [None, pa.py_buffer((4 * bounds).astype(np.int32)), pa.py_buffer(ids)]
@@ -144,8 +187,8 @@ def _cut_into_pieces(
             "start": starts - doc_starts[doc],
             "length": np.diff(bounds),
             "doc_tokens": sizes[doc],
-            "sequence_id": positions[starts] // sequence_length,
-            "offset": positions[starts] % sequence_length,
+            "sequence_id": positions // sequence_length,
+            "offset": positions % sequence_length,
             "ids": pa.Array.from_buffers(pa.binary(), len(starts), buffers),
         }
     )
@@ -183,19 +226,24 @@ def pack_by_mixture(
     tokenizer.no_truncation()
     tokenizer.no_padding()
     id_type = "H" if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else "I"
-    # Each worker unpickles a broadcast once, so its copy of the dictionary keeps filling from task to task.
-    tokenizer_and_memory = spark.sparkContext.broadcast((tokenizer, {}))
+    by_word, end = _can_encode_by_word(tokenizer), array(id_type, [end_id]).tobytes()
+    # Each worker unpickles a broadcast once, so its copy of the memory keeps filling from task to task.
+    shared = spark.sparkContext.broadcast((tokenizer, {}))
 
     @F.arrow_udf("binary")
     def token_ids(texts: pa.Array) -> pa.Array:
-        memo, end = _WordMemo(*tokenizer_and_memory.value, id_type), array(id_type, [end_id]).tobytes()
-        encode = memo.encode_by_word if memo.ignores_white_space() else memo.encode_whole
-        return pa.array((encode(text.as_py() or b"") + end for text in texts), pa.binary(), size=len(texts))
+        (own_tokenizer, memory), encoded = shared.value, []
+        for part in (texts[rows].fill_null("") for rows in bounded_slices(texts)):
+            if by_word:
+                encoded.append(_encode_by_word(part, own_tokenizer, id_type, memory))
+            else:
+                encoded.append(_encode_whole(part, own_tokenizer, id_type))
+        return pc.binary_join_element_wise(pa.concat_arrays(encoded), end, b"")
 
     # Tokenising is by far the dearest step, so its result is stored, with a row number that then stays fixed.
-    token_table = new_run_folder(spark, "tokens")
+    token_table = f"{ensure_checkpoint_dir(spark)}/tokens-{uuid.uuid4().hex}"
     (
-        docs.select("doc_id", F.col("source").cast("string"), token_ids(F.col("text").cast("binary")).alias("ids"))
+        docs.select("doc_id", F.col("source").cast("string"), token_ids(F.make_valid_utf8("text")).alias("ids"))
         .withColumn("doc_tokens", (F.length("ids") / array(id_type).itemsize).cast("long"))
         .withColumns({"ids_hash": F.xxhash64("ids", "source"), "row_no": F.monotonically_increasing_id()})
         .write.parquet(token_table, compression="zstd")
