@@ -80,6 +80,7 @@ def find_contamination(
 
     items = benchmark.select("item_id", "text").distinct()
     items = items.select(F.xxhash64("item_id", "text").alias("item"), "item_id", shingles).checkpoint().where(size > 0)
+    # One row per size partition, of which there are at most 120.
     item_sizes = items.groupBy(partition).agg(F.min(size), F.max(size)).collect()
     fewest_shared = max(math.floor(min_containment * min((smallest for _, smallest, _ in item_sizes), default=1)), 1)
     coverage = 1 - max_miss ** (1 / fewest_shared)

@@ -27,6 +27,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 # A worker remembers the ids of the words that it meets first, up to this many bytes: about two million words.
 MEMORY_BYTES = 32 << 20
 LATIN_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+# A word's leading letters, if its end or ASCII punctuation follows them, and whatever remains.
 LETTERS_AND_REST = re.compile(rf"([{LATIN_LETTERS}]+(?=[!-/:-@]|\Z))?(.*)", re.DOTALL)
 # Credits are integers in units of 2 ** -16 tokens, so that every task computes the same schedule.
 CREDIT_BITS = 16

@@ -160,6 +160,7 @@ def _learn_vocabulary(texts: DataFrame, shard_words: int) -> tuple[Vocabulary, i
                 yield pa.record_batch({"word": _hash_words(counted.field("values")), "n": counted.field("counts")})
 
     words = texts.mapInArrow(count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
+    # One row per distinct frequency, so at most the square root of twice the number of words.
     spectrum = np.array(sorted(words.groupBy("n").count().collect(), reverse=True), np.int64).reshape(-1, 2)
     too_rare = spectrum[np.cumsum(spectrum[:, 1]) > 2**WORD_BITS - FIRST_WORD]
     kept = words.where(F.col("n") > int(too_rare[:, 0].max(initial=0))).toArrow()
@@ -362,6 +363,7 @@ def apply_language_cutoffs(scored: DataFrame, keep_quantile: float = KEEP_QUANTI
         raise ValueError(f"keep_quantile must lie in (0, 1], got {keep_quantile}")
     step = F.ceil(F.log("perplexity") / PERPLEXITY_STEP)
     stepped = scored.select(F.struct("lang").alias("language"), step.alias("step"), F.struct("*").alias("row"))
+    # A window spans one row per step, which is some thousands however many documents there are.
     in_language = Window.partitionBy("language")
     cutoffs = (
         stepped.where(F.col("step").isNotNull())
