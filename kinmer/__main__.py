@@ -10,10 +10,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from kinmer.plans import (
+    alignments,
     approximate,
     calibration,
     curation,
     families,
+    features,
     homology,
     learning,
     organisms,
@@ -30,11 +32,13 @@ JOB_MODULES = (
     fasta,
     curation,
     vocabulary,
+    features,
     homology,
     calibration,
     approximate,
     pairs,
     families,
+    alignments,
     organisms,
     revisions,
     learning,
@@ -69,7 +73,7 @@ def find_jobs(modules: Sequence[types.ModuleType] = JOB_MODULES) -> dict[str, Ca
 
 
 def build_parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
-    """One subcommand per job. Parameters without a default are positional, the others become options."""
+    """One subcommand per job. Single values without a default are positional, the others become options."""
     parser = argparse.ArgumentParser(prog="kinmer", description="Run one of these jobs on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():
@@ -79,11 +83,14 @@ def build_parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
             origin = typing.get_origin(parameter.annotation)
             is_wrapped = origin in (tuple, types.UnionType)
             value_type = typing.get_args(parameter.annotation)[0] if is_wrapped else parameter.annotation
-            if parameter.default is inspect.Parameter.empty:
+            option, is_required = f"--{parameter.name.replace('_', '-')}", parameter.default is inspect.Parameter.empty
+            if is_required and origin is tuple:
+                command.add_argument(option, type=value_type, nargs="+", required=True)
+            elif is_required:
                 command.add_argument(parameter.name, type=value_type)
             else:
                 command.add_argument(
-                    f"--{parameter.name.replace('_', '-')}",
+                    option,
                     type=value_type,
                     nargs="+" if origin is tuple else None,
                     default=parameter.default,

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -90,6 +90,14 @@ def encode_as_vectors(proteins: DataFrame, keys: list[str], vocabulary: DataFram
     return encoded.select("member.*", F.lit(size).alias("dimension"), "indices", "unknown_count")
 
 
+def binary_vector(indices: Column, size: int) -> Column:
+    """The sparse MLlib vector of the given size that has ones at the ascending `indices`."""
+    # No built-in function makes a sparse vector, but the JSON reader builds one from its stored form.
+    ones = F.array_repeat(F.lit(1.0), F.size(indices))
+    stored = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), ones.alias("values"))
+    return F.from_json(F.to_json(F.struct(stored.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
+
+
 def kmer_vocabulary(spark: SparkSession, data_dir: str, k: int = KMER_LENGTH) -> DataFrame:
     """Build the shared vocabulary: every distinct k-mer of both protein sets with a dense index."""
     left = spark.read.parquet(f"{data_dir}/left_proteins.parquet").select("sequence")
@@ -129,12 +137,8 @@ def export_features(
     vocabulary, size = build_vocabulary(proteins, k)
     vocabulary.write.parquet(f"{output_dir}/vocabulary", mode="overwrite")
 
-    # No built-in function makes a sparse vector, but the JSON reader builds one from its stored form.
-    ones = F.array_repeat(F.lit(1.0), F.size("indices"))
-    stored_form = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), "indices", ones.alias("values"))
-    parsed = F.from_json(F.to_json(F.struct(stored_form.alias("features"))), StructType().add("features", VectorUDT()))
     vectors = encode_as_vectors(proteins, ["side", "id"], vocabulary, size, k)
-    vectors = vectors.select("side", "id", parsed["features"].alias("features"))
+    vectors = vectors.select("side", "id", binary_vector(F.col("indices"), size).alias("features"))
     vectors.write.parquet(f"{output_dir}/vectors", mode="overwrite")
     return spark.read.parquet(f"{output_dir}/vectors")
 

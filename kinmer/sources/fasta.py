@@ -61,16 +61,23 @@ def _read_text(path: str) -> Iterator[str]:
             yield piece
 
 
-def _rejection(pieces: Iterator[str]) -> str | None:
+def _rejection(path: str) -> str | None:
     """Why a file cannot be used, if so. A wrong checksum shows only at the end, so this reads it all."""
     try:
-        deque(pieces, maxlen=0)
+        deque(_read_text(path), maxlen=0)
     except UnicodeDecodeError:
         return "not UTF-8"
     except EOFError:
         return "truncated gzip"
     except (gzip.BadGzipFile, zlib.error):
         return "damaged gzip"
+    except OSError:
+        storage, location = arrow_storage(path)
+        found = storage.get_file_info(location).type
+        # Trouble with a file that is there may pass, so the task fails and is tried again.
+        if found not in (FileType.NotFound, FileType.Directory):
+            raise
+        return "no such file" if found == FileType.NotFound else "a folder, not a file"
     return None
 
 
@@ -111,34 +118,44 @@ def list_downloads(spark: SparkSession, download_dir: str) -> DataFrame:
     return files.select("file_name", F.concat(F.lit(root), "file_name").alias("path"), "size")
 
 
-def unpack_downloads(downloads: DataFrame, sides: tuple[str, ...] = ()) -> DataFrame:
-    """Decompress files, given by `file_name` and `path`, into checkpointed chunks of whole records.
+def unpack_files(files: DataFrame) -> DataFrame:
+    """Decompress files, given by `side`, `file_name`, `path` and `rejection`, into checkpointed chunks of records.
 
-    A file's `side` is the first folder of its name. Every file gives at least one chunk. One that is damaged, lies
-    in no folder or in none of the given `sides` gives just one, with its `rejection` and no text. Only decompression
-    is bound to a file's task, and needs little memory, so one huge file does not hold up the parsing.
+    Every file gives at least one chunk. One that is missing, damaged or rejected beforehand gives just one, with
+    its `rejection` and no text. Only decompression is bound to a file's task, and needs little memory, so one huge
+    file does not hold up the parsing.
     """
-    ensure_checkpoint_dir(downloads.sparkSession)
+    ensure_checkpoint_dir(files.sparkSession)
     columns = {"file_name": pa.string(), "rejection": pa.string(), "records_before": pa.int64(), "text": pa.string()}
+    schema = pa.schema(columns | {"side": pa.string()})
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, path, has_side in zip(*batch.to_pydict().values()):
-                rejection = _rejection(_read_text(path)) if has_side else "not in the folder of a side"
+            for side, name, path, given_rejection in zip(*batch.to_pydict().values()):
+                rejection = given_rejection or _rejection(path)
                 for records_before, text in [(0, "")] if rejection else _whole_records(_read_text(path)):
-                    yield pa.record_batch([[name], [rejection], [records_before], [text]], schema=pa.schema(columns))
+                    yield pa.record_batch([[name], [rejection], [records_before], [text], [side]], schema=schema)
 
-    side = F.when(F.col("file_name").contains("/"), F.substring_index("file_name", "/", 1))
     return (
-        downloads.select("file_name", "path", (side.isin(*sides) if sides else side.isNotNull()).alias("has_side"))
-        .repartition(int(downloads.sparkSession.conf.get("spark.sql.shuffle.partitions")), "file_name")
-        .mapInArrow(unpack, "file_name string, rejection string, records_before long, text string")
-        .withColumn("side", side)
+        files.select("side", "file_name", "path", "rejection")
+        .repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")), "file_name")
+        .mapInArrow(unpack, "file_name string, rejection string, records_before long, text string, side string")
         .hint("rebalance", "file_name", "records_before")
         .checkpoint()
     )
 
 
+def unpack_downloads(downloads: DataFrame, sides: tuple[str, ...] = ()) -> DataFrame:
+    """Apply `unpack_files` to a download folder's `file_name` and `path`. A file's `side` is its first folder.
+
+    A file that lies in no folder, or in none of the given `sides`, is rejected.
+    """
+    side = F.when(F.col("file_name").contains("/"), F.substring_index("file_name", "/", 1))
+    has_side = side.isin(*sides) if sides else side.isNotNull()
+    rejection = F.when(has_side, None).otherwise("not in the folder of a side")
+    return unpack_files(downloads.withColumns({"side": side, "rejection": rejection}))
+
+
 def parse_records(chunks: DataFrame) -> DataFrame:
     """One row per record of unpacked files, as in `RECORD_SCHEMA`; `record_no` counts from 1 in each file."""
     pieces = chunks.select("*", F.posexplode(F.split("text", RECORD_BREAK)).alias("place", "record"))
