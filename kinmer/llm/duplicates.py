@@ -4,8 +4,10 @@ Both searches collapse identical items first, compare the rest in cells of bound
 spanning forest of the links leave a task. A group of copies therefore never turns into all its pairs.
 """
 
+import math
+from collections.abc import Iterator
 from functools import reduce
-from itertools import combinations, repeat
+from itertools import accumulate, combinations, repeat
 from operator import xor
 
 import numpy as np
@@ -31,6 +33,9 @@ PAIRS_AT_ONCE = 1 << 20
 MIN_COSINE = 0.98
 # A sorted order of vectors is cut into blocks of this many, and a task compares at most two blocks.
 BLOCK_ROWS = 512
+# Neighbours are first compared by a sketch of two further keys, which hides a link with at most this probability.
+SKETCH_BITS = 2 * 63
+SKETCH_MISS = 1e-6
 
 
 def simhash(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -214,6 +219,33 @@ def _sort_keys(vector: Column, passes: int, seed: int) -> Column:
     return sort_keys(vector)
 
 
+def _screen_neighbours(entries: pa.RecordBatch, min_cosine: float, window: int, prefix_bits: int) -> pa.RecordBatch:
+    """Drop from a stretch of a sorted order the entries whose sketch is far from that of all their neighbours.
+
+    Neighbours lie within the window or share the key prefix. An entry stays unexamined if some of them may be in
+    another stretch, or if more than a block of them share its prefix.
+    """
+    flip = math.acos(min_cosine) / math.pi
+    chances = (math.comb(SKETCH_BITS, n) * flip**n * (1 - flip) ** (SKETCH_BITS - n) for n in range(SKETCH_BITS))
+    max_flips = sum(at_most < 1 - SKETCH_MISS for at_most in accumulate(chances))
+
+    sketch = [entries[half].to_numpy() for half in ("sketch_low", "sketch_high")]
+    run = np.cumsum(np.diff(entries["key"].to_numpy() >> (63 - prefix_bits), prepend=-1) != 0)
+    unexamined = (np.bincount(run)[run] > BLOCK_ROWS) | (run == run[0]) | (run == run[-1])
+    stays = unexamined.copy()
+    stays[:window] = stays[-window:] = True
+
+    earlier, gap = np.arange(len(entries) - 1), 1
+    while len(earlier):
+        close = earlier[sum(np.bitwise_count(half[earlier] ^ half[earlier + gap]) for half in sketch) <= max_flips]
+        stays[close] = stays[close + gap] = True
+        gap += 1
+        earlier = earlier[: earlier.searchsorted(len(entries) - gap)]
+        if gap > window:
+            earlier = earlier[(run[earlier] == run[earlier + gap]) & ~unexamined[earlier]]
+    return entries.filter(stays)
+
+
 def _compare_neighbours(tile: pa.Table, min_cosine: float, window: int, prefix_bits: int) -> pa.Table:
     """Verify the neighbours within one block of a pass, or between two, and report the links without listing them.
 
@@ -269,10 +301,11 @@ def embedding_groups(
 
     Each pass sorts the vectors by its own concatenation of random hyperplane hashes and compares each one with
     the `window` next ones. Where more vectors than that share the first `prefix_bits` hashes, the window would
-    hide links, so such a run is compared in full, block by block. Links are verified in double precision and
-    united over the passes. One is missed with probability at most (1 - (1 - angle / pi) ** prefix_bits) ** passes,
+    hide links, so such a run is compared in full, block by block. Only hashes are sorted, and a vector is fetched
+    for a pass only if they put a neighbour close to it. Links are verified in double precision and united over the
+    passes. One is missed with probability at most (1 - (1 - angle / pi) ** prefix_bits) ** passes + `SKETCH_MISS`,
     which is 0.07% at the default threshold. Add a bit, and 8% more passes, whenever the largest label doubles
-    beyond 100 million vectors. `passes_at_once` bounds how many copies of the vectors are on disk at a time.
+    beyond 100 million vectors. `passes_at_once` bounds how many copies of the fetched vectors are on disk at a time.
 
     A row links with nothing if its label is null, or its vector is null, empty or zero or has a null or non-finite
     component. Vectors of different lengths are not compared. Repeated rows link to each other and share their
@@ -286,33 +319,68 @@ def embedding_groups(
     is_finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     is_usable = label.isNotNull() & is_finite & F.exists(vector, lambda x: x != 0)
     digest = F.unhex(F.concat(*(F.lpad(F.hex(F.xxhash64(F.lit(part), label, vector)), 16, "0") for part in (0, 1))))
-    rows = embeddings.select("vec_id", F.when(is_usable, digest).alias("point"), label.alias("label"), "embedding")
-    points = (
-        rows.where(F.col("point").isNotNull())
-        .groupBy("point")
-        .agg(
-            F.first("label").alias("label"),
-            F.first("embedding").alias("vector"),
-            F.count("*").alias("copies"),
-            F.min("vec_id").alias("first_id"),
+    rows = embeddings.select("vec_id", F.when(is_usable, digest).alias("digest"), label.alias("label"), "embedding")
+    with released_shuffles(spark):
+        points = (
+            rows.where(F.col("digest").isNotNull())
+            .groupBy("digest")
+            .agg(
+                F.first("label").alias("label"),
+                F.first("embedding").alias("vector"),
+                F.count("*").alias("copies"),
+                F.min("vec_id").alias("first_id"),
+            )
+            .withColumns({"point": F.monotonically_increasing_id(), "dimension": F.size("vector")})
+            .checkpoint()
         )
-        .withColumns({"dimension": F.size("vector"), "keys": _sort_keys(F.col("vector"), passes, seed)})
-        .checkpoint()
-    )
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_screen_neighbours(batch, min_cosine, window, prefix_bits) for batch in batches)
 
     # All passes are ranked in one sort without the vectors. A row number holds its partition above bit 33.
-    order = ["pass_no", "label", "dimension", "key", "point"]
-    entries = points.select("point", "label", "dimension", F.posexplode("keys").alias("pass_no", "key"))
-    entries = entries.repartitionByRange(*order).sortWithinPartitions(*order)
-    entries = entries.withColumn("row_no", F.monotonically_increasing_id()).checkpoint()
-    entries = entries.withColumn("part", F.shiftright("row_no", 33))
-    # One row per partition, so the window and the broadcast stay small.
-    part_start = F.sum("count").over(Window.orderBy("part")) - F.col("count")
-    parts = entries.groupBy("part").count().select("part", part_start.alias("part_start")).checkpoint()
+    order = ["pass_no", "label", "dimension", "key", "sketch_low", "sketch_high", "point"]
+    sketch = F.col("keys")[passes].alias("sketch_low"), F.col("keys")[passes + 1].alias("sketch_high")
+    entries = (
+        points.withColumn("keys", _sort_keys(F.col("vector"), passes + 2, seed))
+        .select("point", "label", "dimension", *sketch, F.slice("keys", 1, passes).alias("keys"))
+        .select("*", F.posexplode_outer("keys").alias("pass_no", "key"))
+        .select(*order)
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumn("row_no", F.monotonically_increasing_id())
+    )
+    with released_shuffles(spark):
+        suspects = (
+            entries.mapInArrow(screen, entries.schema)
+            .withColumns({"prefix": F.shiftright("key", 63 - prefix_bits), "kept_no": F.monotonically_increasing_id()})
+            .withColumn("part", F.shiftright("row_no", 33))
+            .drop("key", "sketch_low", "sketch_high")
+            .checkpoint()
+        )
+        fetched = (
+            points.join(suspects.select("point").distinct(), "point", "left_semi")
+            .select("point", "vector", "copies", _sort_keys(F.col("vector"), passes, seed).alias("keys"))
+            .checkpoint()
+        )
+
+    # The `rank` among all entries decides who is a neighbour, and the `place` among the suspects fills the blocks.
+    # A partition's last entry is always a suspect. One row per partition keeps the window and the broadcast small.
+    so_far = Window.orderBy("part")
+    parts = (
+        suspects.groupBy("part")
+        .agg((F.max("row_no") % 2**33 + 1).alias("entries"), F.count("*").alias("suspects"))
+        .select(
+            "part",
+            (F.sum("entries").over(so_far) - F.col("entries")).alias("first_rank"),
+            (F.sum("suspects").over(so_far) - F.col("suspects")).alias("first_place"),
+        )
+        .checkpoint()
+    )
     ranked = (
-        entries.join(F.broadcast(parts), "part")
-        .withColumn("rank", F.col("part_start") + F.col("row_no") % 2**33)
-        .withColumns({"block": F.floor(F.col("rank") / BLOCK_ROWS), "prefix": F.shiftright("key", 63 - prefix_bits)})
+        suspects.join(F.broadcast(parts), "part")
+        .withColumn("rank", F.col("first_rank") + F.col("row_no") % 2**33)
+        .withColumn("place", F.col("first_place") + F.col("kept_no") % 2**33)
+        .withColumn("block", F.floor(F.col("place") / BLOCK_ROWS))
     )
     run = ["pass_no", "label", "dimension", "prefix"]
     long_runs = (
@@ -323,22 +391,22 @@ def embedding_groups(
         .checkpoint()
     )
     blocks_met = F.sequence(
-        F.least("run_start", F.floor(F.greatest(F.col("rank") - window, F.lit(0)) / BLOCK_ROWS)),
-        F.greatest("run_end", F.floor(F.least(F.col("rank") + window, F.lit(entries.count() - 1)) / BLOCK_ROWS)),
+        F.least("run_start", F.floor(F.greatest(F.col("place") - window, F.lit(0)) / BLOCK_ROWS)),
+        F.greatest("run_end", F.floor(F.least(F.col("place") + window, F.lit(suspects.count() - 1)) / BLOCK_ROWS)),
     )
     with released_shuffles(spark):
         waves = [
             ranked.where(F.col("pass_no").between(first_pass, first_pass + passes_at_once - 1))
             .join(long_runs, [*run, "block"], "left")
-            .select("point", "pass_no", "rank", "block", "run_start", "run_end")
-            .join(points.drop("first_id"), "point")
+            .select("point", "pass_no", "label", "dimension", "rank", "place", "block", "run_start", "run_end")
+            .join(fetched, "point")
             .withColumn("other", F.explode(blocks_met))
             .withColumns({"lower": F.least("block", "other"), "upper": F.greatest("block", "other")})
-            .drop("run_start", "run_end", "other")
+            .drop("place", "run_start", "run_end", "other")
             .groupBy("pass_no", "dimension", "lower", "upper")
             .applyInArrow(
                 lambda tile: _compare_neighbours(tile, min_cosine, window, prefix_bits),
-                "point binary, partner binary, links long, is_listed boolean",
+                "point long, partner long, links long, is_listed boolean",
             )
             .checkpoint()
             for first_pass in range(0, passes, passes_at_once)
@@ -348,7 +416,7 @@ def embedding_groups(
 
     components = connected_components(found.select("point", "partner").distinct(), "point", "partner")
     members = (
-        points.select("point", "copies", "first_id")
+        points.select("point", "digest", "copies", "first_id")
         .join(found.groupBy("point").agg(F.sum("links").alias("links")), "point", "left")
         .join(components.withColumnRenamed("node", "point"), "point", "left")
         .withColumn("component", F.coalesce("component", "point"))
@@ -357,7 +425,7 @@ def embedding_groups(
     firsts = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
     labelled = salted_join(members, firsts, ["component"], spread_by="point")
     component_id = F.coalesce("component_id", "vec_id")
-    return salted_join(rows.select("vec_id", "point"), labelled, ["point"], spread_by="vec_id", how="left").select(
+    return salted_join(rows.select("vec_id", "digest"), labelled, ["digest"], spread_by="vec_id", how="left").select(
         "vec_id",
         (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
         component_id.alias("component_id"),

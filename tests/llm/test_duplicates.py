@@ -4,6 +4,7 @@ from collections import Counter
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -137,6 +138,17 @@ def test_links_found_by_the_window_alone_count_once(spark, vectors, monkeypatch)
     assert Counter(map(tuple, groups.collect())) == brute_force_groups(scattered)
 
 
+def test_the_screen_keeps_just_the_entries_that_may_have_a_partner(monkeypatch):
+    monkeypatch.setattr(duplicates, "BLOCK_ROWS", 20)
+    keys, sketches = np.arange(200), np.random.default_rng(0).integers(2**63, size=(200, 2))
+    keys[:8], keys[100:115], keys[150:175] = 0, 100, 150
+    # Equal sketches at the window's edge, just beyond it, and far apart within a run of one prefix.
+    sketches[[24, 45, 114]] = sketches[[20, 40, 100]]
+    entries = {"row": np.arange(200), "key": keys, "sketch_low": sketches[:, 0], "sketch_high": sketches[:, 1]}
+    kept = duplicates._screen_neighbours(pa.record_batch(entries), 0.98, window=4, prefix_bits=63)
+    assert kept["row"].to_pylist() == [*range(8), 20, 24, 100, 114, *range(150, 175), *range(196, 200)]
+
+
 def test_recall_with_the_standard_settings(spark, vectors, tmp_path):
     spark.createDataFrame(vectors, EMBEDDING_SCHEMA).write.parquet(f"{tmp_path}/embeddings.parquet")
     found = sum(row.n_links for row in duplicates.embedding_near_duplicates(spark, str(tmp_path)).collect())
