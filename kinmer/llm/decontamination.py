@@ -10,6 +10,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinmer.defaults import BROADCAST_ROWS
 from kinmer.llm.text import WORD_CHARACTERS
 from kinmer.operators.skew import broadcast_or_salted_join, salted_join
 from kinmer.workspace import ensure_checkpoint_dir
@@ -19,6 +20,8 @@ MIN_CONTAINMENT = 0.8
 # Size partition p holds the sets of more than SIZE_STEP ** (p - 1) and at most SIZE_STEP ** p shingles.
 SIZE_STEP = 1.2
 ITEM_SIGNATURE_LENGTH = 64
+# The Bloom filter of a large benchmark has at most this many cells of 64 bits.
+FILTER_CELLS = 1 << 21
 
 
 def shingle_hashes(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -50,6 +53,26 @@ def _votes_needed(size: int, min_containment: float, coverage: float, max_miss:
     return max(sum(probability <= max_miss for probability in at_most), 1)
 
 
+def _screen_values(doc_signatures: DataFrame, item_signatures: DataFrame) -> DataFrame:
+    """Drop most document rows whose `value` no item has, and none of the others, without shuffling them.
+
+    Each item value sets two bits in one cell of a Bloom filter, which is small enough to broadcast whatever the
+    benchmark's size. Signatures favour small hashes, so only a value's low bits are random enough to choose them.
+    """
+    first_bit, second_bit = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright("value", shift).bitwiseAND(63).cast("int"))
+        for shift in (0, 6)
+    )
+    cell, bits = F.pmod(F.shiftright("value", 12), FILTER_CELLS), first_bit.bitwiseOR(second_bit)
+    cells = item_signatures.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("set_bits"))
+    return (
+        doc_signatures.withColumn("cell", cell)
+        .join(F.broadcast(cells), "cell")
+        .where(F.col("set_bits").bitwiseAND(bits) == bits)
+        .drop("cell", "set_bits")
+    )
+
+
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -96,8 +119,12 @@ def find_contamination(
     doc_signatures = texts.select("doc", shingles).select(
         "doc", F.explode(F.slice("shingles", 1, signature_length)).alias("value")
     )
+    item_signatures = item_signatures.checkpoint()
+    item_values = item_signatures.count()
+    if item_values > BROADCAST_ROWS:
+        doc_signatures = _screen_values(doc_signatures, item_signatures).checkpoint()
     candidates = (
-        broadcast_or_salted_join(doc_signatures, item_signatures, ["value"], spread_by="doc")
+        broadcast_or_salted_join(doc_signatures, item_signatures, ["value"], spread_by="doc", lookup_rows=item_values)
         .groupBy("doc", "item", "votes_needed")
         .count()
         .where(F.col("count") >= F.col("votes_needed"))

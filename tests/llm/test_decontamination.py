@@ -2,6 +2,7 @@ from collections import Counter
 
 import pytest
 import regex
+from pyspark.sql import functions as F
 
 from kinmer.llm import decontamination
 from kinmer.operators import skew
@@ -42,6 +43,7 @@ def rows() -> list[tuple]:
 @pytest.mark.parametrize("odd_items, broadcast_rows", [(False, 10**6), (True, 0)])
 def test_the_search_equals_brute_force(spark, rows, monkeypatch, odd_items, broadcast_rows):
     monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(decontamination, "BROADCAST_ROWS", broadcast_rows)
     items = ITEMS + [ITEMS[0], (None, ITEMS[3][1]), (20, None), (21, ""), (22, "?!"), (23, "short item")] * odd_items
     docs, benchmark = spark.createDataFrame(rows, DOCUMENT_SCHEMA), spark.createDataFrame(items, ITEM_SCHEMA)
     found = decontamination.find_contamination(with_clashing_columns(docs), with_clashing_columns(benchmark))
@@ -63,6 +65,13 @@ def test_the_report_and_the_filter_agree_with_brute_force(spark, rows, tmp_path)
     assert Counter(row[:5] for row in kept.collect()) == Counter(row for row in rows if row[:2] not in items_in)
 
 
+def test_the_bloom_filter_keeps_every_item_value_and_few_others(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "FILTER_CELLS", 512)
+    values = spark.range(100_000).withColumn("value", F.xxhash64("id"))
+    kept = {row.id for row in decontamination._screen_values(values, values.where(F.col("id") < 1000)).collect()}
+    assert kept >= set(range(1000)) and len(kept) < 2000
+
+
 def test_empty_tables(spark, rows):
     docs, benchmark = spark.createDataFrame(rows[:40], DOCUMENT_SCHEMA), spark.createDataFrame(ITEMS, ITEM_SCHEMA)
     assert decontamination.find_contamination(docs.limit(0), benchmark).collect() == []
