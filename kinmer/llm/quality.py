@@ -4,11 +4,12 @@ The model is a word trigram model with interpolated modified Kneser-Ney smoothin
 Its counts grow with the trusted text, so they stay in Spark, sharded so that one shard holds every count that a
 trigram's probability needs. Documents send their trigrams to the shards and get back what they cost.
 
-An n-gram is one integer made of its word ids. N-grams travel in compressed blocks, one for each batch of
-documents and shard, because a Spark row for every word would be many times the size of the text.
+A word's id is its hash, so every word has counts of its own however many there are. Only the most frequent words
+are broadcast, to balance the shards and to get short ids. N-grams travel in compressed blocks, one for each batch
+of documents and shard, because a Spark row for every word would be many times the size of the text.
 """
 
-import math
+import struct
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -28,9 +29,10 @@ from kinmer.llm.text import bounded_slices, split_words
 from kinmer.operators.skew import broadcast_or_salted_join, salted_join
 from kinmer.workspace import ensure_checkpoint_dir, released_shuffles
 
-WORD_BITS = 21
-LAST_WORD, LAST_TWO_WORDS = 2**WORD_BITS - 1, 2 ** (2 * WORD_BITS) - 1
-UNKNOWN, START, END, FIRST_WORD = range(4)
+# Frequent words are numbered from FIRST_WORD. All others are rare, and go by their hashes, which are negative.
+RARE, START, END, FIRST_WORD = range(4)
+# Odd, so that multiplying loses no bit of a hash, and above the ids of frequent words, whose keys thus sort in order.
+KEY_BASE = 2**20 + 3
 # A shard holds the counts of about this many trusted words, and a task looks up about as many trigrams in it.
 SHARD_WORDS = 1_000_000
 # Costs are summed as integers, in these units per nat, so that the order of summing cannot matter.
@@ -42,11 +44,12 @@ BLOCK_SCHEMA = "shard long, block binary"
 
 
 class Vocabulary(NamedTuple):
-    """Word ids by falling frequency, and the way in which n-grams are dealt to shards.
+    """The ids of the frequent words by falling frequency, and the way in which n-grams are dealt to shards.
 
     The words are laid along a line, each as long as it is frequent, and the line is cut into shards. A trigram goes
     to the point within its middle word that its first word picks. Shards thus come out even however common a word
-    is, and each context stays whole. A word's bigrams are copied to all the shards that it spans.
+    is, and each context stays whole. A word's bigrams are copied to all the shards that it spans. A rare word is
+    a single point, which its own hash picks within the stretch `RARE`.
     """
 
     hashes: np.ndarray  # sorted
@@ -55,32 +58,35 @@ class Vocabulary(NamedTuple):
     shard_words: int
 
     def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The row and the trigram of every word, and of the end of every text that has words."""
+        """The row and the three ids of the trigram of every word, and of the end of every text that has words."""
         rows, words = split_words(texts, keep_symbols=True)
         coded = words.dictionary_encode()
-        ids = _look_up(self.hashes, _hash_words(coded.dictionary), self.ids)[0][coded.indices.to_numpy()]
+        hashes = _hash_words(coded.dictionary)
+        (short_ids,) = _look_up(self.hashes, hashes, self.ids)
+        ids = np.where(short_ids == RARE, hashes, short_ids)[coded.indices.to_numpy()]
         ends = np.flatnonzero(np.diff(rows, append=-1)) + 1
-        rows, ids = np.insert(rows, ends, rows[ends - 1]), np.insert(ids.astype(np.int64), ends, END)
+        rows, ids = np.insert(rows, ends, rows[ends - 1]), np.insert(ids, ends, END)
         opens_text = np.diff(rows, prepend=-1) != 0
         middle = np.where(opens_text, START, np.roll(ids, 1))
         first = np.where(opens_text, START, np.roll(middle, 1))
-        return rows, (first << WORD_BITS | middle) << WORD_BITS | ids
+        return rows, np.array([first, middle, ids])
 
     def shard(self, word: np.ndarray, picker: np.ndarray) -> np.ndarray:
         """The shard at the point that `picker` picks within `word`. Multiples of the golden ratio spread evenly."""
-        start, fraction = self.starts[word], picker * ((1 + math.sqrt(5)) / 2) % 1
-        return (start + (fraction * (self.starts[word + 1] - start)).astype(np.int64)) // self.shard_words
+        stretch, picker = np.maximum(word, RARE), np.where(word < 0, word, picker)
+        start, fraction = self.starts[stretch], (picker.view(np.uint64) * 0x9E3779B97F4A7C15 >> 12) / 2**52
+        return (start + (fraction * (self.starts[stretch + 1] - start)).astype(np.int64)) // self.shard_words
 
     def trigram_shard(self, trigrams: np.ndarray) -> np.ndarray:
-        return self.shard(trigrams >> WORD_BITS & LAST_WORD, trigrams >> 2 * WORD_BITS)
+        return self.shard(trigrams[1], trigrams[0])
 
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """A trained model. `counts` has a `block` of n-grams and their counts for each `shard` and `order`, 2 and 3.
+    """A trained model. `counts` has a `block` of n-grams and their counts for each `shard` and `order`, 1 to 3.
 
-    The broadcasts hold the fields of the `Vocabulary`, and the unigram probabilities with the discounts by order.
-    They have at most 2 ** 21 entries each.
+    The broadcasts hold the fields of the `Vocabulary`, and the frequent words' unigram probabilities with the
+    discounts by order and the sum of all unigram counts. They cover at most `BROADCAST_ROWS` words.
     """
 
     counts: DataFrame
@@ -89,7 +95,13 @@ class KneserNeyModel:
 
 
 def _hash_words(words: pa.Array) -> np.ndarray:
-    return np.fromiter(map(xxh64_intdigest, words.cast(pa.binary()).to_numpy(False)), np.uint64).view(np.int64)
+    hashes = np.fromiter(map(xxh64_intdigest, words.cast(pa.binary()).to_numpy(False)), np.uint64)
+    return (hashes | 2**63).view(np.int64)
+
+
+def _keys(ngrams: np.ndarray) -> np.ndarray:
+    """One 64-bit integer to sort and search each n-gram by, given a column of ids for each of its words."""
+    return reduce(lambda keys, ids: keys * KEY_BASE + ids, ngrams)
 
 
 def _look_up(keys: np.ndarray, wanted: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
@@ -101,30 +113,43 @@ def _look_up(keys: np.ndarray, wanted: np.ndarray, *columns: np.ndarray) -> list
     return [column[places] * found for column in columns]
 
 
-def _pack(*columns: np.ndarray) -> bytes:
-    """Compress integer columns byte plane by byte plane, which all but removes their unused and sorted bytes."""
-    return zstandard.compress(np.array(columns, "<i8").view(np.uint8).reshape(len(columns), -1, 8).mT.tobytes(), 1)
+def _pack(columns: np.ndarray) -> bytes:
+    """Compress integer columns byte plane by byte plane, which all but removes their unused and sorted bytes.
+
+    Hashes and other values that do not fit 31 bits leave a -1 in their place, and follow whole at the end.
+    """
+    is_wide = columns.view(np.uint64) >= 2**31
+    narrow = columns.astype("<i4", order="C")
+    narrow[is_wide] = -1
+    planes = narrow.view(np.uint8).reshape(*columns.shape, 4).mT.tobytes()
+    return zstandard.compress(struct.pack("<2q", *columns.shape) + planes + columns[is_wide].astype("<i8").tobytes(), 1)
 
 
 def _unpack(block: bytes) -> np.ndarray:
-    """The two columns of a block."""
-    return np.frombuffer(zstandard.decompress(block), np.uint8).reshape(2, 8, -1).mT.copy().view("<i8")[:, :, 0]
+    """The columns of a block."""
+    data = zstandard.decompress(block)
+    width, length = struct.unpack_from("<2q", data)
+    planes = np.frombuffer(data, np.uint8, 4 * width * length, offset=16).reshape(width, 4, length)
+    columns = planes.mT.copy().view("<i4")[:, :, 0].astype(np.int64)
+    columns[columns < 0] = np.frombuffer(data, "<i8", offset=16 + planes.size)
+    return columns
 
 
-def _deal(shards: np.ndarray, ngrams: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-    """One row of `BLOCK_SCHEMA` for each shard, with its n-grams and their values in the order given."""
+def _deal(shards: np.ndarray, columns: np.ndarray) -> pa.RecordBatch:
+    """One row of `BLOCK_SCHEMA` for each shard, with its part of the columns in the order given."""
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
     cuts = np.flatnonzero(np.diff(shards[order], prepend=-1))
-    blocks = [_pack(ngrams[part], values[part]) for part in np.split(order, cuts)[1:]]
+    blocks = [_pack(columns.take(part, axis=1)) for part in np.split(order, cuts)[1:]]
     return pa.record_batch({"shard": shards[order[cuts]], "block": pa.array(blocks, pa.binary())})
 
 
-def _count(ngrams: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams in order, with how often they occur or the sum of their `counts`."""
-    order = np.argsort(ngrams)
-    firsts = np.flatnonzero(np.diff(ngrams[order], prepend=-1))
+def _count(ngrams: np.ndarray, counts: np.ndarray | None = None) -> np.ndarray:
+    """The distinct n-grams by key, with one more column: how often they occur, or the sum of their `counts`."""
+    keys = _keys(ngrams)
+    order = np.argsort(keys)
+    firsts = np.flatnonzero(np.diff(keys[order], prepend=keys[order[:1]] - 1))
     totals = np.diff(firsts, append=len(order)) if counts is None else np.add.reduceat(counts[order], firsts)
-    return ngrams[order[firsts]], totals
+    return np.vstack([ngrams.take(order[firsts], axis=1), totals])
 
 
 def _merge_blocks(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,8 +158,10 @@ def _merge_blocks(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch])
     for block in (block for batch in batches for block in batch["block"]):
         parts.append(_unpack(block.as_py()))
         if (pending := pending + parts[-1].shape[1]) > 2 * SHARD_WORDS:
-            parts, pending = [np.array(_count(*np.concatenate(parts, axis=1)))], 0
-    yield pa.record_batch({"shard": [key[0].as_py()], "block": [_pack(*_count(*np.concatenate(parts, axis=1)))]})
+            merged = np.hstack(parts)
+            parts, pending = [_count(merged[:-1], merged[-1])], 0
+    merged = np.hstack(parts)
+    yield pa.record_batch({"shard": [key[0].as_py()], "block": [_pack(_count(merged[:-1], merged[-1]))]})
 
 
 def estimate_discounts(how_many: Iterable[int]) -> np.ndarray:
@@ -151,7 +178,7 @@ def estimate_discounts(how_many: Iterable[int]) -> np.ndarray:
 
 
 def _learn_vocabulary(texts: DataFrame, shard_words: int) -> tuple[Vocabulary, int]:
-    """Number the words of the trusted text. Also returns how many were too rare to get one of the 2 ** 21 ids."""
+    """Number the frequent words of the trusted text. Also returns how many different words it has in all."""
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,63 +189,65 @@ def _learn_vocabulary(texts: DataFrame, shard_words: int) -> tuple[Vocabulary, i
     words = texts.mapInArrow(count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
     # One row per distinct frequency, so at most the square root of twice the number of words.
     spectrum = np.array(sorted(words.groupBy("n").count().collect(), reverse=True), np.int64).reshape(-1, 2)
-    too_rare = spectrum[np.cumsum(spectrum[:, 1]) > 2**WORD_BITS - FIRST_WORD]
-    kept = words.where(F.col("n") > int(too_rare[:, 0].max(initial=0))).toArrow()
-    kept = kept.sort_by([("n", "descending"), ("word", "ascending")])
+    rare = spectrum[np.cumsum(spectrum[:, 1]) > BROADCAST_ROWS]
+    frequent = words.where(F.col("n") > int(rare[:, 0].max(initial=0))).toArrow()
+    frequent = frequent.sort_by([("n", "descending"), ("word", "ascending")])
 
-    hashes = kept["word"].to_numpy()
+    hashes = frequent["word"].to_numpy()
     by_hash = np.argsort(hashes)
-    lengths = [too_rare.prod(axis=1).sum() + 1, texts.count() + 1, 1]
-    starts = np.cumsum(np.concatenate([[0], lengths, kept["n"].to_numpy()]))
+    lengths = [rare.prod(axis=1).sum() + 1, texts.count() + 1, 1]
+    starts = np.cumsum(np.concatenate([[0], lengths, frequent["n"].to_numpy()]))
     vocabulary = Vocabulary(hashes[by_hash], (by_hash + FIRST_WORD).astype(np.int32), starts, shard_words)
-    return vocabulary, int(too_rare[:, 1].sum())
+    return vocabulary, int(spectrum[:, 1].sum())
 
 
 def train_kneser_ney(trusted: DataFrame, shard_words: int = SHARD_WORDS) -> KneserNeyModel:
     """Count all n-grams of the trusted `text`, in lower case and with runs of symbols as words.
 
     Trigrams are counted by occurrence. Bigrams and unigrams are counted by the number of different words that
-    precede them. No n-gram is pruned. Should there be more than 2 ** 21 different words, the rarest form one class
-    whose probability they share. Texts without words add nothing, and no text at all gives a uniform model.
+    precede them. No word or n-gram is pruned. Texts without words add nothing, and no text at all gives a uniform
+    model.
     """
     spark = trusted.sparkSession
     ensure_checkpoint_dir(spark)
     texts = trusted.select(F.make_valid_utf8("text").alias("text"))
     with released_shuffles(spark):
-        learned, pooled_words = _learn_vocabulary(texts, shard_words)
+        learned, distinct_words = _learn_vocabulary(texts, shard_words)
     shared = spark.sparkContext.broadcast(tuple(learned))
 
     def deal_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(*shared.value)
         for batch in batches:
             for part in bounded_slices(batch["text"]):
-                trigrams, counts = _count(vocabulary.trigrams(batch["text"][part])[1])
-                yield _deal(vocabulary.trigram_shard(trigrams), trigrams, counts)
+                counted = _count(vocabulary.trigrams(batch["text"][part])[1])
+                yield _deal(vocabulary.trigram_shard(counted), counted)
 
     def deal_continuations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Count what remains of each distinct n-gram without its first word."""
         vocabulary = Vocabulary(*shared.value)
         for block in (block for batch in batches for block in batch["block"]):
-            bigrams, counts = _count(_unpack(block.as_py())[0] & LAST_TWO_WORDS)
-            yield _deal(vocabulary.shard(bigrams >> WORD_BITS, bigrams & LAST_WORD), bigrams, counts)
+            counted = _count(_unpack(block.as_py())[1:-1])
+            yield _deal(vocabulary.shard(counted[0], counted[-2]), counted)
 
     def copy_to_spanned_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = Vocabulary(*shared.value).starts
-        for block in (block for batch in batches for block in batch["block"]):
-            bigrams, counts = _unpack(block.as_py())
-            word = bigrams >> WORD_BITS
-            first, last = starts[word] // shard_words, (starts[word + 1] - 1) // shard_words
-            for shard in range(first[0], last[-1] + 1):
-                here = slice(np.searchsorted(last, shard), np.searchsorted(first, shard, side="right"))
-                if here.start < here.stop:
-                    yield pa.record_batch({"shard": [shard], "block": [_pack(bigrams[here], counts[here])]})
+        for home, block in (row for batch in batches for row in zip(batch["shard"].to_pylist(), batch["block"])):
+            counted = _unpack(block.as_py())
+            word = np.maximum(counted[0], RARE)
+            first = np.where(word == RARE, home, starts[word] // shard_words)
+            last = np.where(word == RARE, home, (starts[word + 1] - 1) // shard_words)
+            for shard in range(first.min(), last.max() + 1):
+                here = (first <= shard) & (shard <= last)
+                yield pa.record_batch({"shard": [shard], "block": [_pack(counted.compress(here, axis=1))]})
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For orders 2 and 3, how many n-grams have each count. For order 1, how many bigrams end in each word."""
+        """For each order, how many n-grams have each count. As order 0, the unigram count of each frequent word."""
         for order, block in (row for batch in batches for row in zip(batch["order"].to_pylist(), batch["block"])):
-            ngrams, counts = _unpack(block.as_py())
-            tallies = {order: np.minimum(counts, 5)} | ({1: ngrams & LAST_WORD} if order == 2 else {})
-            for tallied_order, items in tallies.items():
-                values, n = _count(items)
+            counted = _unpack(block.as_py())
+            tallies = {order: _count(np.minimum(counted[-1:], 5))}
+            if order == 1:
+                tallies[0] = counted.compress(counted[0] >= 0, axis=1)
+            for tallied_order, (values, n) in tallies.items():
                 yield pa.record_batch({"order": np.full(len(n), tallied_order), "value": values, "n": n})
 
     with released_shuffles(spark):
@@ -228,36 +257,47 @@ def train_kneser_ney(trusted: DataFrame, shard_words: int = SHARD_WORDS) -> Knes
         bigrams = bigrams.applyInArrow(_merge_blocks, BLOCK_SCHEMA).withColumn("order", F.lit(2)).checkpoint()
         copies = bigrams.mapInArrow(copy_to_spanned_shards, BLOCK_SCHEMA).groupBy("shard")
         copies = copies.applyInArrow(_merge_blocks, BLOCK_SCHEMA).withColumn("order", F.lit(2)).checkpoint()
-        tallies = trigrams.unionByName(bigrams).mapInArrow(tally, "order long, value long, n long")
+        unigrams = bigrams.mapInArrow(deal_continuations, BLOCK_SCHEMA).groupBy("shard")
+        unigrams = unigrams.applyInArrow(_merge_blocks, BLOCK_SCHEMA).withColumn("order", F.lit(1)).checkpoint()
+        ngrams = trigrams.unionByName(bigrams).unionByName(unigrams)
+        tallies = ngrams.mapInArrow(tally, "order long, value long, n long")
         tallies = tallies.groupBy("order", "value").agg(F.sum("n").alias("n")).toArrow()
 
     order, value, n = (tallies[column].to_numpy() for column in ("order", "value", "n"))
-    discounts = {k: estimate_discounts(np.bincount(value[order == k], n[order == k], 5)[1:5]) for k in (2, 3)}
-    continuations = np.bincount(value[order == 1], n[order == 1], len(learned.starts) - 1).astype(np.int64)
-    taken = estimate_discounts(np.bincount(continuations, minlength=5)[1:5])[np.minimum(continuations, 3)]
-    # START is never predicted, so the uniform distribution at the bottom is over one id less.
-    unigram = np.full(len(continuations), 1 / (len(continuations) - 1))
-    if continuations.any():
-        unigram = (continuations - taken + taken.sum() * unigram) / continuations.sum()
-    smoothing = spark.sparkContext.broadcast((unigram, discounts, math.log(pooled_words + 1)))
-    return KneserNeyModel(trigrams.unionByName(copies), shared, smoothing)
-
-
-def _interpolate(
-    ngrams: np.ndarray, counts: np.ndarray, discounts: np.ndarray, wanted: np.ndarray, lower: np.ndarray
-) -> np.ndarray:
-    """The probability of the last word of each `wanted` n-gram, given that under the next `lower` order.
+    discounts = {k: estimate_discounts(np.bincount(value[order == k], n[order == k], 5)[1:5]) for k in (1, 2, 3)}
+    continuations = np.bincount(value[order == 0], n[order == 0], len(learned.starts) - 1).astype(np.int64)
+    # Every distinct bigram adds one to a unigram count.
+    total = int(n[order == 2].sum())
+    # The uniform distribution at the bottom is over the trusted words, END, and one word for all unseen ones.
+    unigram = np.full(len(continuations), 1 / (distinct_words + 2))
+    if total:
+        spare = discounts[1] @ np.bincount(np.minimum(value[order == 1], 3), n[order == 1], 4)
+        unigram = (continuations - discounts[1][np.minimum(continuations, 3)] + spare * unigram) / total
+    smoothing = spark.sparkContext.broadcast((unigram, discounts, total))
+    return KneserNeyModel(trigrams.unionByName(copies).unionByName(unigrams), shared, smoothing)
+
+
+def _interpolate(counted: np.ndarray, discounts: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The probability that this order gives the last word of each `wanted` n-gram, and the next lower order's weight.
 
     What is taken off the counts of a context is handed out by the lower order, which also rules unseen contexts.
     """
+    ngrams, counts = counted[:-1], counted[-1]
     taken = discounts[np.minimum(counts, 3)]
-    firsts = np.flatnonzero(np.diff(ngrams >> WORD_BITS, prepend=-1))
-    wanted, places = np.unique(wanted, return_inverse=True)
-    (kept,) = _look_up(ngrams, wanted, counts - taken)
-    by_context = np.add.reduceat(counts, firsts), np.add.reduceat(taken, firsts)
-    total, spare = _look_up(ngrams[firsts] >> WORD_BITS, wanted >> WORD_BITS, *by_context)
+    wanted_keys, places = np.unique(_keys(wanted), return_inverse=True)
+    (kept,) = _look_up(_keys(ngrams), wanted_keys, counts - taken)
+
+    contexts, context_no = np.unique(_keys(ngrams[:-1]), return_inverse=True)
+    wanted_contexts = np.empty_like(wanted_keys)
+    wanted_contexts[places] = _keys(wanted[:-1])
+    total, spare = _look_up(contexts, wanted_contexts, np.bincount(context_no, counts), np.bincount(context_no, taken))
     unseen = total == 0
-    return (kept / (total + unseen))[places] + ((spare + unseen) / (total + unseen))[places] * lower
+    return (kept / (total + unseen))[places], ((spare + unseen) / (total + unseen))[places]
+
+
+def _costs_by_row(rows: np.ndarray, probabilities: np.ndarray) -> np.ndarray:
+    """The distinct rows, and what their tokens of these probabilities cost together."""
+    return _count(rows[np.newaxis], np.rint(-np.log(probabilities) * COST_UNITS).astype(np.int64))
 
 
 def score_perplexity(docs: DataFrame, model: KneserNeyModel, waves: int = 3) -> DataFrame:
@@ -271,6 +311,7 @@ def score_perplexity(docs: DataFrame, model: KneserNeyModel, waves: int = 3) ->
     shared_vocabulary, shared_smoothing = model.vocabulary, model.smoothing
     docs = docs.select("doc_id", "lang", F.make_valid_utf8("text").alias("text"))
     message_schema = f"{BLOCK_SCHEMA}, batch_no long"
+    reply_schema = f"{message_schema}, unfinished binary, rare_counts binary"
     result_schema = StructType(list(docs.drop("text").schema)).add("n_tokens", "long").add("cost", "long")
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -279,42 +320,66 @@ def score_perplexity(docs: DataFrame, model: KneserNeyModel, waves: int = 3) ->
         parts = (batch[part] for batch in batches for part in bounded_slices(batch["text"]))
         for batch_no, batch in enumerate(parts, TaskContext.get().partitionId() << 32):
             rows, trigrams = vocabulary.trigrams(batch["text"])
-            order = np.argsort(trigrams)
-            questions = _deal(vocabulary.trigram_shard(trigrams[order]), trigrams[order], rows[order])
+            asked = np.vstack([trigrams, rows]).take(np.argsort(_keys(trigrams)), axis=1)
+            questions = _deal(vocabulary.trigram_shard(asked), asked)
             roster = batch.drop_columns("text").append_column("n_tokens", np.bincount(rows, minlength=len(batch)))
             serialised = roster.schema.serialize().to_pybytes() + roster.serialize().to_pybytes()
             for messages in (questions, pa.record_batch({"shard": [-1 - batch_no], "block": [serialised]})):
                 yield messages.append_column("batch_no", pa.repeat(batch_no, len(messages)))
 
     def answer(questions: pa.Table, counts: pa.Table) -> pa.Table:
-        """Join the trigrams sent to a shard with its counts, and reply to each batch with the cost by row."""
+        """Join the trigrams sent to a shard with its counts, and reply to each batch with the cost by row.
+
+        A trigram that ends in a rare word goes back `unfinished`, as that word's unigram count lies in another
+        shard. The text's next trigram has the word in the middle, and so fetches the count in `rare_counts`.
+        """
         questions = questions.drop_columns("replica")
         if not len(questions) or questions["shard"][0].as_py() < 0:
-            return questions
-        unigram, discounts, unknown_cost = shared_smoothing.value
+            nothing = pa.nulls(len(questions), pa.binary())
+            return questions.append_column("unfinished", nothing).append_column("rare_counts", nothing)
+        unigram, discounts, _ = shared_smoothing.value
+        counted = {order: np.empty((order + 1, 0), np.int64) for order in (1, 2, 3)}
+        counted.update(zip(counts["order"].to_pylist(), map(_unpack, counts["block"].to_pylist())))
         asked = [_unpack(block.as_py()) for block in questions["block"]]
-        trigrams = np.concatenate([block[0] for block in asked])
-        probability = unigram[trigrams & LAST_WORD]
-        for order, block in sorted(zip(counts["order"].to_pylist(), counts["block"].to_pylist())):
-            wanted = trigrams & (2 ** (order * WORD_BITS) - 1)
-            probability = _interpolate(*_unpack(block), discounts[order], wanted, probability)
-        costs = np.rint((unknown_cost * (trigrams & LAST_WORD == UNKNOWN) - np.log(probability)) * COST_UNITS)
-        by_block = np.split(costs.astype(np.int64), np.cumsum([block.shape[1] for block in asked]))
-        replies = [_pack(*_count(block[1], block_costs)) for block, block_costs in zip(asked, by_block)]
-        return questions.set_column(questions.schema.get_field_index("block"), "block", pa.array(replies))
+        cuts = np.cumsum([block.shape[1] for block in asked])[:-1]
+        asked = np.hstack(asked)
+        from_trigram, bigram_weight = _interpolate(counted[3], discounts[3], asked[:3])
+        from_bigram, unigram_weight = _interpolate(counted[2], discounts[2], asked[1:3])
+        mixture = np.array([from_trigram + bigram_weight * from_bigram, bigram_weight * unigram_weight])
+
+        costs, unfinished, rare_counts = [], [], []
+        for (_, middle, last, rows), (known, weight) in zip(np.hsplit(asked, cuts), np.hsplit(mixture, cuts)):
+            rare = last < 0
+            costs.append(_pack(_costs_by_row(rows[~rare], known[~rare] + weight[~rare] * unigram[last[~rare]])))
+            float_bits = np.array([known[rare], weight[rare]]).view(np.int64)
+            unfinished.append(_pack(np.vstack([rows[rare], last[rare], float_bits])))
+            words = np.unique(middle[middle < 0])
+            (n,) = _look_up(counted[1][0], words, counted[1][1])
+            rare_counts.append(_pack(np.array([words[n > 0], n[n > 0]])))
+        replies = questions.set_column(questions.schema.get_field_index("block"), "block", pa.array(costs))
+        return replies.append_column("unfinished", [unfinished]).append_column("rare_counts", [rare_counts])
 
     def add_up(replies: pa.Table) -> pa.Table:
+        """Finish the trigrams of a batch that end in rare words, and total the costs of each of its rows."""
+        unigram, discounts, unigram_total = shared_smoothing.value
         serialised, *blocks = replies.sort_by("shard")["block"].to_pylist()
         roster = pa.ipc.open_stream(serialised).read_all()
         totals = np.zeros(len(roster), np.int64)
-        for rows, costs in map(_unpack, blocks):
-            totals[rows] += costs
+        if blocks:
+            unfinished = np.hstack([_unpack(block.as_py()) for block in replies["unfinished"].drop_null()])
+            fetched = np.hstack([_unpack(block.as_py()) for block in replies["rare_counts"].drop_null()])
+            words, n = fetched[:, np.argsort(fetched[0])]
+            (own_share,) = _look_up(words, unfinished[1], (n - discounts[1][np.minimum(n, 3)]) / unigram_total)
+            known, weight = unfinished[2:].view(np.float64)
+            finished = _costs_by_row(unfinished[0], known + weight * (own_share + unigram[RARE]))
+            for rows, costs in (finished, *map(_unpack, blocks)):
+                totals[rows] += costs
         return roster.append_column("cost", [totals])
 
     def count_questions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(*shared_vocabulary.value)
         for texts in (batch["text"][part] for batch in batches for part in bounded_slices(batch["text"])):
-            shards, n = _count(vocabulary.trigram_shard(vocabulary.trigrams(texts)[1]))
+            shards, n = np.unique(vocabulary.trigram_shard(vocabulary.trigrams(texts)[1]), return_counts=True)
             yield pa.record_batch({"shard": shards, "n": n})
 
     # A busy shard is answered by several replicas. A 2% sample sizes them, which bears on balance only.
@@ -343,7 +408,7 @@ def score_perplexity(docs: DataFrame, model: KneserNeyModel, waves: int = 3) ->
             .select("shard", "block", "batch_no", F.pmod(F.xxhash64("batch_no"), replicas).alias("replica"))
             .groupBy("shard", "replica")
             .cogroup(counts.groupBy("shard", "replica"))
-            .applyInArrow(answer, message_schema)
+            .applyInArrow(answer, reply_schema)
             .groupBy("batch_no")
             .applyInArrow(add_up, result_schema)
             .checkpoint()

@@ -73,6 +73,25 @@ def test_perplexities_equal_the_textbook_model_however_it_is_sharded(spark, monk
     np.testing.assert_allclose(found, wanted, rtol=1e-5)
 
 
+@pytest.mark.parametrize("broadcast_words", [0, 40])
+def test_words_that_are_not_broadcast_keep_their_own_counts(spark, monkeypatch, broadcast_words):
+    monkeypatch.setattr(quality, "BROADCAST_ROWS", broadcast_words)
+    trusted, texts = [fluent(n, 30) for n in range(60)], [fluent(n, 12)[:-1] for n in range(50, 120)]
+    model = quality.train_kneser_ney(spark.createDataFrame(zip(trusted), "text string"), shard_words=900)
+    assert len(quality.Vocabulary(*model.vocabulary.value).hashes) <= broadcast_words
+    docs = spark.createDataFrame([document(n, content) for n, content in enumerate(texts)], DOCUMENT_SCHEMA)
+    found = [row.perplexity for row in sorted(quality.score_perplexity(docs, model, 1).collect())]
+    np.testing.assert_allclose(found, list(map(PlainKneserNey(trusted).perplexity, texts)), rtol=1e-5)
+
+
+def test_words_seen_once_among_millions_cost_less_than_unseen_ones(spark):
+    trusted = [" ".join(f"w{n}" for n in range(start, start + 1000)) for start in range(0, 2_200_000, 1000)]
+    model = quality.train_kneser_ney(spark.createDataFrame(zip(trusted), "text string"))
+    docs = spark.createDataFrame([document(1, "w5 w6 w7 w8 w9"), document(2, "x5 x6 x7 x8 x9")], DOCUMENT_SCHEMA)
+    seen, unseen = sorted(quality.score_perplexity(docs, model, 1).collect())
+    assert 1000 * seen.perplexity < unseen.perplexity
+
+
 def test_the_textbook_model_is_a_distribution():
     plain = PlainKneserNey([fluent(n, 30) for n in range(60)])
     for context in (("<s>", "<s>"), (".", "the"), ("never", "the"), ("never", "seen")):
