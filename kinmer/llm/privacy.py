@@ -6,7 +6,7 @@ and a term t gives away log(p(e, t) / (p(e) p(t))) of that. The ratio of the two
 """
 
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from string import ascii_letters, digits
 from typing import NamedTuple
 
@@ -16,15 +16,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinmer.llm.text import WORD_CHARACTERS
-from kinmer.operators.skew import salted_join
-from kinmer.workspace import ensure_checkpoint_dir
+from kinmer.operators.skew import broadcast_or_salted_join, salted_join
+from kinmer.workspace import ensure_checkpoint_dir, released_shuffles
 
 IDENTIFIER_KINDS = ("email", "ip", "card", "phone")
 # Spans that start together are listed in this order. An `uncovered` one is an identifier that was hidden by a
 # neighbouring span, such as a card number that the last part of an IP address made too long.
 KINDS = (*IDENTIFIER_KINDS, "name", "generalised", "removed", "uncovered")
 MAX_DISCLOSURE = 0.9
-CONTEXT_CHARACTERS = 160
+# Terms in more than this share of the documents are few, and are screened before the shuffle. This bears on cost only.
+COMMON_SHARE = 1e-4
 # A term is generalised to this many leading characters, as the postcode 90210 is to 902*.
 GENERAL_LENGTH = 3
 
@@ -88,16 +89,17 @@ def _blank_out(text: str, spans: list[Span]) -> str:
     return "".join(characters)
 
 
-def _contexts(text: str, names: "regex.Pattern | None") -> Iterator[tuple[str, list[str]]]:
-    """Each mention's entity, in one spelling, and the distinct terms that lie wholly near it."""
+def _entities_and_terms(text: str, names: "regex.Pattern | None") -> list[tuple[list[str], str]]:
+    """A row of the text's distinct entities, in one spelling, and its terms joined by spaces. No entities, no row."""
     spans = _find_entities(text, names)
-    rest = _blank_out(text, spans) if spans else ""
+    if not spans:
+        return []
+    entities = set()
     for kind, start, end in spans:
         value = re.sub(r"\D", "", text[start:end]) if kind in ("card", "phone") else text[start:end].lower()
-        low, high = start - CONTEXT_CHARACTERS, end + CONTEXT_CHARACTERS
-        words = WORD.finditer(rest, max(low - 1, 0), high + 1)
-        terms = {word[0].lower() for word in words if low <= word.start() and word.end() <= high}
-        yield f"{kind}:{value}", sorted(terms)
+        entities.add(f"{kind}:{value}")
+    terms = {word.lower() for word in WORD.findall(_blank_out(text, spans))}
+    return [(sorted(entities), " ".join(sorted(terms)))]
 
 
 def _rewrite(text: str, names: "regex.Pattern | None", can_generalise: Mapping[str, bool]) -> tuple[str, list[Span]]:
@@ -125,42 +127,81 @@ def _general_term(term: Column) -> Column:
     return F.concat(F.substring(term, 1, GENERAL_LENGTH), F.lit("*"))
 
 
-def _revealing_terms(docs: DataFrame, mentions: DataFrame, max_disclosure: float, min_texts: int) -> DataFrame:
-    """The pairs of `entity` and `term` that disclose too much, and whether the general term does not.
+def _revealing_terms(docs: DataFrame, mentioning: DataFrame, max_disclosure: float, min_texts: int) -> DataFrame:
+    """Each `term` of a `doc` that discloses too much of an entity in it, and whether the general term does not.
 
-    p(e) and p(t) are shares of all documents, and p(e, t) is the share in which t stands near a mention of e.
+    p(e), p(t) and p(e, t) are the shares of all documents that hold the entity, the term, and both, anywhere.
     """
+    n_docs = docs.count()
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD.pattern), 0))
     every_term = F.explode(F.array_union("terms", F.transform("terms", _general_term))).alias("term")
     occurrences = docs.select(words.alias("terms")).select(every_term)
-    term_counts = occurrences.groupBy("term").agg(F.count("*").alias("with_term"))
-
-    entity_counts = mentions.groupBy("entity").agg(F.count_distinct("row_no").alias("with_entity"))
-    pairs = (
-        mentions.select("row_no", "doc.text_hash", "entity", every_term)
-        .distinct()
-        .groupBy("entity", "term")
-        .agg(F.count("*").alias("together"), F.count_distinct("text_hash").alias("texts"))
-        .where(F.col("texts") >= min_texts)
+    term_counts = occurrences.groupBy("term").agg(F.count("*").alias("with_term")).checkpoint()
+
+    # Entities in the very same rows, as on two versions of a directory, have the same revealing terms: one will do.
+    mentions = mentioning.select("row_no", "doc.text_hash", F.explode("entities").alias("entity"))
+    entities = (
+        mentions.groupBy("entity")
+        .agg(
+            F.count("*").alias("with_entity"),
+            F.count_distinct("text_hash").alias("texts"),
+            F.bit_xor(F.xxhash64("row_no")).alias("rows_hash"),
+        )
+        .where((F.col("texts") >= min_texts) & (F.col("with_entity") < n_docs))
+        .groupBy("with_entity", "rows_hash")
+        .agg(F.min("entity").alias("entity"))
+    )
+
+    # A term in more than `max_with_term` documents discloses too little even if it is in all those of the entity.
+    rarity = n_docs / F.col("with_entity")
+    entities = entities.withColumn("max_with_term", F.ceil(F.col("with_entity") * rarity ** (1 - max_disclosure)))
+    may_reveal = F.col("with_term").isNull() | (F.col("with_term") <= F.col("max_with_term"))
+    entities_by_row = (
+        broadcast_or_salted_join(mentions, entities, ["entity"], spread_by="row_no")
+        .groupBy("row_no")
+        .agg(F.collect_list(F.struct("entity", "with_entity", "max_with_term")).alias("entities"))
+        .checkpoint()
+    )
+    row_terms = (
+        mentioning.select("row_no", "doc", "terms")
+        .join(entities_by_row.select("row_no", F.array_max("entities.max_with_term").alias("max_with_term")), "row_no")
+        .withColumn("terms", F.array_remove(F.split("terms", " "), ""))
+        .select("row_no", "doc", "max_with_term", every_term)
+    )
+    common = term_counts.where(F.col("with_term") > COMMON_SHARE * n_docs)
+    screened = broadcast_or_salted_join(row_terms, common, ["term"], spread_by="row_no", how="left")
+    screened = screened.where(may_reveal).drop("with_term").checkpoint()
+    candidates = (
+        salted_join(screened, term_counts, ["term"], spread_by="row_no", how="left")
+        .where(may_reveal)
+        .drop("max_with_term")
+        .join(entities_by_row.select("row_no", F.inline("entities")), "row_no")
+        .where(may_reveal)
+        .select("doc", "entity", "term", "with_entity", "with_term")
         .checkpoint()
     )
-    pairs = salted_join(pairs, entity_counts, ["entity"], spread_by="term").checkpoint()
-    pairs = salted_join(pairs, term_counts, ["term"], spread_by="entity", how="left")
 
-    information = F.log(docs.count() / F.col("with_entity"))
+    information = F.log(rarity)
     mutual_information = information + F.log(F.col("together") / F.greatest("with_term", "together"))
-    revealing = pairs.where((information > 0) & (mutual_information >= max_disclosure * information))
-    revealing = revealing.select("entity", "term").checkpoint()
+    revealing = (
+        candidates.groupBy("entity", "term", "with_entity", "with_term")
+        .agg(F.count("*").alias("together"), F.count_distinct("doc.text_hash").alias("texts"))
+        .where((F.col("texts") >= min_texts) & (mutual_information >= max_disclosure * information))
+        .select("entity", "term")
+        .checkpoint()
+    )
 
     is_general = F.col("term").endswith("*")
     unsafe = revealing.where(is_general).withColumnRenamed("term", "general").withColumn("is_unsafe", F.lit(True))
     can_generalise = F.col("is_unsafe").isNull() & (F.length("term") > GENERAL_LENGTH)
-    return (
+    treatments = (
         revealing.where(~is_general)
         .withColumn("general", _general_term(F.col("term")))
         .join(unsafe, ["entity", "general"], "left")
         .select("entity", "term", can_generalise.alias("can_generalise"))
     )
+    in_docs = salted_join(candidates, treatments, ["entity", "term"], spread_by="doc")
+    return in_docs.select("doc", "term", "can_generalise")
 
 
 def sanitise(
@@ -169,10 +210,10 @@ def sanitise(
     """The documents with a sanitised `text`, and the `spans` (`kind`, `start`, `end`) of the original that changed.
 
     The protected entities are those of `find_identifiers` and any `protected_names`, as whole words in any case.
-    Each is replaced by its kind in brackets. A term near a mention is revealing if its disclosure reaches
-    `max_disclosure` and it stands near that entity in at least `min_texts` different texts, as one text and its
-    copies are no evidence. Throughout the document it is then cut to its first characters if those disclose
-    little enough, and removed otherwise. Documents that mention no protected entity are left alone.
+    Each is replaced by its kind in brackets. A term is revealing if its disclosure of an entity reaches
+    `max_disclosure` and the two share at least `min_texts` different texts, at any distance, as one text and its
+    copies are no evidence. Throughout every document that mentions the entity, it is then cut to its first characters
+    if those disclose little enough, and removed otherwise. Documents that mention no protected entity are left alone.
 
     Null and empty texts stay as they are and have no spans, and long ones are searched in full. Every row is
     returned, whether its id is null or repeated. An existing `spans` column is replaced and all others are kept.
@@ -187,10 +228,10 @@ def sanitise(
         names, may_mention = regex.compile(whole_words, names=listed), F.col("row.text").isNotNull()
     span_list = "array<struct<kind: string, start: int, end: int>>"
 
-    @F.arrow_udf("array<struct<entity: string, terms: array<string>>>")
-    def contexts(texts: pa.Array) -> pa.Array:
-        context = pa.struct({"entity": pa.string(), "terms": pa.list_(pa.string())})
-        return pa.array([list(_contexts(text.as_py(), names)) for text in texts], pa.list_(context))
+    @F.arrow_udf("array<struct<entities: array<string>, terms: string>>")
+    def entities_and_terms(texts: pa.Array) -> pa.Array:
+        found = pa.struct({"entities": pa.list_(pa.string()), "terms": pa.string()})
+        return pa.array([_entities_and_terms(text.as_py(), names) for text in texts], pa.list_(found))
 
     @F.arrow_udf(f"struct<text: string, spans: {span_list}>")
     def rewrite(texts: pa.Array, terms: pa.Array) -> pa.Array:
@@ -200,18 +241,17 @@ def sanitise(
 
     doc = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
     rows, text = docs.select(doc.alias("doc"), F.struct("*").alias("row")), F.make_valid_utf8("row.text")
-    mentions = (
+    mentioning = (
         rows.where(may_mention)
         .withColumn("row_no", F.monotonically_increasing_id())
-        .select("doc", "row_no", F.inline(contexts(text)))
-        .withColumn("entity", F.xxhash64("entity"))
+        .select("doc", "row_no", F.inline(entities_and_terms(text)))
+        .withColumn("entities", F.transform("entities", lambda entity: F.xxhash64(entity)))
         .checkpoint()
     )
-    revealing = _revealing_terms(docs, mentions, max_disclosure, min_texts)
-    nearby = mentions.select("doc", "entity", F.explode("terms").alias("term"))
+    with released_shuffles(docs.sparkSession):
+        revealing = _revealing_terms(docs, mentioning, max_disclosure, min_texts)
     terms_by_doc = (
-        salted_join(nearby, revealing, ["entity", "term"], spread_by="doc")
-        .groupBy("doc", "term")
+        revealing.groupBy("doc", "term")
         .agg(F.bool_and("can_generalise").alias("can_generalise"))
         .groupBy("doc")
         .agg(F.map_from_entries(F.collect_list(F.struct("term", "can_generalise"))).alias("terms"))

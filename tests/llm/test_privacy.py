@@ -103,6 +103,19 @@ def test_terms_that_disclose_an_entity_are_generalised_or_removed(spark):
     assert sanitised[0].spans == [("removed", 4, 11), ("generalised", 15, 21), ("email", 25, 39)]
 
 
+def test_terms_reveal_an_entity_from_anywhere_in_its_documents(spark):
+    filler = "and so on " * 100
+    expected = {
+        f"Zorblax {filler}jo@example.org 192.0.2.7": f"[REMOVED] {filler}[EMAIL] [IP]",
+        f"192.0.2.7 jo@example.org {filler}Zorblax": f"[IP] [EMAIL] {filler}[REMOVED]",
+        "Wimbly sam@example.org": "[REMOVED] [EMAIL]",
+        "sam@example.org Wimbly": "[EMAIL] [REMOVED]",
+        f"Wimbly {filler}sam@example.org": f"[REMOVED] {filler}[EMAIL]",
+    } | {f"and so on {n}": f"and so on {n}" for n in range(40)}
+    docs = spark.createDataFrame([document(n, text) for n, text in enumerate(expected)], DOCUMENT_SCHEMA)
+    assert [row.text for row in sorted(privacy.sanitise(docs).collect())] == list(expected.values())
+
+
 def test_the_threshold_is_a_share_of_the_entitys_information(spark):
     # The address is in 2 of 32 documents (4 bits). The term is in 4, so it leaves 1 bit and discloses 3/4.
     texts = ["zed jo@example.org", "jo@example.org zed", "zed", "zed too", *map(str, range(28))]
