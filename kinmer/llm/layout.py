@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from kinmer.llm.text import bounded_slices
+from kinmer.operators.skew import broadcast_or_salted_join
 from kinmer.workspace import ensure_checkpoint_dir
 
 SEQUENCE_LENGTH = 2048
@@ -159,8 +160,8 @@ def _enumerate_runs(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _cut_into_pieces(
     docs: pa.RecordBatch, schedule: DeficitRoundRobin, sequence_length: int, id_type: str
 ) -> pa.RecordBatch:
-    """Cut documents of one queue wherever another queue takes its turn or a sequence is full."""
-    queue, sizes, before = docs["queue"][0].as_py(), docs["doc_tokens"].to_numpy(), docs["before"].to_numpy()
+    """Cut documents of one queue, or parts of them, wherever another queue takes its turn or a sequence is full."""
+    queue, sizes, before = docs["queue"][0].as_py(), docs["length"].to_numpy(), docs["before"].to_numpy()
     doc_starts = np.cumsum(sizes) - sizes
 
     # A document may be interrupted once per round or, if its queue sends less than a token per round, per token.
@@ -185,9 +186,9 @@ def _cut_into_pieces(
         {
             "doc_id": docs["doc_id"].take(doc),
             "source": docs["source"].take(doc),
-            "start": starts - doc_starts[doc],
+            "start": docs["start"].to_numpy()[doc] + starts - doc_starts[doc],
             "length": np.diff(bounds),
-            "doc_tokens": sizes[doc],
+            "doc_tokens": docs["doc_tokens"].take(doc),
             "sequence_id": positions // sequence_length,
             "offset": positions % sequence_length,
             "ids": pa.Array.from_buffers(pa.binary(), len(starts), buffers),
@@ -195,6 +196,56 @@ def _cut_into_pieces(
     )
 
 
+def _interleave_sources(docs: DataFrame, rounds: int) -> DataFrame:
+    """Merge any number of sources into one queue, by a deficit round-robin that empties each in `rounds` rounds.
+
+    Returns each `row_no` with its `turns`: their `start` and `length` in the document, and the tokens `before` them
+    in the merged queue. A token costs `rounds` credits, so a source's quantum is its size. Sources begin with
+    different deficits, or else all those that are due less than a token per round would send in the same rounds.
+    """
+    # Within a struct, the null source joins like any other.
+    docs = docs.withColumn("source", F.struct("source"))
+    quanta = docs.groupBy("source").agg(F.sum("doc_tokens").alias("quantum"))
+    size, before, turn = F.col("doc_tokens"), F.col("before"), F.col("turn")
+    lined_up = _shuffled_offsets(docs, "source", size, F.struct("doc_id", "ids_hash"), ties=[F.col("row_no")])
+    deficit = F.pmod(F.xxhash64("source"), rounds)
+
+    def round_of(place: Column) -> Column:
+        return F.call_function("div", (place + 1).cast("decimal(19)") * rounds - deficit - 1, F.col("quantum"))
+
+    def sent_before(round_no: Column) -> Column:
+        return F.call_function("div", round_no.cast("decimal(19)") * F.col("quantum") + deficit, F.lit(rounds))
+
+    # A document has a turn per round or, if its source sends less than a token per round, per token.
+    by_token, round_no = F.col("quantum") < rounds, F.col("first_round") + turn
+    last_turn = F.when(by_token, size - 1).otherwise(round_of(before + size - 1) - F.col("first_round"))
+    start = F.when(by_token, turn).otherwise(F.greatest(sent_before(round_no) - before, F.lit(0)))
+    end = F.when(by_token, turn + 1).otherwise(F.least(sent_before(round_no + 1) - before, size))
+    turns = (
+        broadcast_or_salted_join(lined_up, quanta, ["source"], spread_by="row_no")
+        .withColumn("first_round", round_of(before))
+        .withColumn("turn", F.explode(F.sequence(F.lit(0), last_turn)))
+        .withColumns({"start": start, "length": end - start})
+        .select("row_no", "source", "before", "start", "length", round_of(before + F.col("start")).alias("round"))
+        .withColumn("run", F.floor(F.col("round") / (1 + (rounds >> RUN_BITS))))
+        .checkpoint()
+    )
+
+    # Turns are summed within runs of rounds. Only the totals of the at most 2 ** RUN_BITS runs meet in one task.
+    run_starts = (
+        turns.groupBy("run")
+        .agg(F.sum("length").alias("total"))
+        .select("run", (F.sum("total").over(Window.orderBy("run")) - F.col("total")).alias("run_start"))
+    )
+    so_far = F.sum("length").over(Window.partitionBy("run").orderBy("round", "source", "before"))
+    return (
+        turns.join(F.broadcast(run_starts), "run")
+        .withColumn("before", F.col("run_start") + so_far - F.col("length"))
+        .groupBy("row_no")
+        .agg(F.collect_list(F.struct("start", "length", "before")).alias("turns"))
+    )
+
+
 def pack_by_mixture(
     docs: DataFrame,
     tokenizer_path: str | None = None,
@@ -212,7 +263,9 @@ def pack_by_mixture(
 
     `weights` gives the proportions. They hold to within two tokens per window until a source runs dry, and then
     the rest share its part. Sources without a weight come last. By default each source has its share of the
-    corpus, the only mixture that lasts to the end; beyond the `own_queues` largest, sources share one queue.
+    corpus, the only mixture that lasts to the end. Beyond the `own_queues` largest, sources take turns within one
+    shared queue, each with its own quantum and deficit. With many sources the rounds vary in length, so a source's
+    turn can fall into the neighbouring window.
     A window is `sequences_per_window` sequences: raise it to the batch size to get fewer, longer pieces.
     The tokenizer defaults to `TOKENIZER_FILE` in the folder that the variable TOKENIZER_DIR names.
 
@@ -253,18 +306,26 @@ def pack_by_mixture(
 
     if weights is None:
         totals = tokenised.where(F.col("source").isNotNull()).groupBy("source").agg(F.sum("doc_tokens").alias("size"))
-        names = sorted(row.source for row in totals.orderBy(F.desc("size"), "source").take(own_queues))
+        largest = totals.orderBy(F.desc("size"), "source").take(own_queues + 1)
+        names, has_more_sources = sorted(row.source for row in largest[:own_queues]), len(largest) > own_queues
     else:
-        names = sorted(weights)
+        names, has_more_sources = sorted(weights), False
     queue = F.coalesce(F.array_position(F.lit(names).cast("array<string>"), F.col("source")), F.lit(0))
-    queued = tokenised.select("row_no", "doc_id", "ids_hash", "doc_tokens", queue.alias("queue"))
+    queued = tokenised.select("row_no", "doc_id", "source", "ids_hash", "doc_tokens", queue.alias("queue"))
     queue_sizes = dict(queued.groupBy("queue").agg(F.sum("doc_tokens")).collect())
     tokens = [queue_sizes.get(number, 0) for number in range(len(names) + 1)]
     shares = tokens if weights is None else [0, *(weights[name] for name in names)]
     schedule = DeficitRoundRobin.plan(tokens, shares, sequence_length * sequences_per_window)
+    whole = queued.where(F.col("queue") > 0) if has_more_sources else queued
     places = _shuffled_offsets(
-        queued, "queue", F.col("doc_tokens"), F.struct("doc_id", "ids_hash"), ties=[F.col("row_no")]
+        whole, "queue", F.col("doc_tokens"), F.struct("doc_id", "ids_hash"), ties=[F.col("row_no")]
     )
+    one_turn = F.struct(F.lit(0).cast("long").alias("start"), F.col("doc_tokens").alias("length"), "before")
+    places = places.select("row_no", "queue", F.array(one_turn).alias("turns"))
+    if has_more_sources:
+        rounds = -(-sum(tokens) // (sequence_length * sequences_per_window))
+        interleaved = _interleave_sources(queued.where(F.col("queue") == 0), rounds)
+        places = places.unionByName(interleaved.withColumn("queue", F.lit(0)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -277,8 +338,14 @@ def pack_by_mixture(
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, source string, start long, length long, "
         "doc_tokens long, sequence_id long, offset long, ids binary"
     )
-    placed = tokenised.join(places.select("row_no", "queue", "before").hint("shuffle_hash"), "row_no")
-    return placed.select("doc_id", "source", "doc_tokens", "queue", "before", "ids").mapInArrow(cut, schema)
+    id_bytes = array(id_type).itemsize
+    # Many turns per document would make too large a hash table.
+    return (
+        tokenised.join(places.hint("merge" if has_more_sources else "shuffle_hash"), "row_no")
+        .select("doc_id", "source", "doc_tokens", "queue", "ids", F.inline("turns"))
+        .withColumn("ids", F.substring("ids", F.col("start") * id_bytes + 1, F.col("length") * id_bytes))
+        .mapInArrow(cut, schema)
+    )
 
 
 def assemble_sequences(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH, pad_id: int = 0) -> DataFrame:

@@ -114,6 +114,22 @@ def test_every_window_has_the_target_mixture_until_a_source_runs_dry(spark, no_c
     assert windows[max(windows)]["?"]
 
 
+def test_each_of_hundreds_of_sources_has_its_share_of_every_window(spark):
+    rows = [document(n, prose(n, 100), source=f"site {n % 250}") for n in range(500)]
+    rows += [document(500 + n, prose(n, 3), source=f"tiny {n}") for n in range(50)]
+    rows += [document(550, prose(550, 90), source=None), document(551, None, source=None)]
+    pieces = layout.pack_by_mixture(spark.createDataFrame(rows, DOCUMENT_SCHEMA)).collect()
+    assert_packs_exactly(pieces, rows, 2048)
+    total = sum(piece.length for piece in pieces)
+    by_window = defaultdict(lambda: np.zeros(total // 2048 + 1))
+    for piece in pieces:
+        by_window[piece.source][piece.sequence_id] += piece.length
+    for sizes in by_window.values():
+        due = 2048 * sizes.sum() / total
+        # A source is never ahead or behind by more than the one turn that may lie across the end of a window.
+        assert np.abs(np.cumsum(sizes[:-1] - due)).max() <= due + 2
+
+
 def test_a_tokenizer_that_keeps_white_space_and_sources_that_share_a_queue(spark):
     rows = [document(n, f"  {prose(n, 20)}\n\n{prose(n + 1, 5)} ", source=f"site {n}") for n in range(20)]
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
