@@ -3,6 +3,8 @@
 Everything here is a built-in Spark expression.
 """
 
+import uuid
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,8 +56,8 @@ def _apply_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     return ruled.withColumns({"rule": longest["name"], "rule_verdict": longest["verdict"]}).drop("rules")
 
 
-def _learn_templates(urls: DataFrame, min_support: int, smoothing: float, max_depth: int) -> DataFrame:
-    """Grow each host's tree one path segment at a time, and give every `host` and `shape` its leaf.
+def _learn_templates(urls: DataFrame, min_support: int, smoothing: float) -> DataFrame:
+    """Grow each host's tree from fork to fork until all paths end, and give every `host` and `shape` its leaf.
 
     A segment that fewer than `min_support` URLs share below one node becomes a wildcard. Among the remaining
     siblings, the best-labelled mostly good branch and the best-labelled mostly bad one each absorb those whose
@@ -65,7 +67,7 @@ def _learn_templates(urls: DataFrame, min_support: int, smoothing: float, max_de
     paths = (
         urls.groupBy("host", "shape")
         .agg(F.count("*").alias("urls"), F.count("is_bad").alias("labelled"), F.count_if("is_bad").alias("bad"))
-        .withColumns({"segments": F.split("shape", "/", max_depth + 1), "template": F.lit("")})
+        .withColumns({"segments": F.regexp_extract_all("shape", F.lit("/([^/]*)")), "template": F.lit("")})
         .checkpoint()
     )
     totals = [F.sum(column).alias(column) for column in ("urls", "labelled", "bad")]
@@ -75,11 +77,41 @@ def _learn_templates(urls: DataFrame, min_support: int, smoothing: float, max_de
     is_similar = F.abs(bad / labelled - leader["bad"] / leader["labelled"]) <= SIGNIFICANT_Z * standard_error
     branch = F.when(labelled < min_support, F.col("segment")).when(is_similar, leader["segment"])
 
-    for depth in range(1, paths.agg(F.max(F.size("segments"))).first()[0] or 0):
-        paths = paths.withColumn("segment", F.get("segments", depth))
+    spark, node, finished = urls.sparkSession, ["host", "template"], []
+    scratch = f"{ensure_checkpoint_dir(spark)}/templates-{uuid.uuid4().hex}"
+    while True:
+        # Up to its next fork a node has one child per level, a shared segment or the wildcard, and takes all at once.
+        stretches = (
+            paths.select(*node, "urls", F.posexplode("segments").alias("level", "segment"))
+            .groupBy(*node, "level", "segment")
+            .agg(F.sum("urls").alias("urls"))
+            .groupBy(*node, "level")
+            .agg(F.max("urls").alias("urls"), (F.count("*") > 1).alias("forks"))
+            .where(F.col("urls") >= min_support)
+            .groupBy(*node)
+            .agg(F.min(F.when(F.col("forks"), F.col("level"))).alias("fork"), F.collect_list("level").alias("named"))
+        )
+        fork = F.coalesce("fork", F.size("segments"))
+        passed = F.transform(
+            F.slice("segments", 1, fork),
+            lambda segment, level: F.when(F.array_contains("named", level), segment).otherwise(WILDCARD),
+        )
+        # Unlike a checkpoint, a table resets Spark's size estimate, whose digits would multiply with every join.
+        (
+            broadcast_or_salted_join(paths, stretches, node, spread_by="shape", how="left")
+            .withColumns({"template": F.concat_ws("/", "template", passed), "segment": F.get("segments", fork)})
+            .withColumn("segments", F.slice("segments", fork + 2, F.size("segments")))
+            .drop("fork", "named")
+            .write.parquet(f"{scratch}/{len(finished)}")
+        )
+        paths = spark.read.parquet(f"{scratch}/{len(finished)}")
+        finished.append(paths.where(F.col("segment").isNull()))
+        paths = paths.where(F.col("segment").isNotNull())
+        if paths.isEmpty():
+            break
+
         siblings = (
-            paths.where(F.col("segment").isNotNull())
-            .groupBy("host", "template", "segment")
+            paths.groupBy("host", "template", "segment")
             .agg(*totals)
             .where(F.col("urls") >= min_support)
             .withColumn("is_mostly_bad", 2 * bad > labelled)
@@ -90,14 +122,14 @@ def _learn_templates(urls: DataFrame, min_support: int, smoothing: float, max_de
         branches = broadcast_or_salted_join(siblings, leaders, camp, spread_by="segment").select(
             "host", "template", "segment", branch.otherwise(F.col("segment")).alias("branch")
         )
-        step = F.when(F.col("segment").isNotNull(), F.coalesce("branch", F.lit(WILDCARD)))
         paths = (
             broadcast_or_salted_join(paths, branches, ["host", "template", "segment"], spread_by="shape", how="left")
-            .withColumn("template", F.concat_ws("/", "template", step))
+            .withColumn("template", F.concat_ws("/", "template", F.coalesce("branch", F.lit(WILDCARD))))
             .drop("segment", "branch")
             .checkpoint()
         )
 
+    paths = reduce(DataFrame.unionByName, finished)
     purity = ((bad + smoothing / 2) / (labelled + smoothing)).alias("bad_purity")
     leaves = paths.groupBy("host", "template").agg(*totals).select("host", "template", purity)
     return salted_join(paths.select("host", "shape", "template"), leaves, ["host", "template"], spread_by="shape")
@@ -109,7 +141,6 @@ def judge_urls(
     max_bad_purity: float = 0.8,
     smoothing: float = 4.0,
     min_support: int = 5,
-    max_depth: int = 6,
 ) -> DataFrame:
     """Judge the rows of `page_id`, `url` and `is_bad`, a label that is null for pages nobody has looked at.
 
@@ -117,14 +148,14 @@ def judge_urls(
     `bad_purity`. A rule (`host`, `path`, `verdict`) fits its host and all subdomains if the path starts with its
     own. The longest one wins, and of equally long ones a block. Without a rule, a URL is blocked if its template's
     share of bad labels, drawn towards one half by `smoothing` imaginary labels, reaches `max_bad_purity`. A rule's
-    verdict also serves as the label of the URLs that it fits. Beyond `max_depth`, a path counts as one segment.
+    verdict also serves as the label of the URLs that it fits. Templates cover paths of any depth.
 
     A null URL, or one without `://`, has an empty host and path. A template without labels is allowed. Rules with
     a null are ignored. Repeated rows count repeatedly, ids may be null, other columns are ignored, and an empty
     table gives no rows.
     """
-    if not 0.5 < max_bad_purity <= 1 or smoothing <= 0 or min(min_support, max_depth) < 1:
-        raise ValueError("need 0.5 < max_bad_purity <= 1, and positive smoothing, min_support and max_depth")
+    if not 0.5 < max_bad_purity <= 1 or smoothing <= 0 or min_support < 1:
+        raise ValueError("need 0.5 < max_bad_purity <= 1, and positive smoothing and min_support")
     ensure_checkpoint_dir(pages.sparkSession)
     urls = pages.select("page_id", *split_url(F.col("url")), "is_bad").checkpoint()
     urls = (
@@ -133,7 +164,7 @@ def judge_urls(
         .withColumn("shape", F.regexp_replace("path", VARIABLE_PART, WILDCARD))
         .checkpoint()
     )
-    templates = _learn_templates(urls, min_support, smoothing, max_depth)
+    templates = _learn_templates(urls, min_support, smoothing)
     learned = F.when(F.col("bad_purity") >= max_bad_purity, "block").otherwise("allow")
     return (
         salted_join(urls, templates, ["host", "shape"], spread_by=F.struct("page_id", "path"))

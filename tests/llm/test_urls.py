@@ -72,6 +72,19 @@ def test_templates_generalise_merge_and_smooth(spark, monkeypatch, broadcast_row
     assert judged["d.test/casino/1.html"] == ("allow", "/*/*", 0.5)
 
 
+def test_templates_tell_paths_apart_at_any_depth(spark):
+    # The addresses are made up for the test.
+    cases = [
+        (f"http://{host}{stem}/user{letter}/{leaf}", leaf == "ads", (verdict, f"{stem}/*/{leaf}"))
+        for host, stem in (("a.test", "/a/b/c/d/e"), ("b.test", "/deep" * 500))
+        for letter in "abcdefghijklmnopqrst"
+        for leaf, verdict in (("ads", "block"), ("home", "allow"))
+    ]
+    pages = spark.createDataFrame([(n, url, bad) for n, (url, bad, _) in enumerate(cases)], PAGE_SCHEMA)
+    judged = sorted(urls.judge_urls(pages, spark.createDataFrame([], RULE_SCHEMA)).collect())
+    assert [(row.verdict, row.template) for row in judged] == [expected for *_, expected in cases]
+
+
 def test_tied_and_null_rules_and_an_empty_table(spark):
     listed = [("A.test", "/", "allow"), ("a.test", "/", "block"), ("a.test", "/x", None), (None, "/x", "allow")]
     rules = spark.createDataFrame(listed, RULE_SCHEMA)
