@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +21,7 @@ from kinmer.defaults import HASH_SEED, KMER_LENGTH, NUM_HASHES
 from kinmer.functions.encoding import minhash_signature
 from kinmer.functions.kmers import kmers
 from kinmer.operators.exact import collapse_copies, expand_copies
+from kinmer.operators.ordering import number_rows
 from kinmer.operators.skew import broadcast_or_salted_join
 from kinmer.plans.study import read_proteins
 from kinmer.workspace import ensure_checkpoint_dir, finished_versions, new_run_folder
@@ -44,20 +45,9 @@ def kmer_lists(spark: SparkSession, data_dir: str, k: int = KMER_LENGTH) -> Data
 
 
 def _number_entries(entries: DataFrame, order: list[str], first_index: int = 0) -> tuple[DataFrame, int]:
-    """Add a gapless `kmer_index` in the given order, and count the entries, without sorting in one task.
-
-    After a distributed sort, an entry's index is its place in its partition plus the sizes of all
-    earlier partitions. The checkpoint pins the partition bounds, which Spark draws from a sample.
-    """
-    ensure_checkpoint_dir(entries.sparkSession)
-    position = {"part": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
-    placed = entries.orderBy(*order).withColumns(position).checkpoint()
-    # One row per partition, so the window and the broadcast stay small.
-    parts = placed.groupBy("part").agg(F.count("*").alias("entries"), F.min("serial").alias("first_serial"))
-    entries_before = F.sum("entries").over(Window.orderBy("part")) - F.col("entries")
-    shifts = parts.select("part", (first_index + entries_before - F.col("first_serial")).alias("shift"))
-    index = (F.col("serial") + F.col("shift")).cast("int").alias("kmer_index")
-    return placed.join(F.broadcast(shifts), "part").select(*entries.columns, index), placed.count()
+    """Add a gapless `kmer_index` in the given order, and count the entries."""
+    numbered, count = number_rows(entries, order, "kmer_index", first_index)
+    return numbered.withColumn("kmer_index", F.col("kmer_index").cast("int")), count
 
 
 def build_vocabulary(proteins: DataFrame, k: int = KMER_LENGTH) -> tuple[DataFrame, int]:

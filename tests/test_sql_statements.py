@@ -10,9 +10,8 @@ from tests.brute_force import assert_same_rows
 from tests.tables import COLUMNS, write_tables
 
 JOBS = find_jobs()
-BATCH_JOBS_WITH_SQL = sorted(
-    path.stem for path in Path(kinmer.__file__).parent.glob("*/sql/*.sql") if not path.stem.startswith("stream_")
-)
+STATEMENTS = {path.stem for path in Path(kinmer.__file__).parent.glob("*/sql/*.sql")}
+BATCH_JOBS_WITH_SQL = sorted(job for job in STATEMENTS & JOBS.keys() if not job.startswith("stream_"))
 
 
 @pytest.mark.parametrize("job", BATCH_JOBS_WITH_SQL)
