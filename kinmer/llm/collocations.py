@@ -3,9 +3,9 @@
 Texts are lower-cased from A to Z and cut into *pieces* at `.,;:!?` and line breaks. Words are separated by spaces
 and tabs. A phrase is a run of words within a piece, and everything is counted per language.
 
-Each text is split once, into a block that numbers its own words. A join gives the frequent words their global ids,
-so the vocabulary may be of any size. Phrases are then counted by length in counting quotient filters, which are
-sorted and can therefore be cut into shards and merged without hashing anything again.
+Each text is split once, into a block that numbers its own words. The frequent words then get global ids: by a lookup
+within each block while they are few, and by a join at any size. Phrases are counted by length in counting quotient
+filters, which are sorted and can therefore be cut into shards and merged without hashing anything again.
 """
 
 import math
@@ -15,6 +15,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from kinmer.llm.quotient_filter import CountingQuotientFilter, KeyLayout, add_up, merge, split
 from kinmer.llm.text import bounded_slices
 from kinmer.operators.ordering import number_rows
-from kinmer.operators.skew import broadcast_or_salted_join
+from kinmer.operators.skew import broadcast_or_salted_join, salted_join
 from kinmer.workspace import released_shuffles, scratch_folder
 
 MAX_WORDS = 5
@@ -38,6 +39,8 @@ NORMALISE = bytes.maketrans(
 )
 
 BLOCK_BYTES = 6 << 20
+# Frequent words that take at most this many bytes, ids included, are given to every task.
+VOCABULARY_BYTES = 32 << 20
 # A filter, and a shard of merged ones, holds about this many keys.
 FILTER_KEYS = 1 << 21
 # A filter is cut into at most 2 ** FAN_BITS parts at a time. With more shards than that, merging takes several rounds.
@@ -45,7 +48,8 @@ FAN_BITS = 8
 # The bit vector that screens phrases by their parts has at most 2 ** SCREEN_BITS bits, which is 8 MB.
 SCREEN_BITS = 26
 
-BLOCK_SCHEMA = "block long, code int, lang string, word string, count long, codes binary"
+BLOCK_SCHEMA = "block long, code int, lang string, word string, count long, codes binary, entries binary"
+ID_SCHEMA = "block long, size long, ids binary"
 FILTER_SCHEMA = "shard long, filter binary"
 
 
@@ -87,7 +91,7 @@ def _split_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per block, a row for each distinct word of a language, with its `code` from 1, and a row with all its `codes`.
 
-    A code of 0 stands between two pieces.
+    A code of 0 stands between two pieces. That row also lists the words as `entries`, each followed by its language.
     """
     for number, docs in enumerate(_text_blocks(batches)):
         words, opens_piece, word_counts = _split_words(docs["text"].to_pylist())
@@ -108,24 +112,54 @@ def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 "word": words.dictionary.take(word).cast(pa.string()),
                 "count": np.bincount(codes),
                 "codes": pa.nulls(len(word), pa.binary()),
+                "entries": pa.nulls(len(word), pa.binary()),
             }
         )
         yield rows
         stream = _pack(np.insert(codes + 1, np.flatnonzero(opens_piece), 0))
-        yield pa.RecordBatch.from_pylist([{"block": block, "codes": stream}], rows.schema)
+        listed = pa.record_batch({"entry": pc.binary_join_element_wise(rows["word"], rows["lang"], " ")})
+        whole = {"block": block, "codes": stream, "entries": zstandard.compress(listed.serialize(), 1)}
+        yield pa.RecordBatch.from_pylist([whole], rows.schema)
 
 
-def _translate(block: pa.Table, frequent: pa.Table) -> pa.Table:
+def _translate(block: pa.RecordBatch | pa.Table, frequent_codes: np.ndarray, word_ids: np.ndarray) -> pa.Table:
     """A block as global `ids`. Rare words become 0, and words that are then alone in their piece are left out."""
     codes = _unpack(block["codes"][0])
     table = np.zeros(codes.max() + 1, np.uint32)
-    table[frequent["code"].to_numpy()] = frequent["word_id"].to_numpy()
+    table[frequent_codes] = word_ids
     ids = np.pad(table.take(codes), 1)
     in_phrase = np.pad((ids[1:-1] > 0) & ((ids[:-2] > 0) | (ids[2:] > 0)), 1)
     ids = ids[in_phrase | np.roll(in_phrase, 1)]
     return pa.table({"block": block["block"], "size": [len(ids)], "ids": [_pack(ids)]})
 
 
+def _translate_in_place(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Translate blocks where they are read, with a vocabulary that has been found small enough to broadcast."""
+    frequent = vocabulary.select(F.concat_ws(" ", "word", "lang").alias("entry"), "word_id").toArrow()
+    shared = blocks.sparkSession.sparkContext.broadcast(frequent)
+
+    def translate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+            serialised = pa.py_buffer(zstandard.decompress(block["entries"][0].as_py()))
+            listed = pa.ipc.read_record_batch(serialised, pa.schema({"entry": pa.string()}))
+            places = pc.index_in(shared.value["entry"], listed["entry"])
+            word_ids = shared.value["word_id"].filter(places.is_valid()).to_numpy()
+            yield from _translate(block, places.drop_null().to_numpy() + 1, word_ids).to_batches()
+
+    return blocks.select("block", "codes", "entries").mapInArrow(translate, ID_SCHEMA)
+
+
+def _translate_by_join(blocks: DataFrame, entries: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Bring each block together with the ids of its frequent words. The join has at most one row per entry."""
+
+    def translate(block: pa.Table, frequent: pa.Table) -> pa.Table:
+        return _translate(block, frequent["code"].to_numpy(), frequent["word_id"].to_numpy())
+
+    known = salted_join(entries.select("block", "code", "lang", "word"), vocabulary, ["lang", "word"], "block")
+    by_block = known.select("block", "code", "word_id").groupBy("block")
+    return blocks.select("block", "codes").groupBy("block").cogroup(by_block).applyInArrow(translate, ID_SCHEMA)
+
+
 def _screen(frequent: DataFrame, layout: KeyLayout, count: int) -> np.ndarray:
     """The bit vector of the occupied quotients of some frequent phrases: a filter without its remainders.
 
@@ -230,12 +264,10 @@ def count_phrases(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int =
         vocabulary = vocabulary.checkpoint()
         if size >= 1 << 32:
             raise ValueError(f"{size} frequent words do not fit in 32-bit ids; raise min_count")
-        known = broadcast_or_salted_join(
-            entries.select("block", "code", "lang", "word"), vocabulary, ["lang", "word"], "block", lookup_rows=size
-        )
-        by_block = known.select("block", "code", "word_id").groupBy("block")
-        paired = codes.select("block", "codes").groupBy("block").cogroup(by_block)
-        blocks = paired.applyInArrow(_translate, "block long, size long, ids binary").checkpoint()
+        if (vocabulary.agg(F.sum(F.octet_length(F.concat("word", "lang")) + 13)).first()[0] or 0) <= VOCABULARY_BYTES:
+            blocks = _translate_in_place(codes, vocabulary).checkpoint()
+        else:
+            blocks = _translate_by_join(codes, entries, vocabulary).checkpoint()
 
         shards = max((blocks.agg(F.sum("size")).first()[0] or 0) // FILTER_KEYS, spark.sparkContext.defaultParallelism)
         levels, screen = [], None

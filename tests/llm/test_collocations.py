@@ -88,7 +88,8 @@ def test_collocations_equal_brute_force(spark):
 
 
 def test_many_shards_a_full_screen_and_a_large_vocabulary_change_nothing(spark, monkeypatch):
-    for name, value in {"BLOCK_BYTES": 1, "FILTER_KEYS": 2000, "FAN_BITS": 3, "SCREEN_BITS": 7}.items():
+    limits = {"BLOCK_BYTES": 1, "VOCABULARY_BYTES": 0, "FILTER_KEYS": 2000, "FAN_BITS": 3, "SCREEN_BITS": 7}
+    for name, value in limits.items():
         monkeypatch.setattr(collocations, name, value)
     monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
     docs = spark.createDataFrame(corpus(), DOCUMENT_SCHEMA).repartition(5)
