@@ -4,34 +4,57 @@ White space means space, tab, CR and LF. Text before the first header is ignored
 or repeated, and a sequence keeps every character but white space.
 """
 
-import gzip
-import io
+import codecs
 import logging
 import zlib
-from collections import deque
 from collections.abc import Iterator
 from functools import reduce
 
-import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kinmer.defaults import SIDES, WHITE_SPACE
-from kinmer.workspace import arrow_storage, ensure_checkpoint_dir, new_run_folder, qualified_path
+from kinmer.defaults import BROADCAST_ROWS, SIDES, WHITE_SPACE
+from kinmer.sources.splits import Split
+from kinmer.workspace import (
+    arrow_storage,
+    ensure_checkpoint_dir,
+    matching_paths,
+    new_run_folder,
+    qualified_path,
+    size_setting,
+)
 
 log = logging.getLogger(__name__)
 
 RECORD_BREAK = "\n>"
 LINE_WIDTH = 80
-GZIP_MAGIC = b"\x1f\x8b"
 
-# Files are unpacked into pieces of about this many characters, which are parsed wherever there is room.
+# Files are unpacked into chunks of whole records, of about this many characters.
 CHUNK_CHARACTERS = 1 << 20
+# Files are cut into splits of at least this many bytes, unless `spark.sql.files.maxPartitionBytes` is smaller.
+MIN_SPLIT_BYTES = 4 << 20
+# Text that is this many times a split's size came from gzip that could not be split, and is parsed by other tasks.
+OVERLONG_SPLIT = 6
+BROKEN_INDEX = "blocks do not link up"
 # Lines are put in order in pages of 2**12 line numbers, so that no task sorts a whole file.
 PAGE_BITS = 12
 
+# What a task makes of a split: rows with a chunk of `text`, and then one without, which reports on the whole split.
+DECODED_COLUMNS = {
+    "file_no": pa.int64(),
+    "start": pa.int64(),
+    "records": pa.int64(),
+    "text": pa.string(),
+    "characters": pa.int64(),
+    "rejection": pa.string(),
+    "first_block": pa.int64(),
+    "next_block": pa.int64(),
+    "side": pa.string(),
+    "file_name": pa.string(),
+    "path": pa.string(),
+}
 RECORD_SCHEMA = (
     "side string, file_name string, record_no long, reference_name string, description string, sequence string"
 )
@@ -51,46 +74,124 @@ def _record_fields(record: Column) -> list[Column]:
     return [*_header_fields(header), sequence.alias("sequence")]
 
 
-def _read_text(path: str) -> Iterator[str]:
-    """A file's text in pieces, unpacked if it starts like gzip."""
-    storage, location = arrow_storage(path)
-    with io.BufferedReader(storage.open_input_file(location), 1 << 22) as packed:
-        unpacked = gzip.GzipFile(fileobj=packed) if packed.peek().startswith(GZIP_MAGIC) else packed
-        text = io.TextIOWrapper(unpacked, encoding="utf-8", newline="\n")
-        while piece := text.read(CHUNK_CHARACTERS):
-            yield piece
-
+def _own_chunks(split: Split) -> Iterator[bytearray]:
+    """The split's share of the file in chunks that are cut just before record breaks.
 
-def _rejection(path: str) -> str | None:
-    """Why a file cannot be used, if so. A wrong checksum shows only at the end, so this reads it all."""
+    A record belongs to the split that holds the line feed before its header, which reads on to the record's end.
+    The first split starts with a line feed of its own, and also gets the text before the first header.
+    """
+    record_break, has_begun, was_own = RECORD_BREAK.encode(), split.start == 0, True
+    text = bytearray(b"\n" if has_begun else b"")
+    for piece, is_own in split.pieces():
+        seen = len(text)
+        text += piece
+        foreign_from, was_own = len(text) if is_own else seen - (not was_own), is_own
+        if not has_begun:
+            first = text.find(record_break)
+            has_begun = 0 <= first < foreign_from
+            if not (has_begun or is_own):
+                return
+            del text[: first if has_begun else -1]
+            seen, foreign_from = 1, foreign_from - first
+        if has_begun and (end := text.find(record_break, foreign_from)) >= 0:
+            del text[end:]
+            break
+        if has_begun and len(text) > CHUNK_CHARACTERS:
+            in_record = text.startswith(record_break)
+            cut = text.rfind(record_break, seen - 1 if in_record else 0)
+            if (cut := len(text) - 1 if cut < 0 and not in_record else cut) > 0:
+                yield text[:cut]
+                del text[:cut]
+    if has_begun:
+        yield text
+
+
+def _decode_split(given: dict) -> Iterator[dict]:
+    """The rows of `DECODED_COLUMNS` for one split. A chunk's `records` counts those before it, the report's all."""
+    split, rejection = Split(given["path"], given["start"], given["end"]), given["rejection"]
+    decoder, records, characters = codecs.getincrementaldecoder("utf-8")(), 0, 0
     try:
-        deque(_read_text(path), maxlen=0)
+        for text in () if rejection else map(decoder.decode, _own_chunks(split)):
+            if found := text.count(RECORD_BREAK):
+                yield given | {"records": records, "text": text}
+                records, characters = records + found, characters + len(text)
+        decoder.decode(b"", final=True)
     except UnicodeDecodeError:
-        return "not UTF-8"
+        rejection = "not UTF-8"
     except EOFError:
-        return "truncated gzip"
-    except (gzip.BadGzipFile, zlib.error):
-        return "damaged gzip"
+        rejection = "truncated gzip"
+    except zlib.error:
+        rejection = "damaged gzip"
     except OSError:
-        storage, location = arrow_storage(path)
-        found = storage.get_file_info(location).type
+        storage, location = arrow_storage(split.path)
+        kind = storage.get_file_info(location).type
         # Trouble with a file that is there may pass, so the task fails and is tried again.
-        if found not in (FileType.NotFound, FileType.Directory):
+        if kind not in (FileType.NotFound, FileType.Directory):
             raise
-        return "no such file" if found == FileType.NotFound else "a folder, not a file"
-    return None
-
-
-def _whole_records(pieces: Iterator[str]) -> Iterator[tuple[int, str]]:
-    """Cut a file's text anew, just before record breaks, and count the records that precede each chunk."""
-    pending, records = "\n", 0
-    for piece in pieces:
-        pending += piece
-        if len(pending) > CHUNK_CHARACTERS and (cut := pending.rfind(RECORD_BREAK, -len(piece) - 1)) > 0:
-            yield records, pending[:cut]
-            records += pending.count(RECORD_BREAK, 0, cut)
-            pending = pending[cut:]
-    yield records, pending
+        rejection = "no such file" if kind == FileType.NotFound else "a folder, not a file"
+    blocks = {"first_block": split.first_block, "next_block": split.next_block}
+    yield given | blocks | {"records": records, "characters": characters, "rejection": rejection}
+
+
+def _decode_splits(splits: DataFrame, tasks: int) -> tuple[DataFrame, DataFrame]:
+    """Decode each split once. Returns the checkpointed chunks, and a report per split with its file's `rejection`."""
+    schema = pa.schema(DECODED_COLUMNS)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending, characters = [], 0
+        for row in (row for batch in batches for split in batch.to_pylist() for row in _decode_split(split)):
+            pending.append(row)
+            if (characters := characters + len(row.get("text", row["path"]))) >= CHUNK_CHARACTERS:
+                yield pa.RecordBatch.from_pylist(pending, schema)
+                pending, characters = [], 0
+        yield pa.RecordBatch.from_pylist(pending, schema)
+
+    columns = ", ".join(f"{name} {'long' if kind == pa.int64() else kind}" for name, kind in DECODED_COLUMNS.items())
+    decoded = splits.repartition(tasks).mapInArrow(decode, columns).checkpoint()
+
+    # A file's verdict is the first fault in it. A split that starts at a false block may find faults that are none.
+    in_file = Window.partitionBy("file_no").orderBy("start")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    handed_over = F.last(F.when(F.col("first_block").isNotNull(), F.coalesce("next_block", F.lit(-1))), True)
+    is_unlinked = F.col("first_block") != handed_over.over(earlier)
+    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    reports = (
+        decoded.where(F.col("text").isNull())
+        .drop("text")
+        .withColumn("rejection", F.when(is_unlinked, BROKEN_INDEX).otherwise(F.col("rejection")))
+        .withColumn("records_before", F.coalesce(F.sum("records").over(earlier), F.lit(0)))
+        .withColumn("rejection", F.first("rejection", True).over(whole_file))
+    )
+    chunks = decoded.where(F.col("text").isNotNull()).select("file_no", "start", "records", "text", "side", "file_name")
+    return chunks, reports.checkpoint()
+
+
+def _unpack_splits(splits: DataFrame, tasks: int, split_bytes: int) -> DataFrame:
+    """The result of `unpack_files` for all the splits of some files."""
+    chunks, reports = _decode_splits(splits, tasks)
+    rejection, is_overlong = F.col("rejection"), F.col("characters") > OVERLONG_SPLIT * split_bytes
+    count, overlong, broken = reports.agg(
+        F.count("*"), F.count_if(is_overlong), F.count_if(rejection == BROKEN_INDEX)
+    ).first()
+
+    sound = reports.where(rejection.isNull()).select("file_no", "start", "records_before", "characters")
+    accepted = chunks.join(sound.hint("broadcast" if count <= BROADCAST_ROWS else "shuffle_hash"), ["file_no", "start"])
+    if overlong:
+        spread = accepted.where(is_overlong).repartition(tasks, "file_no", "start", "records")
+        accepted = accepted.where(~is_overlong).unionByName(spread)
+    records_before = (F.col("records_before") + F.col("records")).alias("records_before")
+    no_rejection = F.lit(None).cast("string").alias("rejection")
+    accepted = accepted.select("file_name", no_rejection, records_before, "text", "side")
+
+    files = reports.where(F.col("start") == 0)
+    verdicts = files.where(~rejection.eqNullSafe(BROKEN_INDEX))
+    unpacked = accepted.union(verdicts.select("file_name", "rejection", F.lit(0), F.lit(""), "side"))
+    if not broken:
+        return unpacked
+    # Blocks that were mistaken cost a second reading of their file, in one piece.
+    nothing = {"end": F.lit(None).cast("long"), "rejection": F.lit(None).cast("string")}
+    again = files.where(rejection == BROKEN_INDEX).withColumns(nothing).select(splits.columns)
+    return unpacked.union(_unpack_splits(again, tasks, split_bytes))
 
 
 def list_downloads(spark: SparkSession, download_dir: str) -> DataFrame:
@@ -119,30 +220,33 @@ def list_downloads(spark: SparkSession, download_dir: str) -> DataFrame:
 
 
 def unpack_files(files: DataFrame) -> DataFrame:
-    """Decompress files, given by `side`, `file_name`, `path` and `rejection`, into checkpointed chunks of records.
+    """Decode files, given by `side`, `file_name`, `path`, `rejection` and perhaps `size`, into chunks of records.
 
-    Every file gives at least one chunk. One that is missing, damaged or rejected beforehand gives just one, with
-    its `rejection` and no text. Only decompression is bound to a file's task, and needs little memory, so one huge
-    file does not hold up the parsing.
+    Plain and BGZF files are cut into splits of at most `spark.sql.files.maxPartitionBytes`, which different tasks
+    decode, each once. Other gzip is unpacked by one task, in little memory, and parsed by many. The splits' reports
+    then give each file its verdict and each chunk the number of `records_before` it. Every file gives a chunk with an
+    empty `text` and its `rejection`, if any. A file that is missing, damaged anywhere or rejected beforehand gives no
+    other. The result rests on checkpoints, so it may be used several times.
     """
-    ensure_checkpoint_dir(files.sparkSession)
-    columns = {"file_name": pa.string(), "rejection": pa.string(), "records_before": pa.int64(), "text": pa.string()}
-    schema = pa.schema(columns | {"side": pa.string()})
+    spark = files.sparkSession
+    ensure_checkpoint_dir(spark)
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for side, name, path, given_rejection in zip(*batch.to_pydict().values()):
-                rejection = given_rejection or _rejection(path)
-                for records_before, text in [(0, "")] if rejection else _whole_records(_read_text(path)):
-                    yield pa.record_batch([[name], [rejection], [records_before], [text], [side]], schema=schema)
+    @F.arrow_udf("long")
+    def stored_size(paths: pa.Array) -> pa.Array:
+        places = map(arrow_storage, paths.to_pylist())
+        return pa.array([storage.get_file_info(location).size or 0 for storage, location in places], pa.int64())
 
-    return (
-        files.select("side", "file_name", "path", "rejection")
-        .repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")), "file_name")
-        .mapInArrow(unpack, "file_name string, rejection string, records_before long, text string, side string")
-        .hint("rebalance", "file_name", "records_before")
-        .checkpoint()
-    )
+    size = F.when(F.col("rejection").isNull(), F.col("size") if "size" in files.columns else stored_size("path"))
+    numbers = {"file_no": F.monotonically_increasing_id(), "size": F.coalesce(size, F.lit(0))}
+    files = files.withColumns(numbers).select("file_no", "side", "file_name", "path", "rejection", "size").checkpoint()
+    total, cores = files.agg(F.sum("size")).first()[0] or 0, spark.sparkContext.defaultParallelism
+    max_bytes = size_setting(spark, "spark.sql.files.maxPartitionBytes")
+    split_bytes = min(max(total // cores + 1, MIN_SPLIT_BYTES), max_bytes)
+
+    start = F.explode(F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(split_bytes)))
+    end = F.when(F.col("start") + split_bytes < F.col("size"), F.col("start") + split_bytes)
+    splits = files.withColumn("start", start).withColumn("end", end).drop("size")
+    return _unpack_splits(splits, max(total // split_bytes + 1, cores), split_bytes)
 
 
 def unpack_downloads(downloads: DataFrame, sides: tuple[str, ...] = ()) -> DataFrame:
@@ -191,25 +295,24 @@ def fasta_to_parquet(spark: SparkSession, download_dir: str, output_dir: str, si
 
 
 def read_fasta(spark: SparkSession, path: str) -> DataFrame:
-    """Read sound FASTA files of any size as `reference_name`, `description` and `sequence`.
+    """Read sound FASTA files of any size, plain or gzipped, as `reference_name`, `description` and `sequence`.
 
-    Plain files are split across tasks at record boundaries, and `.gz` files are unpacked on the way.
-    For downloads that may be damaged, use `fasta_to_parquet`.
+    The path names a file or a folder, or is a pattern for them. Every file is read, whatever its name, except the
+    `.crc` checksums that Hadoop leaves in folders. One that is damaged is an error that names it. For downloads that
+    may be damaged, use `fasta_to_parquet`.
     """
-
-    @F.arrow_udf("boolean")
-    def opens_split(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        previous = None
-        for splits in map(np.asarray, batches):
-            yield pa.array(np.append(splits[0] != previous, splits[1:] != splits[:-1]))
-            previous = splits[-1]
-
-    split = F.xxhash64("_metadata.file_path", "_metadata.file_block_start")
-    opens_file = opens_split.asNondeterministic()(split) & (F.col("_metadata.file_block_start") == 0)
-    pieces = spark.read.text(path, lineSep=RECORD_BREAK, recursiveFileLookup=True).withColumn("opens_file", opens_file)
-    # The line break takes the `>` off every piece but a file's first, which is a record only if it has one.
-    records = pieces.where(~F.col("opens_file") | F.col("value").startswith(">"))
-    return records.select(*_record_fields(F.substr("value", F.col("opens_file").cast("int") + 1)))
+    named_files, folders = matching_paths(spark, path)
+    if not (named_files or folders):
+        raise FileNotFoundError(f"nothing matches {path}")
+    files = spark.createDataFrame(list(named_files.items()), "path string, size long")
+    for folder in folders:
+        listed = list_downloads(spark, folder).where(~F.col("file_name").rlike(r"(^|/)\.[^/]*\.crc$"))
+        files = files.unionByName(listed.drop("file_name"))
+    nothing = F.lit(None).cast("string")
+    chunks = unpack_files(files.withColumns({"file_name": F.col("path"), "side": nothing, "rejection": nothing}))
+    if rejected := chunks.where(F.col("rejection").isNotNull()).orderBy("file_name").first():
+        raise ValueError(f"cannot read {rejected.file_name}: {rejected.rejection}")
+    return parse_records(chunks).select("reference_name", "description", "sequence")
 
 
 def convert_fasta_files(spark: SparkSession, left_path: str, right_path: str, data_dir: str) -> None:

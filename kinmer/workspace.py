@@ -88,6 +88,20 @@ def qualified_path(spark: SparkSession, folder: str) -> str:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString().rstrip("/")
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> tuple[dict[str, int], list[str]]:
+    """The qualified files, with their sizes, and the folders that a path or a pattern names. None counts as hidden."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    storage = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = [storage.getFileStatus(path)] if storage.exists(path) else storage.globStatus(path) or []
+    files = {entry.getPath().toString(): entry.getLen() for entry in found if entry.isFile()}
+    return files, [entry.getPath().toString() for entry in found if entry.isDirectory()]
+
+
+def size_setting(spark: SparkSession, name: str) -> int:
+    """A Spark setting such as `128m` in bytes."""
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(name))
+
+
 def arrow_storage(path: str) -> tuple[FileSystem, str]:
     """PyArrow's file system and location for a qualified path, by which tasks reach files without Spark's readers.
 
