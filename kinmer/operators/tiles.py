@@ -13,6 +13,7 @@ Queries carry `sequence`, `low` and `high`; targets carry `id`, `sequence` and `
 
 import math
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -35,6 +36,10 @@ SMALL_BUCKET_WEIGHT = 200_000
 MAX_TASKS = 100_000
 PAIRS_PER_BATCH = 20_000
 
+# Inside a tile, at least this many queries share one slicing of the index, which is at most so much too wide.
+GROUP_QUERIES = 100
+GROUP_SLACK = 1.25
+
 # Keys within 1% of each other form a class, so all 64-bit keys fall into fewer than 4,400 classes.
 CLASSES_PER_LOG_UNIT = 100
 
@@ -42,11 +47,21 @@ TILE_KEY = ("task", "tile")
 SEARCH_COLUMNS = ("sequence", "low", "high", "key", "bucket", "signature")
 
 
-def _key_class(key: str) -> Column:
+def key_class(key: str) -> Column:
     return F.floor(F.log1p(F.greatest(key, F.lit(0))) * CLASSES_PER_LOG_UNIT)
 
 
-def _lay_out_classes(classes: pd.DataFrame, query_block: int) -> pd.DataFrame:
+def row_weight() -> Column:
+    return (F.length("sequence") + ROW_WEIGHT).alias("weight")
+
+
+def classify_queries(queries: DataFrame) -> DataFrame:
+    """Each `query` that can have partners, with its `weight`, and their classes: from `key_class` up to `reach`."""
+    classes = key_class("low").alias("key_class"), key_class("high").alias("reach")
+    return queries.where(F.col("low") <= F.col("high")).select(F.struct("*").alias("query"), row_weight(), *classes)
+
+
+def lay_out_classes(classes: pd.DataFrame, query_block: int, target_block: int) -> pd.DataFrame:
     """Line up each side's classes by key, and find the blocks of the other side that a class must meet.
 
     A class takes up the stretch from `start` to `end` of a line as long as its side's total weight, and
@@ -73,7 +88,7 @@ def _lay_out_classes(classes: pd.DataFrame, query_block: int) -> pd.DataFrame:
     )
     layout = pd.concat([queries, targets], ignore_index=True)
     layout = layout[(layout.start < layout.end) & (layout.meets_from <= layout.meets_to)]
-    other_block = np.where(layout.is_query, BLOCK_WEIGHT, query_block)
+    other_block = np.where(layout.is_query, target_block, query_block)
     return layout.assign(meets_from=layout.meets_from // other_block, meets_to=layout.meets_to // other_block)
 
 
@@ -83,12 +98,8 @@ def range_tiles(queries: DataFrame, targets: DataFrame) -> DataFrame:
     Both inputs are read twice, first for a histogram of their keys, so checkpoint any that is costly.
     """
     spark = queries.sparkSession
-    weight = (F.length("sequence") + ROW_WEIGHT).alias("weight")
-    query_rows = queries.where(F.col("low") <= F.col("high")).select(
-        F.struct("*").alias("query"), weight, _key_class("low").alias("key_class"), _key_class("high").alias("reach")
-    )
-    target_rows = targets.select(F.struct("*").alias("target"), weight, _key_class("key").alias("key_class"))
-    rows = query_rows.withColumn("is_query", F.lit(True)).unionByName(
+    target_rows = targets.select(F.struct("*").alias("target"), row_weight(), key_class("key").alias("key_class"))
+    rows = classify_queries(queries).withColumn("is_query", F.lit(True)).unionByName(
         target_rows.withColumn("is_query", F.lit(False)), allowMissingColumns=True
     )
 
@@ -108,7 +119,8 @@ def range_tiles(queries: DataFrame, targets: DataFrame) -> DataFrame:
     query_blocks = min(waves * cores, query_weight // MIN_BLOCK_WEIGHT + 1)
     query_block = query_weight // query_blocks + 1
     tasks = min(query_blocks * (target_weight // BLOCK_WEIGHT + 1), MAX_TASKS)
-    layout = spark.createDataFrame(pa.Table.from_pandas(_lay_out_classes(classes, query_block), preserve_index=False))
+    layout = lay_out_classes(classes, query_block, BLOCK_WEIGHT)
+    layout = spark.createDataFrame(pa.Table.from_pandas(layout, preserve_index=False))
 
     # A row falls somewhere in its class's stretch, and is copied to every tile that its class takes part in.
     position = F.col("start") + F.pmod(F.xxhash64("query", "target"), F.col("end") - F.col("start"))
@@ -134,7 +146,7 @@ def bucket_tiles(queries: DataFrame, targets: DataFrame) -> DataFrame:
     """
     spark = queries.sparkSession
     ensure_checkpoint_dir(spark)
-    weight = F.length("sequence") + ROW_WEIGHT
+    weight = row_weight()
     rows = queries.select("bucket", F.struct("*").alias("query"), weight.alias("query_weight")).unionByName(
         targets.select("bucket", F.struct("*").alias("target"), weight.alias("target_weight")),
         allowMissingColumns=True,
@@ -179,9 +191,11 @@ def bucket_tiles(queries: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 class _KmerIndex:
-    """Tells how many of a query's k-mers each target of a tile holds.
+    """Tells how many of a query's k-mers each target holds, within a range of the targets of a tile.
 
     A rare k-mer keeps the list of its holders. A common one keeps a byte per target, which adds up faster.
+    Targets are numbered in order of their keys, so a query's partners are one slice of each list and row of bytes,
+    and the other targets cost it nothing.
     """
 
     # A k-mer is common if more than this share of the targets hold it.
@@ -189,52 +203,57 @@ class _KmerIndex:
     # The prefix filter probes until an unrelated target should have this many misses too many.
     SPARE_MISSES = 6
 
-    def __init__(self, codes: np.ndarray, sizes: np.ndarray, asked: np.ndarray):
-        """Index the targets' `codes` and set `sizes` for queries that together hold the codes `asked`."""
+    def __init__(self, codes: np.ndarray, sizes: np.ndarray, code_count: int):
+        """Index the targets' `codes`, which lie below `code_count`, and their set `sizes`."""
         self.sizes = sizes
         self.sets = np.split(codes, np.cumsum(sizes)[:-1])
-        holders = np.bincount(codes, minlength=asked.max(initial=0) + 1)
-        self.marked = np.zeros(len(holders), dtype=bool)
+        self.holders = holders = np.bincount(codes, minlength=code_count)
+        self.marked = np.zeros(code_count, dtype=bool)
         # A cautious guess at the chance that an unrelated target lacks the k-mer.
         self.miss_chance = np.maximum(1 - 2 * holders / len(sizes), 0)
 
         # Codes ascend with frequency. An entry has the code in its high half and the target in its low half.
-        self.first_common = len(holders) - np.count_nonzero(holders > self.COMMON_SHARE * len(sizes))
+        self.first_common = code_count - np.count_nonzero(holders > self.COMMON_SHARE * len(sizes))
         entries = np.sort(codes << 32 | np.repeat(np.arange(len(sizes)), sizes))
-        rare, common = np.split(entries, [holders[: self.first_common].sum()])
-        self.matrix = np.zeros((len(holders) - self.first_common, len(sizes)), dtype=np.uint8)
+        self.rare, common = np.split(entries, [holders[: self.first_common].sum()])
+        self.matrix = np.zeros((code_count - self.first_common, len(sizes)), dtype=np.uint8)
         self.matrix[(common >> 32) - self.first_common, common & 0xFFFFFFFF] = 1
 
         # The lists are kept as bytes, which Python joins much faster than NumPy concatenates small arrays.
         self.row_type = np.min_scalar_type(len(sizes))
-        packed = rare.astype(self.row_type).tobytes()
-        offsets = np.append(0, np.cumsum(holders)) * self.row_type.itemsize
-        wanted = np.flatnonzero((np.bincount(asked, minlength=len(holders)) * holders)[: self.first_common])
-        spans = zip(offsets[wanted].tolist(), offsets[wanted + 1].tolist())
+        self.packed = self.rare.astype(self.row_type).tobytes()
         self.lists = np.empty(self.first_common, dtype=object)
         self.lists.fill(b"")
-        self.lists[wanted] = np.fromiter((packed[start:end] for start, end in spans), dtype=object)
 
-    def _count_everywhere(self, codes: np.ndarray) -> np.ndarray:
+    def slice_lists(self, asked: np.ndarray, first: int, end: int) -> None:
+        """Get ready for queries that together hold the codes `asked` and have partners from `first` up to `end`."""
+        self.marked[asked] = True
+        wanted = np.flatnonzero(self.marked[: self.first_common] & (self.holders[: self.first_common] > 0))
+        self.marked[asked] = False
+        starts, ends = (self.rare.searchsorted(wanted << 32 | row) * self.row_type.itemsize for row in (first, end))
+        spans = zip(starts.tolist(), ends.tolist())
+        self.lists[wanted] = np.fromiter((self.packed[start:stop] for start, stop in spans), dtype=object)
+
+    def _count_between(self, codes: np.ndarray, first: int, end: int) -> np.ndarray:
         rare = codes.searchsorted(self.first_common)
         holders = np.frombuffer(b"".join(self.lists[codes[:rare]].tolist()), dtype=self.row_type)
-        shared = np.bincount(holders, minlength=len(self.sizes))
+        shared = np.bincount(holders, minlength=end)[first:end]
         # A byte counts up to 255.
         for start in range(rare, len(codes), 255):
-            shared += self.matrix[codes[start : start + 255] - self.first_common].sum(axis=0, dtype=np.uint8)
+            shared += self.matrix[codes[start : start + 255] - self.first_common, first:end].sum(axis=0, dtype=np.uint8)
         return shared
 
     def _count_in(self, codes: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        if len(rows) > self.COMMON_SHARE * len(self.sizes):
-            return self._count_everywhere(codes)[rows]
+        if len(rows) > max(self.COMMON_SHARE * (rows[-1] - rows[0]), 8):
+            return self._count_between(codes, rows[0], rows[-1] + 1)[rows - rows[0]]
         self.marked[codes] = True
         held = self.marked[np.concatenate([self.sets[row] for row in rows.tolist()])]
         self.marked[codes] = False
         sizes = self.sizes[rows]
         return np.add.reduceat(held, sizes.cumsum() - sizes, dtype=np.int64)
 
-    def look_up(self, codes: np.ndarray, allowed: np.ndarray, needed: int) -> tuple[np.ndarray, np.ndarray]:
-        """The `allowed` targets that hold at least `needed` of the k-mers, and how many they hold.
+    def look_up(self, codes: np.ndarray, first: int, end: int, needed: int) -> tuple[np.ndarray, np.ndarray]:
+        """The targets from `first` up to `end` that may hold `needed` of the k-mers, and how many they hold.
 
         This is a prefix filter: a target that lacks too many of the rarest k-mers cannot make up for it,
         so the commoner ones are counted only for the few targets that remain.
@@ -242,11 +261,34 @@ class _KmerIndex:
         probes = len(codes)
         if needed > self.SPARE_MISSES:
             probes = self.miss_chance[codes].cumsum().searchsorted(len(codes) - needed + self.SPARE_MISSES)
-        shared = self._count_everywhere(codes[:probes])
-        rows = np.flatnonzero(allowed & (shared >= needed - len(codes[probes:])))
-        if probes < len(codes) and len(rows):
-            return rows, shared[rows] + self._count_in(codes[probes:], rows)
-        return rows, shared[rows]
+        shared = self._count_between(codes[:probes], first, end)
+        if not needed:
+            return np.arange(first, end), shared
+        found = np.flatnonzero(shared >= needed - len(codes[probes:]))
+        if probes < len(codes) and len(found):
+            return first + found, shared[found] + self._count_in(codes[probes:], first + found)
+        return first + found, shared[found]
+
+
+def _query_groups(firsts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[list[int], int, int]]:
+    """Group the queries that have partners, given each one's range of targets, and yield a range that covers a group.
+
+    Slicing the lists has its own cost, so a group takes on queries until it is large and its range has grown wide.
+    """
+    group, group_first, group_end, narrowest = [], 0, 0, 0
+    order = np.lexsort((ends, firsts))
+    for row, first, end in zip(order.tolist(), firsts[order].tolist(), ends[order].tolist()):
+        if first >= end:
+            continue
+        if len(group) >= GROUP_QUERIES and max(end, group_end) - group_first > GROUP_SLACK * narrowest:
+            yield group, group_first, group_end
+            group = []
+        if not group:
+            group_first, group_end, narrowest = first, end, end - first
+        group.append(row)
+        group_end, narrowest = max(group_end, end), min(narrowest, end - first)
+    if group:
+        yield group, group_first, group_end
 
 
 class Tile:
@@ -259,26 +301,37 @@ class Tile:
     def overlaps(
         self, k: int, min_share: np.ndarray | float = 0.0, count_repeats: bool = False
     ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """For each query with partners: its row, their rows, and the sizes of intersection and union.
+        """For each query with partners: its row, their ascending rows, and the sizes of intersection and union.
 
         An empty union is given as 1, so `shared / union` is always the similarity. Partners that hold
         less than `min_share` of the query's k-mers may be left out, which makes the lookup much faster.
         """
         if not len(self.queries) or not len(self.targets):
             return
-        texts = self.targets["sequence"].to_pylist() + self.queries["sequence"].to_pylist()
+        keys = self.targets["key"].to_numpy()
+        by_key = np.argsort(keys, kind="stable")
+        firsts = keys[by_key].searchsorted(self.queries["low"].to_numpy())
+        ends = keys[by_key].searchsorted(self.queries["high"].to_numpy(), side="right")
+
+        texts = self.targets["sequence"].take(by_key).to_pylist() + self.queries["sequence"].to_pylist()
         codes, sizes = kmer_sets(texts, k, count_repeats)
         target_sizes, query_sizes = np.split(sizes, [len(self.targets)])
         target_codes, query_codes = np.split(codes, [target_sizes.sum()])
-        index = _KmerIndex(target_codes, target_sizes, query_codes)
-
-        keys, lows, highs = self.targets["key"].to_numpy(), self.queries["low"], self.queries["high"]
-        limits = zip(lows.to_pylist(), highs.to_pylist(), (min_share * query_sizes).astype(int).tolist())
+        index = _KmerIndex(target_codes, target_sizes, codes.max(initial=0) + 1)
         query_sets = np.split(query_codes, np.cumsum(query_sizes)[:-1])
-        for row, (query_set, (low, high, needed)) in enumerate(zip(query_sets, limits)):
-            partners, shared = index.look_up(query_set, (keys >= low) & (keys <= high), needed)
-            if len(partners):
-                yield row, partners, shared, np.maximum(target_sizes[partners] - shared + len(query_set), 1)
+        limits = list(zip(firsts.tolist(), ends.tolist(), (min_share * query_sizes).astype(int).tolist()))
+
+        # Queries with the same range follow each other, so the order of a whole range's ids is worked out once.
+        order_of_range = lru_cache(maxsize=1)(lambda first, end: by_key[first:end].argsort())
+        for group, *group_range in _query_groups(firsts, ends):
+            index.slice_lists(np.concatenate([query_sets[row] for row in group]), *group_range)
+            for row in group:
+                first, end, needed = limits[row]
+                found, shared = index.look_up(query_sets[row], first, end, needed)
+                if len(found):
+                    by_id = order_of_range(first, end) if len(found) == end - first else by_key[found].argsort()
+                    found, shared = found[by_id], shared[by_id]
+                    yield row, by_key[found], shared, np.maximum(target_sizes[found] - shared + query_sizes[row], 1)
 
 
 Pick = Callable[[Tile], Iterator[tuple]]

@@ -27,6 +27,28 @@ def meetings(tiled) -> list[tuple]:
     return [(query, target) for *_, queries, targets in sides for query in queries for target in targets]
 
 
+@settings(database=None, deadline=None, max_examples=40)
+@given(st.integers(), st.sampled_from([0, 0.5]), st.sampled_from([1, 4, 100]))
+def test_each_query_is_counted_against_its_own_slice_of_the_targets(seed, min_share, group_queries):
+    rng = random.Random(seed)
+    ancestors = [random_protein(rng, 60) for _ in range(30)]
+    targets = [(rng.randrange(-20, 20), mutate(rng, rng.choice(ancestors), 3)) for _ in range(150)]
+    queries = [(low := rng.randrange(-25, 25), low + rng.randrange(-1, 9), ancestor) for ancestor in ancestors]
+    rows = [{"query": {"sequence": text, "low": low, "high": high}, "target": None} for low, high, text in queries]
+    rows += [{"target": {"id": at, "sequence": text, "key": key}} for at, (key, text) in enumerate(targets)]
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(tiles, "GROUP_QUERIES", group_queries)
+        overlaps = tiles.Tile(pa.Table.from_pylist(rows)).overlaps(3, min_share)
+        found = {row: list(zip(partners.tolist(), shared.tolist())) for row, partners, shared, _ in overlaps}
+    for row, (low, high, text) in enumerate(queries):
+        own = set(kmer_list(text))
+        partners = {at: set(kmer_list(other)) for at, (key, other) in enumerate(targets) if low <= key <= high}
+        in_range = [(at, len(own & other)) for at, other in partners.items()]
+        listed = found.get(row, [])
+        assert listed == [pair for pair in in_range if pair in listed or pair[1] >= min_share * len(own)]
+
+
 @settings(database=None, deadline=None, max_examples=60)
 @given(st.integers(), st.integers(1, 6), st.sampled_from([0, 0.3, 0.8, 1]), st.sampled_from([1, 30, 300]))
 def test_tile_finds_every_partner_that_holds_enough_kmers(seed, k, min_share, target_count):
