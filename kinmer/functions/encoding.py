@@ -4,6 +4,9 @@ These functions run inside tasks, on one Arrow batch at a time. The values of al
 to end in one flat array, beside an array that says how many belong to each. Null counts as empty.
 """
 
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,9 +18,18 @@ from kinmer.functions.kmers import check_kmer_length
 
 # Sequences handled at a time: few enough for the working arrays to stay in the CPU cache.
 SLICE_ROWS = 128
+# For work whose result per slice is a set of k-mers, which repeats less in a larger slice.
+SLICE_BYTES = 1 << 19
+
 
+def text_slices(sequences: pa.Array) -> Iterator[list[str | None]]:
+    """The sequences in order, in runs of about `SLICE_BYTES`."""
+    ends = np.cumsum(pc.binary_length(sequences).fill_null(0).to_numpy(), dtype=np.int64)
+    cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1
+    return (sequences[start:stop].to_pylist() for start, stop in pairwise([0, *cuts.tolist(), len(sequences)]))
 
-def _windows(texts: list[str | None], k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+
+def code_points(texts: list[str | None], k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The code points (padded by k - 1), a mask of those that start a k-mer, and each text's k-mer count."""
     lengths = np.array([len(text or "") for text in texts], dtype=np.int64)
     points = np.frombuffer(("".join(filter(None, texts)) + " " * (k - 1)).encode("utf-32-le"), dtype="<u4")
@@ -32,7 +44,7 @@ def _renumber(values: np.ndarray) -> np.ndarray:
 
 def kmer_codes(texts: list[str | None], k: int) -> tuple[np.ndarray, np.ndarray]:
     """Small integers in order of position that are equal exactly for equal k-mers, and their counts."""
-    points, starts_kmer, counts = _windows(texts, k)
+    points, starts_kmer, counts = code_points(texts, k)
     alphabet = np.cumsum(np.bincount(points, minlength=1) > 0)
     radix = max(int(alphabet[-1]), 1)
     letters = (alphabet - 1).astype(np.min_scalar_type(radix)).take(points)
@@ -109,6 +121,38 @@ def kmer_overlap(left: Column | str, right: Column | str, k: int = KMER_LENGTH)
     return overlap.asNondeterministic()(left, right)
 
 
+class PackedVocabulary:
+    """A vocabulary as one sorted array of fixed-width k-mers, small enough to give to every task."""
+
+    def __init__(self, entries: list[str], indices: np.ndarray, k: int):
+        spellings = np.frombuffer("".join(entries).encode("utf-32-le"), dtype=f"<U{k}")
+        order = spellings.argsort()
+        self.k, self.spellings, self.indices = k, spellings[order], indices[order].astype(np.int64)
+
+    def look_up(self, texts: list[str | None]) -> tuple[pa.Array, np.ndarray]:
+        """For each text, the ascending indices of its distinct k-mers, and how many more the vocabulary lacks."""
+        codes, counts = kmer_codes(texts, self.k)
+        points, starts_kmer, _ = code_points(texts, self.k)
+        # Each distinct k-mer is spelled and searched once, at any of its places.
+        places = np.full(codes.max(initial=0) + 1, -1)
+        places[codes] = np.flatnonzero(starts_kmer)
+        present = np.flatnonzero(places >= 0)
+        spelled = points[places[present, None] + np.arange(self.k)].view(f"<U{self.k}").ravel()
+        slots = self.spellings.searchsorted(spelled)
+        known = np.flatnonzero(slots < len(self.spellings))
+        known = known[self.spellings[slots[known]] == spelled[known]]
+
+        # Unknown k-mers keep their codes, above all indices. A key has its text's number in the high half.
+        values = np.arange(len(places)) | 1 << 31
+        values[present[known]] = self.indices[slots[known]]
+        keys = np.sort(np.repeat(np.arange(len(texts)) << 32, counts) | values.take(codes))
+        keys = keys[np.append(True, keys[1:] != keys[:-1])[: len(keys)]]
+        is_unknown = keys & 1 << 31 != 0
+        found, unknown_counts = keys[~is_unknown], np.bincount(keys[is_unknown] >> 32, minlength=len(texts))
+        offsets = found.searchsorted(np.arange(len(texts) + 1) << 32).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, found.astype(np.int32)), unknown_counts.astype(np.int32)
+
+
 def _scramble(values: np.ndarray) -> np.ndarray:
     """Map unsigned 64-bit integers to pseudo-random ones, with the constants of SplitMix64."""
     values = values + 0x9E3779B97F4A7C15
@@ -117,16 +161,30 @@ def _scramble(values: np.ndarray) -> np.ndarray:
     return values ^ values >> 31
 
 
-def _hash_kmers(texts: list[str | None], k: int) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes in order of position that depend on the k-mer alone, and each text's k-mer count."""
-    points, starts_kmer, counts = _windows(texts, k)
+def _hash_seeds(texts: list[str | None], offsets: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+    """In order of position, 64-bit hashes of the letters at these ascending offsets, and how many each text has."""
+    points, starts_kmer, counts = code_points(texts, offsets[-1] + 1)
     letters, hashes = _scramble(points.astype(np.uint64)), np.zeros(len(starts_kmer), dtype=np.uint64)
-    for shift in range(k):
+    for shift in offsets:
         hashes *= 0x9E3779B97F4A7C15
         hashes += letters[shift : shift + len(hashes)]
     return _scramble(hashes[starts_kmer]).view(np.int64), counts
 
 
+def _hash_keys(count: int, seed: int) -> np.ndarray:
+    origin = _scramble(np.array([seed % (1 << 64)], dtype=np.uint64))
+    return _scramble(origin + np.arange(count, dtype=np.uint64)).view(np.int64) | 1
+
+
+def min_hashes(texts: list[str | None], offsets: Sequence[int], count: int, seed: int) -> np.ndarray:
+    """A row of `count` MinHash values for each text that is long enough to have letters at all the offsets."""
+    hashes, counts = _hash_seeds(texts, offsets)
+    hashes, starts = hashes.astype(np.int32) | 1, (np.cumsum(counts) - counts)[counts > 0]
+    # Each hash function multiplies by its own odd number, which permutes the odd 32-bit integers.
+    factors = _hash_keys(count, seed).astype(np.int32)
+    return np.column_stack([np.minimum.reduceat(hashes * factor, starts) for factor in factors]).astype(np.int64)
+
+
 def kmer_hashes(sequence: Column | str, k: int = KMER_LENGTH) -> Column:
     """A 64-bit hash of every k-mer, for sketches, which would only hash the strings anyway."""
     check_kmer_length(k)
@@ -134,7 +192,7 @@ def kmer_hashes(sequence: Column | str, k: int = KMER_LENGTH) -> Column:
     @F.arrow_udf("array<bigint>")
     def hashes(sequences: pa.Array) -> pa.Array:
         texts = sequences.to_pylist()
-        parts = [_hash_kmers(texts[start : start + SLICE_ROWS], k) for start in range(0, len(texts), SLICE_ROWS)]
+        parts = [_hash_seeds(texts[at : at + SLICE_ROWS], range(k)) for at in range(0, len(texts), SLICE_ROWS)]
         values, counts = map(np.concatenate, zip(*parts))
         return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), values)
 
@@ -154,18 +212,11 @@ def minhash_signature(
     check_kmer_length(k)
     if num_hashes < 1:
         raise ValueError(f"the number of hashes must be at least 1, got {num_hashes}")
-    origin = _scramble(np.array([seed % (1 << 64)], dtype=np.uint64))
-    keys = _scramble(origin + np.arange(num_hashes * width, dtype=np.uint64)).view(np.int64) | 1
-    # Each hash function multiplies by its own odd number, which permutes the odd 32-bit integers.
-    factors = keys.astype(np.int32)
-    band_weights = np.append(1, keys[1:width])
+    band_weights = np.append(1, _hash_keys(width, seed)[1:])
 
     def sign(texts: list[str | None]) -> pa.Array:
-        hashes, counts = _hash_kmers(texts, k)
-        hashes = hashes.astype(np.int32) | 1
-        starts = (np.cumsum(counts) - counts)[counts > 0]
-        minima = np.column_stack([np.minimum.reduceat(hashes * factor, starts) for factor in factors])
-        offsets = pa.array(np.append(0, np.cumsum(counts > 0)) * num_hashes, pa.int32())
+        minima = min_hashes(texts, range(k), num_hashes * width, seed)
+        offsets = pa.array(np.cumsum([0, *(len(text or "") >= k for text in texts)]) * num_hashes, pa.int32())
         return pa.ListArray.from_arrays(offsets, minima.reshape(-1, width) @ band_weights)
 
     @F.arrow_udf("array<bigint>")

@@ -21,3 +21,19 @@ def number_rows(rows: DataFrame, order: list[str], name: str, first: int = 0) ->
     shifts = parts.select("part", (first + rows_before - F.col("first_serial")).alias("shift"))
     number = (F.col("serial") + F.col("shift")).alias(name)
     return placed.join(F.broadcast(shifts), "part").select(*rows.columns, number), placed.count()
+
+
+def first_rows(rows: DataFrame, order: list[str], count: int) -> DataFrame:
+    """The first `count` rows in the given order, checkpointed and still spread over ranges of that order.
+
+    `orderBy` with `limit` would gather them all in one task. Here only the size of each range goes to the driver,
+    which tells the range and the place in it at which the selection ends.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    position = F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("serial")
+    placed = rows.orderBy(*order).select(F.struct("*").alias("row"), *position).checkpoint()
+    for _, first_serial, size in sorted(placed.groupBy("part").agg(F.min("serial"), F.count("*")).collect()):
+        if count < size:
+            return placed.where(F.col("serial") < first_serial + count).select("row.*")
+        count -= size
+    return placed.select("row.*")

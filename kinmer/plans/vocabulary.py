@@ -1,7 +1,7 @@
 """K-mer lists, vocabularies, sparse vectors, counts and the inverted index.
 
 A k-mer is any overlapping substring of length k, taken as written. A vocabulary is a table of `kmer`
-and `kmer_index`; it is never collected, so k may be large.
+and `kmer_index`; only a small one is ever collected, so k may be large.
 
 A sequence explodes into hundreds of k-mers. Spark would coalesce a shuffle of sequences by its small
 size in bytes, so the jobs fix the number of partitions before they explode.
@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kinmer.defaults import HASH_SEED, KMER_LENGTH, NUM_HASHES
-from kinmer.functions.encoding import minhash_signature
+from kinmer.defaults import HASH_SEED, KMER_LENGTH, NUM_HASHES, SIDES
+from kinmer.functions.encoding import PackedVocabulary, minhash_signature, text_slices
 from kinmer.functions.kmers import kmers
+from kinmer.operators.bitmaps import distinct_kmers, kmer_bitmaps
 from kinmer.operators.exact import collapse_copies, expand_copies
 from kinmer.operators.ordering import number_rows
 from kinmer.operators.skew import broadcast_or_salted_join
@@ -30,6 +31,8 @@ log = logging.getLogger(__name__)
 
 VOCABULARY_SCHEMA = "kmer string, kmer_index int, added_at timestamp"
 
+# A vocabulary of at most this many letters, which take four bytes each, is given to every task.
+PACKED_LETTERS = 8_000_000
 # The inverted index is stored in segments of about this many proteins, which bounds every stored list.
 PROTEINS_PER_SEGMENT = 500_000
 
@@ -52,21 +55,30 @@ def _number_entries(entries: DataFrame, order: list[str], first_index: int = 0)
 
 def build_vocabulary(proteins: DataFrame, k: int = KMER_LENGTH) -> tuple[DataFrame, int]:
     """The distinct k-mers of a `sequence` column, numbered from 0 in ascending order, and their number."""
-    distinct_kmers = proteins.select(F.explode(kmers("sequence", k)).alias("kmer")).distinct()
-    vocabulary, size = _number_entries(distinct_kmers, ["kmer"])
+    vocabulary, size = _number_entries(distinct_kmers(proteins, k), ["kmer"])
     log.info("the vocabulary holds %d distinct %d-mers", size, k)
     return vocabulary, size
 
 
-def encode_as_vectors(proteins: DataFrame, keys: list[str], vocabulary: DataFrame, size: int, k: int) -> DataFrame:
-    """Encode each protein as a sparse binary vector over a vocabulary of the given size.
+def _encode_in_rows(members: DataFrame, vocabulary: DataFrame, k: int) -> DataFrame:
+    """Look every k-mer up within its own row, in a vocabulary that has been found small enough to broadcast."""
+    entries = vocabulary.select("kmer", "kmer_index").toArrow()
+    packed = PackedVocabulary(entries["kmer"].to_pylist(), entries["kmer_index"].to_numpy(), k)
+    shared = members.sparkSession.sparkContext.broadcast(packed)
 
-    Returns the `keys`, the vector's `dimension`, the ascending `indices` of its ones, and the
-    `unknown_count` of distinct k-mers that the vocabulary lacks. Each distinct sequence is encoded once.
-    """
-    ensure_checkpoint_dir(proteins.sparkSession)
-    partitions = int(proteins.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    members = proteins.select(F.struct(*keys).alias("id"), F.coalesce("sequence", F.lit("")).alias("sequence"))
+    @F.arrow_udf("indices array<int>, unknown_count int")
+    def encode(sequences: pa.Array) -> pa.Array:
+        parts = map(shared.value.look_up, text_slices(sequences))
+        return pa.concat_arrays([pa.StructArray.from_arrays(part, ["indices", "unknown_count"]) for part in parts])
+
+    encoded = members.distinct().select(F.col("id").alias("member"), encode(F.make_valid_utf8("sequence")).alias("own"))
+    return encoded.select("member", "own.*")
+
+
+def _encode_by_join(members: DataFrame, vocabulary: DataFrame, size: int, k: int) -> DataFrame:
+    """Join the k-mers of each distinct sequence to a vocabulary of any size."""
+    ensure_checkpoint_dir(members.sparkSession)
+    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sequences = collapse_copies(members).repartition(partitions)
     sequences = sequences.withColumn("sequence_no", F.monotonically_increasing_id()).checkpoint()
     held = sequences.select("sequence_no", F.explode_outer(F.array_distinct(kmers("sequence", k))).alias("kmer"))
@@ -76,7 +88,20 @@ def encode_as_vectors(proteins: DataFrame, keys: list[str], vocabulary: DataFram
         (F.count("kmer") - F.count("kmer_index")).cast("int").alias("unknown_count"),
     )
     vectors = vectors.join(sequences.select("sequence_no", "copies").hint("shuffle_hash"), "sequence_no")
-    encoded = expand_copies(vectors.hint("merge"), "copies", members, "member")
+    return expand_copies(vectors.hint("merge"), "copies", members, "member")
+
+
+def encode_as_vectors(proteins: DataFrame, keys: list[str], vocabulary: DataFrame, size: int, k: int) -> DataFrame:
+    """Encode each protein as a sparse binary vector over a vocabulary of the given size.
+
+    Returns the `keys`, the vector's `dimension`, the ascending `indices` of its ones, and the `unknown_count` of
+    distinct k-mers that the vocabulary lacks. The vocabulary's size decides how it is searched, never the rows.
+    """
+    members = proteins.select(F.struct(*keys).alias("id"), F.coalesce("sequence", F.lit("")).alias("sequence"))
+    if size * k <= PACKED_LETTERS:
+        encoded = _encode_in_rows(members, vocabulary, k)
+    else:
+        encoded = _encode_by_join(members, vocabulary, size, k)
     return encoded.select("member.*", F.lit(size).alias("dimension"), "indices", "unknown_count")
 
 
@@ -173,28 +198,16 @@ def extend_vocabulary(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def vocabulary_overlap(spark: SparkSession, data_dir: str, max_k: int = 7) -> DataFrame:
     """Count each set's vocabulary and their overlap for every k up to `max_k`, to see where chance sharing ends."""
-    left = spark.read.parquet(f"{data_dir}/left_proteins.parquet").withColumn("is_left", F.lit(True))
-    right = spark.read.parquet(f"{data_dir}/right_proteins.parquet").withColumn("is_left", F.lit(False))
-    sequences = (
-        left.unionByName(right)
-        .groupBy("sequence")
-        .agg(F.bool_or("is_left").alias("in_left"), F.bool_or(~F.col("is_left")).alias("in_right"))
-    )
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    every_length = F.concat(*(kmers("sequence", k) for k in range(1, max_k + 1)))
-    sizes = (
-        sequences.repartition(partitions)
-        .select(F.explode(every_length).alias("kmer"), "in_left", "in_right")
-        .groupBy("kmer")
-        .agg(F.bool_or("in_left").alias("in_left"), F.bool_or("in_right").alias("in_right"))
-        .groupBy(F.length("kmer").alias("k"))
-        .agg(
-            F.count_if("in_left").alias("left_kmers"),
-            F.count_if("in_right").alias("right_kmers"),
-            F.count_if(F.col("in_left") & F.col("in_right")).alias("shared_kmers"),
-            F.count("*").alias("vocabulary_size"),
-        )
-    )
+    tables = [spark.read.parquet(f"{data_dir}/{side}_proteins.parquet") for side in SIDES]
+    left, right = F.col("bits")[0], F.col("bits")[1]
+    sets = {
+        "left_kmers": left,
+        "right_kmers": right,
+        "shared_kmers": left.bitwiseAND(right),
+        "vocabulary_size": left.bitwiseOR(right),
+    }
+    cells = kmer_bitmaps(tables, range(1, max_k + 1))
+    sizes = cells.groupBy("k").agg(*(F.sum(F.bit_count(bits)).alias(name) for name, bits in sets.items()))
     lengths = spark.range(1, max_k + 1).select(F.col("id").cast("int").alias("k"))
     return lengths.join(sizes, "k", "left").fillna(0)
 
