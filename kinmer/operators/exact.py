@@ -93,14 +93,17 @@ def threshold_tiles(
     return range_tiles(sized_queries.withColumns(reach), sized_targets.withColumn("key", size))
 
 
-def most_similar(tile: Tile, k: int = KMER_LENGTH, top: int = 1, count_repeats: bool = False) -> Iterator[tuple]:
-    """Pick each query's `top` partners in a tile, ties to the smallest id. A similarity of 0 counts."""
-    for row, partners, shared, union in tile.overlaps(k, count_repeats=count_repeats):
+def most_similar(
+    tile: Tile, k: int = KMER_LENGTH, top: int = 1, count_repeats: bool = False, min_similarity: float = 0.0
+) -> Iterator[tuple]:
+    """Pick each query's `top` partners in a tile that reach `min_similarity`, ties to the smallest id."""
+    for row, partners, shared, union in tile.overlaps(k, min_similarity, count_repeats):
         unpicked, best = shared / union, []
-        for _ in range(min(top, len(partners))):
-            best.append(unpicked.argmax())
-            unpicked[best[-1]] = -1
-        yield row, partners[best], shared[best] / union[best]
+        while len(best) < top and unpicked[place := unpicked.argmax()] >= min_similarity:
+            best.append(place)
+            unpicked[place] = -1
+        if best:
+            yield row, partners[best], shared[best] / union[best]
 
 
 def similar_enough(tile: Tile, k: int = KMER_LENGTH) -> Iterator[tuple]:
@@ -118,6 +121,20 @@ def similar_enough(tile: Tile, k: int = KMER_LENGTH) -> Iterator[tuple]:
             yield row, partners[close], similarity[close]
 
 
+def rank_winners(winners: DataFrame, top: int) -> DataFrame:
+    """Of the pairs that `most_similar` picked in all tiles, each query's `top` ones, with their `place`."""
+    ranking = Window.partitionBy("query.copies.digest").orderBy(F.desc("similarity"), "target.id")
+    return winners.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= top)
+
+
+def best_by_name(matches: DataFrame, name: str = "query_id") -> DataFrame:
+    """For each value of the column `name`, the `target_id` with the highest `similarity`, ties to the smallest."""
+    return matches.groupBy(name).agg(
+        F.min_by("target_id", F.struct(-F.col("similarity"), "target_id")).alias("target_id"),
+        F.max("similarity").alias("similarity"),
+    )
+
+
 def best_per_sequence(
     queries: DataFrame,
     targets: DataFrame,
@@ -131,9 +148,7 @@ def best_per_sequence(
     Returns `query`, `place`, `target` and `similarity`. A job that searches one table repeatedly collapses it once.
     """
     pick = partial(most_similar, k=k, top=top, count_repeats=count_repeats)
-    winners = pick_pairs(band_tiles(queries, targets, tolerance), pick)
-    ranking = Window.partitionBy("query.copies.digest").orderBy(F.desc("similarity"), "target.id")
-    return winners.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= top)
+    return rank_winners(pick_pairs(band_tiles(queries, targets, tolerance), pick), top)
 
 
 def best_matches(

@@ -1,8 +1,8 @@
 """Searches for sets that are too large for the exact ones, built on banded MinHash signatures.
 
-Scores are exact Jaccard similarities of 3-mer sets. A search may only overlook a pair, and whether it
-does depends on the two sequences and the parameters alone. For tables beyond some millions of proteins,
-`kinmer.operators.lsh.choose_bands` suggests wider bands, which keep chance candidates rare.
+Scores are exact Jaccard similarities of 3-mer sets. A search may only overlook a pair, and a rerun overlooks the
+same ones. For tables beyond some millions of proteins, `kinmer.operators.lsh.choose_bands` suggests wider bands,
+which keep chance candidates rare. The best-match search widens its seeds by itself.
 """
 
 from collections.abc import Iterator
@@ -12,17 +12,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kinmer.defaults import HASH_SEED, KMER_LENGTH, NUM_HASHES, VARIANT_SIMILARITY
+from kinmer.defaults import HASH_SEED, KMER_LENGTH, NUM_HASHES, RELATED_SIMILARITY, VARIANT_SIMILARITY
 from kinmer.functions.encoding import minhash_signature
-from kinmer.functions.kmers import length_band
-from kinmer.operators.exact import collapse_copies, expand_copies, first_copies, most_similar
+from kinmer.operators.exact import best_by_name, collapse_copies, expand_copies, first_copies, most_similar
 from kinmer.operators.lsh import band_index, banded_pairs
+from kinmer.operators.seeds import seeded_matches
 from kinmer.operators.tiles import Tile
 from kinmer.workspace import ensure_checkpoint_dir, new_run_folder
 
 INDEX_PARAMETERS = "k int, seed long, bands int, width int, top int"
-# Outside these lengths a pair can share 30% of its 3-mers but no seed: a short one by luck, a long one by chance.
-SEEDED_LENGTHS = (30, 2000)
 
 
 def minhash_signatures(
@@ -70,44 +68,23 @@ def high_similarity_join(
     )
 
 
-def approximate_best_matches(spark: SparkSession, data_dir: str, seeds: int = 32, seed_length: int = 6) -> DataFrame:
+def approximate_best_matches(
+    spark: SparkSession, data_dir: str, min_similarity: float = RELATED_SIMILARITY, recall: float = 0.98
+) -> DataFrame:
     """Find best matches of similar length without comparing all such pairs, giving up only weak matches.
 
-    Relatives share stretches that are longer than 3-mers, and strangers hardly ever do. So each protein is filed
-    under `seeds` MinHash values of its `seed_length`-mers, within its octave of lengths, and only pairs that share
-    one are scored. By default, a relative at similarity 0.3 is found about 97% of the time, and a closer one more
-    often. A protein whose best match is weaker may get another partner, or no row. The few proteins outside
-    `SEEDED_LENGTHS` all share one more seed, and so are searched exactly.
+    Only pairs that share a spaced seed are scored. The seeds are planned for every length so that a best match at
+    `min_similarity` is found with probability `recall`, and a closer one more often. A protein whose best match is
+    weaker may get another partner, or no row.
     """
     ensure_checkpoint_dir(spark)
     left = spark.read.parquet(f"{data_dir}/left_proteins.parquet").withColumnRenamed("reference_name", "id")
     right = spark.read.parquet(f"{data_dir}/right_proteins.parquet").withColumnRenamed("reference_name", "id")
-    length = F.length("sequence")
-    padded = F.rpad("sequence", F.greatest(length, F.lit(seed_length)), " ")
-    extra_seed = F.when(length.between(*SEEDED_LENGTHS), F.xxhash64("sequence")).otherwise(0)
-    signature = F.array_append(minhash_signature(padded, seeds, seed_length), extra_seed)
-    low, high = length_band(length)
-    zones = F.sequence(F.floor(F.log2(low)), F.floor(F.log2(high)))
-    queries = (
-        collapse_copies(left.where(length >= KMER_LENGTH))
-        .withColumns({"signature": signature, "low": low, "high": high, "zones": zones})
-        .checkpoint()
-    )
-    targets = (
-        first_copies(right.where(length >= KMER_LENGTH))
-        .withColumns({"signature": signature, "key": length, "zone": F.floor(F.log2(length))})
-        .checkpoint()
-    )
-
-    best = (
-        banded_pairs(queries, targets, most_similar, min_agreements=1)
-        .groupBy("query")
-        .agg(
-            F.min_by("target.id", F.struct(-F.col("similarity"), "target.id")).alias("right_id"),
-            F.max("similarity").alias("jaccard_similarity"),
-        )
-    )
-    return expand_copies(best, "query.copies", left, "left_id").select("left_id", "right_id", "jaccard_similarity")
+    has_kmers = F.length("sequence") >= KMER_LENGTH
+    queries, targets = collapse_copies(left.where(has_kmers)), first_copies(right.where(has_kmers))
+    scored = seeded_matches(queries.checkpoint(), targets.checkpoint(), min_similarity, recall)
+    matches = expand_copies(best_by_name(scored, "copies"), "copies", left, "left_id")
+    return matches.select("left_id", "target_id", "similarity").toDF("left_id", "right_id", "jaccard_similarity")
 
 
 def build_neighbour_index(
