@@ -20,6 +20,7 @@ from kinmer.plans import (
     learning,
     organisms,
     pairs,
+    releases,
     revisions,
     study,
     vocabulary,
@@ -34,6 +35,7 @@ JOB_MODULES = (
     vocabulary,
     features,
     homology,
+    releases,
     calibration,
     approximate,
     pairs,
