@@ -5,6 +5,7 @@ for clean text because some of it is toxic too. Given the share of toxic documen
 of the loss can be subtracted. This is the non-negative risk estimator of Kiryo et al. (2017).
 """
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,7 +21,7 @@ from kinmer.workspace import ensure_checkpoint_dir
 TOXIC_SCORE = 0.7
 # A word also counts under its first characters, so that forms never seen in training are recognised.
 STEM_LENGTHS = (4, 5, 6, 7)
-# Longer words count under their stems only.
+# A longer word is known by its digest, which keeps every term short.
 MAX_WORD_BYTES = 64
 # A candidate term is at least this many times more common in toxic documents than in unlabelled ones,
 # and the difference passes a G-test at p = 0.001.
@@ -50,7 +51,9 @@ def _term_matrix(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[n
     """
     rows, words = split_words(texts)
     coded = words.dictionary_encode()
-    whole = pc.if_else(pc.less_equal(pc.binary_length(coded.dictionary), MAX_WORD_BYTES), coded.dictionary, "*")
+    is_long = pc.greater(pc.binary_length(coded.dictionary), MAX_WORD_BYTES)
+    digests = [f"#{hashlib.sha256(word.encode()).hexdigest()}" for word in coded.dictionary.filter(is_long).to_pylist()]
+    whole = pc.replace_with_mask(coded.dictionary, is_long, pa.array(digests, coded.dictionary.type))
     forms = [whole, *(pc.utf8_replace_slice(coded.dictionary, length, 2**31 - 1, "*") for length in STEM_LENGTHS)]
     vocabulary = pa.concat_arrays(forms).unique() if vocabulary is None else vocabulary
     word_lengths, word_numbers, pairs = pc.utf8_length(coded.dictionary).to_numpy(), coded.indices.to_numpy(), []
@@ -93,17 +96,15 @@ def minimise_risk(
     return parameters[:-1], float(parameters[-1])
 
 
-def fit_toxicity_model(
-    docs: DataFrame, confirmed: DataFrame, prior: float, sample_rows: int = 20_000, max_terms: int = 20_000
-) -> ToxicityModel:
+def fit_toxicity_model(docs: DataFrame, confirmed: DataFrame, prior: float, sample_rows: int = 20_000) -> ToxicityModel:
     """Learn from the documents whose `doc_id` is `confirmed` as toxic, with all others as unlabelled text.
 
     `prior` is the share of toxic documents among all, confirmed or not. The model is fitted on at most
     `sample_rows` confirmed and as many unlabelled documents, drawn by a hash of the id. Spark counts their terms
-    and keeps the `max_terms` most telling ones; only those terms' occurrences reach the driver.
+    and keeps every one that passes the G-test; only those terms' occurrences in the sample reach the driver.
 
-    Null and empty texts are examples without terms. Repeated rows count once, and a null id is unlabelled. Without
-    any confirmed example, or with a prior of 0, the model scores every text as harmless.
+    Null and empty texts are examples without terms. Repeated rows count once, a null id is unlabelled, and other
+    columns are ignored. With an empty table, no confirmed example or a prior of 0, every text scores as harmless.
     """
     if not 0 <= prior <= 1:
         raise ValueError(f"the class prior must lie between 0 and 1, got {prior}")
@@ -148,7 +149,7 @@ def fit_toxicity_model(
         .where((toxic / positives >= MIN_LIFT * other / unlabelled) & (evidence >= MIN_EVIDENCE))
         .orderBy(evidence.desc(), "term")
     )
-    vocabulary = pa.array([row.term for row in candidates.take(max_terms)], pa.string())
+    vocabulary = pa.array([row.term for row in candidates.collect()], pa.string())
 
     @F.arrow_udf("array<int>")
     def term_numbers(texts: pa.Array) -> pa.Array:
@@ -220,7 +221,8 @@ def fit_on_reviewed(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 def toxicity_scores(spark: SparkSession, data_dir: str, toxic_score: float = TOXIC_SCORE) -> DataFrame:
     """Give every document a toxicity `score`, and the verdict `predicted`: 1 from `toxic_score` on, else 0.
 
-    `held_out` marks the documents that played no part in training, on which accuracy can be measured.
+    `held_out` marks the documents that played no part in training, on which accuracy can be measured. Every row
+    is returned, repeated ones too, and other columns are ignored. An empty table gives no rows.
     """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     model = fit_on_reviewed(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
