@@ -5,6 +5,7 @@ Everything here is a built-in Spark expression.
 """
 
 import math
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,10 +21,16 @@ MIN_CONTAINMENT = 0.8
 # Size partition p holds the sets of more than SIZE_STEP ** (p - 1) and at most SIZE_STEP ** p shingles.
 SIZE_STEP = 1.2
 ITEM_SIGNATURE_LENGTH = 64
+# A shingle that more items share, as those of a question's template, is not searched for if the item has others.
+COMMON_ITEMS = 16
 # The Bloom filter of a large benchmark has at most this many cells of 64 bits.
 FILTER_CELLS = 1 << 21
 
 
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(f"[{WORD_CHARACTERS}]+"), 0)
+
+
 def shingle_hashes(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The distinct hashes of a text's shingles in ascending order, so that any prefix is a bottom-k MinHash.
 
@@ -37,18 +44,22 @@ def shingle_hashes(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
         return F.when(F.size(words) > 0, F.sort_array(F.array_distinct(every))).otherwise(F.array())
 
     # As the argument of a lambda, the text is split once and not again for every shingle.
-    return F.transform(F.array(F.regexp_extract_all(F.lower(text), F.lit(f"[{WORD_CHARACTERS}]+"), 0)), hashes)[0]
+    return F.transform(F.array(_words(text)), hashes)[0]
+
+
+def _size_partition(size: Column) -> Column:
+    return F.ceil(F.log(SIZE_STEP, F.greatest(size, F.lit(1))))
 
 
-def _votes_needed(size: int, min_containment: float, coverage: float, max_miss: float) -> int:
-    """How many signature values an item of this size can be required to share with a document that contains it.
+def _votes_needed(shared: int, coverage: float, max_miss: float) -> int:
+    """How many signature values can be required of an item and a document that have this many probes in common.
 
-    Each shared shingle is in the document's signature with probability `coverage`, so the count is binomial.
+    Each is in the document's signature with probability `coverage`, so the count is binomial. A longer item keeps a
+    share of its probes of which `ITEM_SIGNATURE_LENGTH` are common on average, and that number varies too.
     """
-    if size <= ITEM_SIGNATURE_LENGTH:
-        trials, chance = max(math.floor(min_containment * size), 1), coverage
-    else:
-        trials, chance = ITEM_SIGNATURE_LENGTH, min_containment * coverage
+    trials, chance = shared, coverage
+    if shared > ITEM_SIGNATURE_LENGTH:
+        trials, chance = 4 * ITEM_SIGNATURE_LENGTH, coverage / 4
     at_most = accumulate(math.comb(trials, n) * chance**n * (1 - chance) ** (trials - n) for n in range(trials))
     return max(sum(probability <= max_miss for probability in at_most), 1)
 
@@ -73,57 +84,45 @@ def _screen_values(doc_signatures: DataFrame, item_signatures: DataFrame) -> Dat
     )
 
 
-def find_contamination(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    shingle_words: int = SHINGLE_WORDS,
-    min_containment: float = MIN_CONTAINMENT,
-    max_miss: float = 1e-4,
-) -> DataFrame:
-    """The pairs of a document and a benchmark item (`item_id`, `text`) that it contains.
+def _choose_probes(items: DataFrame, min_containment: float) -> DataFrame:
+    """Each `item` with its `probes`, the shingles to search for, of which a containing document has `shared` or more.
 
-    Returns `doc_id`, `text_hash`, `item_id` and the exact `containment`, which is at least `min_containment`.
-
-    The Jaccard similarity of a short item and a long document is tiny, so signatures of one fixed length would
-    hardly ever agree. Both sides are therefore partitioned by size. A document partition gets MinHash signatures
-    long enough for the smallest item to show in its largest document, and an item partition gets the number of
-    agreeing values that its items are all but sure to reach. A pair right at the threshold is missed with
-    probability about `max_miss`, and a verbatim copy far less often. Candidates are verified on all shingles.
-
-    Texts that are null or have no words match nothing, and long ones are searched in full. An item shorter than a
-    shingle matches only documents of just those words. Repeated rows count once, and ids may be null or shared
-    by different texts. Other columns are ignored. If either table is empty, so is the result.
+    A document that has m shingles of an item still has m - c when c are set aside. So up to m - 1 shingles that
+    many items share are left out, the commonest first, and a stock phrase does not pair its documents with its items.
     """
-    if shingle_words < 1 or not 0 < min_containment <= 1 or not 0 < max_miss < 1:
-        raise ValueError("need at least one word per shingle, 0 < min_containment <= 1 and 0 < max_miss < 1")
-    ensure_checkpoint_dir(docs.sparkSession)
-    shingles = shingle_hashes(F.col("text"), shingle_words).alias("shingles")
-    size = F.size("shingles")
-    partition = F.ceil(F.log(SIZE_STEP, F.greatest(size, F.lit(1))))
-
-    items = benchmark.select("item_id", "text").distinct()
-    items = items.select(F.xxhash64("item_id", "text").alias("item"), "item_id", shingles).checkpoint().where(size > 0)
+    needed = F.greatest(F.floor(min_containment * F.size("shingles")), F.lit(1)).cast("int")
+    held = items.select("item", F.explode("shingles").alias("value"))
+    common = held.groupBy("value").count().where(F.col("count") > COMMON_ITEMS)
+    commonest_first = F.sort_array(F.collect_list(F.struct("count", "value")), asc=False)["value"].alias("common")
+    stock = broadcast_or_salted_join(held, common, ["value"], spread_by="item").groupBy("item").agg(commonest_first)
+    aside = F.slice(F.coalesce("common", F.array().cast("array<long>")), 1, needed - 1)
+    probes, shared = F.array_except("shingles", aside).alias("probes"), (needed - F.size(aside)).alias("shared")
+    return items.join(stock, "item", "left").select("item", probes, shared).checkpoint()
+
+
+def _candidates(texts: DataFrame, probes: DataFrame, shingle_words: int, max_miss: float) -> DataFrame:
+    """The pairs of a `doc` and an `item` whose signatures agree often enough, checkpointed."""
+    shared = F.col("shared")
     # One row per size partition, of which there are at most 120.
-    item_sizes = items.groupBy(partition).agg(F.min(size), F.max(size)).collect()
-    fewest_shared = max(math.floor(min_containment * min((smallest for _, smallest, _ in item_sizes), default=1)), 1)
-    coverage = 1 - max_miss ** (1 / fewest_shared)
+    item_sizes = probes.groupBy(_size_partition(shared)).agg(F.min(shared), F.max(shared)).collect()
+    coverage = 1 - max_miss ** (1 / min((smallest for _, smallest, _ in item_sizes), default=1))
     votes_needed = F.lit(1)
     for number, *sizes in item_sizes:
-        votes = min(_votes_needed(extreme, min_containment, coverage, max_miss) for extreme in sizes)
-        votes_needed = F.when(partition == number, votes).otherwise(votes_needed)
-    item_signature = F.slice("shingles", 1, ITEM_SIGNATURE_LENGTH)
-    item_signatures = items.select("item", votes_needed.alias("votes_needed"), F.explode(item_signature).alias("value"))
-
-    texts = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc"), "text")
-    signature_length = F.ceil(coverage * F.pow(F.lit(SIZE_STEP), partition)).cast("int")
-    doc_signatures = texts.select("doc", shingles).select(
-        "doc", F.explode(F.slice("shingles", 1, signature_length)).alias("value")
+        votes = min(_votes_needed(extreme, coverage, max_miss) for extreme in sizes)
+        votes_needed = F.when(_size_partition(shared) == number, votes).otherwise(votes_needed)
+    item_length = F.ceil(F.size("probes") * F.least(ITEM_SIGNATURE_LENGTH / shared, F.lit(1))).cast("int")
+    item_signatures = probes.select(
+        "item", votes_needed.alias("votes_needed"), F.explode(F.slice("probes", 1, item_length)).alias("value")
+    ).checkpoint()
+
+    doc_length = F.ceil(coverage * F.pow(F.lit(SIZE_STEP), _size_partition(F.size("shingles")))).cast("int")
+    doc_signatures = texts.select("doc", shingle_hashes(F.col("text"), shingle_words).alias("shingles")).select(
+        "doc", F.explode(F.slice("shingles", 1, doc_length)).alias("value")
     )
-    item_signatures = item_signatures.checkpoint()
     item_values = item_signatures.count()
     if item_values > BROADCAST_ROWS:
         doc_signatures = _screen_values(doc_signatures, item_signatures).checkpoint()
-    candidates = (
+    return (
         broadcast_or_salted_join(doc_signatures, item_signatures, ["value"], spread_by="doc", lookup_rows=item_values)
         .groupBy("doc", "item", "votes_needed")
         .count()
@@ -132,6 +131,15 @@ def find_contamination(
         .checkpoint()
     )
 
+
+def _search(
+    texts: DataFrame, items: DataFrame, shingle_words: int, min_containment: float, max_miss: float
+) -> DataFrame:
+    """`find_contamination` for items that have at least `shingle_words` words."""
+    shingles = shingle_hashes(F.col("text"), shingle_words).alias("shingles")
+    items = items.select("item", "item_id", shingles).checkpoint()
+    candidates = _candidates(texts, _choose_probes(items, min_containment), shingle_words, max_miss)
+
     suspects = broadcast_or_salted_join(texts, candidates.select("doc").distinct(), ["doc"], "doc", how="left_semi")
     containment = F.size(F.array_intersect("shingles", "item_shingles")) / F.size("item_shingles")
     return (
@@ -139,10 +147,43 @@ def find_contamination(
         .join(suspects.select("doc", shingles), "doc")
         .select("doc.*", "item_id", containment.alias("containment"))
         .where(F.col("containment") >= min_containment)
-        .distinct()
     )
 
 
+def find_contamination(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    min_containment: float = MIN_CONTAINMENT,
+    max_miss: float = 1e-4,
+) -> DataFrame:
+    """The pairs of a document and a benchmark item (`item_id`, `text`) that it contains.
+
+    Returns `doc_id`, `text_hash`, `item_id` and the exact `containment`, which is at least `min_containment`.
+
+    The Jaccard similarity of a short item and a long document is tiny, so signatures of one fixed length would
+    hardly ever agree. Both sides are therefore partitioned by size. A document partition gets MinHash signatures
+    long enough for the smallest item to show in its largest document, and an item partition gets the number of
+    agreeing values that its items are all but sure to reach. A pair right at the threshold is missed with
+    probability about `max_miss`, and a verbatim copy far less often. Candidates are verified on all shingles.
+
+    Texts that are null or have no words match nothing, and long ones are searched in full. Items shorter than a
+    shingle form partitions by their number of words, each with that shingle length and a pass of its own, and match
+    wherever their words stand in a row. Repeated rows count once, and ids may be null or shared by different texts.
+    Other columns are ignored. If either table is empty, so is the result.
+    """
+    if shingle_words < 1 or not 0 < min_containment <= 1 or not 0 < max_miss < 1:
+        raise ValueError("need at least one word per shingle, 0 < min_containment <= 1 and 0 < max_miss < 1")
+    ensure_checkpoint_dir(docs.sparkSession)
+    texts = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc"), "text")
+    width = F.least(F.size(_words(F.coalesce("text", F.lit("")))), F.lit(shingle_words))
+    items = benchmark.select("item_id", "text").distinct()
+    items = items.withColumns({"item": F.xxhash64("item_id", "text"), "width": width}).checkpoint()
+    widths = [row.width for row in items.select("width").distinct().collect() if row.width] or [shingle_words]
+    found = (_search(texts, items.where(F.col("width") == own), own, min_containment, max_miss) for own in widths)
+    return reduce(DataFrame.unionByName, found).distinct()
+
+
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, shingle_words: int = SHINGLE_WORDS, min_containment: float = MIN_CONTAINMENT
 ) -> DataFrame:

@@ -1,4 +1,5 @@
 from collections import Counter
+from functools import cache
 
 import pytest
 import regex
@@ -12,17 +13,24 @@ ITEM_SCHEMA = "item_id long, text string"
 ITEMS = [(number, prose(500 + number, words)) for number, words in enumerate([14, 15, 20, 30, 45, 60, 70, 300])]
 
 
-def shingles(text: str | None) -> set[tuple]:
-    words = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
-    return {tuple(words[start : start + 5]) for start in range(max(len(words) - 4, 1))} if words else set()
+@cache
+def words_of(text: str | None) -> list[str]:
+    return regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
+
+
+@cache
+def shingles(text: str | None, width: int) -> set[tuple]:
+    words = words_of(text)
+    return {tuple(words[start : start + width]) for start in range(len(words) - width + 1)}
 
 
 def brute_force(rows: list[tuple], items: list[tuple]) -> set[tuple]:
-    found, item_sets = set(), [(item_id, shingles(text)) for item_id, text in items]
-    for doc_id, text, *_ in rows:
-        held = shingles(text)
-        shares = [(item_id, len(wanted & held) / len(wanted)) for item_id, wanted in item_sets if wanted]
-        found |= {(doc_id, text, item_id, share) for item_id, share in shares if share >= 0.8}
+    found = set()
+    for item_id, item in items:
+        width = min(len(words_of(item)), 5)
+        for doc_id, text, *_ in rows if width else ():
+            share = len(shingles(item, width) & shingles(text, width)) / len(shingles(item, width))
+            found |= {(doc_id, text, item_id, share)} if share >= 0.8 else set()
     return found
 
 
@@ -51,6 +59,28 @@ def test_the_search_equals_brute_force(spark, rows, monkeypatch, odd_items, broa
     assert Counter(map(tuple, found.drop("text_hash").collect())) == expected
 
 
+def test_items_of_one_to_four_words_are_found_inside_long_documents(spark):
+    # The questions are made up.
+    items = list(enumerate(["Xylophone", "red herring!", "Who wrote Hamlet", "Who wrote Hamlet originally?"]))
+    texts = [f"{prose(number, 3000)} {item.upper()} {prose(number + 9, 500)}" for number, item in items]
+    rows = [document(*row) for row in enumerate([*texts, "herring red, who Hamlet wrote, xylophones", "who wrote"])]
+    docs, benchmark = spark.createDataFrame(rows, DOCUMENT_SCHEMA), spark.createDataFrame(items, ITEM_SCHEMA)
+    found = {(row.doc_id, row.item_id) for row in decontamination.find_contamination(docs, benchmark).collect()}
+    assert found == {match[::2] for match in brute_force(rows, items)} == {(0, 0), (1, 1), (2, 2), (3, 2), (3, 3)}
+
+
+def test_a_phrase_that_many_items_share_pairs_nothing(spark, monkeypatch):
+    stock = "choose the one answer below that best completes the following sentence"
+    items = [(number, f"{stock} q{number} {prose(number, 6)}") for number in range(10_000)]
+    texts = [f"{prose(number, 40)} {stock} {prose(number + 1, 40)}" for number in range(20_000, 20_200)]
+    rows = [document(*row) for row in enumerate([f"{texts[0]} {items[77][1]}", *texts])]
+    docs, benchmark = spark.createDataFrame(rows, DOCUMENT_SCHEMA), spark.createDataFrame(items, ITEM_SCHEMA)
+    seen, candidates = [], decontamination._candidates
+    monkeypatch.setattr(decontamination, "_candidates", lambda *given: seen.append(candidates(*given)) or seen[-1])
+    found = decontamination.find_contamination(docs, benchmark).select("doc_id", "item_id").collect()
+    assert found == [(0, 77)] and seen[0].count() == 1
+
+
 def test_the_report_and_the_filter_agree_with_brute_force(spark, rows, tmp_path):
     docs = with_clashing_columns(spark.createDataFrame(rows, DOCUMENT_SCHEMA))
     benchmark = spark.createDataFrame(ITEMS, ITEM_SCHEMA)
