@@ -3,13 +3,19 @@
 Masking an address is of little use if a rare name beside it points at the same person. Following Sánchez and
 Batet (2016), the corpus itself stands for what a reader knows. An entity e carries log(1 / p(e)) of information,
 and a term t gives away log(p(e, t) / (p(e) p(t))) of that. The ratio of the two is the term's *disclosure*.
+
+Most entities occur in a single text, and by its counts alone every rare word in that text would give them away. So
+what one text tells is smoothed: the term's count is raised by the number of words seen nowhere else that chance would
+put as close to a mention (the Good-Turing estimate). A rare name beside an address goes, a rare word far off stays.
 """
 
 import re
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from string import ascii_letters, digits
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -89,8 +95,11 @@ def _blank_out(text: str, spans: list[Span]) -> str:
     return "".join(characters)
 
 
-def _entities_and_terms(text: str, names: "regex.Pattern | None") -> list[tuple[list[str], str]]:
-    """A row of the text's distinct entities, in one spelling, and its terms joined by spaces. No entities, no row."""
+def _entities_and_terms(text: str, names: "regex.Pattern | None") -> list[tuple[list[str], str, list[int]]]:
+    """A row of the text's distinct entities, in one spelling, and its terms joined by spaces. No entities, no row.
+
+    The row ends with each term's least distance from a mention, in words. A neighbour is at 1.
+    """
     spans = _find_entities(text, names)
     if not spans:
         return []
@@ -98,8 +107,18 @@ def _entities_and_terms(text: str, names: "regex.Pattern | None") -> list[tuple[
     for kind, start, end in spans:
         value = re.sub(r"\D", "", text[start:end]) if kind in ("card", "phone") else text[start:end].lower()
         entities.add(f"{kind}:{value}")
-    terms = {word.lower() for word in WORD.findall(_blank_out(text, spans))}
-    return [(sorted(entities), " ".join(sorted(terms)))]
+    words = list(WORD.finditer(_blank_out(text, spans)))
+    starts, places = [word.start() for word in words], np.arange(len(words))
+    gaps = np.array([-len(words), *sorted(bisect_left(starts, span.start) for span in spans), 2 * len(words)])
+    following = gaps.searchsorted(places, side="right")
+    distances = np.minimum(gaps[following] - places, places - gaps[following - 1] + 1)
+    nearest = {words[place][0].lower(): int(distances[place]) for place in np.argsort(-distances).tolist()}
+    return [(sorted(entities), " ".join(nearest), list(nearest.values()))]
+
+
+def _add_uncovered(text: str, spans: list[Span]) -> None:
+    while uncovered := find_identifiers(_blank_out(text, spans)):
+        spans += {span._replace(kind="uncovered") for span in uncovered}
 
 
 def _rewrite(text: str, names: "regex.Pattern | None", can_generalise: Mapping[str, bool]) -> tuple[str, list[Span]]:
@@ -107,11 +126,12 @@ def _rewrite(text: str, names: "regex.Pattern | None", can_generalise: Mapping[s
     spans = _find_entities(text, names)
     if not spans:
         return text, spans
+    # Hidden identifiers come first, or removing one part as a term would leave the rest of them in the clear.
+    _add_uncovered(text, spans)
     for word in WORD.finditer(_blank_out(text, spans)) if can_generalise else ():
         if (term := word[0].lower()) in can_generalise:
             spans.append(Span("generalised" if can_generalise[term] else "removed", *word.span()))
-    while uncovered := find_identifiers(_blank_out(text, spans)):
-        spans += {span._replace(kind="uncovered") for span in uncovered}
+    _add_uncovered(text, spans)
     spans.sort(key=lambda span: (span.start, KINDS.index(span.kind), span.end))
 
     pieces, done = [], 0
@@ -127,6 +147,51 @@ def _general_term(term: Column) -> Column:
     return F.concat(F.substring(term, 1, GENERAL_LENGTH), F.lit("*"))
 
 
+def _revealing_in_one_text(
+    mentioning: DataFrame, term_counts: DataFrame, n_docs: int, max_disclosure: float
+) -> DataFrame:
+    """What `_revealing_terms` returns, judged by each text and its copies alone, against the text's rarest entity."""
+    whole_terms = term_counts.where(~F.col("term").endswith("*"))
+    seen_once, occurrences = whole_terms.agg(F.count_if(F.col("with_term") == 1), F.sum("with_term")).first()
+    chance = 2 * F.col("distance") * (seen_once / (occurrences or 1))
+
+    mentions = mentioning.select("row_no", "doc.text_hash", F.explode("entities").alias("entity"))
+    entity_counts = mentions.groupBy("entity").agg(F.count("*").alias("with_entity"))
+    texts = (
+        broadcast_or_salted_join(mentions, entity_counts, ["entity"], spread_by="row_no")
+        .groupBy("text_hash")
+        .agg(F.count_distinct("row_no").alias("copies"), F.min("with_entity").alias("with_entity"))
+        .where(F.col("with_entity") < n_docs)
+        .select("text_hash", "copies", ((n_docs / F.col("with_entity")) ** (1 - max_disclosure)).alias("max_spread"))
+    )
+
+    def reveals(with_term: Column) -> Column:
+        """Whether the disclosure, with p(t) smoothed, reaches the threshold."""
+        return F.greatest(with_term, "copies") / F.col("copies") + chance <= F.col("max_spread")
+
+    listed = F.arrays_zip(F.array_remove(F.split("terms", " "), "").alias("term"), F.col("distances").alias("distance"))
+    rows = mentioning.select("row_no", "doc", "doc.text_hash", "terms", "distances")
+    # A term that would not reveal enough even if it occurred in this text only needs no count.
+    nearby = (
+        broadcast_or_salted_join(rows, texts, ["text_hash"], spread_by="row_no")
+        .select("doc", "copies", "max_spread", F.inline(listed))
+        .where(reveals(F.lit(1)))
+        .withColumn("form", F.explode(F.array("term", _general_term(F.col("term")))))
+        .checkpoint()
+    )
+    counts = term_counts.withColumnRenamed("term", "form")
+    counts = broadcast_or_salted_join(counts, nearby.select("form").distinct(), ["form"], "form", how="left_semi")
+    is_term, is_revealing = F.col("form") == F.col("term"), reveals(F.col("with_term"))
+    is_general_safe = F.bool_and(is_term | ~is_revealing) & (F.length("term") > GENERAL_LENGTH)
+    return (
+        broadcast_or_salted_join(nearby, counts, ["form"], spread_by="doc", how="left")
+        .groupBy("doc", "term")
+        .agg(F.bool_or(is_term & is_revealing).alias("is_revealing"), is_general_safe.alias("can_generalise"))
+        .where(F.col("is_revealing"))
+        .drop("is_revealing")
+    )
+
+
 def _revealing_terms(docs: DataFrame, mentioning: DataFrame, max_disclosure: float, min_texts: int) -> DataFrame:
     """Each `term` of a `doc` that discloses too much of an entity in it, and whether the general term does not.
 
@@ -201,7 +266,8 @@ def _revealing_terms(docs: DataFrame, mentioning: DataFrame, max_disclosure: flo
         .select("entity", "term", can_generalise.alias("can_generalise"))
     )
     in_docs = salted_join(candidates, treatments, ["entity", "term"], spread_by="doc")
-    return in_docs.select("doc", "term", "can_generalise")
+    in_one_text = _revealing_in_one_text(mentioning, term_counts, n_docs, max_disclosure)
+    return in_docs.select("doc", "term", "can_generalise").unionByName(in_one_text)
 
 
 def sanitise(
@@ -211,9 +277,10 @@ def sanitise(
 
     The protected entities are those of `find_identifiers` and any `protected_names`, as whole words in any case.
     Each is replaced by its kind in brackets. A term is revealing if its disclosure of an entity reaches
-    `max_disclosure` and the two share at least `min_texts` different texts, at any distance, as one text and its
-    copies are no evidence. Throughout every document that mentions the entity, it is then cut to its first characters
-    if those disclose little enough, and removed otherwise. Documents that mention no protected entity are left alone.
+    `max_disclosure`. Where the two share at least `min_texts` different texts, at any distance, that holds for every
+    document that mentions the entity. Each text is also judged alone, with the smoothed count. A revealing term is
+    cut to its first characters throughout the document if those disclose little enough, and removed otherwise.
+    Documents that mention no protected entity are left alone.
 
     Null and empty texts stay as they are and have no spans, and long ones are searched in full. Every row is
     returned, whether its id is null or repeated. An existing `spans` column is replaced and all others are kept.
@@ -228,9 +295,9 @@ def sanitise(
         names, may_mention = regex.compile(whole_words, names=listed), F.col("row.text").isNotNull()
     span_list = "array<struct<kind: string, start: int, end: int>>"
 
-    @F.arrow_udf("array<struct<entities: array<string>, terms: string>>")
+    @F.arrow_udf("array<struct<entities: array<string>, terms: string, distances: array<int>>>")
     def entities_and_terms(texts: pa.Array) -> pa.Array:
-        found = pa.struct({"entities": pa.list_(pa.string()), "terms": pa.string()})
+        found = pa.struct({"entities": pa.list_(pa.string()), "terms": pa.string(), "distances": pa.list_(pa.int32())})
         return pa.array([_entities_and_terms(text.as_py(), names) for text in texts], pa.list_(found))
 
     @F.arrow_udf(f"struct<text: string, spans: {span_list}>")

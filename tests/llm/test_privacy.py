@@ -1,6 +1,8 @@
 """All addresses, numbers and names here are made up for the tests."""
 
 import hashlib
+import math
+import random
 import re
 from collections import Counter
 
@@ -77,15 +79,16 @@ def test_terms_that_disclose_an_entity_are_generalised_or_removed(spark):
     texts = [
         "ask Zorblax of Dalomi at jo@example.org today",
         f"today mail JO@example.org for zorblax in dalomi {'and so on ' * 30}says Zorblax",
+        # In so small a corpus, one text and its copies tell too little.
         "ask sam@example.org about Wimbly",
-        # A text and its copy are no evidence.
         "Quux is at 192.0.2.7",
         "Quux is at 192.0.2.7",
         # Alone, the card number would be a match. Here the end of the address makes it too long to pass.
         f"from 192.0.2.1 {CARD}",
         "She has Grey Fever and takes vexotin",
         "vexotin helps with grey fever, not with grey feverishness",
-        *(f"ask for dale today at {prose(n, 8)} and so on in mail with grey" for n in range(60)),
+        # Ordinary words are common here too, as they would be in a real corpus.
+        *(f"ask for dale today at {prose(n, 8)} and so on in mail with grey has about from not" for n in range(60)),
     ]
     docs = spark.createDataFrame([document(n, text) for n, text in enumerate(texts)], DOCUMENT_SCHEMA)
     sanitised = sorted(privacy.sanitise(docs, protected_names=["grey fever"]).collect())
@@ -116,6 +119,60 @@ def test_terms_reveal_an_entity_from_anywhere_in_its_documents(spark):
     assert [row.text for row in sorted(privacy.sanitise(docs).collect())] == list(expected.values())
 
 
+def plain_disclosure(texts: list[str]) -> list[list[tuple]]:
+    """Each text's added spans by the rule itself, for texts of words and emails that single spaces separate."""
+    tokens = [text.split() for text in texts]
+    entities = [{token for token in own if "@" in token} for own in tokens]
+    counted = [set(re.findall(r"\w+", text)) for text in texts]
+    with_term = Counter(form for own in counted for form in own | {term[:3] + "*" for term in own})
+    with_entity, total = Counter(entity for own in entities for entity in own), len(texts)
+    once = sum(with_term[term] == 1 for own in counted for term in own) / sum(map(len, counted))
+
+    def discloses(together: float, term_count: float, entity_count: int) -> bool:
+        information = math.log(total / entity_count)
+        return information + math.log(together / term_count) >= 0.9 * information
+
+    def by_many_texts(form: str, entity: str) -> bool:
+        holders = (text for text, own in zip(texts, entities) if entity in own)
+        shared = [text for text in holders if any(form in (t, t[:3] + "*") for t in text.split() if "@" not in t)]
+        return len(set(shared)) > 1 and discloses(len(shared), with_term[form], with_entity[entity])
+
+    def spans_of(text: str, own: list[str], mentioned: set[str]):
+        copies, rarest = texts.count(text), min(map(with_entity.get, mentioned))
+        for word in re.finditer(r"(?<!\S)\w+(?!\S)", text):
+            places = [(i, j) for i, a in enumerate(own) if a == word[0] for j, b in enumerate(own) if "@" in b]
+            distance = min(sum("@" not in token for token in own[min(pair) : max(pair) + 1]) for pair in places)
+            forms, chance = (word[0], word[0][:3] + "*"), 2 * distance * once * copies
+            verdicts = [[discloses(copies, with_term[form] + chance, rarest) for form in forms]]
+            verdicts += [[by_many_texts(form, entity) for form in forms] for entity in mentioned]
+            if unsafe := [general or len(word[0]) <= 3 for whole, general in verdicts if whole]:
+                yield "removed" if any(unsafe) else "generalised", *word.span()
+
+    return [list(spans_of(*own)) if own[2] else [] for own in zip(texts, tokens, entities)]
+
+
+def test_added_spans_equal_the_plain_rule_and_one_off_entities_are_protected(spark):
+    rng = random.Random(4)
+    common = prose(0, 150).split()
+
+    def sentence(length: int) -> list[str]:
+        rare = (prose(rng.random(), 3).replace(" ", "") for _ in range(length))
+        return [word if rng.random() < 0.08 else rng.choice(common) for word in rare]
+
+    texts = [f"{common[0]} wimbly sam@example.org {' '.join(common[:60])} quuxite"]
+    for number in range(600):
+        words = sentence(30)
+        for _ in range(rng.choice([0, 0, 0, 1, 2])):
+            user = rng.choice([number, rng.randrange(20)])
+            words[rng.randrange(30)], words[rng.randrange(30)] = f"u{user}@example.org", f"name{user}"
+        texts += [" ".join(words)] * rng.choice([1, 1, 1, 3])
+    docs = spark.createDataFrame([document(n, text) for n, text in enumerate(texts)], DOCUMENT_SCHEMA)
+    sanitised = sorted(privacy.sanitise(docs).collect())
+    assert sanitised[0].text == f"{common[0]} [REMOVED] [EMAIL] {' '.join(common[:60])} quuxite"
+    added = [[tuple(span) for span in row.spans if span.kind != "email"] for row in sanitised]
+    assert added == plain_disclosure(texts) and {span[0] for own in added for span in own} == {"removed", "generalised"}
+
+
 def test_the_threshold_is_a_share_of_the_entitys_information(spark):
     # The address is in 2 of 32 documents (4 bits). The term is in 4, so it leaves 1 bit and discloses 3/4.
     texts = ["zed jo@example.org", "jo@example.org zed", "zed", "zed too", *map(str, range(28))]
