@@ -3,7 +3,7 @@
     spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py hdfs:///corpus hdfs:///training
 
 Every stage reads all that the one before kept. All but the last return the columns that they were given,
-extra ones included, and an empty table passes through as an empty table.
+extra ones included, and an empty table passes through as an empty table. Texts of any length are read in full.
 """
 
 import argparse
@@ -20,24 +20,36 @@ from kinmer.workspace import is_finished, new_run_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the documents that reviewers marked as toxic, and drop all that score as such. Null texts stay."""
+    """Learn from the documents that reviewers marked as toxic, and drop all that score as such.
+
+    Null and empty texts stay. Repeated rows share one verdict, and a score right at the threshold counts as toxic.
+    """
     model = fit_on_reviewed(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return docs.where(toxicity_score(F.col("text"), model) < TOXIC_SCORE)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near copies. Texts without words, null or not, form one such group."""
+    """Keep one row of each group of near copies. Texts without words, null or not, form one such group.
+
+    The smallest id stays, and of repeated rows just one.
+    """
     return drop_simhash_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold 80% of a benchmark item's five-word shingles. Null texts stay."""
+    """Drop the documents that hold 80% of a benchmark item's five-word shingles, or all of a shorter item.
+
+    Null and empty texts stay. Repeated rows share one verdict, and exactly 80% counts as a leak.
+    """
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     return drop_contaminated(docs, benchmark, shingle_words=5, min_containment=0.8)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask identifiers and the terms that reveal them. Every row stays, and a changed text is counted anew."""
+    """Mask identifiers and the terms that reveal them. Every row stays, and a changed text is counted anew.
+
+    Null and empty texts are unchanged, repeated rows are masked alike, and overlapping spans become one mask.
+    """
     sanitised = sanitise(docs.select("doc_id", "text", F.struct("*").alias("original")))
     row = F.col("original").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -47,7 +59,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into the pieces of 2048-token sequences, each with its `ids` and their checksum."""
+    """Cut the documents into the pieces of 2048-token sequences, each with its `ids` and their checksum.
+
+    A null or empty text is just the end id, a long one spans many sequences, and repeated rows are each packed.
+    """
     checksum = F.crc32("ids").alias("ids_crc32")
     return pack_by_mixture(docs).select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source", "ids"
@@ -85,4 +100,5 @@ if __name__ == "__main__":
     arguments = parser.parse_args()
     session = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", False).getOrCreate()
     packed = run(session, arguments.data_dir, arguments.output_dir)
-    assemble_sequences(packed).write.parquet(f"{arguments.output_dir}/sequences", compression="zstd")
+    if not is_finished(session, sequences_dir := f"{arguments.output_dir}/sequences"):
+        assemble_sequences(packed).write.parquet(sequences_dir, mode="overwrite", compression="zstd")

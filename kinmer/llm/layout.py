@@ -261,11 +261,11 @@ def pack_by_mixture(
     `doc_tokens`, `sequence_id`, `offset` within the sequence, and `ids` as little-endian 32-bit integers.
     Every token lies in exactly one piece, and only the last sequence is not full.
 
-    `weights` gives the proportions. They hold to within two tokens per window until a source runs dry, and then
-    the rest share its part. Sources without a weight come last. By default each source has its share of the
-    corpus, the only mixture that lasts to the end. Beyond the `own_queues` largest, sources take turns within one
-    shared queue, each with its own quantum and deficit. With many sources the rounds vary in length, so a source's
-    turn can fall into the neighbouring window.
+    `weights` gives the proportions. In a window, a source is off by at most about as many tokens as there are
+    sources. That holds until a source runs dry, and then the rest share its part. Sources without a weight come
+    last. By default each source has its share of the corpus, the only mixture that lasts to the end. Beyond the
+    `own_queues` largest, sources take turns within one shared queue, each with its own quantum and deficit. With many
+    sources the rounds vary in length, so a source's turn can fall into the neighbouring window.
     A window is `sequences_per_window` sequences: raise it to the batch size to get fewer, longer pieces.
     The tokenizer defaults to `TOKENIZER_FILE` in the folder that the variable TOKENIZER_DIR names.
 
@@ -352,7 +352,8 @@ def assemble_sequences(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH
     """Join the pieces of `pack_by_mixture` into what a trainer reads.
 
     Returns `sequence_id`, the padded `ids` as little-endian 32-bit integers, and the `piece_lengths` from which
-    attention masks are built.
+    attention masks are built. A long document spans many sequences, and one that was packed twice appears twice.
+    Other columns are ignored, and no pieces give no sequences.
     """
     ordered = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
@@ -455,7 +456,8 @@ def shard_documents(
     Returns `doc_id`, the stored `size` (the text's bytes and an 8-byte length), `text_crc32`, the `law` of the
     placement (`key`: the id alone decides), `shard`, `slot` and `grown_shard`. As all racks are full, the added
     shard opens a region of its own, and so takes rows only into itself. With `output_dir`, the documents are
-    also written to its subfolder `shards`, one folder per shard.
+    also written to its subfolder `shards`, one folder per shard, with `size` and `text_crc32` in place of any
+    columns of those names. A shard that is added to an existing rack would also draw rows into that rack's others.
     """
     places = product(range(regions), range(racks_per_region), range(shards_per_rack))
     shards = [Shard(f"region-{region}", f"rack-{rack}", number) for number, (region, rack, _) in enumerate(places)]
