@@ -18,6 +18,8 @@ from kinmer.plans import (
     features,
     homology,
     learning,
+    lineage,
+    local_search,
     organisms,
     pairs,
     releases,
@@ -41,8 +43,10 @@ JOB_MODULES = (
     pairs,
     families,
     alignments,
+    local_search,
     organisms,
     revisions,
+    lineage,
     learning,
     intake,
     matching,

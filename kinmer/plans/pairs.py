@@ -5,7 +5,6 @@ null or unknown name are left out, except by `pair_scores`, which lists them wit
 """
 
 import logging
-from collections import defaultdict
 from functools import reduce
 
 import numpy as np
@@ -16,14 +15,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinmer.defaults import CHANCE_SIMILARITY, KMER_LENGTH, LENGTH_TOLERANCE
+from kinmer.functions.alignment import local_score
 from kinmer.functions.encoding import SLICE_ROWS, kmer_codes, kmer_overlap, minhash_signature
 from kinmer.functions.kmers import length_band
 from kinmer.workspace import ensure_checkpoint_dir
 
 log = logging.getLogger(__name__)
 
-# Alignment scores of two equal residues, two unequal ones, and a residue facing a gap.
-MATCH, MISMATCH, GAP = 2, -1, -2
 # Enough bits to number every letter of Unicode.
 FLANK_BITS = 21
 MAX_FITTING_ROUNDS = 100
@@ -78,60 +76,13 @@ def estimated_pair_similarity(spark: SparkSession, data_dir: str, num_hashes: in
     return pairs.select("pair_id", (F.size(agreeing) / num_hashes).alias("estimated_similarity"))
 
 
-def _smith_waterman(pairs: list[tuple[str, str]]) -> np.ndarray:
-    """The local alignment scores of pairs of similar shape, each given with its shorter text first.
-
-    The cells of an anti-diagonal do not depend on each other, so each step fills one for all pairs.
-    """
-    rows, columns = (max(map(len, texts)) for texts in zip(*pairs))
-    letter_type = np.int8 if all(short.isascii() and long.isascii() for short, long in pairs) else np.int32
-    # The two paddings match nothing, so they cannot raise a local score.
-    shorts, longs = np.full((rows, len(pairs)), -1, letter_type), np.full((columns, len(pairs)), -2, letter_type)
-    for place, (short, long) in enumerate(pairs):
-        shorts[: len(short), place] = np.frombuffer(short.encode("utf-32-le"), "<i4")
-        longs[columns - len(long) :, place] = np.frombuffer(long.encode("utf-32-le"), "<i4")[::-1]
-
-    score_type = np.int16 if MATCH * (rows + 1) < 1 << 15 else np.int32
-    older, previous, current, best, zeros = np.zeros((5, rows + 1, len(pairs)), score_type)
-    for diagonal in range(rows + columns - 1):
-        low, high, shift = max(0, diagonal - columns + 1), min(rows, diagonal + 1), columns - 1 - diagonal
-        cells = current[low + 1 : high + 1]
-        equal = (shorts[low:high] == longs[low + shift : high + shift]).view(np.int8)
-        cells[:] = equal * (MATCH - MISMATCH) + MISMATCH
-        cells += older[low:high]
-        np.maximum(cells, np.maximum(previous[low:high], previous[low + 1 : high + 1]) + GAP, out=cells)
-        np.maximum(cells, zeros[low:high], out=cells)
-        np.maximum(best[low:high], cells, out=best[low:high])
-        older, previous, current = previous, current, older
-    return best.max(axis=0)
-
-
 def pair_local_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confirm candidate pairs by their best local alignment score, which unlike k-mer sets respects order."""
-    cells_per_step = 1 << 15
-
-    @F.arrow_udf("int")
-    def alignment_score(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        pairs = [tuple(sorted(pair, key=len)) for pair in zip(lefts.to_pylist(), rights.to_pylist())]
-        scores, by_shape = {}, defaultdict(list)
-        for short, long in dict.fromkeys(pairs):
-            if short in long:
-                scores[short, long] = MATCH * len(short)
-            else:
-                # Lengths within a factor of about 1.4 count as the same shape.
-                by_shape[(len(short) ** 2).bit_length(), (len(long) ** 2).bit_length()].append((short, long))
-        for alike in by_shape.values():
-            step = cells_per_step // len(alike[0][0]) + 1
-            for start in range(0, len(alike), step):
-                together = alike[start : start + step]
-                scores.update(zip(together, _smith_waterman(together).tolist()))
-        return pa.array([scores[pair] for pair in pairs], pa.int32())
-
     candidates = spark.read.parquet(f"{data_dir}/candidate_pairs.parquet")
     left = spark.read.parquet(f"{data_dir}/left_proteins.parquet").dropna(subset="sequence")
     right = spark.read.parquet(f"{data_dir}/right_proteins.parquet").dropna(subset="sequence")
     pairs = _attach_proteins(candidates, left, right)
-    return pairs.select("pair_id", alignment_score("left_sequence", "right_sequence").alias("alignment_score"))
+    return pairs.select("pair_id", local_score("left_sequence", "right_sequence").alias("alignment_score"))
 
 
 def _segment_edges(keys: np.ndarray, is_right: np.ndarray, flanks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -273,12 +224,14 @@ def chance_similarity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.select("pair_id", "jaccard_similarity", chance.alias("chance_similarity"))
 
 
-def homolog_pair_classifier(spark: SparkSession, data_dir: str, folds: int = 3) -> DataFrame:
+def homolog_pair_classifier(
+    spark: SparkSession, data_dir: str, folds: int = 3, max_rounds: int = MAX_FITTING_ROUNDS
+) -> DataFrame:
     """Learn from the curators' verdicts how likely a pair is related, in place of a fixed threshold.
 
     A logistic regression weighs the shared 3-mers and 5-mers against what the two sizes would share by
     chance. The pairs are split into folds by left protein, and each fold is scored by a model that saw
-    only the others, so every probability is a held-out one.
+    only the others, so every probability is a held-out one. A model that has not converged in `max_rounds` is an error.
     """
     ensure_checkpoint_dir(spark)
     candidates = spark.read.parquet(f"{data_dir}/candidate_pairs.parquet")
@@ -322,9 +275,9 @@ def homolog_pair_classifier(spark: SparkSession, data_dir: str, folds: int = 3)
         unrelated = sum(tally.no for tally in tallies if tally.fold != fold)
         if related and unrelated:
             regression = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-3)
-            model = regression.setMaxIter(MAX_FITTING_ROUNDS).fit(judged.where(F.col("fold") != fold))
-            if model.summary.numIterations == MAX_FITTING_ROUNDS:
-                log.warning("the model of fold %d has not converged in %d rounds", fold, MAX_FITTING_ROUNDS)
+            model = regression.setMaxIter(max_rounds).fit(judged.where(F.col("fold") != fold))
+            if model.summary.numIterations == max_rounds:
+                raise RuntimeError(f"the model of fold {fold} has not converged in {max_rounds} rounds")
             scored.append(model.transform(held_out))
         else:
             # Without verdicts of both kinds there is nothing to learn but a smoothed base rate.
