@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from xxhash import xxh64_intdigest
 
 from kinmer.llm import layout, text
 from kinmer.llm.layout import DeficitRoundRobin, Shard
@@ -170,6 +171,27 @@ def test_shares_follow_weights_whatever_the_order_of_the_tree(spark):
         assert counts[shard.number, shard.number] == pytest.approx(30_000 * shard.weight / 18, rel=0.08)
 
 
+def descend(key: int, shards: list[Shard], depth: int = 0) -> int:
+    """At each level, the child with the shortest exponential waiting time at the rate of its weight."""
+    if depth == 3:
+        return shards[0].number
+    children = defaultdict(list)
+    for shard in shards:
+        children["/".join(map(str, shard[: depth + 1]))].append(shard)
+
+    def wait(name: str) -> float:
+        uniform = ((xxh64_intdigest(name.encode(), xxh64_intdigest(str(key).encode(), 42)) >> 12) + 0.5) / 2**52
+        return -math.log(uniform) / sum(shard.weight for shard in children[name])
+
+    return descend(key, children[min(children, key=wait)], depth + 1)
+
+
+def test_shards_equal_a_plain_weighted_descent(spark):
+    tree = [Shard(f"region-{n % 3}", f"rack-{n % 4}", n, 0.5 + n % 5) for n in range(20)]
+    chosen = spark.range(-50, 2000).select("id", layout.choose_shard(F.col("id"), tree)).collect()
+    assert dict(chosen) == {key: descend(key, tree) for key in range(-50, 2000)}
+
+
 def test_rows_move_only_towards_the_subtree_that_gained_weight(spark):
     for old, new in moves(spark, TREE, [TREE[0]._replace(weight=3), *TREE[1:]]):
         if old // 6 != new // 6:

@@ -1,9 +1,12 @@
-from collections import Counter
+import math
+import random
+from collections import Counter, defaultdict
 
 import pytest
 
 from kinmer.llm import urls
 from kinmer.operators import skew
+from kinmer.workspace import ensure_checkpoint_dir
 from tests.llm.corpus import prose, with_clashing_columns
 
 PAGE_SCHEMA = "page_id long, url string, is_bad boolean"
@@ -45,6 +48,45 @@ def test_the_job_applies_the_longest_rule_and_learns_from_page_content(spark, tm
     assert {by_id[number].verdict for number in [50, *range(200, 215)]} == {"allow"}
 
 
+def grow_tree(paths: list[tuple[list[str], bool | None]], template: str = "", depth: int = 0) -> dict[str, tuple]:
+    """Each path's template and purity, from a tree of dictionaries with a support of 5 and a smoothing of 2."""
+    labels = [is_bad for segments, is_bad in paths if len(segments) == depth and is_bad is not None]
+    leaf = template, (sum(labels) + 1) / (len(labels) + 2)
+    leaves = {"/" + "/".join(segments): leaf for segments, _ in paths if len(segments) == depth}
+    children, branches = defaultdict(list), defaultdict(list)
+    for path in paths:
+        if len(path[0]) > depth:
+            children[path[0][depth]].append(path)
+    tallies = {
+        segment: (sum(is_bad is not None for _, is_bad in own), segment, sum(is_bad is True for _, is_bad in own))
+        for segment, own in children.items()
+        if len(own) >= 5
+    }
+    for segment, own in children.items():
+        name = segment if segment in tallies else "*"
+        if segment in tallies and tallies[segment][0] >= 5:
+            n, _, bad = tallies[segment]
+            m, leader, its_bad = max(other for other in tallies.values() if (2 * other[2] > other[0]) == (2 * bad > n))
+            pooled = (bad + its_bad) / (n + m)
+            if abs(bad / n - its_bad / m) <= 2.58 * math.sqrt(pooled * (1 - pooled) * (1 / n + 1 / m)):
+                name = leader
+        branches[name] += own
+    for name, own in branches.items():
+        leaves |= grow_tree(own, f"{template}/{name}", depth + 1)
+    return leaves
+
+
+def test_templates_equal_those_of_a_plain_tree(spark):
+    rng, paths = random.Random(1), []
+    for _ in range(900):
+        segments = [rng.choice([*"aabcd", prose(rng.random(), 1)]) for _ in range(rng.randint(1, 4))]
+        paths.append((segments, rng.choice([None, *[rng.random() < {"a": 0.9, "b": 0.8}.get(segments[-1], 0.1)] * 3])))
+    rows = [("a.test", "/" + "/".join(segments), is_bad) for segments, is_bad in paths]
+    ensure_checkpoint_dir(spark)
+    learnt = urls._learn_templates(spark.createDataFrame(rows, "host string, shape string, is_bad boolean"), 5, 2.0)
+    assert {row.shape: (row.template, row.bad_purity) for row in learnt.collect()} == grow_tree(paths)
+
+
 @pytest.mark.parametrize("broadcast_rows", [10**6, -1])
 def test_templates_generalise_merge_and_smooth(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
