@@ -89,6 +89,7 @@ def test_every_job_that_names_a_best_match_names_the_same(spark, data_dir, left,
 
 @pytest.mark.parametrize("max_hits", [-1, 1e9])
 def test_containment_is_the_same_by_join_and_in_tiles(spark, data_dir, submissions, right, monkeypatch, max_hits):
+    monkeypatch.setattr(homology, "TILED_PROTEINS", 0)
     monkeypatch.setattr(homology, "MAX_HITS_PER_PROTEIN", max_hits)
     expected = []
     for number, sequence in submissions.items():
