@@ -56,7 +56,8 @@ def test_the_job_equals_a_dense_decomposition(spark, tmp_path):
     vectors = (np.random.default_rng(2).standard_normal((150, 14)) * np.linspace(1, 2, 14) + 1000).astype(np.float32)
     vectors = np.vstack([vectors, np.repeat(vectors[:1], 70, axis=0)])
     rows = [(number % 200 or None, vector.tolist()) for number, vector in enumerate(vectors)]
-    with_clashing_columns(spark.createDataFrame(rows + UNUSABLE, SCHEMA)).write.parquet(f"{tmp_path}/embeddings.parquet")
+    table = with_clashing_columns(spark.createDataFrame(rows + UNUSABLE, SCHEMA))
+    table.write.parquet(f"{tmp_path}/embeddings.parquet")
     found = rows_of(whitening.whiten_embeddings(spark, str(tmp_path)))
 
     points = np.floor(256 * vectors.astype(float)).astype(np.int64)
