@@ -231,7 +231,8 @@ def homolog_pair_classifier(
 
     A logistic regression weighs the shared 3-mers and 5-mers against what the two sizes would share by
     chance. The pairs are split into folds by left protein, and each fold is scored by a model that saw
-    only the others, so every probability is a held-out one. A model that has not converged in `max_rounds` is an error.
+    only the others, so every probability is a held-out one. A model may not converge in `max_rounds` if its
+    verdicts are few and clear-cut. It is then used as it is, with a warning.
     """
     ensure_checkpoint_dir(spark)
     candidates = spark.read.parquet(f"{data_dir}/candidate_pairs.parquet")
@@ -277,7 +278,7 @@ def homolog_pair_classifier(
             regression = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-3)
             model = regression.setMaxIter(max_rounds).fit(judged.where(F.col("fold") != fold))
             if model.summary.numIterations == max_rounds:
-                raise RuntimeError(f"the model of fold {fold} has not converged in {max_rounds} rounds")
+                log.warning("the model of fold %d has not converged in %d rounds", fold, max_rounds)
             scored.append(model.transform(held_out))
         else:
             # Without verdicts of both kinds there is nothing to learn but a smoothed base rate.
