@@ -59,7 +59,8 @@ def store_by_length(targets: DataFrame, table_dir: str, top: int = 1) -> None:
     )
     name = f"kinmer_{settings['version']}"
     writer = placed.repartition(buckets, "block").write.partitionBy("stretch").bucketBy(buckets, "block")
-    writer.saveAsTable(name, "parquet", "overwrite", path=qualified_path(spark, f"{table_dir}/sequences"))
+    location = qualified_path(spark, f"{table_dir}/sequences")
+    writer.saveAsTable(name, "parquet", "overwrite", path=location, partitionOverwriteMode="static")
     # The table is external, so this drops only its name.
     spark.sql(f"DROP TABLE {name}")
     summary = layout.agg(F.collect_list(F.struct("key_class", "target_weight")).alias("classes"))
