@@ -292,6 +292,8 @@ def pack_by_mixture(
                 encoded.append(_encode_by_word(part, own_tokenizer, id_type, memory))
             else:
                 encoded.append(_encode_whole(part, own_tokenizer, id_type))
+            # Arrow would otherwise keep what this and earlier jobs have freed, beside an executor's full heap.
+            pa.default_memory_pool().release_unused()
         return pc.binary_join_element_wise(pa.concat_arrays(encoded), end, b"")
 
     # Tokenising is by far the dearest step, so its result is stored, with a row number that then stays fixed.
