@@ -25,7 +25,7 @@ from kinmer.operators.exact import collapse_copies, expand_copies
 from kinmer.operators.ordering import number_rows
 from kinmer.operators.skew import broadcast_or_salted_join
 from kinmer.plans.study import read_proteins
-from kinmer.workspace import ensure_checkpoint_dir, finished_versions, new_run_folder
+from kinmer.workspace import broadcast_object, ensure_checkpoint_dir, finished_versions, new_run_folder
 
 log = logging.getLogger(__name__)
 
@@ -64,7 +64,7 @@ def _encode_in_rows(members: DataFrame, vocabulary: DataFrame, k: int) -> DataFr
     """Look every k-mer up within its own row, in a vocabulary that has been found small enough to broadcast."""
     entries = vocabulary.select("kmer", "kmer_index").toArrow()
     packed = PackedVocabulary(entries["kmer"].to_pylist(), entries["kmer_index"].to_numpy(), k)
-    shared = members.sparkSession.sparkContext.broadcast(packed)
+    shared = broadcast_object(members.sparkSession, packed)
 
     @F.arrow_udf("indices array<int>, unknown_count int")
     def encode(sequences: pa.Array) -> pa.Array:

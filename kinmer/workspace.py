@@ -1,6 +1,7 @@
 """The shared folders that hold checkpoints, scratch tables and default outputs, and the state of written folders."""
 
 import os
+import pickle
 import re
 import tempfile
 import uuid
@@ -10,6 +11,7 @@ from pathlib import Path
 from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -82,6 +84,19 @@ def released_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
+def broadcast_object(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of one of this library's classes together with its code.
+
+    A plain broadcast would only name the class, which executors need not have installed.
+    """
+
+    class WithCode:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(WithCode())
+
+
 def qualified_path(spark: SparkSession, folder: str) -> str:
     """The folder's path as Spark reports it for the files inside: absolute and with its scheme."""
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)

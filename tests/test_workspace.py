@@ -1,8 +1,12 @@
+import subprocess
+import sys
 from pathlib import Path
 
+import numpy as np
 import pytest
 
 from kinmer import workspace
+from kinmer.functions.encoding import PackedVocabulary
 
 
 def test_results_and_checkpoints_lie_apart_in_the_warehouse(spark):
@@ -22,3 +26,10 @@ def test_releasing_shuffles_leaves_the_session_as_it_was(spark):
     with workspace.released_shuffles(spark):
         assert spark.conf.get(workspace.SHUFFLE_CLEANUP) == "true"
     assert spark.conf.get(workspace.SHUFFLE_CLEANUP) == "false"
+
+
+def test_a_broadcast_object_loads_where_the_library_is_not_installed(spark, tmp_path):
+    shared = workspace.broadcast_object(spark, PackedVocabulary(["ABC"], np.array([7]), 3))
+    script = "import pickle, sys; print(pickle.load(open(sys.argv[1], 'rb')).look_up(['ABCD'])[0].to_pylist())"
+    ran = subprocess.run([sys.executable, "-I", "-c", script, shared._path], cwd=tmp_path, capture_output=True)
+    assert ran.stdout.strip() == b"[[7]]", ran.stderr
