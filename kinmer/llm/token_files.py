@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from kinmer.llm import range_coder
 from kinmer.llm.byte_bpe import TextEncoder
 from kinmer.llm.text import bounded_slices
-from kinmer.workspace import arrow_storage, ensure_checkpoint_dir, new_run_folder, qualified_path
+from kinmer.workspace import arrow_storage, broadcast_object, ensure_checkpoint_dir, new_run_folder, qualified_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 0
@@ -108,7 +108,7 @@ def write_token_store(
     if end_id < 0 or block_tokens < 1 or symbols > range_coder.MAX_SYMBOLS:
         raise ValueError(f"ids must lie in [0, {range_coder.MAX_SYMBOLS}), and a block must hold at least one")
     # Each worker unpickles a broadcast once, so its encoder's memory keeps filling from task to task.
-    shared = spark.sparkContext.broadcast(encoder)
+    shared = broadcast_object(spark, encoder)
 
     def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = _fill_blocks(batches, shared.value, end_id, block_tokens)
