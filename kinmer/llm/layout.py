@@ -2,7 +2,6 @@
 
 import os
 import re
-import uuid
 from array import array
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -19,7 +18,6 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from kinmer.llm.text import bounded_slices
-from kinmer.operators.skew import broadcast_or_salted_join
 from kinmer.workspace import ensure_checkpoint_dir
 
 SEQUENCE_LENGTH = 2048
@@ -30,8 +28,8 @@ MEMORY_BYTES = 32 << 20
 LATIN_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 # A word's leading letters, if its end or ASCII punctuation follows them, and whatever remains.
 LETTERS_AND_REST = re.compile(rf"([{LATIN_LETTERS}]+(?=[!-/:-@]|\Z))?(.*)", re.DOTALL)
-# Credits are integers in units of 2 ** -16 tokens, so that every task computes the same schedule.
-CREDIT_BITS = 16
+# The rounds that one task lays out together send about this many tokens.
+EPOCH_TOKENS = 1 << 19
 # A queue or shard is numbered in 2 ** 12 independent runs.
 RUN_BITS = 12
 
@@ -39,15 +37,16 @@ RUN_BITS = 12
 def _shuffled_offsets(rows: DataFrame, group: str, size: Column, key: Column, ties: Sequence[Column]) -> DataFrame:
     """Add `before`: the total `size` of the rows that precede each one when its group is ordered by a hash of `key`.
 
-    The leading bits of the hash cut a group into runs. Rows are summed within their run and only the runs'
-    totals within the group, so no task holds a whole group.
+    Also adds the group's whole size as `group_size`. The leading bits of the hash cut a group into runs. Rows are
+    summed within their run and only the runs' totals within the group, so no task holds a whole group.
     """
     runs = rows.withColumn("run", F.shiftright(F.xxhash64(key), 64 - RUN_BITS))
-    earlier_runs = Window.partitionBy(group).orderBy("run")
+    whole_group = Window.partitionBy(group)
     run_starts = (
         runs.groupBy(group, "run")
         .agg(F.sum(size).alias("total"))
-        .select(group, "run", (F.sum("total").over(earlier_runs) - F.col("total")).alias("before"))
+        .withColumn("before", F.sum("total").over(whole_group.orderBy("run")) - F.col("total"))
+        .select(group, "run", "before", F.sum("total").over(whole_group).alias("group_size"))
     )
     in_run = Window.partitionBy(group, "run").orderBy(F.xxhash64(key), key, *ties)
     so_far = F.sum(size).over(in_run.rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -102,93 +101,160 @@ def _can_encode_by_word(tokenizer: Tokenizer) -> bool:
     return _encode_whole(probe, tokenizer, "I") == _encode_by_word(probe, tokenizer, "I", {})
 
 
+def _enumerate_runs(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For runs of these lengths laid end to end: the run of each element, and its number within that run."""
+    run = np.repeat(np.arange(len(counts)), counts)
+    return run, np.arange(len(run)) - (np.cumsum(counts) - counts)[run]
+
+
 @dataclass(frozen=True)
 class DeficitRoundRobin:
-    """Deficit round-robin over token queues, in a form that can be entered at any round.
+    """Deficit round-robin over any number of token queues, in a form that can be entered at any round.
 
-    In each round every queue is credited its quantum, which is its target share of a window, and sends as many
-    whole tokens as its credit covers. The deficit that remains is carried to the next round. What a queue has
-    sent before a round is therefore the floor of all its credit so far, which any partition can compute without
-    waiting for those before it. When a queue runs dry a new *phase* starts, in which the others share its part.
+    In each round every queue is credited its target share of a window, and sends as many whole tokens as its credit
+    covers. The deficit that remains is carried to the next round. What a queue has sent before a round is therefore
+    the floor of all its credit so far, which any partition can compute without waiting for those before it.
+
+    Credit accrues by a common clock, at the queue's `rate` from the time `wait` on, on top of a first `deficit`
+    below one token. When a queue runs dry the clock speeds up, so that the others share its part. The methods take
+    *spans*: runs of `length` tokens with `before` tokens ahead of them in their queue, and these three numbers.
     """
 
-    tokens: np.ndarray  # by queue
-    first_rounds: np.ndarray  # by phase
-    credits: np.ndarray  # by phase and queue: all credit given before the phase
-    quanta: np.ndarray  # by phase and queue
+    window: int
+    times: np.ndarray  # at which the clock changes its speed
+    credits: np.ndarray  # of all queues together at these times
 
     @classmethod
-    def plan(cls, tokens: Sequence[int], weights: Sequence[float], window: int) -> "DeficitRoundRobin":
-        """The schedule that empties queues of these sizes. Queues of weight 0 wait until the others are dry."""
-        tokens, weights = np.array(tokens, np.int64), np.array(weights, np.float64)
-        credit, round_no, phases = np.zeros_like(tokens), 0, []
-        while (backlog := np.maximum((tokens << CREDIT_BITS) - credit, 0)).any():
-            shares = np.where(backlog > 0, weights, 0)
-            shares = shares if shares.any() else backlog
-            quantum = np.ceil(shares / shares.sum() * (window << CREDIT_BITS)).astype(np.int64)
-            quantum[quantum.argmax()] -= quantum.sum() - (window << CREDIT_BITS)
-            rounds = (-(-backlog[quantum > 0] // quantum[quantum > 0])).min()
-            phases.append((round_no, credit, quantum))
-            credit, round_no = credit + rounds * quantum, round_no + rounds
-        return cls(tokens, *(np.array([phase[field] for phase in phases], np.int64) for field in range(3)))
-
-    def sent_before(self, rounds: np.ndarray, queue: int) -> np.ndarray:
-        """How many tokens the queue has sent when each of these rounds begins."""
-        phase = np.searchsorted(self.first_rounds, rounds, side="right") - 1
-        credit = self.credits[phase, queue] + (rounds - self.first_rounds[phase]) * self.quanta[phase, queue]
-        return np.minimum(credit >> CREDIT_BITS, self.tokens[queue])
-
-    def round_of(self, queue: int, places: np.ndarray) -> np.ndarray:
-        """The round in which the queue's credit first covers the token at each of these places."""
-        price = (places + 1) << CREDIT_BITS
-        phase = np.searchsorted(self.credits[:, queue], price) - 1
-        return self.first_rounds[phase] + (price - 1 - self.credits[phase, queue]) // self.quanta[phase, queue]
-
-    def positions(self, queue: int, places: np.ndarray) -> np.ndarray:
-        """Where the tokens at these places of a queue stand in the stream that all queues send together."""
-        rounds = self.round_of(queue, places)
-        others = (other for other in range(len(self.tokens)) if other != queue)
-        return places + sum(self.sent_before(rounds + (other < queue), other) for other in others)
-
-
-def _enumerate_runs(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For runs of these lengths laid end to end: the run of each element, and its number within that run."""
-    run = np.repeat(np.arange(len(counts)), counts)
-    return run, np.arange(len(run)) - (np.cumsum(counts) - counts)[run]
-
+    def plan(cls, tokens: Sequence[int], weights: Sequence[float], rest: int, window: int) -> "DeficitRoundRobin":
+        """The clock for queues of these sizes and positive weights, which are their rates.
+
+        All other queues, with `rest` tokens together, then take the last unit of time at the rate of their size.
+        """
+        tokens, weights = np.array(tokens, np.float64), np.array(weights, np.float64)
+        times = np.unique(np.append(tokens / weights, 0))
+        credits = np.array([np.minimum(tokens, weights * time).sum() for time in times])
+        return cls(window, np.append(times, times[-1] + 1), np.append(credits, credits[-1] + rest))
+
+    @property
+    def wait(self) -> float:
+        """The time at which the last queue with a weight runs dry."""
+        return float(self.times[-2])
+
+    def _sent_before(self, rounds: np.ndarray, spans: Mapping[str, np.ndarray]) -> np.ndarray:
+        """How many tokens of each span have been sent when its round begins."""
+        time = np.interp(rounds * self.window, self.credits, self.times) - spans["wait"]
+        credit = np.floor(time * spans["rate"] + spans["deficit"])
+        return np.clip(credit - spans["before"], 0, spans["length"]).astype(np.int64)
+
+    def _round_of(self, places: np.ndarray | int, spans: Mapping[str, np.ndarray]) -> np.ndarray:
+        """The round in which the credit first covers the token at this place of each span."""
+        time = spans["wait"] + (spans["before"] + places + 1 - spans["deficit"]) / spans["rate"]
+        return np.ceil(np.interp(time, self.times, self.credits) / self.window).astype(np.int64) - 1
+
+    def turns(self, table: pa.Table | pa.RecordBatch, stride: int = 1) -> tuple[np.ndarray, ...]:
+        """Cut spans wherever `stride` rounds end. Each part has its span, start, length and round over `stride`."""
+        spans = {name: table[name].to_numpy() for name in ("before", "length", "rate", "wait", "deficit")}
+        sizes, first = spans["length"], self._round_of(0, spans) // stride
+        # A span has a turn per round or, if its queue sends less than a token per round, per token.
+        counts = np.clip(self._round_of(sizes - 1, spans) // stride - first + 1, 1, sizes)
+        span, turn = _enumerate_runs(counts)
+        own, by_token = {name: values[span] for name, values in spans.items()}, (counts == sizes)[span]
+        starts = np.where(by_token | (turn == 0), turn, self._sent_before((first[span] + turn) * stride, own))
+        lengths = np.where(turn == counts[span] - 1, sizes[span], np.roll(starts, -1)) - starts
+        rounds = np.where(by_token, self._round_of(starts, own) // stride, first[span] + turn)
+        return tuple(values[lengths > 0] for values in (span, starts, lengths, rounds))
+
+    def stretches(self, spans: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Serve all spans of some consecutive rounds, within a round in the order of their `queue`.
+
+        Returns the span, length and position in the common stream of each stretch that is sent without a break.
+        """
+        span, starts, lengths, rounds = self.turns(spans)
+        order = np.lexsort((spans["before"].to_numpy()[span] + starts, spans["queue"].to_numpy()[span], rounds))
+        positions = np.empty_like(lengths)
+        positions[order] = np.cumsum(lengths[order]) - lengths[order]
+        resumes = np.flatnonzero((starts == 0) | (np.diff(positions - starts, prepend=0) != 0))
+        return span[resumes], np.add.reduceat(lengths, resumes), positions[resumes]
+
+
+def _schedule_documents(docs: DataFrame, weights: Mapping[str, float], window: int) -> DataFrame:
+    """Where the tokens of each `row_no` stand in the stream that all sources send together.
+
+    Returns parts of documents, by `start` and `length`, with the `lengths` and `positions` of their stretches. Rounds
+    are grouped into epochs. A task lays out one epoch from the parts that fall into it, however many sources there
+    are. Sources begin with different deficits, or else all those of one size would send in the same rounds.
+    """
+    source, size = F.col("source"), F.col("doc_tokens")
+    weighted = F.when(source.isin(list(weights)), source).alias("source")
+    sizes = dict(docs.groupBy(weighted).agg(F.sum(size)).collect())
+    rest = sizes.pop(None, 0)
+    # Scaled so that the last weighted source runs dry at time 1, which leaves all precision to the others.
+    longest = max((tokens / weights[name] for name, tokens in sizes.items()), default=1)
+    rates = {name: weights[name] * longest for name in sorted(sizes)}
+    schedule = DeficitRoundRobin.plan([sizes[name] for name in rates], list(rates.values()), rest, window)
+    stride = -(-EPOCH_TOKENS // window)
+
+    # Within a struct, the null source is grouped and joined like any other.
+    queued = docs.withColumn("queue", F.struct(source))
+    lined_up = _shuffled_offsets(queued, "queue", size, F.struct("doc_id", "ids_hash"), ties=[F.col("row_no")])
+    rate = F.create_map(*(F.lit(item) for pair in rates.items() for item in pair)).cast("map<string, double>")
+    spans = lined_up.select(
+        "row_no",
+        F.xxhash64(source).alias("queue"),
+        F.coalesce(rate[source], F.col("group_size").cast("double")).alias("rate"),
+        F.when(rate[source].isNull(), schedule.wait).otherwise(0.0).alias("wait"),
+        ((F.pmod(F.xxhash64(source), 2**20) + 0.5) / 2**20).alias("deficit"),
+        "before",
+        size.alias("length"),
+    )
 
-def _cut_into_pieces(
-    docs: pa.RecordBatch, schedule: DeficitRoundRobin, sequence_length: int, id_type: str
-) -> pa.RecordBatch:
-    """Cut documents of one queue, or parts of them, wherever another queue takes its turn or a sequence is full."""
-    queue, sizes, before = docs["queue"][0].as_py(), docs["length"].to_numpy(), docs["before"].to_numpy()
-    doc_starts = np.cumsum(sizes) - sizes
-
-    # A document may be interrupted once per round or, if its queue sends less than a token per round, per token.
-    first_round = schedule.round_of(queue, before)
-    turns = np.minimum(schedule.round_of(queue, before + sizes - 1) - first_round + 1, sizes)
-    doc, turn = _enumerate_runs(turns)
-    sent = np.maximum(schedule.sent_before(first_round[doc] + turn, queue) - before[doc], 0)
-    sent = np.where((turns == sizes)[doc], turn, sent)
-    starts, positions = doc_starts[doc] + sent, schedule.positions(queue, before[doc] + sent)
-    resumes = (turn == 0) | (np.diff(positions - starts, prepend=0) != 0)
-    doc, starts, positions = doc[resumes], starts[resumes], positions[resumes]
-
-    ends = positions + np.diff(starts, append=sizes.sum())
-    stretch, crossed = _enumerate_runs((ends - 1) // sequence_length - positions // sequence_length + 1)
+    def split_by_epoch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            span, starts, lengths, epochs = schedule.turns(batch, stride)
+            same = {name: batch[name].take(span) for name in ("row_no", "queue", "rate", "wait", "deficit")}
+            before = batch["before"].to_numpy()[span] + starts
+            yield pa.record_batch(same | {"before": before, "length": lengths, "start": starts, "epoch": epochs})
+
+    schema = "row_no long, queue long, rate double, wait double, deficit double, before long, length long"
+    parts = spans.mapInArrow(split_by_epoch, f"{schema}, start long, epoch long").checkpoint()
+    # Epochs are summed within runs, and only the runs' totals in one task.
+    epochs = parts.groupBy("epoch").agg(F.sum("length").alias("tokens"))
+    epochs = epochs.withColumn("run", F.shiftright("epoch", RUN_BITS))
+    runs = epochs.groupBy("run").agg(F.sum("tokens").alias("total"))
+    runs = runs.select("run", (F.sum("total").over(Window.orderBy("run")) - F.col("total")).alias("run_start"))
+    in_run = F.sum("tokens").over(Window.partitionBy("run").orderBy("epoch")) - F.col("tokens")
+    epochs = epochs.join(runs, "run").select("epoch", (F.col("run_start") + in_run).alias("epoch_start"))
+
+    def lay_out(epoch: pa.Table) -> pa.Table:
+        span, lengths, positions = schedule.stretches(epoch)
+        offsets = np.searchsorted(span, np.arange(len(epoch) + 1)).astype(np.int32)
+        stretches = {"lengths": lengths.astype(np.int32), "positions": positions + epoch["epoch_start"][0].as_py()}
+        same = {name: epoch[name] for name in ("row_no", "start", "length")}
+        return pa.table(same | {name: pa.ListArray.from_arrays(offsets, values) for name, values in stretches.items()})
+
+    schema = "row_no long, start long, length long, lengths array<int>, positions array<long>"
+    return parts.join(epochs.hint("merge"), "epoch").groupBy("epoch").applyInArrow(lay_out, schema)
+
+
+def _cut_into_pieces(parts: pa.RecordBatch, sequence_length: int, id_type: str) -> pa.RecordBatch:
+    """Cut scheduled parts of documents wherever another source takes its turn or a sequence is full."""
+    sizes, part = parts["length"].to_numpy(), pc.list_parent_indices(parts["lengths"]).to_numpy()
+    lengths, positions = parts["lengths"].flatten().to_numpy(), parts["positions"].flatten().to_numpy()
+    starts = np.cumsum(lengths) - lengths
+    stretch, crossed = _enumerate_runs((positions + lengths - 1) // sequence_length - positions // sequence_length + 1)
     skipped = np.maximum(crossed * sequence_length - positions[stretch] % sequence_length, 0)
-    doc, starts, positions = doc[stretch], starts[stretch] + skipped, positions[stretch] + skipped
+    part, starts, positions = part[stretch], starts[stretch] + skipped, positions[stretch] + skipped
     bounds = np.append(starts, sizes.sum())
 
-    ids = np.frombuffer(b"".join(docs["ids"].to_pylist()), id_type).astype("<u4")
+    ids = np.frombuffer(b"".join(parts["ids"].to_pylist()), id_type).astype("<u4")
     buffers = [None, pa.py_buffer((4 * bounds).astype(np.int32)), pa.py_buffer(ids)]
     return pa.record_batch(
         {
-            "doc_id": docs["doc_id"].take(doc),
-            "source": docs["source"].take(doc),
-            "start": docs["start"].to_numpy()[doc] + starts - doc_starts[doc],
+            "doc_id": parts["doc_id"].take(part),
+            "source": parts["source"].take(part),
+            "start": (parts["start"].to_numpy() - np.cumsum(sizes) + sizes)[part] + starts,
             "length": np.diff(bounds),
-            "doc_tokens": docs["doc_tokens"].take(doc),
+            "doc_tokens": parts["doc_tokens"].take(part),
             "sequence_id": positions // sequence_length,
             "offset": positions % sequence_length,
             "ids": pa.Array.from_buffers(pa.binary(), len(starts), buffers),
@@ -196,56 +262,6 @@ def _cut_into_pieces(
     )
 
 
-def _interleave_sources(docs: DataFrame, rounds: int) -> DataFrame:
-    """Merge any number of sources into one queue, by a deficit round-robin that empties each in `rounds` rounds.
-
-    Returns each `row_no` with its `turns`: their `start` and `length` in the document, and the tokens `before` them
-    in the merged queue. A token costs `rounds` credits, so a source's quantum is its size. Sources begin with
-    different deficits, or else all those that are due less than a token per round would send in the same rounds.
-    """
-    # Within a struct, the null source joins like any other.
-    docs = docs.withColumn("source", F.struct("source"))
-    quanta = docs.groupBy("source").agg(F.sum("doc_tokens").alias("quantum"))
-    size, before, turn = F.col("doc_tokens"), F.col("before"), F.col("turn")
-    lined_up = _shuffled_offsets(docs, "source", size, F.struct("doc_id", "ids_hash"), ties=[F.col("row_no")])
-    deficit = F.pmod(F.xxhash64("source"), rounds)
-
-    def round_of(place: Column) -> Column:
-        return F.call_function("div", (place + 1).cast("decimal(19)") * rounds - deficit - 1, F.col("quantum"))
-
-    def sent_before(round_no: Column) -> Column:
-        return F.call_function("div", round_no.cast("decimal(19)") * F.col("quantum") + deficit, F.lit(rounds))
-
-    # A document has a turn per round or, if its source sends less than a token per round, per token.
-    by_token, round_no = F.col("quantum") < rounds, F.col("first_round") + turn
-    last_turn = F.when(by_token, size - 1).otherwise(round_of(before + size - 1) - F.col("first_round"))
-    start = F.when(by_token, turn).otherwise(F.greatest(sent_before(round_no) - before, F.lit(0)))
-    end = F.when(by_token, turn + 1).otherwise(F.least(sent_before(round_no + 1) - before, size))
-    turns = (
-        broadcast_or_salted_join(lined_up, quanta, ["source"], spread_by="row_no")
-        .withColumn("first_round", round_of(before))
-        .withColumn("turn", F.explode(F.sequence(F.lit(0), last_turn)))
-        .withColumns({"start": start, "length": end - start})
-        .select("row_no", "source", "before", "start", "length", round_of(before + F.col("start")).alias("round"))
-        .withColumn("run", F.floor(F.col("round") / (1 + (rounds >> RUN_BITS))))
-        .checkpoint()
-    )
-
-    # Turns are summed within runs of rounds. Only the totals of the at most 2 ** RUN_BITS runs meet in one task.
-    run_starts = (
-        turns.groupBy("run")
-        .agg(F.sum("length").alias("total"))
-        .select("run", (F.sum("total").over(Window.orderBy("run")) - F.col("total")).alias("run_start"))
-    )
-    so_far = F.sum("length").over(Window.partitionBy("run").orderBy("round", "source", "before"))
-    return (
-        turns.join(F.broadcast(run_starts), "run")
-        .withColumn("before", F.col("run_start") + so_far - F.col("length"))
-        .groupBy("row_no")
-        .agg(F.collect_list(F.struct("start", "length", "before")).alias("turns"))
-    )
-
-
 def pack_by_mixture(
     docs: DataFrame,
     tokenizer_path: str | None = None,
@@ -253,7 +269,6 @@ def pack_by_mixture(
     sequence_length: int = SEQUENCE_LENGTH,
     sequences_per_window: int = 1,
     end_id: int = END_OF_DOCUMENT,
-    own_queues: int = 100,
 ) -> DataFrame:
     """Pack documents into sequences so that every window holds each `source` in its target proportion.
 
@@ -263,14 +278,14 @@ def pack_by_mixture(
 
     `weights` gives the proportions. In a window, a source is off by at most about as many tokens as there are
     sources. That holds until a source runs dry, and then the rest share its part. Sources without a weight come
-    last. By default each source has its share of the corpus, the only mixture that lasts to the end. Beyond the
-    `own_queues` largest, sources take turns within one shared queue, each with its own quantum and deficit. With many
-    sources the rounds vary in length, so a source's turn can fall into the neighbouring window.
+    last. By default each source has its share of the corpus, the only mixture that lasts to the end. Every source
+    has its own queue and deficit, however many there are. With many sources the rounds vary in length, so a source's
+    turn can fall into the neighbouring window.
     A window is `sequences_per_window` sequences: raise it to the batch size to get fewer, longer pieces.
     The tokenizer defaults to `TOKENIZER_FILE` in the folder that the variable TOKENIZER_DIR names.
 
-    A null or empty text is the single token `end_id`, and a long one spans many sequences. A null source joins
-    the shared queue. Rows with null or repeated ids are each packed. Other columns are ignored, an empty table
+    A null or empty text is the single token `end_id`, and a long one spans many sequences. Null is a source like
+    any other. Rows with null or repeated ids are each packed. Other columns are ignored, an empty table
     gives no pieces, and the result does not depend on the order or partitioning of the rows.
     """
     if sequence_length < 1 or sequences_per_window < 1 or not all(0 <= w < np.inf for w in (weights or {}).values()):
@@ -297,54 +312,30 @@ def pack_by_mixture(
         return pc.binary_join_element_wise(pa.concat_arrays(encoded), end, b"")
 
     # Tokenising is by far the dearest step, so its result is stored, with a row number that then stays fixed.
-    token_table = f"{ensure_checkpoint_dir(spark)}/tokens-{uuid.uuid4().hex}"
-    (
+    ensure_checkpoint_dir(spark)
+    id_bytes = array(id_type).itemsize
+    tokenised = (
         docs.select("doc_id", F.col("source").cast("string"), token_ids(F.make_valid_utf8("text")).alias("ids"))
-        .withColumn("doc_tokens", (F.length("ids") / array(id_type).itemsize).cast("long"))
-        .withColumns({"ids_hash": F.xxhash64("ids", "source"), "row_no": F.monotonically_increasing_id()})
-        .write.parquet(token_table, compression="zstd")
-    )
-    tokenised = spark.read.parquet(token_table)
-
-    if weights is None:
-        totals = tokenised.where(F.col("source").isNotNull()).groupBy("source").agg(F.sum("doc_tokens").alias("size"))
-        largest = totals.orderBy(F.desc("size"), "source").take(own_queues + 1)
-        names, has_more_sources = sorted(row.source for row in largest[:own_queues]), len(largest) > own_queues
-    else:
-        names, has_more_sources = sorted(weights), False
-    queue = F.coalesce(F.array_position(F.lit(names).cast("array<string>"), F.col("source")), F.lit(0))
-    queued = tokenised.select("row_no", "doc_id", "source", "ids_hash", "doc_tokens", queue.alias("queue"))
-    queue_sizes = dict(queued.groupBy("queue").agg(F.sum("doc_tokens")).collect())
-    tokens = [queue_sizes.get(number, 0) for number in range(len(names) + 1)]
-    shares = tokens if weights is None else [0, *(weights[name] for name in names)]
-    schedule = DeficitRoundRobin.plan(tokens, shares, sequence_length * sequences_per_window)
-    whole = queued.where(F.col("queue") > 0) if has_more_sources else queued
-    places = _shuffled_offsets(
-        whole, "queue", F.col("doc_tokens"), F.struct("doc_id", "ids_hash"), ties=[F.col("row_no")]
+        .withColumn("doc_tokens", (F.length("ids") / id_bytes).cast("long"))
+        .withColumn("row_no", F.monotonically_increasing_id())
+        .checkpoint()
     )
-    one_turn = F.struct(F.lit(0).cast("long").alias("start"), F.col("doc_tokens").alias("length"), "before")
-    places = places.select("row_no", "queue", F.array(one_turn).alias("turns"))
-    if has_more_sources:
-        rounds = -(-sum(tokens) // (sequence_length * sequences_per_window))
-        interleaved = _interleave_sources(queued.where(F.col("queue") == 0), rounds)
-        places = places.unionByName(interleaved.withColumn("queue", F.lit(0)))
+    sizes = tokenised.withColumn("ids_hash", F.xxhash64("ids", "source")).drop("ids").checkpoint()
+    positive = {name: float(weight) for name, weight in (weights or {}).items() if weight > 0}
+    parts = _schedule_documents(sizes, positive, sequence_length * sequences_per_window)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in bounded_slices(batch["ids"]):
-                queues = batch["queue"][rows].to_numpy()
-                for number in np.unique(queues):
-                    yield _cut_into_pieces(batch[rows].filter(queues == number), schedule, sequence_length, id_type)
+                yield _cut_into_pieces(batch[rows], sequence_length, id_type)
 
     schema = (
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, source string, start long, length long, "
         "doc_tokens long, sequence_id long, offset long, ids binary"
     )
-    id_bytes = array(id_type).itemsize
     # Many turns per document would make too large a hash table.
     return (
-        tokenised.join(places.hint("merge" if has_more_sources else "shuffle_hash"), "row_no")
-        .select("doc_id", "source", "doc_tokens", "queue", "ids", F.inline("turns"))
+        tokenised.join(parts.hint("merge"), "row_no")
         .withColumn("ids", F.substring("ids", F.col("start") * id_bytes + 1, F.col("length") * id_bytes))
         .mapInArrow(cut, schema)
     )

@@ -22,30 +22,43 @@ SOURCES = ["web"] * 6 + ["books"] * 3 + ["code"]
 TREE = [Shard(f"region {number // 6}", f"rack {number // 3}", number) for number in range(12)]
 
 
-def serve_round_by_round(tokens: list[int], quanta: list[Fraction]) -> list[int]:
-    """The queue of every token that textbook deficit round-robin sends until the first queue runs dry."""
-    left, deficits, stream = list(tokens), [Fraction(0)] * len(tokens), []
-    while all(left):
-        for queue, quantum in enumerate(quanta):
-            deficits[queue] += quantum
-            sent = min(math.floor(deficits[queue]), left[queue])
-            deficits[queue] -= sent
-            left[queue] -= sent
-            stream += [queue] * sent
+def serve_round_by_round(tokens: list[int], weights: list[int], deficits: list[Fraction], window: int) -> list[int]:
+    """The queue of every token that textbook deficit round-robin sends. Credit that a queue cannot use goes round."""
+    owed, deficits, stream = list(map(Fraction, tokens)), list(deficits), []
+    while any(owed):
+        credit = Fraction(window)
+        while credit and any(owed):
+            shares = [weight if due else 0 for weight, due in zip(weights, owed)]
+            shares = shares if any(shares) else list(owed)
+            step = min(credit / sum(shares), *(due / share for due, share in zip(owed, shares) if share))
+            for queue, share in enumerate(shares):
+                owed[queue] -= step * share
+                deficits[queue] += step * share
+                credit -= step * share
+        for queue, deficit in enumerate(deficits):
+            deficits[queue] -= math.floor(deficit)
+            stream += [queue] * math.floor(deficit)
     return stream
 
 
 @settings(deadline=None)
 @given(st.lists(st.tuples(st.integers(1, 300), st.integers(0, 50)), min_size=1, max_size=6), st.integers(1, 40))
 def test_the_schedule_is_deficit_round_robin_and_places_every_token_once(queues, window):
-    tokens, weights = zip(*queues)
-    schedule = DeficitRoundRobin.plan(tokens, weights, window)
+    tokens, weights = map(np.array, zip(*queues))
+    deficits = [Fraction(2 * (7919 * (queue + 1) ** 5 % 2**19) + 1, 2**20) for queue in range(len(queues))]
+    schedule = DeficitRoundRobin.plan(tokens[weights > 0], weights[weights > 0], tokens[weights == 0].sum(), window)
+    spans = {
+        "queue": np.arange(len(queues)),
+        "before": 0 * tokens,
+        "length": tokens,
+        "rate": np.where(weights > 0, weights, tokens),
+        "wait": np.where(weights > 0, 0, schedule.wait),
+        "deficit": list(map(float, deficits)),
+    }
     stream = np.full(sum(tokens), -1)
-    for queue, size in enumerate(tokens):
-        stream[schedule.positions(queue, np.arange(size))] = queue
-    assert (stream >= 0).all()
-    expected = serve_round_by_round(tokens, [Fraction(int(q), 2**layout.CREDIT_BITS) for q in schedule.quanta[0]])
-    assert stream[: len(expected)].tolist() == expected
+    for queue, length, position in zip(*schedule.stretches(pa.table(spans))):
+        stream[position : position + length] = queue
+    assert stream.tolist() == serve_round_by_round(tokens.tolist(), weights.tolist(), deficits, window)
 
 
 @cache
@@ -131,11 +144,28 @@ def test_each_of_hundreds_of_sources_has_its_share_of_every_window(spark):
         assert np.abs(np.cumsum(sizes[:-1] - due)).max() <= due + 2
 
 
-def test_a_tokenizer_that_keeps_white_space_and_sources_that_share_a_queue(spark):
+@pytest.mark.parametrize("weights", [None, {"site 0": 5, "site 1": 0.01, "site 2": 0, "absent": 1}])
+def test_deficits_are_carried_from_task_to_task(spark, monkeypatch, no_coalescing, weights):
+    rows = [document(n, prose(n, 1 + n % 40), source=f"site {n % 7 if n % 2 else n}") for n in range(300)]
+    docs = spark.createDataFrame(rows, DOCUMENT_SCHEMA)
+
+    def stream() -> list[tuple]:
+        pieces = layout.pack_by_mixture(docs, weights=weights, sequence_length=64).collect()
+        assert_packs_exactly(pieces, rows, 64)
+        pieces.sort(key=lambda piece: (piece.sequence_id, piece.offset))
+        return [(piece.doc_id, piece.start + place) for piece in pieces for place in range(piece.length)]
+
+    in_one_task = stream()
+    monkeypatch.setattr(layout, "EPOCH_TOKENS", 150)
+    monkeypatch.setattr(layout, "RUN_BITS", 2)
+    assert stream() == in_one_task
+
+
+def test_a_tokenizer_that_keeps_white_space(spark):
     rows = [document(n, f"  {prose(n, 20)}\n\n{prose(n + 1, 5)} ", source=f"site {n}") for n in range(20)]
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = spark.createDataFrame(rows, DOCUMENT_SCHEMA)
-    pieces = layout.pack_by_mixture(docs, path, sequence_length=64, own_queues=3)
+    pieces = layout.pack_by_mixture(docs, path, sequence_length=64)
     collected = pieces.collect()
     assert_packs_exactly(collected, rows, 64, "byte_bpe_50k.json")
 
