@@ -3,7 +3,6 @@
 Everything here is a built-in Spark expression.
 """
 
-import uuid
 from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kinmer.llm.text import WORD_CHARACTERS
 from kinmer.operators.skew import broadcast_or_salted_join, salted_join
-from kinmer.workspace import ensure_checkpoint_dir
+from kinmer.workspace import ensure_checkpoint_dir, scratch_folder
 
 # The standard rules, as host, path and verdict.
 RULES = (
@@ -56,13 +55,95 @@ def _apply_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     return ruled.withColumns({"rule": longest["name"], "rule_verdict": longest["verdict"]}).drop("rules")
 
 
+def _totals() -> list[Column]:
+    return [F.sum(column).alias(column) for column in ("urls", "labelled", "bad")]
+
+
+def _name_branches(children: DataFrame, min_support: int) -> DataFrame:
+    """Add the `name` of the branch that each `segment` joins below its `host` and `node`.
+
+    A segment that fewer than `min_support` URLs share becomes a wildcard. Among the remaining siblings, the
+    best-labelled mostly good one and the best-labelled mostly bad one each absorb those whose labels a
+    two-proportion z-test cannot tell from theirs.
+    """
+    labelled, bad, leader = F.col("labelled"), F.col("bad"), F.col("leader")
+    pooled = (bad + leader["bad"]) / (labelled + leader["labelled"])
+    standard_error = F.sqrt(pooled * (1 - pooled) * (1 / labelled + 1 / leader["labelled"]))
+    is_similar = F.abs(bad / labelled - leader["bad"] / leader["labelled"]) <= SIGNIFICANT_Z * standard_error
+    is_rare, segment = F.col("urls") < min_support, F.col("segment")
+    name = F.when(is_rare, WILDCARD).when(labelled < min_support, segment).when(is_similar, leader["segment"])
+
+    camp = ["host", "node", "is_mostly_bad"]
+    children = children.withColumn("is_mostly_bad", 2 * bad > labelled).checkpoint()
+    leaders = children.where(~is_rare).groupBy(*camp).agg(F.max(F.struct(labelled, segment, bad)).alias("leader"))
+    led = broadcast_or_salted_join(children, leaders, camp, spread_by="segment", how="left")
+    return led.withColumn("name", name.otherwise(segment))
+
+
+def _descend(paths: DataFrame, min_support: int) -> DataFrame:
+    """Move as many of each path's `segments` into its `template` as one count of all prefixes can settle.
+
+    The count guesses that no branches merge, except on levels at which every segment is rare. A path follows the
+    guess to its end, or to the first branch that takes in further subtrees, which has to be counted anew.
+    """
+    subtree = ["host", "template"]
+    named_levels = (
+        paths.select(*subtree, "urls", F.posexplode("segments").alias("level", "segment"))
+        .groupBy(*subtree, "level", "segment")
+        .agg(F.sum("urls").alias("urls"))
+        .where(F.col("urls") >= min_support)
+        .groupBy(*subtree)
+        .agg(F.collect_set("level").alias("named"))
+    )
+    guess = F.transform("segments", lambda part, n: F.when(F.array_contains("named", n), part).otherwise(WILDCARD))
+    guessed = broadcast_or_salted_join(paths, named_levels, subtree, spread_by="shape", how="left")
+    guessed = guessed.withColumn("guesses", guess).drop("named")
+
+    # A node goes by a hash of the way to it, so that the keys of a deep path stay short.
+    def extend(nodes: Column, name: Column) -> Column:
+        return F.array_append(nodes, F.xxhash64(F.element_at(nodes, -1), name))
+
+    nodes = F.aggregate("guesses", F.array(F.xxhash64("template")).cast("array<long>"), extend)
+    steps = F.arrays_zip(F.col("segments").alias("segment"), F.col("guesses").alias("guess"), nodes.alias("node"))
+    levels = (
+        guessed.withColumns({"depth": F.size("segments"), "path_key": F.unhex(F.md5("shape"))})
+        .select("host", "path_key", "urls", "labelled", "bad", "depth", F.posexplode(steps).alias("level", "step"))
+        .where(F.col("level") < F.col("depth"))
+        .select("*", "step.*")
+        .drop("step")
+    )
+    goes_on = F.bool_or(F.col("level") + 1 < F.col("depth")).alias("goes_on")
+    children = levels.groupBy("host", "node", "segment", "guess").agg(*_totals(), goes_on)
+    children = _name_branches(children, min_support)
+
+    branch, is_renamed = ["host", "node", "name"], F.col("name") != F.col("guess")
+    merged = children.where(is_renamed & F.col("goes_on")).groupBy(*branch).agg(F.lit(True).alias("is_merged"))
+    turns = (
+        broadcast_or_salted_join(children, merged, branch, spread_by="segment", how="left")
+        .where(is_renamed | F.col("is_merged"))
+        .select("host", "node", "segment", "name")
+    )
+    stops = (
+        broadcast_or_salted_join(levels, turns, ["host", "node", "segment"], spread_by="path_key")
+        .groupBy("host", "path_key")
+        .agg(F.min("level").alias("stop"), F.min_by("name", "level").alias("name"))
+    )
+    stop = F.coalesce("stop", F.size("segments"))
+    return (
+        guessed.withColumn("path_key", F.unhex(F.md5("shape")))
+        .join(stops, ["host", "path_key"], "left")
+        .withColumn("template", F.concat_ws("/", "template", F.slice("guesses", 1, stop), "name"))
+        .withColumn("segments", F.slice("segments", stop + 2, F.size("segments")))
+        .select(*paths.columns)
+    )
+
+
 def _learn_templates(urls: DataFrame, min_support: int, smoothing: float) -> DataFrame:
-    """Grow each host's tree from fork to fork until all paths end, and give every `host` and `shape` its leaf.
+    """Grow each host's tree until all paths end, and give every `host` and `shape` its leaf.
 
-    A segment that fewer than `min_support` URLs share below one node becomes a wildcard. Among the remaining
-    siblings, the best-labelled mostly good branch and the best-labelled mostly bad one each absorb those whose
-    labels a two-proportion z-test cannot tell from theirs. Merged branches go by their leader's name and grow
-    one subtree together, so sparse parts of a site borrow evidence from the parts that behave like them.
+    Merged branches go by their leader's name and grow one subtree together, so sparse parts of a site borrow
+    evidence from the parts that behave like them. There is a pass for each merge of subtrees that lies within
+    another, however many forks and levels lie between.
     """
     paths = (
         urls.groupBy("host", "shape")
@@ -70,68 +151,18 @@ def _learn_templates(urls: DataFrame, min_support: int, smoothing: float) -> Dat
         .withColumns({"segments": F.regexp_extract_all("shape", F.lit("/([^/]*)")), "template": F.lit("")})
         .checkpoint()
     )
-    totals = [F.sum(column).alias(column) for column in ("urls", "labelled", "bad")]
-    labelled, bad, leader = F.col("labelled"), F.col("bad"), F.col("leader")
-    pooled = (bad + leader["bad"]) / (labelled + leader["labelled"])
-    standard_error = F.sqrt(pooled * (1 - pooled) * (1 / labelled + 1 / leader["labelled"]))
-    is_similar = F.abs(bad / labelled - leader["bad"] / leader["labelled"]) <= SIGNIFICANT_Z * standard_error
-    branch = F.when(labelled < min_support, F.col("segment")).when(is_similar, leader["segment"])
-
-    spark, node, finished = urls.sparkSession, ["host", "template"], []
-    scratch = f"{ensure_checkpoint_dir(spark)}/templates-{uuid.uuid4().hex}"
-    while True:
-        # Up to its next fork a node has one child per level, a shared segment or the wildcard, and takes all at once.
-        stretches = (
-            paths.select(*node, "urls", F.posexplode("segments").alias("level", "segment"))
-            .groupBy(*node, "level", "segment")
-            .agg(F.sum("urls").alias("urls"))
-            .groupBy(*node, "level")
-            .agg(F.max("urls").alias("urls"), (F.count("*") > 1).alias("forks"))
-            .where(F.col("urls") >= min_support)
-            .groupBy(*node)
-            .agg(F.min(F.when(F.col("forks"), F.col("level"))).alias("fork"), F.collect_list("level").alias("named"))
-        )
-        fork = F.coalesce("fork", F.size("segments"))
-        passed = F.transform(
-            F.slice("segments", 1, fork),
-            lambda segment, level: F.when(F.array_contains("named", level), segment).otherwise(WILDCARD),
-        )
-        # Unlike a checkpoint, a table resets Spark's size estimate, whose digits would multiply with every join.
-        (
-            broadcast_or_salted_join(paths, stretches, node, spread_by="shape", how="left")
-            .withColumns({"template": F.concat_ws("/", "template", passed), "segment": F.get("segments", fork)})
-            .withColumn("segments", F.slice("segments", fork + 2, F.size("segments")))
-            .drop("fork", "named")
-            .write.parquet(f"{scratch}/{len(finished)}")
-        )
-        paths = spark.read.parquet(f"{scratch}/{len(finished)}")
-        finished.append(paths.where(F.col("segment").isNull()))
-        paths = paths.where(F.col("segment").isNotNull())
-        if paths.isEmpty():
-            break
-
-        siblings = (
-            paths.groupBy("host", "template", "segment")
-            .agg(*totals)
-            .where(F.col("urls") >= min_support)
-            .withColumn("is_mostly_bad", 2 * bad > labelled)
-            .checkpoint()
-        )
-        camp = ["host", "template", "is_mostly_bad"]
-        leaders = siblings.groupBy(*camp).agg(F.max(F.struct("labelled", "segment", "bad")).alias("leader"))
-        branches = broadcast_or_salted_join(siblings, leaders, camp, spread_by="segment").select(
-            "host", "template", "segment", branch.otherwise(F.col("segment")).alias("branch")
-        )
-        paths = (
-            broadcast_or_salted_join(paths, branches, ["host", "template", "segment"], spread_by="shape", how="left")
-            .withColumn("template", F.concat_ws("/", "template", F.coalesce("branch", F.lit(WILDCARD))))
-            .drop("segment", "branch")
-            .checkpoint()
-        )
-
-    paths = reduce(DataFrame.unionByName, finished)
-    purity = ((bad + smoothing / 2) / (labelled + smoothing)).alias("bad_purity")
-    leaves = paths.groupBy("host", "template").agg(*totals).select("host", "template", purity)
+    spark, has_ended = urls.sparkSession, F.size("segments") == 0
+    with scratch_folder(spark, "templates") as scratch:
+        finished = [paths.where(has_ended)]
+        while not (paths := paths.where(~has_ended)).isEmpty():
+            # Unlike a checkpoint, a table resets Spark's size estimate, whose digits would multiply with every join.
+            _descend(paths, min_support).write.parquet(f"{scratch}/{len(finished)}")
+            paths = spark.read.parquet(f"{scratch}/{len(finished)}")
+            finished.append(paths.where(has_ended))
+        paths = reduce(DataFrame.unionByName, finished).drop("segments").checkpoint()
+
+    purity = ((F.col("bad") + smoothing / 2) / (F.col("labelled") + smoothing)).alias("bad_purity")
+    leaves = paths.groupBy("host", "template").agg(*_totals()).select("host", "template", purity)
     return salted_join(paths.select("host", "shape", "template"), leaves, ["host", "template"], spread_by="shape")
 
 

@@ -1,6 +1,8 @@
 import math
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -87,6 +89,18 @@ def test_templates_equal_those_of_a_plain_tree(spark):
     assert {row.shape: (row.template, row.bad_purity) for row in learnt.collect()} == grow_tree(paths)
 
 
+def test_a_hundred_nested_forks_take_two_passes_and_leave_no_tables(spark):
+    paths = [(["next"] * depth + ["print"], False) for depth in range(100) for _ in range(5)]
+    paths += [(["next"] * depth + ["shop", "cart"], True) for depth in range(100) for _ in range(5 * (depth % 9 == 0))]
+    paths += [(["next"] * depth + [prose(depth, 1), "old"], None) for depth in range(100)]
+    rows = [("trap.test", "/" + "/".join(segments), is_bad) for segments, is_bad in paths]
+    checkpoints = Path(ensure_checkpoint_dir(spark).removeprefix("file:"))
+    with patch.object(urls, "_descend", wraps=urls._descend) as descend:
+        learnt = urls._learn_templates(spark.createDataFrame(rows, "host string, shape string, is_bad boolean"), 5, 2.0)
+    assert descend.call_count == 2 and not list(checkpoints.glob("templates-*"))
+    assert {row.shape: (row.template, row.bad_purity) for row in learnt.collect()} == grow_tree(paths)
+
+
 @pytest.mark.parametrize("broadcast_rows", [10**6, -1])
 def test_templates_generalise_merge_and_smooth(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
