@@ -97,7 +97,7 @@ def most_similar(
     tile: Tile, k: int = KMER_LENGTH, top: int = 1, count_repeats: bool = False, min_similarity: float = 0.0
 ) -> Iterator[tuple]:
     """Pick each query's `top` partners in a tile that reach `min_similarity`, ties to the smallest id."""
-    for row, partners, shared, union in tile.overlaps(k, min_similarity, count_repeats):
+    for row, partners, shared, union in tile.overlaps(k, min_similarity, count_repeats, top):
         unpicked, best = shared / union, []
         while len(best) < top and unpicked[place := unpicked.argmax()] >= min_similarity:
             best.append(place)

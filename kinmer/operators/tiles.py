@@ -14,6 +14,7 @@ Queries carry `sequence`, `low` and `high`; targets carry `id`, `sequence` and `
 import math
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kinmer.functions.encoding import kmer_sets
+from kinmer.functions.packed_rows import PackedRows
 from kinmer.operators.skew import broadcast_or_salted_join
 from kinmer.workspace import ensure_checkpoint_dir
 
@@ -190,22 +192,34 @@ def bucket_tiles(queries: DataFrame, targets: DataFrame) -> DataFrame:
     return tiles.repartitionById(tasks, "task")
 
 
+class _Query(NamedTuple):
+    """A query's k-mers, the range of its partners among a tile's targets, and how many k-mers they must hold."""
+
+    codes: np.ndarray
+    first: int
+    end: int
+    needed: int
+
+
 class _KmerIndex:
     """Tells how many of a query's k-mers each target holds, within a range of the targets of a tile.
 
-    A rare k-mer keeps the list of its holders. A common one keeps a byte per target, which adds up faster.
-    Targets are numbered in order of their keys, so a query's partners are one slice of each list and row of bytes,
-    and the other targets cost it nothing.
+    A rare k-mer keeps the list of its holders. A common one keeps a row of `PackedRows`, which adds up faster.
+    Targets are numbered in order of their keys, so a query's partners are one slice of each list and row, and the
+    other targets cost it nothing.
     """
 
-    # A k-mer is common if more than this share of the targets hold it.
-    COMMON_SHARE = 0.07
+    # A k-mer is common if more than this share of the targets hold it, and so many that a row beats a short list.
+    COMMON_SHARE = 0.01
+    COMMON_HOLDERS = 8
     # The prefix filter probes until an unrelated target should have this many misses too many.
     SPARE_MISSES = 6
+    # If more than this share of a range pass the filter, the whole range is counted to the end.
+    CROWDED_SHARE = 0.07
 
     def __init__(self, codes: np.ndarray, sizes: np.ndarray, code_count: int):
         """Index the targets' `codes`, which lie below `code_count`, and their set `sizes`."""
-        self.sizes = sizes
+        self.sizes, self.rough_sizes = sizes, sizes.astype(np.float32)
         self.sets = np.split(codes, np.cumsum(sizes)[:-1])
         self.holders = holders = np.bincount(codes, minlength=code_count)
         self.marked = np.zeros(code_count, dtype=bool)
@@ -213,11 +227,12 @@ class _KmerIndex:
         self.miss_chance = np.maximum(1 - 2 * holders / len(sizes), 0)
 
         # Codes ascend with frequency. An entry has the code in its high half and the target in its low half.
-        self.first_common = code_count - np.count_nonzero(holders > self.COMMON_SHARE * len(sizes))
+        is_common = holders > max(self.COMMON_SHARE * len(sizes), self.COMMON_HOLDERS)
+        self.first_common = code_count - np.count_nonzero(is_common)
         entries = np.sort(codes << 32 | np.repeat(np.arange(len(sizes)), sizes))
         self.rare, common = np.split(entries, [holders[: self.first_common].sum()])
-        self.matrix = np.zeros((code_count - self.first_common, len(sizes)), dtype=np.uint8)
-        self.matrix[(common >> 32) - self.first_common, common & 0xFFFFFFFF] = 1
+        shape = code_count - self.first_common, len(sizes)
+        self.matrix = PackedRows((common >> 32) - self.first_common, common & 0xFFFFFFFF, shape)
 
         # The lists are kept as bytes, which Python joins much faster than NumPy concatenates small arrays.
         self.row_type = np.min_scalar_type(len(sizes))
@@ -234,50 +249,72 @@ class _KmerIndex:
         spans = zip(starts.tolist(), ends.tolist())
         self.lists[wanted] = np.fromiter((self.packed[start:stop] for start, stop in spans), dtype=object)
 
-    def _count_between(self, codes: np.ndarray, first: int, end: int) -> np.ndarray:
-        rare = codes.searchsorted(self.first_common)
-        holders = np.frombuffer(b"".join(self.lists[codes[:rare]].tolist()), dtype=self.row_type)
-        shared = np.bincount(holders, minlength=end)[first:end]
-        # A byte counts up to 255.
-        for start in range(rare, len(codes), 255):
-            shared += self.matrix[codes[start : start + 255] - self.first_common, first:end].sum(axis=0, dtype=np.uint8)
-        return shared
+    def _count_between(self, probes: list[np.ndarray], ranges: list[tuple[int, int]]) -> Iterator[np.ndarray]:
+        """For each of several sets of codes, how many of them each target in its range holds."""
+        cuts = [codes.searchsorted(self.first_common) for codes in probes]
+        start, stop = min(first for first, _ in ranges), max(end for _, end in ranges)
+        rows = [codes[cut:] - self.first_common for codes, cut in zip(probes, cuts)]
+        for codes, cut, (first, end), sums in zip(probes, cuts, ranges, self.matrix.column_sums(rows, start, stop)):
+            shared = sums[first - start : end - start]
+            if holders := b"".join(self.lists[codes[:cut]].tolist()):
+                listed = np.bincount(np.frombuffer(holders, dtype=self.row_type), minlength=end)[first:end]
+                shared = np.add(listed, shared, out=listed) if cut < len(codes) else listed
+            yield shared
 
     def _count_in(self, codes: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        if len(rows) > max(self.COMMON_SHARE * (rows[-1] - rows[0]), 8):
-            return self._count_between(codes, rows[0], rows[-1] + 1)[rows - rows[0]]
+        if len(rows) > max(self.CROWDED_SHARE * (rows[-1] - rows[0]), 8):
+            (shared,) = self._count_between([codes], [(int(rows[0]), int(rows[-1]) + 1)])
+            return shared[rows - rows[0]]
         self.marked[codes] = True
         held = self.marked[np.concatenate([self.sets[row] for row in rows.tolist()])]
         self.marked[codes] = False
         sizes = self.sizes[rows]
         return np.add.reduceat(held, sizes.cumsum() - sizes, dtype=np.int64)
 
-    def look_up(self, codes: np.ndarray, first: int, end: int, needed: int) -> tuple[np.ndarray, np.ndarray]:
-        """The targets from `first` up to `end` that may hold `needed` of the k-mers, and how many they hold.
+    def _probes(self, codes: np.ndarray, needed: int) -> np.ndarray:
+        if needed <= self.SPARE_MISSES:
+            return codes
+        return codes[: self.miss_chance[codes].cumsum().searchsorted(len(codes) - needed + self.SPARE_MISSES)]
 
-        This is a prefix filter: a target that lacks too many of the rarest k-mers cannot make up for it,
-        so the commoner ones are counted only for the few targets that remain.
-        """
-        probes = len(codes)
-        if needed > self.SPARE_MISSES:
-            probes = self.miss_chance[codes].cumsum().searchsorted(len(codes) - needed + self.SPARE_MISSES)
-        shared = self._count_between(codes[:probes], first, end)
-        if not needed:
-            return np.arange(first, end), shared
-        found = np.flatnonzero(shared >= needed - len(codes[probes:]))
-        if probes < len(codes) and len(found):
-            return first + found, shared[found] + self._count_in(codes[probes:], first + found)
-        return first + found, shared[found]
+    def _contenders(self, shared: np.ndarray, size: int, first: int, top: int) -> np.ndarray:
+        """The places of the `top` most similar targets of a range, and of all that single precision ties with them."""
+        # Similarity rises and falls with the shared count over the sum of both sizes.
+        closeness = shared.astype(np.float32)
+        closeness /= self.rough_sizes[first : first + len(shared)] + np.float32(max(size, 1))
+        last_place = closeness.max() if top == 1 else np.partition(closeness, -top)[-top]
+        return np.flatnonzero(closeness >= last_place * np.float32(1 - 1e-6))
 
+    def look_up(self, queries: list[_Query], top: int | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query, the targets in its range that may hold the `needed` k-mers, and how many they hold.
 
-def _query_groups(firsts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[list[int], int, int]]:
-    """Group the queries that have partners, given each one's range of targets, and yield a range that covers a group.
+        This is a prefix filter: a target that lacks too many of the rarest k-mers cannot make up for it,
+        so the commoner ones are counted only for the few targets that remain. Where all k-mers had to be counted,
+        the targets that cannot be among the `top` most similar are left out.
+        """
+        probes = [self._probes(query.codes, query.needed) for query in queries]
+        counts = self._count_between(probes, [(query.first, query.end) for query in queries])
+        for (codes, first, end, needed), probed, shared in zip(queries, probes, counts):
+            rest = codes[len(probed) :]
+            if top and top < len(shared) and not len(rest):
+                found = self._contenders(shared, len(codes), first, top)
+            elif needed:
+                found = np.flatnonzero(shared >= needed - len(rest))
+            else:
+                yield np.arange(first, end), shared
+                continue
+            shared = shared[found].astype(np.int64, copy=False)
+            if len(rest) and len(found):
+                shared += self._count_in(rest, first + found)
+            yield first + found, shared
+
+
+def _query_groups(queries: list[_Query]) -> Iterator[tuple[list[int], int, int]]:
+    """Group the queries that have partners by their ranges of targets, and yield a range that covers each group.
 
     Slicing the lists has its own cost, so a group takes on queries until it is large and its range has grown wide.
     """
     group, group_first, group_end, narrowest = [], 0, 0, 0
-    order = np.lexsort((ends, firsts))
-    for row, first, end in zip(order.tolist(), firsts[order].tolist(), ends[order].tolist()):
+    for first, end, _, row in sorted((q.first, q.end, len(q.codes), row) for row, q in enumerate(queries)):
         if first >= end:
             continue
         if len(group) >= GROUP_QUERIES and max(end, group_end) - group_first > GROUP_SLACK * narrowest:
@@ -299,12 +336,13 @@ class Tile:
         self.targets = pa.Table.from_struct_array(rows["target"].combine_chunks().drop_null()).sort_by("id")
 
     def overlaps(
-        self, k: int, min_share: np.ndarray | float = 0.0, count_repeats: bool = False
+        self, k: int, min_share: np.ndarray | float = 0.0, count_repeats: bool = False, top: int | None = None
     ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """For each query with partners: its row, their ascending rows, and the sizes of intersection and union.
 
         An empty union is given as 1, so `shared / union` is always the similarity. Partners that hold
-        less than `min_share` of the query's k-mers may be left out, which makes the lookup much faster.
+        less than `min_share` of the query's k-mers may be left out, which makes the lookup much faster. So may
+        those that are less similar than the `top` best.
         """
         if not len(self.queries) or not len(self.targets):
             return
@@ -319,19 +357,26 @@ class Tile:
         target_codes, query_codes = np.split(codes, [target_sizes.sum()])
         index = _KmerIndex(target_codes, target_sizes, codes.max(initial=0) + 1)
         query_sets = np.split(query_codes, np.cumsum(query_sizes)[:-1])
-        limits = list(zip(firsts.tolist(), ends.tolist(), (min_share * query_sizes).astype(int).tolist()))
+        needs = (min_share * query_sizes).astype(int).tolist()
+        queries = list(map(_Query, query_sets, firsts.tolist(), ends.tolist(), needs))
+
+        def by_id(found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            order = by_key[found].argsort()
+            return order, by_key[found[order]], target_sizes[found[order]]
 
         # Queries with the same range follow each other, so the order of a whole range's ids is worked out once.
-        order_of_range = lru_cache(maxsize=1)(lambda first, end: by_key[first:end].argsort())
-        for group, *group_range in _query_groups(firsts, ends):
-            index.slice_lists(np.concatenate([query_sets[row] for row in group]), *group_range)
-            for row in group:
-                first, end, needed = limits[row]
-                found, shared = index.look_up(query_sets[row], first, end, needed)
-                if len(found):
-                    by_id = order_of_range(first, end) if len(found) == end - first else by_key[found].argsort()
-                    found, shared = found[by_id], shared[by_id]
-                    yield row, by_key[found], shared, np.maximum(target_sizes[found] - shared + query_sizes[row], 1)
+        whole_range = lru_cache(maxsize=1)(lambda first, end: by_id(np.arange(first, end)))
+        for group, group_first, group_end in _query_groups(queries):
+            index.slice_lists(np.concatenate([query_sets[row] for row in group]), group_first, group_end)
+            batches = -(-len(group) // PackedRows.sums_per_step(group_end - group_first))
+            for rows in map(np.ndarray.tolist, np.array_split(group, batches)):
+                for row, (found, shared) in zip(rows, index.look_up([queries[row] for row in rows], top)):
+                    if not len(found):
+                        continue
+                    codes, first, end, _ = queries[row]
+                    order, partners, sizes = whole_range(first, end) if len(found) == end - first else by_id(found)
+                    shared = shared.take(order).astype(np.int64, copy=False)
+                    yield row, partners, shared, np.maximum(sizes - shared + len(codes), 1)
 
 
 Pick = Callable[[Tile], Iterator[tuple]]
