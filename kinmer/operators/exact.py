@@ -106,15 +106,18 @@ def most_similar(
             yield row, partners[best], shared[best] / union[best]
 
 
-def similar_enough(tile: Tile, k: int = KMER_LENGTH) -> Iterator[tuple]:
-    """Pick the partners that reach their query's threshold, in a tile of `threshold_tiles`."""
+def similar_enough(tile: Tile, k: int = KMER_LENGTH, top: int | None = None) -> Iterator[tuple]:
+    """Pick the partners that reach their query's threshold, in a tile of `threshold_tiles`.
+
+    With `top`, those that are less similar than so many others may be left out.
+    """
     if not len(tile.targets):
         return
     thresholds, sizes = tile.queries["min_similarity"].to_numpy(), tile.queries["kmer_count"].to_numpy()
     # Sets of sizes a and b with similarity t share t * (a + b) / (1 + t) k-mers, and at least t * a.
     smallest_target = tile.targets["kmer_count"].to_numpy().min()
     min_share = thresholds * np.maximum(1, (1 + smallest_target / sizes) / (1 + thresholds))
-    for row, partners, shared, union in tile.overlaps(k, min_share):
+    for row, partners, shared, union in tile.overlaps(k, min_share, top=top):
         similarity = shared / union
         close = np.flatnonzero(similarity >= thresholds[row])
         if len(close):

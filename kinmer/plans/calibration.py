@@ -161,7 +161,8 @@ def length_band_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which left proteins lose their true best match to the length filter.
 
     The best match in the band comes first. The search over all lengths then only looks for partners that
-    beat it, which rules out most of them for a protein with a good match.
+    beat it, which rules out most of them for a protein with a good match. A protein with only a chance match
+    still meets nearly all others, so the work grows with the product of the two tables.
     """
     left = spark.read.parquet(f"{data_dir}/left_proteins.parquet").withColumnRenamed("reference_name", "id")
     right = spark.read.parquet(f"{data_dir}/right_proteins.parquet").withColumnRenamed("reference_name", "id")
@@ -170,7 +171,7 @@ def length_band_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     tiles = threshold_tiles(queries, first_copies(right), F.coalesce("band_similarity", F.lit(0.0)))
 
     def best_challenger(tile: Tile) -> Iterator[tuple]:
-        for row, partners, similarity in similar_enough(tile):
+        for row, partners, similarity in similar_enough(tile, top=1):
             best = [similarity.argmax()]
             yield row, partners[best], similarity[best]
 

@@ -74,6 +74,34 @@ def test_tile_finds_every_partner_that_holds_enough_kmers(seed, k, min_share, ta
                 assert found[row, key] == (len(own & other), max(len(own | other), 1))
 
 
+@settings(database=None, deadline=None, max_examples=60)
+@given(st.integers(), st.sampled_from([1, 5]), st.sampled_from([0.0, 0.05, 0.6]))
+def test_leaving_out_weak_partners_keeps_the_top_ones_and_their_ties(seed, top, threshold):
+    rng = random.Random(seed)
+    ancestors = [random_protein(rng, rng.choice([12, 90, 700])) for _ in range(12)]
+    targets = [mutate(rng, rng.choice(ancestors), rng.choice([0, 2, 9])) for _ in range(120)]
+    queries = [mutate(rng, ancestor, 2) for ancestor in ancestors] + [random_protein(rng, 300), "WWW"]
+
+    def described(text: str) -> dict:
+        return {"sequence": text, "kmer_count": len(set(kmer_list(text)))}
+
+    reach = {"low": 0, "high": 9, "min_similarity": threshold}
+    rows = [{"query": described(text) | reach, "target": None} for text in queries]
+    rows += [{"target": described(text) | {"id": at, "key": rng.randrange(10)}} for at, text in enumerate(targets)]
+    tile = tiles.Tile(pa.Table.from_pylist(rows))
+
+    def leading(picks) -> dict[int, list[tuple]]:
+        return {row: sorted(zip((-scores).tolist(), partners.tolist()))[:top] for row, partners, scores in picks}
+
+    expected = {}
+    for row, query in enumerate(queries):
+        ranked = sorted((-brute_force.similarity(query, target), at) for at, target in enumerate(targets))
+        if reached := [(score, at) for score, at in ranked[:top] if -score >= threshold]:
+            expected[row] = reached
+    assert leading(exact.most_similar(tile, top=top, min_similarity=threshold)) == expected
+    assert leading(exact.similar_enough(tile, top=top)) == expected
+
+
 def test_a_crowded_length_is_cut_into_bounded_tiles_in_which_partners_meet_once(spark, tiny_blocks):
     rng = random.Random(2)
     queries, targets = (
