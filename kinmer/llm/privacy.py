@@ -204,16 +204,18 @@ def _revealing_terms(docs: DataFrame, mentioning: DataFrame, max_disclosure: flo
     term_counts = occurrences.groupBy("term").agg(F.count("*").alias("with_term")).checkpoint()
 
     # Entities in the very same rows, as on two versions of a directory, have the same revealing terms: one will do.
-    mentions = mentioning.select("row_no", "doc.text_hash", F.explode("entities").alias("entity"))
+    n_terms = F.size("distances").alias("n_terms")
+    mentions = mentioning.select("row_no", "doc.text_hash", n_terms, F.explode("entities").alias("entity"))
     entities = (
         mentions.groupBy("entity")
         .agg(
             F.count("*").alias("with_entity"),
             F.count_distinct("text_hash").alias("texts"),
             F.bit_xor(F.xxhash64("row_no")).alias("rows_hash"),
+            F.max(F.struct("n_terms", "text_hash"))["text_hash"].alias("longest_text"),
         )
         .where((F.col("texts") >= min_texts) & (F.col("with_entity") < n_docs))
-        .groupBy("with_entity", "rows_hash")
+        .groupBy("with_entity", "rows_hash", "longest_text")
         .agg(F.min("entity").alias("entity"))
     )
 
@@ -223,8 +225,8 @@ def _revealing_terms(docs: DataFrame, mentioning: DataFrame, max_disclosure: flo
     may_reveal = F.col("with_term").isNull() | (F.col("with_term") <= F.col("max_with_term"))
     entities_by_row = (
         broadcast_or_salted_join(mentions, entities, ["entity"], spread_by="row_no")
-        .groupBy("row_no")
-        .agg(F.collect_list(F.struct("entity", "with_entity", "max_with_term")).alias("entities"))
+        .groupBy("row_no", "text_hash")
+        .agg(F.collect_list(F.struct("entity", "with_entity", "max_with_term", "longest_text")).alias("entities"))
         .checkpoint()
     )
     row_terms = (
@@ -236,15 +238,20 @@ def _revealing_terms(docs: DataFrame, mentioning: DataFrame, max_disclosure: flo
     common = term_counts.where(F.col("with_term") > COMMON_SHARE * n_docs)
     screened = broadcast_or_salted_join(row_terms, common, ["term"], spread_by="row_no", how="left")
     screened = screened.where(may_reveal).drop("with_term").checkpoint()
-    candidates = (
-        salted_join(screened, term_counts, ["term"], spread_by="row_no", how="left")
-        .where(may_reveal)
-        .drop("max_with_term")
-        .join(entities_by_row.select("row_no", F.inline("entities")), "row_no")
-        .where(may_reveal)
-        .select("doc", "entity", "term", "with_entity", "with_term")
-        .checkpoint()
-    )
+    rare_terms = salted_join(screened, term_counts, ["term"], spread_by="row_no", how="left")
+    rare_terms = rare_terms.where(may_reveal).drop("max_with_term").checkpoint()
+
+    # A pair that must share two texts is also found without the entity's longest, and is only looked up in that one.
+    # So the entities of a directory page are not paired with all of its terms.
+    is_spared = (F.col("text_hash") == F.col("longest_text")) & F.lit(min_texts > 1)
+    paired = entities_by_row.select("row_no", "text_hash", F.inline("entities")).where(~is_spared)
+    columns = ["doc", "entity", "term", "with_entity", "with_term", "longest_text"]
+    candidates = rare_terms.join(paired, "row_no").where(may_reveal).select(columns).checkpoint()
+    if min_texts > 1:
+        found = candidates.drop("doc", "with_term").distinct()
+        in_texts = rare_terms.withColumn("longest_text", F.col("doc.text_hash"))
+        in_longest = salted_join(in_texts, found, ["longest_text", "term"], spread_by="row_no")
+        candidates = candidates.unionByName(in_longest.select(columns).checkpoint())
 
     information = F.log(rarity)
     mutual_information = information + F.log(F.col("together") / F.greatest("with_term", "together"))

@@ -173,6 +173,27 @@ def test_added_spans_equal_the_plain_rule_and_one_off_entities_are_protected(spa
     assert added == plain_disclosure(texts) and {span[0] for own in added for span in own} == {"removed", "generalised"}
 
 
+def test_a_directory_page_is_not_paired_entity_by_term(spark, monkeypatch):
+    # Everyone is on the directory page and on a page of their own, so no two share their set of documents.
+    people = [(f"person{n}", f"u{n}@example.org") for n in range(60)]
+    texts = [" ".join(word for column in zip(*people) for word in column)]
+    texts += [f"{name} {'and so on ' * 10}{email}" for name, email in people] + [f"and so on {n}" for n in range(200)]
+    docs = spark.createDataFrame([document(n, text) for n, text in enumerate(texts)], DOCUMENT_SCHEMA)
+    checkpoint, pair_tables = type(docs).checkpoint, []
+
+    def noting_pairs(table):
+        stored = checkpoint(table)
+        if {"entity", "term"} <= set(stored.columns):
+            pair_tables.append(stored)
+        return stored
+
+    monkeypatch.setattr(type(docs), "checkpoint", noting_pairs)
+    sanitised = sorted(privacy.sanitise(docs).collect())
+    added = [[tuple(span) for span in row.spans if span.kind != "email"] for row in sanitised]
+    assert added == plain_disclosure(texts) and len(added[0]) == len(people)
+    assert max(table.count() for table in pair_tables) == len(people)
+
+
 def test_the_threshold_is_a_share_of_the_entitys_information(spark):
     # The address is in 2 of 32 documents (4 bits). The term is in 4, so it leaves 1 bit and discloses 3/4.
     texts = ["zed jo@example.org", "jo@example.org zed", "zed", "zed too", *map(str, range(28))]
