@@ -5,11 +5,10 @@ Its counts grow with the trusted text, so they stay in Spark, sharded so that on
 trigram's probability needs. Documents send their trigrams to the shards and get back what they cost.
 
 A word's id is its hash, so every word has counts of its own however many there are. Only the most frequent words
-are broadcast, to balance the shards and to get short ids. N-grams travel in compressed blocks, one for each batch
-of documents and shard, because a Spark row for every word would be many times the size of the text.
+are broadcast, to balance the shards and to get short ids. N-grams travel in the compressed blocks of `routing`,
+because a Spark row for every word would be many times the size of the text.
 """
 
-import struct
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -17,7 +16,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,6 +23,7 @@ from pyspark.sql.types import StructType
 from xxhash import xxh64_intdigest
 
 from kinmer.defaults import BROADCAST_ROWS
+from kinmer.llm.routing import MAIL_SCHEMA, Router, as_mail, pack, unpack
 from kinmer.llm.text import bounded_slices, split_words
 from kinmer.operators.skew import broadcast_or_salted_join, salted_join
 from kinmer.workspace import ensure_checkpoint_dir, released_shuffles
@@ -41,6 +40,9 @@ KEEP_QUANTILE = 0.9
 # Quantiles are taken over perplexities that are rounded up to steps of this relative size.
 PERPLEXITY_STEP = 0.001
 BLOCK_SCHEMA = "shard long, block binary"
+# The kinds of records in a shard's reply, and their columns. The two probabilities travel as the bits of doubles.
+COSTS, UNFINISHED, RARE_COUNTS = range(3)
+REPLY_COLUMNS = {COSTS: ("row", "cost"), UNFINISHED: ("row", "word", "known", "weight"), RARE_COUNTS: ("word", "n")}
 
 
 class Vocabulary(NamedTuple):
@@ -80,6 +82,9 @@ class Vocabulary(NamedTuple):
     def trigram_shard(self, trigrams: np.ndarray) -> np.ndarray:
         return self.shard(trigrams[1], trigrams[0])
 
+    def router(self) -> Router:
+        return Router.plan(self.starts[-1] / self.shard_words)
+
 
 @dataclass(frozen=True)
 class KneserNeyModel:
@@ -113,36 +118,6 @@ def _look_up(keys: np.ndarray, wanted: np.ndarray, *columns: np.ndarray) -> list
     return [column[places] * found for column in columns]
 
 
-def _pack(columns: np.ndarray) -> bytes:
-    """Compress integer columns byte plane by byte plane, which all but removes their unused and sorted bytes.
-
-    Hashes and other values that do not fit 31 bits leave a -1 in their place, and follow whole at the end.
-    """
-    is_wide = columns.view(np.uint64) >= 2**31
-    narrow = columns.astype("<i4", order="C")
-    narrow[is_wide] = -1
-    planes = narrow.view(np.uint8).reshape(*columns.shape, 4).mT.tobytes()
-    return zstandard.compress(struct.pack("<2q", *columns.shape) + planes + columns[is_wide].astype("<i8").tobytes(), 1)
-
-
-def _unpack(block: bytes) -> np.ndarray:
-    """The columns of a block."""
-    data = zstandard.decompress(block)
-    width, length = struct.unpack_from("<2q", data)
-    planes = np.frombuffer(data, np.uint8, 4 * width * length, offset=16).reshape(width, 4, length)
-    columns = planes.mT.copy().view("<i4")[:, :, 0].astype(np.int64)
-    columns[columns < 0] = np.frombuffer(data, "<i8", offset=16 + planes.size)
-    return columns
-
-
-def _deal(shards: np.ndarray, columns: np.ndarray) -> pa.RecordBatch:
-    """One row of `BLOCK_SCHEMA` for each shard, with its part of the columns in the order given."""
-    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-    cuts = np.flatnonzero(np.diff(shards[order], prepend=-1))
-    blocks = [_pack(columns.take(part, axis=1)) for part in np.split(order, cuts)[1:]]
-    return pa.record_batch({"shard": shards[order[cuts]], "block": pa.array(blocks, pa.binary())})
-
-
 def _count(ngrams: np.ndarray, counts: np.ndarray | None = None) -> np.ndarray:
     """The distinct n-grams by key, with one more column: how often they occur, or the sum of their `counts`."""
     keys = _keys(ngrams)
@@ -156,12 +131,12 @@ def _merge_blocks(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch])
     """Add up the blocks of one shard, often enough that memory goes by its distinct n-grams."""
     parts, pending = [], 0
     for block in (block for batch in batches for block in batch["block"]):
-        parts.append(_unpack(block.as_py()))
+        parts.append(unpack(block.as_py()))
         if (pending := pending + parts[-1].shape[1]) > 2 * SHARD_WORDS:
             merged = np.hstack(parts)
             parts, pending = [_count(merged[:-1], merged[-1])], 0
     merged = np.hstack(parts)
-    yield pa.record_batch({"shard": [key[0].as_py()], "block": [_pack(_count(merged[:-1], merged[-1]))]})
+    yield pa.record_batch({"shard": [key[0].as_py()], "block": [pack(_count(merged[:-1], merged[-1]))]})
 
 
 def estimate_discounts(how_many: Iterable[int]) -> np.ndarray:
@@ -213,52 +188,52 @@ def train_kneser_ney(trusted: DataFrame, shard_words: int = SHARD_WORDS) -> Knes
     texts = trusted.select(F.make_valid_utf8("text").alias("text"))
     with released_shuffles(spark):
         learned, distinct_words = _learn_vocabulary(texts, shard_words)
-    shared = spark.sparkContext.broadcast(tuple(learned))
+    shared, to_shards = spark.sparkContext.broadcast(tuple(learned)), learned.router()
 
     def deal_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(*shared.value)
         for batch in batches:
             for part in bounded_slices(batch["text"]):
                 counted = _count(vocabulary.trigrams(batch["text"][part])[1])
-                yield _deal(vocabulary.trigram_shard(counted), counted)
+                yield to_shards.send(vocabulary.trigram_shard(counted), counted)
 
     def deal_continuations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Count what remains of each distinct n-gram without its first word."""
         vocabulary = Vocabulary(*shared.value)
         for block in (block for batch in batches for block in batch["block"]):
-            counted = _count(_unpack(block.as_py())[1:-1])
-            yield _deal(vocabulary.shard(counted[0], counted[-2]), counted)
+            counted = _count(unpack(block.as_py())[1:-1])
+            yield to_shards.send(vocabulary.shard(counted[0], counted[-2]), counted)
 
     def copy_to_spanned_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = Vocabulary(*shared.value).starts
         for home, block in (row for batch in batches for row in zip(batch["shard"].to_pylist(), batch["block"])):
-            counted = _unpack(block.as_py())
+            counted = unpack(block.as_py())
             word = np.maximum(counted[0], RARE)
             first = np.where(word == RARE, home, starts[word] // shard_words)
             last = np.where(word == RARE, home, (starts[word + 1] - 1) // shard_words)
             for shard in range(first.min(), last.max() + 1):
                 here = (first <= shard) & (shard <= last)
-                yield pa.record_batch({"shard": [shard], "block": [_pack(counted.compress(here, axis=1))]})
+                yield as_mail([shard], None, [pack(counted.compress(here, axis=1))])
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each order, how many n-grams have each count. As order 0, the unigram count of each frequent word."""
         for order, block in (row for batch in batches for row in zip(batch["order"].to_pylist(), batch["block"])):
-            counted = _unpack(block.as_py())
+            counted = unpack(block.as_py())
             tallies = {order: _count(np.minimum(counted[-1:], 5))}
             if order == 1:
                 tallies[0] = counted.compress(counted[0] >= 0, axis=1)
             for tallied_order, (values, n) in tallies.items():
                 yield pa.record_batch({"order": np.full(len(n), tallied_order), "value": values, "n": n})
 
+    def merged(mail: DataFrame, order: int) -> DataFrame:
+        shards = mail.groupBy("address").applyInArrow(_merge_blocks, BLOCK_SCHEMA)
+        return shards.withColumn("order", F.lit(order)).checkpoint()
+
     with released_shuffles(spark):
-        trigrams = texts.mapInArrow(deal_trigrams, BLOCK_SCHEMA).groupBy("shard")
-        trigrams = trigrams.applyInArrow(_merge_blocks, BLOCK_SCHEMA).withColumn("order", F.lit(3)).checkpoint()
-        bigrams = trigrams.mapInArrow(deal_continuations, BLOCK_SCHEMA).groupBy("shard")
-        bigrams = bigrams.applyInArrow(_merge_blocks, BLOCK_SCHEMA).withColumn("order", F.lit(2)).checkpoint()
-        copies = bigrams.mapInArrow(copy_to_spanned_shards, BLOCK_SCHEMA).groupBy("shard")
-        copies = copies.applyInArrow(_merge_blocks, BLOCK_SCHEMA).withColumn("order", F.lit(2)).checkpoint()
-        unigrams = bigrams.mapInArrow(deal_continuations, BLOCK_SCHEMA).groupBy("shard")
-        unigrams = unigrams.applyInArrow(_merge_blocks, BLOCK_SCHEMA).withColumn("order", F.lit(1)).checkpoint()
+        trigrams = merged(to_shards.deliver(texts.mapInArrow(deal_trigrams, MAIL_SCHEMA)), 3)
+        bigrams = merged(to_shards.deliver(trigrams.mapInArrow(deal_continuations, MAIL_SCHEMA)), 2)
+        copies = merged(bigrams.mapInArrow(copy_to_spanned_shards, MAIL_SCHEMA), 2)
+        unigrams = merged(to_shards.deliver(bigrams.mapInArrow(deal_continuations, MAIL_SCHEMA)), 1)
         ngrams = trigrams.unionByName(bigrams).unionByName(unigrams)
         tallies = ngrams.mapInArrow(tally, "order long, value long, n long")
         tallies = tallies.groupBy("order", "value").agg(F.sum("n").alias("n")).toArrow()
@@ -295,9 +270,33 @@ def _interpolate(counted: np.ndarray, discounts: np.ndarray, wanted: np.ndarray)
     return (kept / (total + unseen))[places], ((spare + unseen) / (total + unseen))[places]
 
 
-def _costs_by_row(rows: np.ndarray, probabilities: np.ndarray) -> np.ndarray:
-    """The distinct rows, and what their tokens of these probabilities cost together."""
-    return _count(rows[np.newaxis], np.rint(-np.log(probabilities) * COST_UNITS).astype(np.int64))
+def _costs(probabilities: np.ndarray) -> np.ndarray:
+    return np.rint(-np.log(probabilities) * COST_UNITS).astype(np.int64)
+
+
+def _replies(asked: np.ndarray, counted: dict[int, np.ndarray], smoothing: tuple) -> dict[int, np.ndarray]:
+    """What a shard with these counts by order makes of the trigrams sent to it: by kind, `batch` and `REPLY_COLUMNS`.
+
+    A trigram that ends in a rare word goes back `UNFINISHED`, as that word's unigram count lies in another shard.
+    The text's next trigram has the word in the middle, and so fetches the count among the `RARE_COUNTS`.
+    """
+    unigram, discounts, _ = smoothing
+    _, middle, last, batches, rows = asked
+    from_trigram, bigram_weight = _interpolate(counted[3], discounts[3], asked[:3])
+    from_bigram, unigram_weight = _interpolate(counted[2], discounts[2], asked[1:3])
+    known, weight = from_trigram + bigram_weight * from_bigram, bigram_weight * unigram_weight
+
+    rare, done = np.flatnonzero(last < 0), np.flatnonzero(last >= 0)
+    done = done[np.argsort(batches[done] + rows[done])]
+    firsts = np.flatnonzero(np.diff(batches[done] + rows[done], prepend=-1))
+    costs = np.add.reduceat(_costs(known[done] + weight[done] * unigram[last[done]]), firsts)
+    askers, words, _ = _count(np.array([batches, middle]).compress(middle < 0, axis=1))
+    (n,) = _look_up(counted[1][0], words, counted[1][1])
+    return {
+        COSTS: np.array([batches[done[firsts]], rows[done[firsts]], costs]),
+        UNFINISHED: np.vstack([asked[3:, rare], last[rare], np.array([known[rare], weight[rare]]).view(np.int64)]),
+        RARE_COUNTS: np.array([askers, words, n]).compress(n > 0, axis=1),
+    }
 
 
 def score_perplexity(docs: DataFrame, model: KneserNeyModel, waves: int = 3) -> DataFrame:
@@ -310,110 +309,89 @@ def score_perplexity(docs: DataFrame, model: KneserNeyModel, waves: int = 3) ->
     ensure_checkpoint_dir(spark)
     shared_vocabulary, shared_smoothing = model.vocabulary, model.smoothing
     docs = docs.select("doc_id", "lang", F.make_valid_utf8("text").alias("text"))
-    message_schema = f"{BLOCK_SCHEMA}, batch_no long"
-    reply_schema = f"{message_schema}, unfinished binary, rare_counts binary"
+    to_shards = Vocabulary(*shared_vocabulary.value).router()
     result_schema = StructType(list(docs.drop("text").schema)).add("n_tokens", "long").add("cost", "long")
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each batch's trigrams by shard. The rows themselves go along under a negative shard number of their own."""
+    def count_questions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(*shared_vocabulary.value)
-        parts = (batch[part] for batch in batches for part in bounded_slices(batch["text"]))
-        for batch_no, batch in enumerate(parts, TaskContext.get().partitionId() << 32):
+        for texts in (batch["text"][part] for batch in batches for part in bounded_slices(batch["text"])):
+            shards, n = np.unique(vocabulary.trigram_shard(vocabulary.trigrams(texts)[1]), return_counts=True)
+            yield pa.record_batch({"shard": shards, "n": n})
+
+    # A busy shard is answered by several replicas. A 2% sample sizes them, which bears on balance only.
+    per_replica = 0.02 * waves * Vocabulary(*shared_vocabulary.value).shard_words
+    sampled = docs.sample(0.02, seed=0).mapInArrow(count_questions, "shard long, n long")
+    loads = sampled.groupBy("shard").agg((F.sum("n") / per_replica).alias("load")).checkpoint()
+    is_busy = F.round("load") > 1
+    busy_shards, total_load = loads.agg(F.count_if(is_busy), F.sum("load")).first()
+    busy = loads.where(is_busy).select("shard", F.round("load").cast("long").alias("replicas"))
+    busy = busy.hint("broadcast" if busy_shards <= BROADCAST_ROWS else "merge")
+    replicas = F.coalesce("replicas", F.lit(1))
+    counts = model.counts.join(busy, "shard", "left").select(
+        "shard", "order", "block", F.explode(F.sequence(F.lit(0), replicas - 1)).alias("replica")
+    )
+    # A batch of texts has about as many words as a replica answers.
+    to_batches = Router.plan(total_load or 0)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Send each batch's trigrams to their shards. Its rows go along in a parcel, to a shard that does not exist.
+
+        Rows are numbered through all partitions, and a batch goes by the number of its first row.
+        """
+        vocabulary, batch_no = Vocabulary(*shared_vocabulary.value), TaskContext.get().partitionId() << 33
+        for batch in (batch[part] for batch in batches for part in bounded_slices(batch["text"])):
             rows, trigrams = vocabulary.trigrams(batch["text"])
-            asked = np.vstack([trigrams, rows]).take(np.argsort(_keys(trigrams)), axis=1)
-            questions = _deal(vocabulary.trigram_shard(asked), asked)
+            asked = np.vstack([trigrams, np.full(len(rows), batch_no), rows]).take(np.argsort(_keys(trigrams)), axis=1)
+            yield to_shards.send(vocabulary.trigram_shard(asked), asked)
             roster = batch.drop_columns("text").append_column("n_tokens", np.bincount(rows, minlength=len(batch)))
             serialised = roster.schema.serialize().to_pybytes() + roster.serialize().to_pybytes()
-            for messages in (questions, pa.record_batch({"shard": [-1 - batch_no], "block": [serialised]})):
-                yield messages.append_column("batch_no", pa.repeat(batch_no, len(messages)))
+            yield as_mail([-1 - batch_no], None, [serialised])
+            batch_no += len(batch)
 
     def answer(questions: pa.Table, counts: pa.Table) -> pa.Table:
-        """Join the trigrams sent to a shard with its counts, and reply to each batch with the cost by row.
-
-        A trigram that ends in a rare word goes back `unfinished`, as that word's unigram count lies in another
-        shard. The text's next trigram has the word in the middle, and so fetches the count in `rare_counts`.
-        """
-        questions = questions.drop_columns("replica")
+        """Join the trigrams sent to a shard with its counts, and reply to the batches. A parcel is sent back."""
         if not len(questions) or questions["shard"][0].as_py() < 0:
-            nothing = pa.nulls(len(questions), pa.binary())
-            return questions.append_column("unfinished", nothing).append_column("rare_counts", nothing)
-        unigram, discounts, _ = shared_smoothing.value
+            return pa.table(as_mail(-1 - questions["shard"].to_numpy(), None, questions["block"].to_pylist()))
         counted = {order: np.empty((order + 1, 0), np.int64) for order in (1, 2, 3)}
-        counted.update(zip(counts["order"].to_pylist(), map(_unpack, counts["block"].to_pylist())))
-        asked = [_unpack(block.as_py()) for block in questions["block"]]
-        cuts = np.cumsum([block.shape[1] for block in asked])[:-1]
-        asked = np.hstack(asked)
-        from_trigram, bigram_weight = _interpolate(counted[3], discounts[3], asked[:3])
-        from_bigram, unigram_weight = _interpolate(counted[2], discounts[2], asked[1:3])
-        mixture = np.array([from_trigram + bigram_weight * from_bigram, bigram_weight * unigram_weight])
-
-        costs, unfinished, rare_counts = [], [], []
-        for (_, middle, last, rows), (known, weight) in zip(np.hsplit(asked, cuts), np.hsplit(mixture, cuts)):
-            rare = last < 0
-            costs.append(_pack(_costs_by_row(rows[~rare], known[~rare] + weight[~rare] * unigram[last[~rare]])))
-            float_bits = np.array([known[rare], weight[rare]]).view(np.int64)
-            unfinished.append(_pack(np.vstack([rows[rare], last[rare], float_bits])))
-            words = np.unique(middle[middle < 0])
-            (n,) = _look_up(counted[1][0], words, counted[1][1])
-            rare_counts.append(_pack(np.array([words[n > 0], n[n > 0]])))
-        replies = questions.set_column(questions.schema.get_field_index("block"), "block", pa.array(costs))
-        return replies.append_column("unfinished", [unfinished]).append_column("rare_counts", [rare_counts])
+        counted.update(zip(counts["order"].to_pylist(), map(unpack, counts["block"].to_pylist())))
+        asked = np.hstack([unpack(block.as_py()) for block in questions["block"]])
+        replies = _replies(asked, counted, shared_smoothing.value)
+        return pa.Table.from_batches([to_batches.send(reply[0], reply[1:], kind) for kind, reply in replies.items()])
 
     def add_up(replies: pa.Table) -> pa.Table:
         """Finish the trigrams of a batch that end in rare words, and total the costs of each of its rows."""
         unigram, discounts, unigram_total = shared_smoothing.value
-        serialised, *blocks = replies.sort_by("shard")["block"].to_pylist()
-        roster = pa.ipc.open_stream(serialised).read_all()
+        received = {kind: [np.empty((len(columns), 0), np.int64)] for kind, columns in REPLY_COLUMNS.items()}
+        for kind, block in zip(replies["kind"].to_pylist(), replies["block"].to_pylist()):
+            if kind is None:
+                roster = pa.ipc.open_stream(block).read_all()
+            else:
+                received[kind].append(unpack(block))
+        (rows, costs), unfinished, fetched = map(np.hstack, received.values())
+        words, n = fetched[:, np.argsort(fetched[0])]
+        (own_share,) = _look_up(words, unfinished[1], (n - discounts[1][np.minimum(n, 3)]) / unigram_total)
+        known, weight = unfinished[2:].view(np.float64)
         totals = np.zeros(len(roster), np.int64)
-        if blocks:
-            unfinished = np.hstack([_unpack(block.as_py()) for block in replies["unfinished"].drop_null()])
-            fetched = np.hstack([_unpack(block.as_py()) for block in replies["rare_counts"].drop_null()])
-            words, n = fetched[:, np.argsort(fetched[0])]
-            (own_share,) = _look_up(words, unfinished[1], (n - discounts[1][np.minimum(n, 3)]) / unigram_total)
-            known, weight = unfinished[2:].view(np.float64)
-            finished = _costs_by_row(unfinished[0], known + weight * (own_share + unigram[RARE]))
-            for rows, costs in (finished, *map(_unpack, blocks)):
-                totals[rows] += costs
+        np.add.at(totals, rows, costs)
+        np.add.at(totals, unfinished[0], _costs(known + weight * (own_share + unigram[RARE])))
         return roster.append_column("cost", [totals])
 
-    def count_questions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(*shared_vocabulary.value)
-        for texts in (batch["text"][part] for batch in batches for part in bounded_slices(batch["text"])):
-            shards, n = np.unique(vocabulary.trigram_shard(vocabulary.trigrams(texts)[1]), return_counts=True)
-            yield pa.record_batch({"shard": shards, "n": n})
-
-    # A busy shard is answered by several replicas. A 2% sample sizes them, which bears on balance only.
-    per_replica = 0.02 * waves * Vocabulary(*shared_vocabulary.value).shard_words
-    busy = (
-        docs.sample(0.02, seed=0)
-        .mapInArrow(count_questions, "shard long, n long")
-        .groupBy("shard")
-        .agg(F.round(F.sum("n") / per_replica).cast("long").alias("replicas"))
-        .where(F.col("replicas") > 1)
-        .checkpoint()
-    )
-    busy = busy.hint("broadcast" if busy.count() <= BROADCAST_ROWS else "merge")
-    replicas = F.coalesce("replicas", F.lit(1))
-    counts = model.counts.join(busy, "shard", "left").select(
-        "shard", "order", "block", F.explode(F.sequence(F.lit(0), replicas - 1)).alias("replica")
-    )
-
-    # Sorting makes a retried task form the same batches, so that its questions still match those already answered.
-    with released_shuffles(spark):
-        scored = [
-            docs.where(F.pmod(F.xxhash64("doc_id"), waves) == wave)
-            .sortWithinPartitions(*docs.columns)
-            .mapInArrow(ask, message_schema)
+    def score_wave(wave: int) -> DataFrame:
+        # Sorting makes a retried task form the same batches, so that its questions still match those already answered.
+        own = docs.where(F.pmod(F.xxhash64("doc_id"), waves) == wave).sortWithinPartitions(*docs.columns)
+        replies = (
+            to_shards.deliver(own.mapInArrow(ask, MAIL_SCHEMA))
+            .select(F.col("address").alias("shard"), "block", F.spark_partition_id().alias("sender"))
             .join(busy, "shard", "left")
-            .select("shard", "block", "batch_no", F.pmod(F.xxhash64("batch_no"), replicas).alias("replica"))
+            .select("shard", "block", F.pmod(F.xxhash64("sender"), replicas).alias("replica"))
             .groupBy("shard", "replica")
             .cogroup(counts.groupBy("shard", "replica"))
-            .applyInArrow(answer, reply_schema)
-            .groupBy("batch_no")
-            .applyInArrow(add_up, result_schema)
-            .checkpoint()
-            for wave in range(waves)
-        ]
+            .applyInArrow(answer, MAIL_SCHEMA)
+        )
+        return to_batches.deliver(replies).groupBy("address").applyInArrow(add_up, result_schema).checkpoint()
+
+    with released_shuffles(spark):
+        scored = [score_wave(wave) for wave in range(waves)]
     perplexity = F.exp(F.try_divide(F.col("cost") / COST_UNITS, "n_tokens"))
     return reduce(DataFrame.unionByName, scored).withColumn("perplexity", perplexity).drop("cost")
 

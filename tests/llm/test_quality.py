@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 import regex
 
-from kinmer.llm import quality, text
+from kinmer.llm import quality, routing, text
 from tests.llm.corpus import DOCUMENT_SCHEMA, document, odd_documents, prose, with_clashing_columns
 
 
@@ -84,6 +84,18 @@ def test_words_that_are_not_broadcast_keep_their_own_counts(spark, monkeypatch,
     np.testing.assert_allclose(found, list(map(PlainKneserNey(trusted).perplexity, texts)), rtol=1e-5)
 
 
+def test_relays_in_both_directions_leave_the_perplexities_as_they_are(spark, monkeypatch):
+    monkeypatch.setattr(text, "SLICE_BYTES", 6000)
+    monkeypatch.setattr(routing, "POOLED_RECORDS", 500)
+    monkeypatch.setattr(routing.Router, "plan", classmethod(lambda cls, addresses: cls((3,))))
+    monkeypatch.setattr(quality, "BROADCAST_ROWS", 40)
+    trusted, texts = [fluent(n, 30) for n in range(60)], [fluent(n, 12) for n in range(50, 200)] + [None, ""]
+    model = quality.train_kneser_ney(spark.createDataFrame(zip(trusted), "text string"), shard_words=900)
+    docs = spark.createDataFrame([document(n, content) for n, content in enumerate(texts)], DOCUMENT_SCHEMA)
+    found = np.array([row.perplexity for row in sorted(quality.score_perplexity(docs, model, 1).collect())], float)
+    np.testing.assert_allclose(found, np.array(list(map(PlainKneserNey(trusted).perplexity, texts)), float), rtol=1e-5)
+
+
 def test_words_seen_once_among_millions_cost_less_than_unseen_ones(spark):
     trusted = [" ".join(f"w{n}" for n in range(start, start + 1000)) for start in range(0, 2_200_000, 1000)]
     model = quality.train_kneser_ney(spark.createDataFrame(zip(trusted), "text string"))
@@ -133,3 +145,14 @@ def test_no_trusted_text_and_no_documents(spark):
     model = quality.train_kneser_ney(docs.limit(0))
     assert [row.perplexity for row in quality.score_perplexity(docs, model, 1).collect()] == pytest.approx([2, 2])
     assert quality.apply_language_cutoffs(quality.score_perplexity(docs.limit(0), model, 1)).collect() == []
+
+
+def test_judging_returns_null_empty_and_repeated_rows(spark):
+    rows = [document(n, fluent(n, 10)) for n in range(8)]
+    rows += [rows[0], document(None, fluent(0, 10)), document(20, None), document(21, ""), document(22, " \n")]
+    docs = with_clashing_columns(spark.createDataFrame(rows, DOCUMENT_SCHEMA))
+    judged = quality.judge_by_perplexity(docs, docs.select("doc_id"), keep_quantile=1).collect()
+    assert Counter(row.doc_id for row in judged) == Counter(row[0] for row in rows)
+    dropped = {(row.doc_id, row.n_tokens, row.perplexity) for row in judged if not row.keep}
+    assert dropped == {(doc_id, 0, None) for doc_id in (20, 21, 22)}
+    assert len({row.perplexity for row in judged if row.doc_id in (0, None)}) == 1
