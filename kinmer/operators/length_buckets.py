@@ -2,7 +2,8 @@
 
 Rows are given the blocks that `kinmer.operators.tiles` would cut them into, and are written as a Spark table that is
 bucketed by block and partitioned by stretch of length. A search reads only the stretches that its queries can reach,
-and sends the queries to the buckets. The stored sequences never move.
+and sends the queries to the buckets. The stored sequences do not move, but for the few blocks that so many queries
+ask for that their tasks would hold up the search.
 """
 
 import hashlib
@@ -24,6 +25,8 @@ CLASSES_PER_STRETCH = 20
 # Blocks fall into buckets by hash. With spare buckets, few have to share one.
 BUCKETS_PER_BLOCK = 3
 MAX_BUCKETS = 99_999
+# A block that meets no more blocks of queries than this is always searched where it is read.
+TILES_IN_PLACE = 4
 
 
 def store_by_length(targets: DataFrame, table_dir: str, top: int = 1) -> None:
@@ -39,9 +42,9 @@ def store_by_length(targets: DataFrame, table_dir: str, top: int = 1) -> None:
     # One row per class.
     classes = rows.groupBy("key_class").agg(F.sum(tiles.row_weight()).alias("target_weight")).toPandas()
     classes = classes.sort_values("key_class").astype("int64")
-    total = int(classes.target_weight.sum())
-    block = min(max(total // spark.sparkContext.defaultParallelism + 1, tiles.MIN_BLOCK_WEIGHT), tiles.BLOCK_WEIGHT)
-    buckets = min(BUCKETS_PER_BLOCK * (total // block + 1), MAX_BUCKETS)
+    total, cores = int(classes.target_weight.sum()), spark.sparkContext.defaultParallelism
+    block = min(max(total // cores + 1, tiles.MIN_BLOCK_WEIGHT), tiles.BLOCK_WEIGHT)
+    buckets = min(max(BUCKETS_PER_BLOCK * (total // block + 1), cores), MAX_BUCKETS)
     settings = {"block_weight": block, "buckets": buckets, "top": top, "version": uuid.uuid4().hex}
     layout = classes.assign(start=classes.target_weight.cumsum() - classes.target_weight)
     layout = spark.createDataFrame(pa.Table.from_pandas(layout, preserve_index=False))
@@ -85,10 +88,25 @@ def _open_sequences(spark: SparkSession, table_dir: str, layout: dict) -> DataFr
     return spark.table(name)
 
 
+def _crowded_blocks(classes: pd.DataFrame, block_weight: int, cores: int) -> list[int]:
+    """The blocks of these laid-out target classes that take part in more than one core's share of all tiles.
+
+    There are at most as many as cores, and two more per class.
+    """
+    meetings = classes.meets_to - classes.meets_from + 1
+    share = (meetings * ((classes.end - classes.start) / block_weight)).sum() / cores
+    crowded = classes[meetings > max(share, TILES_IN_PLACE)]
+    spans = zip(crowded.start // block_weight, (crowded.end - 1) // block_weight)
+    return sorted({block for first, last in spans for block in range(first, last + 1)})
+
+
 def stored_band_tiles(
     queries: DataFrame, table_dir: str, tolerance: float = LENGTH_TOLERANCE, top: int = 1
 ) -> DataFrame:
-    """Like `band_tiles`, against a table of `store_by_length`. `queries` is read twice, and alone is shuffled."""
+    """Like `band_tiles`, against a table of `store_by_length`. `queries` is read twice.
+
+    Only the queries are shuffled, and the crowded blocks, whose tiles are dealt out over all buckets.
+    """
     spark = queries.sparkSession
     stored = is_finished(spark, f"{table_dir}/layout") and spark.read.parquet(f"{table_dir}/layout").first()
     if not stored:
@@ -104,6 +122,7 @@ def stored_band_tiles(
     classes = asked.toPandas().merge(held, how="outer", sort=True).astype(float).fillna({"reach": -1}).fillna(0)
     layout = tiles.lay_out_classes(classes.astype("int64"), tiles.BLOCK_WEIGHT, stored.block_weight)
     stretches = (layout.key_class[~layout.is_query] // CLASSES_PER_STRETCH).unique().tolist()
+    crowded = _crowded_blocks(layout[~layout.is_query], stored.block_weight, spark.sparkContext.defaultParallelism)
     layout = spark.createDataFrame(pa.Table.from_pandas(layout, preserve_index=False))
 
     position = F.col("start") + F.pmod(F.xxhash64("query"), F.col("end") - F.col("start"))
@@ -117,6 +136,12 @@ def stored_band_tiles(
         .join(F.broadcast(layout.where("not is_query")), "key_class")
         .select("block", met.alias("tile"), F.struct("id", "sequence", "key").alias("target"))
     )
+    if crowded:
+        # Each tile of a crowded block goes by a negative block number of its own.
+        is_crowded = F.col("block").isin(crowded)
+        moved = F.when(is_crowded, -1 - F.col("block") - F.col("tile") * (crowded[-1] + 1)).otherwise(F.col("block"))
+        sent = sent.unionByName(resident.where(is_crowded), allowMissingColumns=True).withColumn("block", moved)
+        resident = resident.where(~is_crowded)
     # Both sides of the union are partitioned alike, so Spark can group them by tile where they are.
     both = resident.unionByName(sent.repartition(stored.buckets, "block"), allowMissingColumns=True)
     return both.select(F.col("block").alias("task"), "tile", "query", "target")

@@ -1,14 +1,24 @@
+import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from kinmer.operators.exact import best_matches
+from kinmer.operators.length_buckets import stored_band_tiles
 from kinmer.plans import releases, study
 from tests import brute_force
 from tests.brute_force import assert_same_rows, rows_of
 from tests.tables import write_tables
 
 
+def is_searched_in_place(found) -> bool:
+    """Whether a finished search had no shuffle between the release's buckets and its tiles."""
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    between = re.search(r"FlatMapGroupsInArrow(.*?)FileScan parquet spark_catalog[^\n]*Bucketed: true", plan, re.DOTALL)
+    return bool(between) and "Exchange" not in between[1]
+
+
 def test_a_release_answers_like_its_table_for_any_parameters(spark, data_dir, left, right, tmp_path, tiny_blocks):
     paths, release = [f"{data_dir}/{side}_proteins.parquet" for side in ("left", "right")], f"{tmp_path}/it's stored"
     releases.store_release(spark, paths[0], release)
@@ -38,9 +48,24 @@ def test_a_search_prunes_files_and_does_not_shuffle_the_release(spark, data_dir,
     found = releases.search_release(spark, f"{folder}/left_proteins.parquet", f"{tmp_path}/release").drop("place")
     assert unreachable and queries
     assert_same_rows(found.collect(), brute_force.best_matches(queries, right))
-    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-    between = re.search(r"FlatMapGroupsInArrow(.*?)FileScan parquet spark_catalog[^\n]*Bucketed: true", plan, re.DOTALL)
-    assert between and "Exchange" not in between[1]
+    assert is_searched_in_place(found)
+
+
+def test_queries_of_one_crowded_length_are_spread_over_many_tasks(spark, tmp_path, tiny_blocks):
+    rng = random.Random(0)
+    targets = {f"R{n}": "".join(rng.choices("ACDE", k=n)) for n in range(20, 400, 5)}
+    lengths = [50] * 900 + [150, 300]
+    queries = {f"L{n}": "".join(rng.choices("ACDE", k=length)) for n, length in enumerate(lengths)}
+    folder = write_tables(tmp_path, left_proteins=list(queries.items()), right_proteins=list(targets.items()))
+    path, release = f"{folder}/left_proteins.parquet", f"{tmp_path}/release"
+    releases.store_release(spark, f"{folder}/right_proteins.parquet", release)
+
+    found = releases.search_release(spark, path, release).drop("place")
+    assert_same_rows(found.collect(), brute_force.best_matches(queries, targets))
+    assert is_searched_in_place(found)
+    sent = stored_band_tiles(study.read_proteins(spark, path), release).withColumn("home", F.spark_partition_id())
+    loads = [row.queries for row in sent.groupBy("home").agg(F.count("query").alias("queries")).collect()]
+    assert sum(loads) >= len(queries) > 4 * max(loads)
 
 
 def test_an_empty_release_matches_nothing(spark, data_dir, tmp_path):
