@@ -25,7 +25,7 @@ from kinmer.operators.exact import (
     similar_enough,
     threshold_tiles,
 )
-from kinmer.operators.tiles import TILE_KEY, Tile, pick_pairs
+from kinmer.operators.tiles import Tile, map_tiles, pick_pairs
 from kinmer.workspace import ensure_checkpoint_dir
 
 # Dayhoff's six groups of residues that replace each other easily.
@@ -79,18 +79,15 @@ def band_similarity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.min("reference_name").alias("id"), F.count_distinct("reference_name").alias("names"))
     )
 
-    def count_tile(rows: pa.Table) -> pa.Table:
-        tile = Tile(rows)
+    def count_tile(tile: Tile) -> Iterator[pa.RecordBatch]:
         left_names, right_names = tile.queries["names"].to_numpy(), tile.targets["names"].to_numpy()
         pairs = np.zeros(101, dtype=np.int64)
         for row, partners, shared, union in tile.overlaps(KMER_LENGTH):
             np.add.at(pairs, 100 * shared // union, right_names[partners] * left_names[row])
-        return pa.table({"similarity_percent": np.flatnonzero(pairs).astype(np.int32), "pairs": pairs[pairs > 0]})
+        yield pa.record_batch({"similarity_percent": np.flatnonzero(pairs).astype(np.int32), "pairs": pairs[pairs > 0]})
 
     histogram = (
-        band_tiles(left, right)
-        .groupBy(*TILE_KEY)
-        .applyInArrow(count_tile, "similarity_percent int, pairs long")
+        map_tiles(band_tiles(left, right), count_tile, "similarity_percent int, pairs long")
         .groupBy("similarity_percent")
         .agg(F.sum("pairs").alias("pair_count"))
     )
