@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kinmer.defaults import BROADCAST_ROWS, CHANCE_SIMILARITY, KMER_LENGTH, LENGTH_TOLERANCE
 from kinmer.functions.encoding import minhash_signature
@@ -245,6 +246,7 @@ def lsh_recall_curve(spark: SparkSession, data_dir: str, hash_counts: tuple[int,
 
     All pairs above chance are found exactly and binned by tenths of similarity, rounded up. Each bin
     shows how many of them the signatures really find, beside the share that theory expects.
+    Long proteins pass by chance, so the pairs grow with the product of the tables. They are counted inside the tiles.
     """
     signature = minhash_signature("sequence", max(hash_counts))
     names = [F.min("reference_name").alias("id"), F.count_distinct("reference_name").alias("names")]
@@ -256,17 +258,27 @@ def lsh_recall_curve(spark: SparkSession, data_dir: str, hash_counts: tuple[int,
         math.nextafter(CHANCE_SIMILARITY, 1),
     )
 
-    # Pairs with the same similarity and the same first agreeing position count alike.
-    agreements = F.zip_with("query.hashes", "target.hashes", lambda own, other: own == other)
-    kinds = (
-        pick_pairs(tiles, similar_enough)
-        .groupBy("similarity", F.array_position(agreements, True).alias("found_at"))
-        .agg(F.sum(F.col("query.names") * F.col("target.names")).alias("pairs"))
-        .withColumn("num_hashes", F.explode(F.lit(list(hash_counts))))
-    )
-    pairs, similarity, num_hashes = F.col("pairs"), F.col("similarity"), F.col("num_hashes")
-    return kinds.groupBy("num_hashes", F.ceil(similarity * 10).cast("int").alias("similarity_tenth")).agg(
-        F.sum(pairs).alias("true_pairs"),
-        (F.sum(pairs * (1 - (1 - similarity) ** num_hashes)) / F.sum(pairs)).alias("expected_recall"),
-        F.sum(F.when(F.col("found_at").between(1, num_hashes), pairs).otherwise(0)).alias("found_pairs"),
+    def count_tile(tile: Tile) -> Iterator[pa.RecordBatch]:
+        left_names, right_names = tile.queries["names"].to_numpy(), tile.targets["names"].to_numpy()
+        own, others = (
+            side["hashes"].combine_chunks().flatten().to_numpy().reshape(len(side), -1)
+            for side in (tile.queries, tile.targets)
+        )
+        num_hashes, tenths = np.meshgrid(np.int32(hash_counts), np.arange(11, dtype=np.int32), indexing="ij")
+        (pairs, found), expected = np.zeros((2, *tenths.shape), dtype=np.int64), np.zeros(tenths.shape)
+        for row, partners, similarity in similar_enough(tile):
+            tenth, names = np.ceil(similarity * 10).astype(np.int64), right_names[partners] * left_names[row]
+            agrees = others[partners] == own[row]
+            for place, count in enumerate(hash_counts):
+                np.add.at(pairs[place], tenth, names)
+                np.add.at(expected[place], tenth, names * (1 - (1 - similarity) ** count))
+                np.add.at(found[place], tenth, names * agrees[:, :count].any(axis=1))
+        columns = (num_hashes, tenths, pairs, expected, found)
+        yield pa.record_batch([column[pairs > 0] for column in columns], schema.names)
+
+    schema = StructType.fromDDL("num_hashes int, similarity_tenth int, pairs long, expected double, found long")
+    return map_tiles(tiles, count_tile, schema).groupBy("num_hashes", "similarity_tenth").agg(
+        F.sum("pairs").alias("true_pairs"),
+        (F.sum("expected") / F.sum("pairs")).alias("expected_recall"),
+        F.sum("found").alias("found_pairs"),
     )
