@@ -25,3 +25,21 @@ def test_the_recall_curve_counts_its_pairs_inside_the_tiles(spark, data_dir, mon
     monkeypatch.setattr(tiles, "PART_WEIGHT", 2_000)
     forbid(monkeypatch, calibration, "pick_pairs")
     assert_same_rows(calibration.lsh_recall_curve(spark, data_dir), whole)
+
+
+def test_pairs_of_many_copies_are_named_without_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(exact, "BUNDLE_IDS", 8)
+    ids = [None, *range(60)]
+    table = spark.createDataFrame([(number, "MKVLAAGIWT") for number in [*ids, 1, 2]], "id int, sequence string")
+    assert max(len(row.ids) for row in exact.bundle_copies(table).collect()) <= 16
+    found = lsh.approximate_pairs(table, table)
+    assert "Exchange" not in plan_after_search(found)
+    assert_same_rows(found, [(a, b, 0.0) for a in ids for b in ids])
+
+
+def test_a_large_export_of_pairs_is_gzipped_and_whole(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(study, "PLAIN_CSV_PAIRS", 10)
+    pairs = rows_of(study.approximate_matches(spark, data_dir, str(tmp_path)))
+    assert {path.suffix for path in tmp_path.glob("approximate_matches/part-*")} == {".gz"}
+    stored = spark.read.csv(f"{tmp_path}/approximate_matches", study.PAIR_SCHEMA, **study.CSV_READ_FORMAT)
+    assert_same_rows(stored.fillna(""), pairs)
