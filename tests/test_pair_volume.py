@@ -43,3 +43,15 @@ def test_a_large_export_of_pairs_is_gzipped_and_whole(spark, data_dir, tmp_path,
     assert {path.suffix for path in tmp_path.glob("approximate_matches/part-*")} == {".gz"}
     stored = spark.read.csv(f"{tmp_path}/approximate_matches", study.PAIR_SCHEMA, **study.CSV_READ_FORMAT)
     assert_same_rows(stored.fillna(""), pairs)
+
+
+def test_fragments_with_many_chance_hits_are_not_joined(spark, tmp_path, monkeypatch):
+    rng = random.Random(7)
+    right = [(f"R{number}", random_protein(rng, 300, "ACDE")) for number in range(100)]
+    fragments = [(number, 1, None, text[50:150], START, START) for number, (_, text) in enumerate(right[:20])]
+    folder = write_tables(tmp_path, right_proteins=right, protein_submissions=fragments)
+    monkeypatch.setattr(homology, "TILED_PROTEINS", 0)
+    monkeypatch.setattr(homology, "MAX_HITS_PER_PROTEIN", 1e9)
+    monkeypatch.setattr(homology, "SMALL_JOIN_ROWS", 0)
+    forbid(monkeypatch, homology, "salted_join")
+    assert_same_rows(homology.containment_search(spark, folder), [(n, f"R{n}", 1.0, 1) for n in range(20)])
