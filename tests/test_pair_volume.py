@@ -55,3 +55,10 @@ def test_fragments_with_many_chance_hits_are_not_joined(spark, tmp_path, monkeyp
     monkeypatch.setattr(homology, "SMALL_JOIN_ROWS", 0)
     forbid(monkeypatch, homology, "salted_join")
     assert_same_rows(homology.containment_search(spark, folder), [(n, f"R{n}", 1.0, 1) for n in range(20)])
+
+
+def test_the_threshold_join_does_not_shuffle_its_pairs(spark, data_dir, left, right):
+    found = homology.exact_threshold_join(spark, data_dir)
+    assert "Exchange" not in plan_after_search(found)
+    scores = brute_force.all_pairs(left, right)
+    assert_same_rows(found, [(*pair, 1 - score) for pair, score in scores.items() if score > 0.1])
