@@ -62,3 +62,13 @@ def test_the_threshold_join_does_not_shuffle_its_pairs(spark, data_dir, left, ri
     assert "Exchange" not in plan_after_search(found)
     scores = brute_force.all_pairs(left, right)
     assert_same_rows(found, [(*pair, 1 - score) for pair, score in scores.items() if score > 0.1])
+
+
+def test_the_screened_stream_names_its_pairs_without_a_join(spark, data_dir, submissions, right, tmp_path, monkeypatch):
+    arrivals = spark.createDataFrame(list(submissions.items()), "id long, sequence string")
+    proteins = spark.createDataFrame(list(right.items()), "id string, sequence string")
+    # A stored table without ids must be replaced.
+    exact.collapse_copies(proteins).write.parquet(f"{tmp_path}/signatures")
+    forbid(monkeypatch, matching, "expand_copies")
+    found = matching.stream_approximate_matches(spark, data_dir, str(tmp_path))
+    assert_same_rows(found, rows_of(lsh.approximate_pairs(arrivals, proteins)))
