@@ -5,7 +5,7 @@ import random
 import pytest
 
 from kinmer.operators import exact, lsh, tiles
-from kinmer.plans import approximate, calibration, homology, study
+from kinmer.plans import approximate, calibration, homology, local_search, study
 from kinmer.streaming import matching
 from tests import brute_force
 from tests.brute_force import assert_same_rows, rows_of
@@ -72,3 +72,22 @@ def test_the_screened_stream_names_its_pairs_without_a_join(spark, data_dir, sub
     forbid(monkeypatch, matching, "expand_copies")
     found = matching.stream_approximate_matches(spark, data_dir, str(tmp_path))
     assert_same_rows(found, rows_of(lsh.approximate_pairs(arrivals, proteins)))
+
+
+@pytest.fixture
+def checkpointed_plans(spark, monkeypatch) -> list[str]:
+    plans, frame = [], type(spark.range(0))
+    checkpoint = frame.checkpoint
+
+    def recorded(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame, "checkpoint", recorded)
+    return plans
+
+
+def test_the_alignment_search_shuffles_only_the_finalists_of_each_task(spark, data_dir, checkpointed_plans):
+    local_search.alignment_search(spark, data_dir)
+    steps = "\n".join(checkpointed_plans).splitlines()
+    assert any("WindowGroupLimit" in step and "Partial" in step for step in steps)
