@@ -91,3 +91,10 @@ def test_the_alignment_search_shuffles_only_the_finalists_of_each_task(spark, da
     local_search.alignment_search(spark, data_dir)
     steps = "\n".join(checkpointed_plans).splitlines()
     assert any("WindowGroupLimit" in step and "Partial" in step for step in steps)
+
+
+def test_reconciling_drops_the_other_pairs_before_any_shuffle(spark, data_dir, monkeypatch, checkpointed_plans):
+    monkeypatch.setattr(study, "PLAIN_CSV_PAIRS", 10)
+    compared = study.exact_versus_approximate(spark, data_dir).collect()
+    assert {row.outcome for row in compared if row.jaccard_similarity == 1} == {"found"}
+    assert any("BroadcastHashJoin" in step and "LeftSemi" in step for step in checkpointed_plans[-1].splitlines())
