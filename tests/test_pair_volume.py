@@ -98,3 +98,14 @@ def test_reconciling_drops_the_other_pairs_before_any_shuffle(spark, data_dir, m
     compared = study.exact_versus_approximate(spark, data_dir).collect()
     assert {row.outcome for row in compared if row.jaccard_similarity == 1} == {"found"}
     assert any("BroadcastHashJoin" in step and "LeftSemi" in step for step in checkpointed_plans[-1].splitlines())
+
+
+@pytest.mark.parametrize("job", ["indexed_nearest_neighbours", "high_similarity_join", "approximate_best_matches"])
+def test_buckets_that_chance_has_filled_give_the_same_rows_without_a_join(spark, data_dir, monkeypatch, job):
+    joined = rows_of(getattr(approximate, job)(spark, data_dir))
+    monkeypatch.setattr(lsh, "JOINED_ROWS_PER_PROBE", 0)
+    monkeypatch.setattr(lsh, "SMALL_JOIN_ROWS", 0)
+    monkeypatch.setattr(lsh, "AGREEMENTS_PER_STEP", 50)
+    forbid(monkeypatch, lsh, "broadcast_or_salted_join")
+    assert joined
+    assert_same_rows(getattr(approximate, job)(spark, data_dir), joined)
