@@ -87,7 +87,7 @@ def checkpointed_plans(spark, monkeypatch) -> list[str]:
     return plans
 
 
-def test_the_alignment_search_shuffles_only_the_finalists_of_each_task(spark, data_dir, checkpointed_plans):
+def test_the_alignment_search_shuffles_only_the_finalists_of_each_task(spark, data_dir, tiny_blocks, checkpointed_plans):
     local_search.alignment_search(spark, data_dir)
     steps = "\n".join(checkpointed_plans).splitlines()
     assert any("WindowGroupLimit" in step and "Partial" in step for step in steps)
