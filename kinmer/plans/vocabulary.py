@@ -35,6 +35,10 @@ VOCABULARY_SCHEMA = "kmer string, kmer_index int, added_at timestamp"
 PACKED_LETTERS = 8_000_000
 # The inverted index is stored in segments of about this many proteins, which bounds every stored list.
 PROTEINS_PER_SEGMENT = 500_000
+# So many of a segment's proteins are enough to tell which k-mers need segments.
+SAMPLED_PER_SEGMENT = 1_000
+# A task sorts about this many k-mer occurrences, which fit into memory.
+OCCURRENCES_PER_TASK = 1_500_000
 
 
 def kmer_lists(spark: SparkSession, data_dir: str, k: int = KMER_LENGTH) -> DataFrame:
@@ -287,19 +291,30 @@ def frequent_kmers(spark: SparkSession, data_dir: str, k: int = 5, one_in: int =
 def kmer_inverted_index(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 5) -> DataFrame:
     """Build and store an index from each k-mer to the right proteins that hold it, replacing an earlier one.
 
-    The stored table has a row per k-mer and segment of the proteins, so even a k-mer that every protein
-    holds is written by many tasks. Files are sorted by k-mer, which lets lookups skip most of them.
+    The stored table has a row per k-mer, in `segment` 0. A very common k-mer instead has one per segment of the
+    proteins, from 1 on, so even a k-mer that every protein holds is written by many tasks. A sample tells which those
+    are, and decides nothing but this layout. Files are sorted by k-mer, which lets lookups skip most of them.
     Returns the index read back, with each k-mer's segments put together.
     """
     output_dir = output_dir or new_run_folder(spark, "kmer_index")
     proteins = spark.read.parquet(f"{data_dir}/right_proteins.parquet").select("reference_name", "sequence")
-    segments = proteins.count() // PROTEINS_PER_SEGMENT + 1
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    protein_rows, residues = proteins.agg(F.count("*"), F.zeroifnull(F.sum(F.length("sequence")))).first()
+    segments = protein_rows // PROTEINS_PER_SEGMENT + 1
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), residues // OCCURRENCES_PER_TASK + 1)
+    kmer = F.explode(kmers("sequence", k)).alias("kmer")
+    occurrences = proteins.repartition(tasks, "reference_name").distinct().select("reference_name", kmer)
+    segment = F.lit(0)
+    if segments > 1:
+        step = PROTEINS_PER_SEGMENT // SAMPLED_PER_SEGMENT + 1
+        counts = proteins.where(F.pmod(F.xxhash64("reference_name"), step) == 0).select(kmer).groupBy("kmer").count()
+        common = counts.where(2 * step * F.col("count") > PROTEINS_PER_SEGMENT)
+        occurrences = broadcast_or_salted_join(occurrences, common, ["kmer"], "reference_name", "left")
+        segment = F.when(F.col("count").isNull(), 0).otherwise(1 + F.pmod(F.hash("reference_name"), segments))
+    # A task sees most k-mers only once, so lists begun before the shuffle would be larger than the plain rows.
     postings = (
-        proteins.distinct()
-        .repartition(partitions, "reference_name")
-        .select("reference_name", F.explode(kmers("sequence", k)).alias("kmer"))
-        .groupBy("kmer", F.pmod(F.hash("reference_name"), segments).alias("segment"))
+        occurrences.select("kmer", segment.alias("segment"), "reference_name")
+        .repartition(tasks, *(["kmer", "segment"] if segments > 1 else ["kmer"]))
+        .groupBy("kmer", "segment")
         .agg(
             F.sort_array(F.collect_set("reference_name")).alias("reference_names"),
             F.count("*").alias("occurrence_count"),
@@ -309,9 +324,10 @@ def kmer_inverted_index(spark: SparkSession, data_dir: str, output_dir: str | No
 
     index = spark.read.parquet(f"{output_dir}/postings")
     if segments > 1:
-        index = index.groupBy("kmer").agg(
+        merged = index.where(F.col("segment") > 0).groupBy("kmer").agg(
             F.sort_array(F.flatten(F.collect_list("reference_names"))).alias("reference_names"),
             F.sum("occurrence_count").alias("occurrence_count"),
         )
+        index = index.where(F.col("segment") == 0).drop("segment").unionByName(merged)
     protein_count = F.size("reference_names").cast("long").alias("protein_count")
     return index.select("kmer", "reference_names", protein_count, "occurrence_count")
