@@ -51,11 +51,10 @@ def connected_components(links: DataFrame, first: str, second: str) -> DataFrame
     take few rounds, and no node keeps more parents than there are tasks.
     """
     spark = links.sparkSession
-    with scratch_folder(spark, "components") as folder:
-        # Finding the links may have shuffled far more than they take.
-        with released_shuffles(spark):
-            links = links.select(F.greatest(first, second).alias("node"), F.least(first, second).alias("parent"))
-            links = links.checkpoint()
+    # Finding the links may have shuffled far more than they take, and every round shuffles them again.
+    with scratch_folder(spark, "components") as folder, released_shuffles(spark):
+        links = links.select(F.greatest(first, second).alias("node"), F.least(first, second).alias("parent"))
+        links = links.where(F.col("node") != F.col("parent")).checkpoint()
         node_type = links.schema["node"].dataType.simpleString()
         schema = f"node {node_type}, parent {node_type}"
         tasks = links.count() // LINKS_PER_TASK + 1
@@ -73,10 +72,12 @@ def connected_components(links: DataFrame, first: str, second: str) -> DataFrame
                     F.coalesce(F.min("parent"), "node").alias("component"),
                     ((F.count("parent") > 0) & (F.count("*") > 1)).alias("unsettled"),
                 )
-                .checkpoint()
             )
+            if tasks > 1:
+                nodes.write.parquet(f"{table}-nodes", mode="overwrite")
+                nodes = spark.read.schema(nodes.schema).parquet(f"{table}-nodes")
             if tasks == 1 or nodes.where(F.col("unsettled")).isEmpty():
-                return nodes.drop("unsettled")
+                return nodes.drop("unsettled").checkpoint()
             links = (
                 salted_join(links, nodes.withColumnRenamed("node", "parent"), ["parent"], spread_by="node")
                 .select("node", F.col("component").alias("parent"))
