@@ -129,10 +129,11 @@ def seeded_matches(
     is_seeded = F.col("zone").isin([zone for zone, plan in plans.items() if plan.hashes])
 
     # A query whose band reaches into two zones is filed in both, by the plan of each.
+    # Its id is shuffled with every value of its signature, so a number takes the place of its name.
     signature = seed_signature("sequence", "zone", plans, seed)
     probes = queries.withColumns({"low": low, "high": high, "zone": F.explode(F.sequence(zone_of(low), zone_of(high)))})
     seeded = probes.where(is_seeded).withColumns(
-        {"id": F.struct("id", "zone"), "zones": F.array("zone"), "signature": signature}
+        {"id": F.monotonically_increasing_id(), "zones": F.array("zone"), "signature": signature}
     )
     signed = seeded.drop("zone").checkpoint(), targets.where(is_seeded).withColumn("signature", signature).checkpoint()
     by_seeds = banded_pairs(*signed, most_similar, min_agreements=1)
