@@ -29,9 +29,13 @@ MAX_BUCKETS = 99_999
 TILES_IN_PLACE = 4
 
 
-def _block_limit() -> int:
-    """Stored rows are not shuffled, so their blocks are no larger than a tile's parts, which spreads the work."""
-    return min(tiles.BLOCK_WEIGHT, tiles.PART_WEIGHT)
+def _block_limit(total: int, cores: int) -> int:
+    """How heavy a block may be on a side of this `total` weight.
+
+    Light blocks spread the work. But a query is copied to every block that it meets, and a block is encoded for every
+    block of queries, so they grow with their side once every core has several.
+    """
+    return min(tiles.BLOCK_WEIGHT, max(tiles.PART_WEIGHT, total // (tiles.TILES_PER_CORE * cores) + 1))
 
 
 def store_by_length(targets: DataFrame, table_dir: str, top: int = 1) -> None:
@@ -48,7 +52,7 @@ def store_by_length(targets: DataFrame, table_dir: str, top: int = 1) -> None:
     classes = rows.groupBy("key_class").agg(F.sum(tiles.row_weight()).alias("target_weight")).toPandas()
     classes = classes.sort_values("key_class").astype("int64")
     total, cores = int(classes.target_weight.sum()), spark.sparkContext.defaultParallelism
-    block = min(max(total // cores + 1, tiles.MIN_BLOCK_WEIGHT), _block_limit())
+    block = min(max(total // cores + 1, tiles.MIN_BLOCK_WEIGHT), _block_limit(total, cores))
     buckets = min(max(BUCKETS_PER_BLOCK * (total // block + 1), cores), MAX_BUCKETS)
     settings = {"block_weight": block, "buckets": buckets, "top": top, "version": uuid.uuid4().hex}
     layout = classes.assign(start=classes.target_weight.cumsum() - classes.target_weight)
@@ -125,15 +129,17 @@ def stored_band_tiles(
     asked = query_rows.groupBy("key_class").agg(F.sum("weight").alias("query_weight"), F.max("reach").alias("reach"))
     held = pd.DataFrame(stored.classes, columns=["key_class", "target_weight"], dtype="int64")
     classes = asked.toPandas().merge(held, how="outer", sort=True).astype(float).fillna({"reach": -1}).fillna(0)
-    layout = tiles.lay_out_classes(classes.astype("int64"), _block_limit(), stored.block_weight)
+    cores = spark.sparkContext.defaultParallelism
+    query_block = _block_limit(int(classes.query_weight.sum()), cores)
+    layout = tiles.lay_out_classes(classes.astype("int64"), query_block, stored.block_weight)
     stretches = (layout.key_class[~layout.is_query] // CLASSES_PER_STRETCH).unique().tolist()
-    crowded = _crowded_blocks(layout[~layout.is_query], stored.block_weight, spark.sparkContext.defaultParallelism)
+    crowded = _crowded_blocks(layout[~layout.is_query], stored.block_weight, cores)
     layout = spark.createDataFrame(pa.Table.from_pandas(layout, preserve_index=False))
 
     position = F.col("start") + F.pmod(F.xxhash64("query"), F.col("end") - F.col("start"))
     met = F.explode(F.sequence("meets_from", "meets_to"))
     sent = query_rows.join(F.broadcast(layout.where("is_query")), "key_class").select(
-        met.alias("block"), F.floor(position / _block_limit()).alias("tile"), "query"
+        met.alias("block"), F.floor(position / query_block).alias("tile"), "query"
     )
     resident = (
         _open_sequences(spark, table_dir, stored.asDict())
