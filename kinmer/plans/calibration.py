@@ -111,15 +111,17 @@ def best_match_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     def summarise(tile: Tile) -> Iterator[tuple]:
-        names = tile.targets["names"].to_numpy()
-        for row, partners, shared, union in tile.overlaps(KMER_LENGTH):
-            similarity, weights = shared / union, names[partners]
-            best, count = similarity.argmax(), weights.sum()
-            is_top = similarity == similarity[best]
-            mean = similarity @ weights / count
-            spread = (similarity - mean) ** 2 @ weights
-            second = similarity.max(where=~is_top, initial=-1)
-            summary = (partners[best], similarity[best], weights[is_top].sum(), second, count, mean, spread)
+        by_key = tile.key_order()
+        names = tile.targets["names"].to_numpy()[by_key]
+        weights, names_before = names.astype(float), np.append(0, names.cumsum())
+        for row, span, similarity in tile.similarities(KMER_LENGTH):
+            top, count = similarity.max(), names_before[span.stop] - names_before[span.start]
+            tied = np.flatnonzero(similarity == top)
+            mean = similarity @ weights[span] / count
+            deviation = similarity - mean
+            spread = np.square(deviation, out=deviation) @ weights[span]
+            similarity[tied] = -1
+            summary = (by_key[span][tied].min(), top, names[span][tied].sum(), similarity.max(), count, mean, spread)
             yield row, *([value] for value in summary)
 
     summaries = pick_pairs(
