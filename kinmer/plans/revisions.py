@@ -105,7 +105,10 @@ def refresh_best_matches(spark: SparkSession, data_dir: str, output_dir: str | N
         stored = salted_join(stored, partners, ["right_id"], spread_by="left_id", how="left").checkpoint()
         standing = stored.where(F.col("has_changed").isNull()).select(*columns)
         orphaned = stored.where(F.col("has_changed")).select(F.col("left_id").alias("id"))
-        challenged = best_matches(left, changed.where(F.col("is_live")).checkpoint())
+        # A challenger must equal the standing match. Orphans need none, as they search the changed proteins below.
+        known = stored.select("left_id", F.when(F.col("has_changed"), 1.0).otherwise(F.col("jaccard_similarity")))
+        challengers = changed.where(F.col("is_live")).checkpoint()
+        challenged = best_matches(left, challengers, known=known.toDF("id", "similarity"))
         renewed = best_matches(left.join(orphaned, "id", "left_semi").checkpoint(), after.where(F.col("is_live")))
         refreshed = (
             standing.unionByName(challenged.unionByName(renewed).drop("place").toDF(*columns))

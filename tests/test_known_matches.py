@@ -1,10 +1,12 @@
 """Updates look only for partners that can equal the stored matches. All sequences are made up."""
 
 import random
+from datetime import UTC, datetime
 
 import pytest
 
 from kinmer.operators import exact, tiles
+from kinmer.plans import revisions
 from kinmer.streaming import matching
 from tests.brute_force import assert_same_rows, best_matches
 from tests.tables import mutate, random_protein, write_table, write_tables
@@ -35,3 +37,15 @@ def test_a_later_batch_must_equal_the_running_best_and_wins_ties_by_id(spark, tm
         found = matching.stream_running_best(spark, folder, f"{folder}/output")
     assert_same_rows(found, best_matches(left, first | second))
     assert searches[-1] == {"new": 0} | {name: score for name, _, score in best_matches(left, first)}
+
+
+def test_a_revised_protein_must_equal_the_standing_match_and_wins_ties_by_name(spark, tmp_path, searches):
+    rng, now = random.Random(2), datetime(2024, 1, 1, tzinfo=UTC)
+    left = {name: random_protein(rng, 90) for name in ("tied", "kept", "orphaned")}
+    right = {f"R{n}": mutate(rng, sequence, 6) for n, sequence in enumerate(left.values(), 1)}
+    puts = {"R0": right["R1"], "R3": mutate(rng, left["orphaned"], 25), "R4": mutate(rng, left["kept"], 15)}
+    log = [(n, name, "put", sequence, now, now) for n, (name, sequence) in enumerate(puts.items())]
+    sides = {"left_proteins": list(left.items()), "right_proteins": list(right.items())}
+    found = revisions.refresh_best_matches(spark, write_tables(tmp_path, protein_revisions=log, **sides))
+    assert_same_rows(found.drop("old_right_id"), best_matches(left, right | puts))
+    assert searches[1] == {name: score for name, _, score in best_matches(left, right)} | {"orphaned": 1}
